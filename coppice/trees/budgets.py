@@ -1,0 +1,47 @@
+"""How much a task may hold while searching for splits. These sizes choose the method, never the result."""
+
+from pyspark.sql import SparkSession
+
+# Class counts in the histograms that one task fills during one pass.
+HISTOGRAM_COUNTERS = 2**24
+
+# Values times classes in the part of a search that one task sorts.
+SWEEP_COUNTERS = 2**21
+
+# Up to this many values per core, shuffling them all costs less than a pass that rules most of them out.
+SWEPT_VALUES_PER_CORE = 400_000
+
+# Buckets per feature and node in the first histogram.
+FIRST_BUCKETS = 256
+
+# From more input partitions than this, histograms are merged in two steps.
+MERGED_AT_ONCE = 256
+
+# Nodes that the trees of large groups may have in all, if they are to be grown in the same passes.
+GROUPED_NODES = 2**14
+
+_ROWS_PER_CELL = 2**14
+_MAX_CELLS = 2**15
+_MAX_EDGES = 2**21
+
+
+def task_rows(n_classes: int) -> int:
+    """The most values that one task sorts at a time."""
+    return max(1, SWEEP_COUNTERS // max(n_classes, 8))
+
+
+def can_sweep(spark: SparkSession, n_values: int, largest_range: int, n_classes: int) -> bool:
+    """Whether it is time to stop narrowing a search and try every value that is left."""
+    cheap = n_values <= SWEPT_VALUES_PER_CORE * spark.sparkContext.defaultParallelism
+    return cheap and largest_range <= task_rows(n_classes)
+
+
+def guiding_cells(n_rows: int, n_features: int) -> int:
+    """Into how many cells to cut each feature: a power of two that grows with the table."""
+    wanted = min(n_rows // _ROWS_PER_CELL, _MAX_CELLS, _MAX_EDGES // n_features)
+    return 2 ** (max(wanted, FIRST_BUCKETS).bit_length() - 1)
+
+
+def tasks_for(n_bundles: int, cores: int) -> int:
+    """Over how many tasks to deal bundles of work: whole waves of tasks, each with up to some dozen bundles."""
+    return cores * (1 + n_bundles // (32 * cores))

@@ -1,0 +1,182 @@
+"""Training rows, packed once into cached column blocks for the many passes that growing trees takes.
+
+A pass over blocks hands each task ready-made arrays, where a pass over rows would convert every value again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from coppice.functions.columns import quote, require_columns, type_of
+from coppice.operators.binning import EqualFrequencyBins
+from coppice.operators.classes import MAX_CLASSES, row_counts
+from coppice.plans.bounded import collect_at_most
+from coppice.plans.lineage import cached
+from coppice.plans.long_form import approximate_quantiles, melt
+from coppice.trees import budgets
+from coppice.trees.routing import Feature, feature_matrix
+
+MAX_CATEGORIES = 1_000_000
+
+_SKETCHED_QUANTILES = 1024
+_SKETCHED_ROWS_PER_CELL = 128
+
+
+class Block(NamedTuple):
+    """Some thousand training rows."""
+
+    values: np.ndarray
+    cells: np.ndarray
+    classes: np.ndarray
+    groups: np.ndarray
+    weights: np.ndarray
+
+
+@dataclass(frozen=True, eq=False)
+class Encoding:
+    """How rows become blocks.
+
+    Each feature's values are cut into cells by its ascending ``edges``: cell ``c`` holds the values above edge
+    ``c - 1`` and up to edge ``c``, and one cell after the last holds the missing values. Every category is a
+    cell. If the encoding is ``binned`` the edges are the only thresholds; if not they merely guide the search.
+    """
+
+    features: Sequence[Feature]
+    classes: pa.Array
+    edges: Sequence[np.ndarray]
+    binned: bool
+
+    def pack(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """One block from a batch of rows whose first columns are the features."""
+        values = feature_matrix(self.features, batch.columns)
+        cells = [np.searchsorted(edges, values[:, number]) for number, edges in enumerate(self.edges)]
+        block = Block(
+            values,
+            np.array(cells, dtype=self._cell_type),
+            pc.index_in(batch["_label"], self.classes).to_numpy().astype(np.int16),
+            batch["_group_no"].to_numpy().astype(np.int32),
+            batch["_weights"].flatten().to_numpy().astype(np.uint8).reshape(len(batch), -1).T,
+        )
+        return pa.record_batch({name: [array.tobytes()] for name, array in block._asdict().items()})
+
+    def unpack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+        """The blocks in some batches: ``values`` by row, ``cells`` by feature and ``weights`` by sample."""
+        for batch in batches:
+            for fields in zip(*batch.columns):
+                values, cells, classes, groups, weights = (field.as_buffer() for field in fields)
+                classes = np.frombuffer(classes, np.int16)
+                yield Block(
+                    np.frombuffer(values, np.float64).reshape(len(classes), -1),
+                    np.frombuffer(cells, self._cell_type).reshape(-1, len(classes)),
+                    classes,
+                    np.frombuffer(groups, np.int32),
+                    np.frombuffer(weights, np.uint8).reshape(-1, len(classes)),
+                )
+
+    @property
+    def _cell_type(self) -> np.dtype:
+        return np.min_scalar_type(max(map(len, self.edges)))
+
+
+@dataclass(frozen=True, eq=False)
+class Examples:
+    """A cached table of blocks, in ``n_partitions`` partitions, and the encoding to read them with."""
+
+    blocks: DataFrame
+    n_partitions: int
+    encoding: Encoding
+
+
+@contextmanager
+def packed_examples(
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    *,
+    searches_per_row: int,
+    unordered: Sequence[str] = (),
+    max_bins: int | None = None,
+    weights: Column | None = None,
+    group_no: Column | None = None,
+) -> Iterator[Examples]:
+    """Cache the labelled rows as blocks for the length of a ``with`` statement.
+
+    Text columns and those named in ``unordered`` are split by category sets. ``weights`` is an array with the
+    row's copies in each bootstrap sample, and ``group_no`` assigns it to one of several sets of trees.
+    ``searches_per_row`` is the number of features summed over all trees that a row takes part in.
+    """
+    if not features:
+        raise ValueError("training needs at least one feature")
+    require_columns(rows, [*features, label], "training")
+    text = [name for name in features if name in unordered or type_of(rows, name) == "string"]
+    labelled = rows.where(f"{quote(label)} is not null").select(
+        *(F.expr(quote(name)) for name in features),
+        F.expr(f"{quote(label)} as _label"),
+        (F.lit(0) if group_no is None else group_no).alias("_group_no"),
+        (F.expr("array(1)") if weights is None else weights).alias("_weights"),
+    )
+    with ExitStack() as caches:
+        with cached(labelled):
+            encoding = _fit_encoding(labelled, features, text, max_bins, searches_per_row)
+            typed = labelled.selectExpr(*(one.sql for one in encoding.features), "_label", "_group_no", "_weights")
+            schema = ", ".join(f"`{name}` binary" for name in Block._fields)
+            blocks = caches.enter_context(cached(typed.mapInArrow(partial(map, encoding.pack), schema)))
+            last_partition = blocks.selectExpr("spark_partition_id() as number").agg(F.max("number")).first()[0]
+        yield Examples(blocks, (last_partition or 0) + 1, encoding)
+
+
+def _fit_encoding(
+    labelled: DataFrame, features: Sequence[str], text: Sequence[str], max_bins: int | None, searches_per_row: int
+) -> Encoding:
+    census = collect_at_most(row_counts(labelled, ["_label"]), MAX_CLASSES, "classes").sort_by("_label")
+    n_rows = sum(census["n_rows"].to_pylist())
+    categories = _categories(labelled, text) if text else {}
+    numeric = [name for name in features if name not in categories]
+
+    edges = {name: np.array([np.inf]) for name in numeric}
+    if numeric and max_bins is not None:
+        fitted = EqualFrequencyBins.fit(labelled, numeric, max_bins).bins
+        edges = {name: np.unique([float(b.high) for b in fitted[name] if b.high is not None]) for name in numeric}
+    elif numeric and not budgets.can_sweep(labelled.sparkSession, n_rows * searches_per_row, n_rows, len(census)):
+        edges |= _guiding_edges(labelled, numeric, n_rows)
+    edges |= {name: np.arange(len(known), dtype=float) for name, known in categories.items()}
+    return Encoding(
+        [Feature(name, categories.get(name)) for name in features],
+        census["_label"].combine_chunks(),
+        [edges[name] for name in features],
+        binned=max_bins is not None,
+    )
+
+
+def _categories(labelled: DataFrame, text: Sequence[str]) -> dict[str, pa.Array]:
+    distinct = melt(labelled, text, as_type="string").where("value is not null").distinct()
+    found = collect_at_most(distinct, MAX_CATEGORIES, "categories").sort_by("value")
+    return {
+        name: found.filter(pc.field("feature_no") == number)["value"].combine_chunks()
+        for number, name in enumerate(text)
+    }
+
+
+def _guiding_edges(labelled: DataFrame, numeric: Sequence[str], n_rows: int) -> dict[str, np.ndarray]:
+    """Edges of about equally filled cells. They come from a sample, as they affect only the search's speed."""
+    n_cells = budgets.guiding_cells(n_rows, len(numeric))
+    sample = labelled.sample(min(1.0, n_cells * _SKETCHED_ROWS_PER_CELL / n_rows), seed=0)
+    ranks = np.linspace(0, 1, min(n_cells, _SKETCHED_QUANTILES) + 1)
+    edges = {}
+    for row in approximate_quantiles(melt(sample, numeric, as_type="double"), ranks).collect():
+        inner = np.sort(np.interp(np.arange(1, n_cells) / n_cells, ranks, np.clip(row.quantiles, -1e300, 1e300)))
+        # A value that fills several cells is fenced off in the middle one, which then holds nothing else.
+        middle = (np.searchsorted(inner, inner, "left") + np.searchsorted(inner, inner, "right")) // 2
+        fenced = np.where(np.arange(len(inner)) < middle, np.nextafter(inner, -np.inf), inner)
+        edges[numeric[row.feature_no]] = np.append(fenced, np.inf)
+    return edges

@@ -1,0 +1,130 @@
+"""What the tasks of a split search are told: which nodes are open, and which of their values still matter."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from coppice.trees.examples import Block, Encoding
+from coppice.trees.gain import run_starts
+from coppice.trees.routing import Router
+
+
+class TreePlan(NamedTuple):
+    """The ascending features that a tree may split on, and the bootstrap sample that it trains on."""
+
+    feature_nos: Sequence[int]
+    sample_no: int = 0
+
+
+class Candidate(NamedTuple):
+    """A split of an open node, by ``threshold`` or by category ``codes``, with its ``left`` class counts."""
+
+    node: int
+    feature_no: int
+    threshold: float | None
+    codes: Sequence[int] | None
+    gain: float
+    left: Sequence[float]
+
+
+CANDIDATE_TYPE = pa.struct(
+    {
+        "node": pa.int64(),
+        "feature_no": pa.int64(),
+        "threshold": pa.float64(),
+        "codes": pa.list_(pa.int64()),
+        "gain": pa.float64(),
+        "left": pa.list_(pa.float64()),
+    }
+)
+
+
+class Ranges(NamedTuple):
+    """Runs of cells, from ``first`` to ``last``, in which the best split of a node may lie.
+
+    They are sorted by node, feature and cell. ``before`` has the class counts of the node's rows in lower
+    cells, which is all that the search needs to know about those rows.
+    """
+
+    node: np.ndarray
+    feature_no: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    n_rows: np.ndarray
+    before: np.ndarray
+
+
+@dataclass(frozen=True, eq=False)
+class Frontier:
+    """The open nodes of some trees, as ``positions`` in their router. Searches number them in that order.
+
+    Each group of rows has one tree per plan: tree ``t`` follows plan ``t % len(plans)`` on the rows of group
+    ``t // len(plans)``.
+    """
+
+    encoding: Encoding
+    router: Router
+    plans: Sequence[TreePlan]
+    positions: np.ndarray
+
+    def plan_nos(self) -> np.ndarray:
+        """The plan of each open node."""
+        return (np.searchsorted(self.router.roots, self.positions, "right") - 1) % len(self.plans)
+
+    def whole_ranges(self, totals: np.ndarray) -> Ranges:
+        """One range over all values of each feature that each open node may split on."""
+        feature_nos = [self.plans[plan_no].feature_nos for plan_no in self.plan_nos()]
+        node = np.repeat(np.arange(len(feature_nos)), [len(own) for own in feature_nos])
+        feature_no = np.concatenate(feature_nos)
+        last = np.array([len(edges) - 1 for edges in self.encoding.edges])[feature_no]
+        node, feature_no, last = (array[last >= 0] for array in (node, feature_no, last))
+        return Ranges(node, feature_no, 0 * last, last, totals.sum(axis=0)[node], np.zeros((len(totals), len(node))))
+
+    def rows_in_nodes(self, batches) -> Iterator[tuple[Block, TreePlan, np.ndarray, np.ndarray]]:
+        """Per block and plan, the sampled rows that reach an open node, and that node."""
+        open_node = np.full(len(self.router.right), -1)
+        open_node[self.positions] = np.arange(len(self.positions))
+        plan_nos = np.unique(self.plan_nos())
+        for block in self.encoding.unpack(batches):
+            for plan_no in plan_nos:
+                plan = self.plans[plan_no]
+                rows = np.flatnonzero(block.weights[plan.sample_no])
+                trees = block.groups[rows] * len(self.plans) + plan_no
+                node = open_node[self.router.descend(block.values, rows, trees)]
+                yield block, plan, rows[node >= 0], node[node >= 0]
+
+    def rows_in_ranges(self, batches, ranges: Ranges) -> Iterator[tuple[Block, TreePlan, int, np.ndarray, np.ndarray]]:
+        """Per block, plan and feature, the sampled rows whose value lies in one of the ranges, and that range."""
+        finders = {number: _RangeFinder(ranges, number, len(self.positions)) for number in np.unique(ranges.feature_no)}
+        for block, plan, rows, node in self.rows_in_nodes(batches):
+            for feature_no in finders.keys() & plan.feature_nos:
+                inside, range_no = finders[feature_no].find(node, block.cells[feature_no].take(rows))
+                yield block, plan, feature_no, rows.take(inside), range_no
+
+
+class _RangeFinder:
+    """Looks up the range of one feature that a node's cell lies in."""
+
+    def __init__(self, ranges: Ranges, feature_no: int, n_nodes: int):
+        self.range_nos = np.flatnonzero(ranges.feature_no == feature_no)
+        node, first, self.last = (array[self.range_nos] for array in (ranges.node, ranges.first, ranges.last))
+        self.keys = (node << 32) + first
+        starts = run_starts(node)
+        self.one_per_node = len(starts) == len(node)
+        self.first_range, self.lowest, self.highest = np.full((3, n_nodes), -1)
+        self.first_range[node[starts]] = self.range_nos[starts]
+        self.lowest[node[starts]] = first[starts]
+        self.highest[node[starts]] = np.maximum.reduceat(self.last, starts)
+
+    def find(self, node: np.ndarray, cell: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        inside = np.flatnonzero((cell >= self.lowest.take(node)) & (cell <= self.highest.take(node)))
+        if self.one_per_node:
+            return inside, self.first_range.take(node.take(inside))
+        nearest = np.searchsorted(self.keys, (node[inside] << 32) + cell[inside], "right") - 1
+        found = cell[inside] <= self.last[nearest]
+        return inside[found], self.range_nos[nearest[found]]

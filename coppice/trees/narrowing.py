@@ -1,0 +1,153 @@
+"""One histogram pass of the split search.
+
+Every task counts classes per bucket of values, so what is shuffled depends on the number of buckets and not
+on the rows. The merged counts give the exact gain at the end of each bucket and an upper bound on the gain
+inside it. Only buckets whose bound reaches the best gain stay in the search, as in BOAT (Gehrke et al., 1999).
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from coppice.trees import budgets
+from coppice.trees.examples import Examples
+from coppice.trees.frontier import CANDIDATE_TYPE, Candidate, Frontier, Ranges
+from coppice.trees.gain import SplitRule, comparable, first_best, impurity_mass, run_starts, running_counts
+
+# With more than two classes, all subsets are tried for up to this many categories in a node.
+MAX_ENUMERATED_CATEGORIES = 12
+
+_HISTOGRAM = "node int, slots array<int>, counts array<bigint>"
+_RANGE_TYPE = pa.struct([*((name, pa.int64()) for name in Ranges._fields[:-1]), ("before", pa.list_(pa.float64()))])
+_VERDICT = pa.schema([("settled", pa.list_(CANDIDATE_TYPE)), ("remaining", pa.list_(_RANGE_TYPE))])
+
+
+class HistogramPass:
+    """Cuts numeric ranges into buckets of ``step`` cells, and text ranges into their categories.
+
+    ``totals`` has each open node's class counts, and ``reached`` the best gain found for it so far.
+    """
+
+    def __init__(
+        self, frontier: Frontier, ranges: Ranges, step: int, totals: np.ndarray, reached: np.ndarray, rule: SplitRule
+    ):
+        self.frontier, self.ranges, self.totals, self.reached, self.rule = frontier, ranges, totals, reached, rule
+        self.n_classes = len(totals)
+        self.max_range_rows = budgets.task_rows(self.n_classes)
+        self.is_text = np.array([feature.is_text for feature in frontier.encoding.features])
+        self.steps = np.where(self.is_text, 1, step)
+        sizes = (ranges.last - ranges.first) // self.steps[ranges.feature_no] + 1
+        self.first_bucket = np.append(0, sizes.cumsum())
+
+    def run(self, examples: Examples) -> tuple[list[Candidate], Ranges]:
+        """The splits that are settled, and the ranges that may still hold a better one."""
+        cores = examples.blocks.sparkSession.sparkContext.defaultParallelism
+        histograms = examples.blocks.mapInArrow(self._count, _HISTOGRAM)
+        if examples.n_partitions > budgets.MERGED_AT_ONCE:
+            fan_in = math.isqrt(examples.n_partitions)
+            salted = histograms.withColumn("salt", F.expr(f"spark_partition_id() div {fan_in}"))
+            histograms = salted.repartition(max(cores, fan_in), "node", "salt").mapInArrow(self._merge, _HISTOGRAM)
+        by_node = histograms.repartitionById(cores, "node")
+        verdicts = by_node.mapInArrow(self._judge, from_arrow_schema(_VERDICT)).toArrow()
+
+        settled, remaining = (verdicts[name].combine_chunks().flatten() for name in _VERDICT.names)
+        ranges = pa.Table.from_struct_array(remaining).sort_by([(key, "ascending") for key in Ranges._fields[:3]])
+        before = ranges["before"].combine_chunks().flatten().to_numpy().reshape(-1, self.n_classes).T
+        narrowed = Ranges(*(ranges[name].to_numpy() for name in Ranges._fields[:-1]), before)
+        return [Candidate(**found) for found in settled.to_pylist()], narrowed
+
+    def _count(self, batches) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(self.first_bucket[-1] * self.n_classes, dtype=np.int64)
+        for block, plan, feature_no, rows, range_no in self.frontier.rows_in_ranges(batches, self.ranges):
+            offset = (block.cells[feature_no].take(rows) - self.ranges.first.take(range_no)) // self.steps[feature_no]
+            slots = (self.first_bucket.take(range_no) + offset) * self.n_classes + block.classes.take(rows)
+            np.add.at(counts, slots, block.weights[plan.sample_no].take(rows).astype(np.int64))
+        yield self._by_node(counts)
+
+    def _merge(self, batches) -> Iterator[pa.RecordBatch]:
+        yield self._by_node(self._add_up(batches))
+
+    def _add_up(self, batches) -> np.ndarray:
+        counts = np.zeros(self.first_bucket[-1] * self.n_classes, dtype=np.int64)
+        for batch in batches:
+            np.add.at(counts, batch["slots"].flatten().to_numpy(), batch["counts"].flatten().to_numpy())
+        return counts
+
+    def _by_node(self, counts: np.ndarray) -> pa.RecordBatch:
+        """The counts other than 0, as one row per node."""
+        slots = np.flatnonzero(counts)
+        first_range = run_starts(self.ranges.node)
+        offsets = np.append(np.searchsorted(slots, self.first_bucket[first_range] * self.n_classes), len(slots))
+        lists = (pa.ListArray.from_arrays(offsets, values) for values in (slots.astype(np.int32), counts[slots]))
+        rows = pa.record_batch([self.ranges.node[first_range].astype(np.int32), *lists], ["node", "slots", "counts"])
+        return rows.filter(np.diff(offsets) > 0)
+
+    def _judge(self, batches) -> Iterator[pa.RecordBatch]:
+        counts = self._add_up(batches).reshape(-1, self.n_classes)
+        buckets = np.flatnonzero(counts.any(axis=1))
+        range_no = np.searchsorted(self.first_bucket, buckets, "right") - 1
+        offset, own = buckets - self.first_bucket[range_no], counts[buckets].T.astype(float, order="C")
+
+        text = self.is_text[self.ranges.feature_no[range_no]]
+        settled, remaining = self._judge_numbers(range_no[~text], offset[~text], own[:, ~text])
+        for members in np.split(np.flatnonzero(text), run_starts(range_no[text]))[1:]:
+            settled += self._judge_categories(range_no[members[0]], offset[members], own[:, members])
+        yield pa.record_batch([[list(map(tuple, settled))], [remaining]], schema=_VERDICT)
+
+    def _judge_numbers(self, range_no: np.ndarray, offset: np.ndarray, own: np.ndarray) -> tuple[list, list]:
+        ranges, rule = self.ranges, self.rule
+        node, feature_no = ranges.node[range_no], ranges.feature_no[range_no]
+        first = ranges.first[range_no] + offset * self.steps[feature_no]
+        last = np.minimum(first + self.steps[feature_no] - 1, ranges.last[range_no])
+        left, total = running_counts(own, range_no, ranges.before), self.totals[:, node]
+        threshold, is_single = self._ends(feature_no, first, last)
+
+        gain = rule.gain(left, total)
+        winners = first_best(gain if rule.tolerance else np.where(is_single, gain, -np.inf), node)
+        settled = [Candidate(node[i], feature_no[i], threshold[i], None, gain[i], left[:, i].tolist()) for i in winners]
+
+        reached = self.reached.copy()
+        np.maximum.at(reached, node, gain)
+        bound = comparable(rule.gain_bound(left, own, total))
+        kept = np.flatnonzero(~is_single & (bound >= comparable(reached[node]) + rule.tolerance) & (bound > rule.min_gain))
+
+        # Neighbouring buckets become one range, as long as a task can still sort it.
+        n_rows = own.sum(axis=0).astype(np.int64)
+        load = n_rows.cumsum() // max(self.max_range_rows // 2, 1)
+        starts = run_starts(kept - np.arange(len(kept)) + range_no[kept] + load[kept])
+        heads, tails = kept[starts], np.maximum.reduceat(kept, starts)
+        sizes, before = np.add.reduceat(n_rows[kept], starts), (left - own)[:, heads].T
+        columns = (node[heads], feature_no[heads], first[heads], last[tails], sizes, before)
+        return settled, list(zip(*(column.tolist() for column in columns)))
+
+    def _ends(self, feature_no: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The upper edge of each bucket, and whether that is the only threshold in it."""
+        encoding = self.frontier.encoding
+        edges = np.concatenate(encoding.edges)
+        base = np.cumsum([0, *map(len, encoding.edges)])[feature_no]
+        upper = edges[base + last]
+        if encoding.binned:
+            return upper, first == last
+        return upper, (first > 0) & (np.nextafter(edges[base + first - 1], np.inf) >= upper)
+
+    def _judge_categories(self, range_no: int, codes: np.ndarray, own: np.ndarray) -> list[Candidate]:
+        """Two classes: the best prefix by the rate of the second. More: the best subset, or prefix by entropy."""
+        node, n_rows = self.ranges.node[range_no], own.sum(axis=0)
+        exhaustive = self.n_classes > 2 and len(codes) <= MAX_ENUMERATED_CATEGORIES
+        if exhaustive:
+            members = (np.arange(1, 2 ** len(codes)) >> np.arange(len(codes))[:, None]) & 1
+            left = own @ members
+        else:
+            centroid = own[-1] / n_rows if self.n_classes <= 2 else comparable(impurity_mass(own, "entropy") / n_rows)
+            order = np.argsort(centroid, kind="stable")
+            left = own[:, order].cumsum(axis=1)
+        gain = self.rule.gain(left, self.totals[:, [node]])
+        best = int(np.argmax(comparable(gain)))
+        listed = codes[members[:, best] == 1] if exhaustive else np.sort(codes[order[: best + 1]])
+        return [Candidate(node, self.ranges.feature_no[range_no], None, listed.tolist(), gain[best], left[:, best].tolist())]

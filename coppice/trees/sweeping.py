@@ -1,0 +1,96 @@
+"""The last pass of the split search, which tries every value in the ranges that are left."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from coppice.functions.impurity import with_split_scores
+from coppice.operators.classes import class_counts, count_names
+from coppice.operators.thresholds import best_candidates
+from coppice.plans.running import running_totals
+from coppice.trees import budgets
+from coppice.trees.examples import Examples
+from coppice.trees.frontier import CANDIDATE_TYPE, Candidate, Frontier, Ranges
+from coppice.trees.gain import SplitRule, every_threshold, first_best, run_starts
+
+_FIELDS = ("range_no", "value", "class_no", "weight")
+_BUNDLES = "bundle int, range_no array<int>, value array<double>, class_no array<smallint>, weight array<smallint>"
+_VALUES_PER_BATCH = 2**18
+
+
+class SweepPass:
+    """Shuffles the values that lie in the ranges and scores each distinct one as a threshold.
+
+    The size of every range is known from its histogram, so ranges are dealt into even bundles that a task
+    can sort. If one range alone is too large for that, Spark sorts the values across tasks instead.
+    """
+
+    def __init__(self, frontier: Frontier, ranges: Ranges, totals: np.ndarray, rule: SplitRule, cores: int):
+        self.frontier, self.ranges, self.totals, self.rule, self.cores = frontier, ranges, totals, rule, cores
+        bundle_rows = min(budgets.task_rows(len(totals)), ranges.n_rows.sum() // cores + 1)
+        self.bundle = ((ranges.n_rows.cumsum() - ranges.n_rows) // bundle_rows).astype(np.int32)
+
+    def run(self, examples: Examples) -> list[Candidate]:
+        """For each node, a few thresholds among which is the best in its ranges."""
+        bundles = examples.blocks.mapInArrow(self._gather, _BUNDLES)
+        if self.ranges.n_rows.max() > budgets.task_rows(len(self.totals)):
+            best = self._sweep_across_tasks(bundles.selectExpr(f"inline(arrays_zip({', '.join(_FIELDS)}))"))
+        else:
+            n_tasks = budgets.tasks_for(int(self.bundle[-1]) + 1, self.cores)
+            by_bundle = bundles.repartitionById(n_tasks, "bundle").groupBy("bundle")
+            best = by_bundle.applyInArrow(lambda rows: self._sweep(rows), from_arrow_schema(pa.schema(CANDIDATE_TYPE)))
+        return [Candidate(**found) for found in best.toArrow().to_pylist()]
+
+    def _gather(self, batches) -> Iterator[pa.RecordBatch]:
+        pending, n_pending = [], 0
+        for block, plan, feature_no, rows, range_no in self.frontier.rows_in_ranges(batches, self.ranges):
+            weights = block.weights[plan.sample_no, rows].astype(np.int16)
+            pending.append((range_no.astype(np.int32), block.values[rows, feature_no], block.classes[rows], weights))
+            n_pending += len(rows) + 1
+            if n_pending >= _VALUES_PER_BATCH:
+                yield self._by_bundle(pending)
+                pending, n_pending = [], 0
+        if pending:
+            yield self._by_bundle(pending)
+
+    def _by_bundle(self, pending: list[tuple]) -> pa.RecordBatch:
+        """Gathered values as one row of arrays per bundle."""
+        fields = [np.concatenate(parts) for parts in zip(*pending)]
+        bundle = self.bundle[fields[0]]
+        order = np.argsort(bundle.astype(np.min_scalar_type(self.bundle[-1])), kind="stable")
+        starts = run_starts(bundle[order])
+        lists = (pa.ListArray.from_arrays(np.append(starts, len(order)), field[order]) for field in fields)
+        return pa.record_batch([bundle[order[starts]], *lists], ["bundle", *_FIELDS])
+
+    def _sweep(self, bundle: pa.Table) -> pa.Table:
+        fields = (bundle[name].combine_chunks().flatten().to_numpy() for name in _FIELDS)
+        range_no, threshold, left = every_threshold(*fields, self.ranges.before)
+        node = self.ranges.node[range_no]
+        gain = self.rule.gain(left, self.totals.take(node, axis=1))
+        best = [
+            (node[i], self.ranges.feature_no[range_no[i]], threshold[i], None, gain[i], left[:, i].tolist())
+            for i in first_best(gain, node)
+        ]
+        return pa.Table.from_struct_array(pa.array(best, CANDIDATE_TYPE))
+
+    def _sweep_across_tasks(self, values: DataFrame) -> DataFrame:
+        ranges, names = self.ranges, count_names(len(self.totals))
+        known = {"range_no": np.arange(len(ranges.node)), "node": ranges.node, "feature_no": ranges.feature_no}
+        known |= {f"before_{name}": counts for name, counts in zip(names, ranges.before)}
+        known |= {f"node_{name}": counts[ranges.node] for name, counts in zip(names, self.totals)}
+        one_per_range = F.broadcast(values.sparkSession.createDataFrame(pa.table(known)))
+
+        counts = values.groupBy("range_no", "value").agg(*class_counts(len(names), "weight"))
+        sides = running_totals(counts, ["range_no"], ["value"], names).join(one_per_range, "range_no")
+        left = [f"(before_{name} + running_{name})" for name in names]
+        scored = with_split_scores(sides, left, [f"node_{name}" for name in names], self.rule.criterion)
+        allowed = scored.where(f"least(n_left, n_right) >= {self.rule.min_child_rows}").selectExpr(
+            "node", "feature_no", "value as threshold", "null as codes", "gain", f"array({', '.join(left)}) as `left`"
+        )
+        return best_candidates(allowed, ["node"], ["feature_no", "threshold"])
