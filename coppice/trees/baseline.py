@@ -29,8 +29,11 @@ ROWS_PER_PARTITION = 1_000_000
 
 
 def standard_forest(seed: int = DEFAULT_SEED) -> RandomForestClassifier:
-    """100 Gini trees of depth 10 on 32 bins, with the square root of the features drawn at each node."""
-    return RandomForestClassifier(numTrees=100, maxDepth=10, maxBins=32, seed=seed)
+    """100 Gini trees of depth 10 on 32 bins, with the square root of the features drawn at each node.
+
+    Caching each row's nodes spares every pass from sending all trees to all tasks; the model is the same.
+    """
+    return RandomForestClassifier(numTrees=100, maxDepth=10, maxBins=32, seed=seed, cacheNodeIds=True)
 
 
 def standard_tree(seed: int = DEFAULT_SEED) -> DecisionTreeClassifier:

@@ -15,9 +15,7 @@ from coppice.plans.copies import count_copies, expand_copies
 from coppice.trees.examples import packed_examples
 from coppice.trees.frontier import TreePlan
 from coppice.trees.growth import TreeLimits, grow
-from coppice.trees.model import MAX_TREES, TreeModel
-
-MAX_VECTOR_WIDTH = 10_000
+from coppice.trees.model import MAX_FEATURES, MAX_TREES, TreeModel
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -43,8 +41,8 @@ class DecisionTree(TreeLimits):
         """Train on an array column. The model names each feature by its position, as ``with_positions`` does."""
         labelled = rows.where(f"{quote(vector)} is not null and {quote(label)} is not null")
         width = labelled.agg(F.expr(f"max(size({quote(vector)}))")).first()[0] or 1
-        if width > MAX_VECTOR_WIDTH:
-            raise ValueError(f"vectors may have up to {MAX_VECTOR_WIDTH:,} positions, not {width:,}")
+        if width > MAX_FEATURES:
+            raise ValueError(f"vectors may have up to {MAX_FEATURES:,} positions, not {width:,}")
         return self.fit(with_positions(labelled, vector, width), [str(number) for number in range(width)], label)
 
     def fit_plans(

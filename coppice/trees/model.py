@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +26,7 @@ DEPTH_SQL = "(length(bin(node_no)) - 1)"
 # Up to this size a model is sent to every task; a larger one stays a table and is applied by joins.
 MAX_HELD_BYTES = 128 * 2**20
 MAX_TREES = 100_000
+MAX_FEATURES = 10_000
 
 _NODE_BYTES_SQL = "64 + octet_length(concat_ws('....', feature, string(prediction), categories))"
 
@@ -78,21 +78,17 @@ class TreeModel:
     @cached_property
     def numeric_features(self) -> list[str]:
         """The columns that are tested against thresholds."""
-        return self._tested_features(by_threshold=True)
+        return self._distinct("feature", MAX_FEATURES, "features", having="threshold")
 
     @cached_property
     def text_features(self) -> list[str]:
         """The columns that are tested against category lists."""
-        return self._tested_features(by_threshold=False)
+        return self._distinct("feature", MAX_FEATURES, "features", having="categories")
 
-    def _tested_features(self, by_threshold: bool) -> list[str]:
+    def _distinct(self, column: str, limit: int, what: str, having: str = "node_no") -> list:
+        """The sorted values of a column in the nodes where the column ``having`` is not null."""
         if self.held is None:
-            part = TreeModel(self.nodes.where(f"(threshold is not null) = {by_threshold}"), None)
+            values = collect_at_most(self.nodes.dropna(subset=[column, having]).select(column).distinct(), limit, what)[0]
         else:
-            part = TreeModel(self.nodes, self.held.filter(pc.equal(self.held["threshold"].is_valid(), by_threshold)))
-        return part._distinct("feature", MAX_TREES, "features")
-
-    def _distinct(self, column: str, limit: int, what: str) -> list:
-        if self.held is None:
-            return sorted(collect_at_most(self.nodes.select(column).dropna().distinct(), limit, what)[0].to_pylist())
-        return sorted(self.held[column].unique().drop_null().to_pylist())
+            values = self.held[column].filter(self.held[having].is_valid()).unique().drop_null()
+        return sorted(values.to_pylist())

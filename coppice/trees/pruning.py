@@ -46,10 +46,13 @@ def truncate(nodes: DataFrame, max_depth: int) -> DataFrame:
 
 
 def _remaining(nodes: DataFrame, min_decreases: Sequence[float]) -> DataFrame:
-    """The nodes that remain at each limit: those whose weakest tested ancestor reaches it."""
+    """The nodes that remain at each limit: those whose weakest ancestor reaches it."""
     nodes = materialize(nodes)
-    strength = comparable_sql("decrease")
-    tested = nodes.where("node_no > 1").selectExpr("tree_no", "node_no as ancestor", f"{strength} as strength")
+    strength = (
+        "case when feature is null then double('-inf') when node_no = 1 then double('inf')"
+        f" else {comparable_sql('decrease')} end"
+    )
+    tested = nodes.selectExpr("tree_no", "node_no as ancestor", f"{strength} as strength")
     ancestors = f"explode(transform(sequence(0, {DEPTH_SQL}), steps -> shiftright(node_no, steps + 1))) as ancestor"
     weakest = (
         nodes.selectExpr(*NODE_KEY, ancestors)
@@ -62,7 +65,7 @@ def _remaining(nodes: DataFrame, min_decreases: Sequence[float]) -> DataFrame:
         .withColumn("min_decrease", F.explode(array_literal(min_decreases, "double")))
         .where("weakest is null or weakest >= min_decrease")
     )
-    return _as_leaves(kept.drop("weakest"), f"node_no > 1 and {strength} < min_decrease")
+    return _as_leaves(kept.drop("weakest"), f"{strength} < min_decrease")
 
 
 def _as_leaves(nodes: DataFrame, condition: str) -> DataFrame:

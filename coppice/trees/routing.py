@@ -61,14 +61,11 @@ class Router:
         node_no = nodes["node_no"].to_numpy()
         threshold = nodes["threshold"].to_numpy().copy()
         splits = nodes["feature"].is_valid().to_numpy()
-        by_category = splits & nodes["threshold"].is_null().to_numpy()
+        by_category = splits & nodes["threshold"].is_null().to_numpy() & nodes["categories"].is_valid().to_numpy()
         threshold[~splits] = np.nan
 
-        children = np.flatnonzero(node_no > 1)
-        if not np.array_equal(node_no[children], (2 * node_no[splits, None] + [0, 1]).ravel()):
-            raise ValueError("every tree needs a root, and every splitting node i the children 2i and 2i+1")
         right = np.arange(len(node_no))
-        right[splits] = children[1::2]
+        right[splits] = _right_children(nodes["tree_no"].to_numpy(), node_no, splits)
 
         # The categories of all nodes share one sorted list of keys: the node's base plus the category's code.
         stride = max((len(feature.categories) for feature in features if feature.is_text), default=0)
@@ -100,3 +97,16 @@ class Router:
                 goes_left[known] = self.listed[np.searchsorted(self.listed, keys[known])] == keys[known]
             at = self.right.take(at) - goes_left
         return at
+
+
+def _right_children(tree_no: np.ndarray, node_no: np.ndarray, splits: np.ndarray) -> np.ndarray:
+    """The position of each splitting node's right child. Refuses trees in which a row could get lost."""
+    trees, tree_rank = np.unique(tree_no, return_inverse=True)
+    numbers, node_rank = np.unique(node_no, return_inverse=True)
+    wanted = 2 * node_no[splits] + 1
+    keys = tree_rank[splits] * len(numbers) + np.searchsorted(numbers, wanted)
+    right = np.searchsorted(tree_rank * len(numbers) + node_rank, keys).clip(max=len(node_no) - 1)
+    complete = (tree_no[right] == tree_no[splits]) & (node_no[right] == wanted) & (node_no[right - 1] == wanted - 1)
+    if not complete.all() or np.count_nonzero(node_no == 1) != len(trees):
+        raise ValueError("every tree needs one root, and every splitting node i the children 2i and 2i+1")
+    return right

@@ -124,7 +124,8 @@ def _leaf_values(model: TreeModel, by_node: np.ndarray, sql_type: str) -> Column
         features.append(Feature(name, pc.list_flatten(lists).unique().drop_null()))
     router = Router.from_nodes(model.held, features)
     if not features:
-        return array_literal(by_node.tolist(), sql_type)
+        trees = np.arange(len(router.roots))
+        return array_literal(by_node[router.descend(np.zeros((1, 1)), 0 * trees, trees)].tolist(), sql_type)
 
     def descend(*columns: pa.Array) -> pa.Array:
         matrix, rows = feature_matrix(features, columns), np.arange(len(columns[0]))
