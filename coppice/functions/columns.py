@@ -12,6 +12,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_COMPILED_BRANCHES = 64
+
 
 def quote(name: str) -> str:
     """A column name as an SQL identifier, whatever characters it holds."""
@@ -28,6 +30,30 @@ def text_sql(value: str) -> str:
     return f"string(x'{value.encode().hex()}')"
 
 
+def sum_sql(terms: Sequence[str]) -> str:
+    """A sum nested as a balanced tree, which stays shallow however many terms it has."""
+    half = len(terms) // 2
+    return f"({sum_sql(terms[:half])} + {sum_sql(terms[half:])})" if half else f"({terms[0]})"
+
+
+def branching_sql(expression: str, n_branches: int) -> str:
+    """A deep nest of ``if``, in a projection that has ``n_branches`` of them in all.
+
+    Whole-stage code generation puts a projection in one method, and the JVM never compiles a method of over
+    8 KB. Inside a higher-order function Spark walks the expression instead, visiting only the branches
+    taken, which is then several times faster.
+    """
+    return expression if n_branches <= MAX_COMPILED_BRANCHES else f"transform(array({expression}), x -> x)[0]"
+
+
+def fields_once(struct: Column) -> Column:
+    """The fields of a costly struct as columns, computed once per row.
+
+    The optimizer copies a projected expression into every later filter on it, but not a generated one.
+    """
+    return F.inline(F.array(struct))
+
+
 def array_literal(values: Iterable, element_type: str) -> Column:
     """A constant array, sent to the JVM in one piece and folded to a literal by the optimizer."""
     return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")

@@ -7,7 +7,8 @@ is retried after losing its executor, draws exactly the same rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,27 +16,58 @@ from pyspark.sql import functions as F
 from coppice.functions.columns import quote
 
 DEFAULT_SEED = 7
-MAX_POISSON_MEAN = 100
+MAX_SAMPLE_FRACTION = 100
 
 _DRAW_BITS = 48
 
 
 def uniform(key: Sequence[str], seed: int) -> Column:
     """One draw from [0, 1) per value of the key columns."""
-    return F.expr(f"shiftrightunsigned({_hash(key, seed, 'uniform')}, {64 - _DRAW_BITS}) / {2**_DRAW_BITS}D")
+    return F.expr(f"{_draw(_hash(key, seed, 'uniform'))} / {2**_DRAW_BITS}D")
 
 
-def poisson_draws(key: Sequence[str], count: int, mean: float, seed: int) -> Column:
-    """An array of ``count`` independent Poisson draws per value of the key columns."""
-    if not 0 < mean <= MAX_POISSON_MEAN:
-        raise ValueError(f"the sample fraction must be above 0 and at most {MAX_POISSON_MEAN}, not {mean}")
-    cutoffs = _poisson_cutoffs(mean)
-    branches = " ".join(f"when _draw < {cutoff}L then {k}" for k, cutoff in enumerate(cutoffs))
-    draws = (
-        f"transform(array_repeat({_hash(key, seed, 'poisson')}, {count}),"
-        f" (_hash, _i) -> shiftrightunsigned(xxhash64(_hash, _i), {64 - _DRAW_BITS}))"
-    )
-    return F.expr(f"transform({draws}, _draw -> case {branches} else {len(cutoffs)} end)")
+@dataclass(frozen=True)
+class Bootstrap:
+    """Any number of independent samples with replacement, each of the expected ``fraction`` of the rows.
+
+    A row's number of copies in a sample is a Poisson draw: the number of ``cutoffs`` that its draw reaches.
+    """
+
+    key: Sequence[str]
+    fraction: float = 0.8
+    seed: int = DEFAULT_SEED
+
+    def __post_init__(self) -> None:
+        if not 0 < self.fraction <= MAX_SAMPLE_FRACTION:
+            raise ValueError(f"the sample fraction must be above 0 and at most {MAX_SAMPLE_FRACTION}")
+
+    @property
+    def row_hash_sql(self) -> str:
+        """The one number from which all draws of a row follow."""
+        return _hash(self.key, self.seed, "poisson")
+
+    @property
+    def cutoffs(self) -> list[int]:
+        """The Poisson distribution function on the scale of the draws, as far as a draw can resolve it."""
+        scale = 2**_DRAW_BITS
+        mass = cumulative = math.exp(-self.fraction)
+        cutoffs = []
+        while len(cutoffs) <= self.fraction or mass * scale >= 1:
+            cutoffs.append(int(cumulative * scale))
+            mass *= self.fraction / len(cutoffs)
+            cumulative += mass
+        return cutoffs
+
+    @staticmethod
+    def draws_sql(row_hash: str, sample_nos: Iterable[int]) -> str:
+        """An array with the row's draw for each of the given samples."""
+        return f"array({', '.join(_draw(f'xxhash64({row_hash}, {number})') for number in sample_nos)})"
+
+    def copies_sql(self, draw: str) -> str:
+        """The number of copies that a draw stands for."""
+        cutoffs = self.cutoffs
+        branches = " ".join(f"when {draw} < {cutoff}L then {copies}" for copies, cutoff in enumerate(cutoffs))
+        return f"case {branches} else {len(cutoffs)} end"
 
 
 def _hash(key: Sequence[str], seed: int, purpose: str) -> str:
@@ -45,13 +77,5 @@ def _hash(key: Sequence[str], seed: int, purpose: str) -> str:
     return f"xxhash64({int(seed)}L, '{purpose}', {', '.join(map(quote, key))})"
 
 
-def _poisson_cutoffs(mean: float) -> list[int]:
-    """The Poisson distribution function on the scale of the draws, as far as a draw can resolve it."""
-    scale = 2**_DRAW_BITS
-    mass = cumulative = math.exp(-mean)
-    cutoffs = []
-    while len(cutoffs) <= mean or mass * scale >= 1:
-        cutoffs.append(int(cumulative * scale))
-        mass *= mean / len(cutoffs)
-        cumulative += mass
-    return cutoffs
+def _draw(hashed: str) -> str:
+    return f"shiftrightunsigned({hashed}, {64 - _DRAW_BITS})"

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from coppice.functions.columns import sum_sql
+
 CRITERIA = ("gini", "entropy")
 
 # Gains are compared at nine decimals, so that floating-point noise never decides between two splits.
@@ -33,7 +35,10 @@ def class_term_sql(share: str, criterion: str) -> str:
 
 def impurity_sql(counts: Sequence[str], total: str, criterion: str) -> str:
     """The impurity of rows with the given class counts and total; 0 without rows."""
-    return " + ".join(class_term_sql(f"({count}) / greatest({total}, 1)", criterion) for count in counts)
+    check_criterion(criterion)
+    surprise, unit = (f"1 - _n / {total}", "1") if criterion == "gini" else (f"ln({total} / _n)", "ln(2)")
+    mass = f"aggregate(array({', '.join(counts)}), 0D, (_sum, _n) -> if(_n > 0, _sum + _n * ({surprise}), _sum))"
+    return f"({mass} / ({unit} * greatest({total}, 1)))"
 
 
 def with_split_scores(
@@ -46,20 +51,21 @@ def with_split_scores(
     (the entropy of the side sizes) and ``gain``: the decrease under Gini, the gain ratio under entropy.
     """
     right = [f"{both} - {one}" for one, both in zip(left, total, strict=True)]
-    n_rows = "(n_left + n_right)"
-    weighted = f"(n_left * left_impurity + n_right * right_impurity) / {n_rows}"
+    weighted = "(n_left * left_impurity + n_right * right_impurity) / n_both"
     return (
-        candidates.selectExpr("*", f"{' + '.join(left)} as n_left", f"{' + '.join(right)} as n_right")
+        candidates.selectExpr("*", f"{sum_sql(left)} as n_left", f"{sum_sql(right)} as n_right")
         .where("n_left > 0 and n_right > 0")
         .selectExpr(
             "*",
+            "n_left + n_right as n_both",
             f"{impurity_sql(left, 'n_left', criterion)} as left_impurity",
             f"{impurity_sql(right, 'n_right', criterion)} as right_impurity",
         )
         .selectExpr(
             "*",
-            f"greatest({impurity_sql(total, n_rows, criterion)} - {weighted}, 0D) as decrease",
-            f"{impurity_sql(['n_left', 'n_right'], n_rows, 'entropy')} as split_info",
+            f"greatest({impurity_sql(total, 'n_both', criterion)} - {weighted}, 0D) as decrease",
+            f"{impurity_sql(['n_left', 'n_right'], 'n_both', 'entropy')} as split_info",
         )
         .selectExpr("*", "decrease as gain" if criterion == "gini" else "decrease / split_info as gain")
+        .drop("n_both")
     )

@@ -39,17 +39,18 @@ def baseline_forest_job(spark: SparkSession, data_dir: str, output: str | None =
     The ``report`` also has the training time, the feature importances and the varieties of the test set.
     """
     folder = output_folder(spark, data_dir, "baseline_forest_job", output)
-    train, test = train_and_test(split_exports(spark, data_dir, folder))
-    model = BaselineModel.fit(train, standard_forest(), RECORD_KEY)
-    return _hold_out_report(model, test, folder)
+    with cached(split_exports(spark, data_dir, folder)) as records:
+        train, test = train_and_test(records)
+        return _hold_out_report(BaselineModel.fit(train, standard_forest(), RECORD_KEY), test, folder)
 
 
 def baseline_tree_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From the CSV exports to the standard tree's hold-out confusion table, with its size and metrics."""
     folder = output_folder(spark, data_dir, "baseline_tree_job", output)
-    train, test = train_and_test(split_exports(spark, data_dir, folder))
-    model = BaselineModel.fit(train, standard_tree(), RECORD_KEY)
-    return _hold_out_report(model, test, folder, depth=model.classifier.depth, n_nodes=model.classifier.numNodes)
+    with cached(split_exports(spark, data_dir, folder)) as records:
+        train, test = train_and_test(records)
+        model = BaselineModel.fit(train, standard_tree(), RECORD_KEY)
+        return _hold_out_report(model, test, folder, depth=model.classifier.depth, n_nodes=model.classifier.numNodes)
 
 
 def baseline_credit_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.columns import feature_name
-from coppice.operators.sampling import bootstrap, draw_subspaces, with_subset
+from coppice.functions.draws import Bootstrap
+from coppice.operators import sampling
 from coppice.operators.thresholds import distinct_value_counts
 from coppice.sources.tables import ACCOUNT_FEATURES, read_table
 
@@ -17,20 +18,21 @@ STRATEGIES = ("auto", "sqrt", "log2", "13", "all")
 
 def train_test_split(spark: SparkSession, data_dir: str, train_share: float = 0.7) -> DataFrame:
     """Each scan's subset. All copies of a scan share one, so that no scan leaks from training into testing."""
-    return with_subset(read_table(spark, data_dir, "bean_scans").select("scan_id"), ["scan_id"], train_share)
+    return sampling.with_subset(read_table(spark, data_dir, "bean_scans").select("scan_id"), ["scan_id"], train_share)
 
 
 def bootstrap_samples(spark: SparkSession, data_dir: str, num_trees: int = 10, fraction: float = 0.8) -> DataFrame:
     """The accounts in each tree's sample with replacement, and how many times each was drawn."""
     accounts = read_table(spark, data_dir, "credit_accounts").select("account_id")
-    return bootstrap(accounts, ["account_id"], num_trees, fraction).select("tree_no", "account_id", "copies")
+    samples = sampling.bootstrap_samples(accounts, Bootstrap(["account_id"], fraction), num_trees)
+    return samples.select("tree_no", "account_id", "copies")
 
 
 def feature_subspaces(spark: SparkSession, data_dir: str, num_trees: int = 100) -> DataFrame:
     """The account features of each tree under each strategy, with the distinct values that it must search."""
 
     def drawn(strategy: str) -> DataFrame:
-        subspaces = draw_subspaces(spark, len(ACCOUNT_FEATURES), num_trees, strategy)
+        subspaces = sampling.draw_subspaces(spark, len(ACCOUNT_FEATURES), num_trees, strategy)
         return subspaces.select(F.lit(strategy).alias("strategy"), "tree_no", F.explode("feature_nos").alias("feature_no"))
 
     draws = reduce(DataFrame.unionByName, map(drawn, STRATEGIES))

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coppice.functions.columns import feature_name, number_sql, quote
+from coppice.functions.columns import branching_sql, feature_name, number_sql, quote
 from coppice.plans.bounded import local_table
 from coppice.plans.joins import join_on_equal
 from coppice.plans.long_form import approximate_quantiles, melt, with_interval
@@ -81,7 +81,9 @@ class EqualFrequencyBins:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``<feature>_bin``: the bin of the greatest fitted value up to the row's, or else 0."""
-        return rows.withColumns({f"{name}_bin": F.expr(self._bin_sql(name)) for name in self.bins})
+        n_branches = sum(map(len, self.bins.values()))
+        searches = {f"{name}_bin": branching_sql(self._bin_sql(name), n_branches) for name in self.bins}
+        return rows.withColumns({name: F.expr(search) for name, search in searches.items()})
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per feature and bin, with its row count and its least and greatest value."""

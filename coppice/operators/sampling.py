@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coppice.functions.draws import DEFAULT_SEED, poisson_draws, uniform
+from coppice.functions.columns import quote
+from coppice.functions.draws import DEFAULT_SEED, Bootstrap, uniform
 
 
 def with_subset(
@@ -29,15 +30,17 @@ def train_and_test(assigned: DataFrame) -> tuple[DataFrame, DataFrame]:
     return assigned.where("subset = 'train'").drop("subset"), assigned.where("subset = 'test'").drop("subset")
 
 
-def bootstrap(
-    rows: DataFrame, key: Sequence[str], num_trees: int, fraction: float = 0.8, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def bootstrap_samples(rows: DataFrame, bootstrap: Bootstrap, num_trees: int) -> DataFrame:
     """Each tree's sample with replacement: every drawn row once, with ``tree_no`` and its ``copies``.
 
     These are the samples that a forest with the same key, fraction and seed trains on.
     """
-    draws = poisson_draws(key, num_trees, fraction, seed)
-    return rows.select("*", F.posexplode(draws).alias("tree_no", "copies")).where("copies > 0")
+    return (
+        rows.selectExpr("*", f"{bootstrap.row_hash_sql} as _hash")
+        .selectExpr("*", f"posexplode({bootstrap.draws_sql('_hash', range(num_trees))}) as (tree_no, _draw)")
+        .selectExpr(*map(quote, rows.columns), "tree_no", f"{bootstrap.copies_sql('_draw')} as copies")
+        .where("copies > 0")
+    )
 
 
 def subspace_size(strategy: str | int, n_features: int) -> int:

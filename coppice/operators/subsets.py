@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.columns import feature_name
+from coppice.functions.columns import feature_name, sum_sql
 from coppice.functions.impurity import comparable_sql, impurity_sql, with_split_scores
 from coppice.operators.classes import class_counts, count_names, distinct_classes, with_class_no
 from coppice.operators.thresholds import best_candidates
@@ -55,9 +55,9 @@ def best_subset_by_centroid(
     categories (Breiman et al., 1984). With more it is by entropy, a heuristic. Ties go to the shorter list.
     """
     counts, names = _category_counts(rows, features, label, classes)
-    n_rows = f"({' + '.join(names)})"
+    n_rows = sum_sql(names)
     rate = f"{names[-1]} / {n_rows}"
-    centroid = rate if len(names) <= 2 else comparable_sql(f"({impurity_sql(names, n_rows, 'entropy')})")
+    centroid = rate if len(names) <= 2 else comparable_sql(impurity_sql(names, n_rows, "entropy"))
     keyed = counts.selectExpr("*", f"if(value is null, null, {centroid}) as centroid")
     prefixes = running_totals(keyed, ["feature_no"], [F.asc_nulls_last("centroid"), "value"], names)
 

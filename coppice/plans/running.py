@@ -1,23 +1,20 @@
 """Running totals and row numbers over groups of any size.
 
-A window sends each group to one task, and the whole table if it has no partition key. Here the sorted
-rows are cut into even slices instead, whatever groups they belong to. Each slice runs its own window, and
-the groups that a cut passes through then add what their other slices hold.
+A window sends each group to one task, and the whole table if it has no partition key. Here the sorted rows
+are cut into even slices instead, whatever groups they belong to, and each slice runs its own window. Where a
+cut passes through a group, two stand-in rows give each part the sums of the parts before and after it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coppice.functions.columns import quote
-from coppice.plans.joins import join_on_equal
 from coppice.plans.lineage import materialize
 
-_SLICE = "_slice"
-
 
 def running_names(amounts: Sequence[str]) -> list[str]:
     """The columns in which ``running_totals`` gives the sums up to and including each row."""
@@ -38,29 +35,24 @@ def running_totals(
     """
     groups = [quote(name) for name in by]
     # Spark samples to find the cuts, so they are fixed here before two branches come to rely on them.
-    sliced = materialize(rows.repartitionByRange(*groups, *order).withColumn(_SLICE, F.spark_partition_id()))
+    sliced = materialize(rows.repartitionByRange(*groups, *order).selectExpr("*", "spark_partition_id() as _slice"))
     n_slices = sliced.rdd.getNumPartitions()
 
-    in_slice = Window.partitionBy(_SLICE, *groups).orderBy(*order)
-    sums = _window_sums(amounts, in_slice)
-    if n_slices <= 1:
-        return sliced.withColumns(sums).drop(_SLICE)
-
-    local = sliced.repartitionById(n_slices, _SLICE).withColumns(sums)
-    # Only the first and last group of a slice can reach into others: at most two rows for each slice.
-    elsewhere = F.broadcast(_held_by_other_slices(sliced, groups, amounts))
-    return join_on_equal(local, elsewhere, [_SLICE, *by], "left").selectExpr(
-        *map(quote, rows.columns), *(f"{name} + coalesce(other_{name}, 0) as {name}" for name in sums)
-    )
+    padded = sliced.selectExpr("*", "0 as _place")
+    if n_slices > 1:
+        padded = padded.unionByName(_stand_ins(sliced, groups, amounts), allowMissingColumns=True)
+        padded = padded.repartitionById(n_slices, "_slice")
+    in_slice = Window.partitionBy("_slice", *groups).orderBy("_place", *order)
+    return padded.withColumns(_window_sums(amounts, in_slice)).where("_place = 0").drop("_slice", "_place")
 
 
 def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
     """Number the rows of each group from 0 in the given order, which must tell them apart."""
-    counted = running_totals(rows.withColumn("one", F.lit(1)), by, order, ["one"])
+    counted = running_totals(rows.selectExpr("*", "1 as one"), by, order, ["one"])
     return counted.selectExpr(*map(quote, rows.columns), f"running_one - 1 as {quote(name)}")
 
 
-def _window_sums(amounts: Sequence[str], ordered: Window) -> dict[str, Column]:
+def _window_sums(amounts: Sequence[str], ordered: WindowSpec) -> dict[str, Column]:
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = [F.sum(amount) for amount in amounts]
@@ -70,17 +62,14 @@ def _window_sums(amounts: Sequence[str], ordered: Window) -> dict[str, Column]:
     }
 
 
-def _held_by_other_slices(sliced: DataFrame, groups: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """For each part of a group that spans slices: the sums of its earlier parts and of all its other parts."""
-    parts = sliced.groupBy(_SLICE, *groups).agg(*(F.expr(f"sum({name}) as {name}") for name in amounts))
+def _stand_ins(sliced: DataFrame, groups: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """For each part of a group that spans slices, a row to sort before it and a row to sort after it."""
+    parts = sliced.groupBy("_slice", *groups).agg(*(F.expr(f"sum({name}) as {name}") for name in amounts))
+    earlier = ", ".join(f"running_{name} - {name}" for name in amounts)
+    later = ", ".join(f"total_{name} - running_{name}" for name in amounts)
     return (
-        parts.withColumn("parts", F.lit(1))
-        .withColumns(_window_sums([*amounts, "parts"], Window.partitionBy(*groups).orderBy(_SLICE)))
+        parts.selectExpr("*", "1 as parts")
+        .withColumns(_window_sums([*amounts, "parts"], Window.partitionBy(*groups).orderBy("_slice")))
         .where("total_parts > 1")
-        .selectExpr(
-            _SLICE,
-            *groups,
-            *(f"running_{name} - {name} as other_running_{name}" for name in amounts),
-            *(f"total_{name} - {name} as other_total_{name}" for name in amounts),
-        )
+        .selectExpr("_slice", *groups, f"stack(2, -1, {earlier}, 1, {later}) as (_place, {', '.join(amounts)})")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coppice.functions.columns import array_literal, quote
+from coppice.functions.columns import array_literal, fields_once, quote
 
 LINES_PER_FILE = 500_000
 
@@ -89,8 +89,7 @@ class LabelledCsv:
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add the features as doubles and the label as text to lines that are records."""
         schema = ", ".join([*(f"{quote(name)} double" for name in self.features), f"{quote(self.label)} string"])
-        parsed = lines.withColumn("_record", F.from_csv("line_text", schema, _DIALECT))
-        return parsed.select(*lines.columns, "_record.*")
+        return lines.select("*", fields_once(F.from_csv("line_text", schema, _DIALECT)))
 
     def records(self, lines: DataFrame) -> DataFrame:
         """The valid records, with their fields in place of ``line_text``. Empty fields are null."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coppice.functions.columns import quote, text_sql
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_error')"
 _NUMBER_TYPES = "('BIGINT', 'DECIMAL', 'DOUBLE')"
 
 
@@ -41,38 +41,51 @@ def parse_payloads(requests: DataFrame, features: Sequence[str], payload: str =
       not a number, and of a repeated key the last counts.
     - ``ok``: every feature has a number.
     """
-    columns = [quote(name) for name in requests.columns]
     names = [quote(name) for name in features]
-    # Variants keep the JSON type of a value, which reading it as a double or a string would lose.
-    values = F.from_json(quote(payload), ", ".join(f"{name} variant" for name in names), _STRICT_JSON)
-    numbers = (
-        f"if(_is_object and substring_index(schema_of_variant(_values.{name}), '(', 1) in {_NUMBER_TYPES},"
-        f" double(_values.{name}), null) as {name}"
-        for name in names
-    )
     lacking = ", ".join(f"if({quote(name)} is null, {text_sql(name)}, null)" for name in features)
     complete = " and ".join(f"{name} is not null" for name in names)
-    return (
-        _with_object_check(requests, payload)
-        .withColumn("_values", values)
-        .selectExpr(*columns, "_is_object", *numbers)
-        .selectExpr(
-            *columns,
-            *names,
-            f"if(_is_object, array_compact(array({lacking})), null) as missing_features",
-            f"case when not _is_object then 'malformed' when {complete} then 'ok' else 'incomplete' end as status",
-        )
+    return _with_numbers(requests, names, quote(payload)).selectExpr(
+        *map(quote, requests.columns),
+        *names,
+        f"if(_is_object, array_compact(array({lacking})), null) as missing_features",
+        f"case when not _is_object then 'malformed' when {complete} then 'ok' else 'incomplete' end as status",
     )
 
 
-def _with_object_check(requests: DataFrame, payload: str) -> DataFrame:
-    """Add ``_is_object``: whether the payload is one JSON object and nothing else.
+def _with_numbers(requests: DataFrame, names: Sequence[str], payload: str) -> DataFrame:
+    """Add ``_is_object`` and the JSON number under each name.
 
     Spark's JSON functions stop after the first value and overlook any text that follows. So the payload is
     put in an array ahead of its own digest, which the parser finds second only if nothing lies between.
+
+    One parse into doubles settles every payload in which the names hold numbers or nothing. The others are
+    parsed again as variants, which tell a number from the other JSON types.
     """
-    digest = F.md5(quote(payload))
-    wrapped = F.concat(F.lit("["), quote(payload), F.lit(',{"_digest":"'), digest, F.lit('"}]'))
-    pair = F.from_json(wrapped, "array<struct<_digest: string>>", _STRICT_JSON)
-    is_object = F.expr("size(_pair) = 2 and get(_pair, 0) is not null") & (F.get("_pair", 1)["_digest"] == digest)
-    return requests.withColumn("_pair", pair).withColumn("_is_object", is_object.eqNullSafe(True)).drop("_pair")
+
+    def parse(text: str, schema: str) -> str:
+        return f"from_json({text}, {text_sql(schema)}, {_STRICT_JSON})"
+
+    def parse_pair(fields: Iterable[str]) -> str:
+        wrapped = f"""concat('{{"pair":[', {payload}, ',{{"_digest":"', _digest, '"}}]}}')"""
+        return parse(wrapped, f"pair array<struct<{', '.join([*fields, '_digest string'])}>>, _error string")
+
+    def is_object(parsed: str) -> str:
+        alone = f"size({parsed}.pair) = 2 and get({parsed}.pair, 1)._digest = _digest"
+        return f"({parsed}._error is null and {alone} and get({parsed}.pair, 0) is not null)"
+
+    variants = parse(payload, ", ".join(f"{name} variant" for name in names))
+    number = f"if(substring_index(schema_of_variant(_v), '(', 1) in {_NUMBER_TYPES}, double(_v), null)"
+    numbers = f"""case
+        when {is_object("_quick")} then array({", ".join(f"get(_quick.pair, 0).{name}" for name in names)})
+        when exists(array({parse_pair([])}), _plain -> {is_object("_plain")}) then transform(
+            array({variants}), _all -> transform(array({", ".join(f"_all.{name}" for name in names)}), _v -> {number}))[0]
+        end"""
+    # Exploding an array of one keeps the optimizer from repeating a parse wherever its result is used.
+    return (
+        requests.selectExpr("*", f"md5({payload}) as _digest")
+        .selectExpr("*", f"{parse_pair(f'{name} double' for name in names)} as _quick")
+        .selectExpr("*", f"explode(array({numbers})) as _numbers")
+        .selectExpr(
+            "*", "_numbers is not null as _is_object", *(f"_numbers[{at}] as {name}" for at, name in enumerate(names))
+        )
+    )

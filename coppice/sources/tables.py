@@ -40,8 +40,8 @@ ACCOUNT_TEXT = ("marital_status", "card_tier", "occupation", "district", "branch
 ACCOUNT_NUMERIC = ACCOUNT_CONTINUOUS + ACCOUNT_ORDERED
 ACCOUNT_FEATURES = ACCOUNT_NUMERIC + ACCOUNT_TEXT
 
-# The usual size of a Parquet row group, which only one task can read.
-_ROW_GROUP_BYTES = 128 * 2**20
+# Files up to this size are usually a single Parquet row group, which only one task can read.
+_ROW_GROUP_BYTES = 64 * 2**20
 
 
 def _fields(names: Sequence[str], sql_type: str) -> str:

@@ -17,6 +17,7 @@ _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_SETTINGS = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # Superseded snapshots are kept this long for readers that are still at work on them.

@@ -11,7 +11,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.columns import array_literal, quote, text_sql
+from coppice.functions.columns import quote, text_sql
 from coppice.operators.metrics import confusion, weighted_metrics
 from coppice.plans.bounded import local_table
 from coppice.trees.learners import RandomForest
@@ -44,9 +44,14 @@ def predict_out_of_bag(rows: DataFrame, model: TreeModel, forest: RandomForest,
     ``forest`` and ``key`` must be those that trained the model. The samples are drawn again, not stored.
     """
     rows, ballots = with_ballots(rows, model)
-    known = {"_ballots": ballots, "_copies": forest.sample_copies(key), "_trees": array_literal(model.tree_nos, "int")}
-    unseen = f"zip_with(_ballots, _trees, (_vote, _tree) -> if(_copies[_tree] = 0, _vote, {ABSTAIN}))"
-    voting = rows.withColumns(known).withColumn("_ballots", F.expr(unseen)).drop("_copies", "_trees")
+    bootstrap = forest.bootstrap(key)
+    unseen = f"zip_with(_ballots, _draws, (_vote, _draw) -> if(_draw < {bootstrap.cutoffs[0]}L, _vote, {ABSTAIN}))"
+    voting = (
+        rows.withColumns({"_ballots": ballots, "_hash": F.expr(bootstrap.row_hash_sql)})
+        .withColumn("_draws", F.expr(bootstrap.draws_sql("_hash", model.tree_nos)))
+        .withColumn("_ballots", F.expr(unseen))
+        .drop("_hash", "_draws")
+    )
     counted = voting.selectExpr("*", f"size(array_remove(_ballots, {ABSTAIN})) as n_trees")
     return with_outcome(counted, F.col("_ballots"), model)
 
@@ -86,7 +91,7 @@ def parameter_sweep(
     variants = (replace(forest, feature_subset_strategy=strategy) for strategy in strategies)
     plans = [plan for variant in variants for plan in variant.tree_plans(spark, len(features))]
     deepest = replace(forest, max_depth=max(depths))
-    nodes = deepest.fit_plans(train, features, label, plans, weights=forest.sample_copies(key)).nodes
+    nodes = deepest.fit_plans(train, features, label, plans, bootstrap=forest.bootstrap(key)).nodes
 
     models, settings = {}, []
     for number, strategy in enumerate(strategies):

@@ -18,20 +18,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.columns import quote, require_columns, type_of
+from coppice.functions.draws import Bootstrap
 from coppice.operators.binning import EqualFrequencyBins
 from coppice.operators.classes import MAX_CLASSES, row_counts
 from coppice.plans.bounded import collect_at_most
 from coppice.plans.lineage import cached
 from coppice.plans.long_form import approximate_quantiles, melt
 from coppice.trees import budgets
-from coppice.trees.routing import Feature, feature_matrix
+from coppice.trees.routing import Feature
 
 MAX_CATEGORIES = 1_000_000
 
+_VALUES_PER_BLOCK = 2**19
 _SKETCHED_QUANTILES = 1024
 _SKETCHED_ROWS_PER_CELL = 128
 
 
+class TreePlan(NamedTuple):
+    """The ascending features that a tree may split on, and the bootstrap sample that it trains on."""
+
+    feature_nos: Sequence[int]
+    sample_no: int = 0
+
+
 class Block(NamedTuple):
     """Some thousand training rows."""
 
@@ -56,18 +65,22 @@ class Encoding:
     edges: Sequence[np.ndarray]
     binned: bool
 
-    def pack(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """One block from a batch of rows whose first columns are the features."""
-        values = feature_matrix(self.features, batch.columns)
-        cells = [np.searchsorted(edges, values[:, number]) for number, edges in enumerate(self.edges)]
-        block = Block(
-            values,
-            np.array(cells, dtype=self._cell_type),
-            pc.index_in(batch["_label"], self.classes).to_numpy().astype(np.int16),
-            batch["_group_no"].to_numpy().astype(np.int32),
-            batch["_weights"].flatten().to_numpy().astype(np.uint8).reshape(len(batch), -1).T,
-        )
-        return pa.record_batch({name: [array.tobytes()] for name, array in block._asdict().items()})
+    def pack(self, batches: Iterator[pa.RecordBatch], cutoffs: Sequence[int] | None) -> Iterator[pa.RecordBatch]:
+        """Blocks from rows whose first columns are the features. ``cutoffs`` turn their draws into copies."""
+        for batch in _joined_up(batches, _VALUES_PER_BLOCK // len(self.features)):
+            columns = [feature.numbers(column) for feature, column in zip(self.features, batch.columns)]
+            if cutoffs is None:
+                weights = np.ones((1, len(batch)))
+            else:
+                weights = np.searchsorted(cutoffs, batch["_draws"].flatten(), "right").reshape(len(batch), -1).T
+            block = Block(
+                np.column_stack(columns),
+                np.array(list(map(np.searchsorted, self.edges, columns)), dtype=self._cell_type),
+                pc.index_in(batch["_label"], self.classes).to_numpy().astype(np.int16),
+                batch["_group_no"].to_numpy().astype(np.int32),
+                weights.astype(np.uint8),
+            )
+            yield pa.record_batch({name: [array.tobytes()] for name, array in block._asdict().items()})
 
     def unpack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
         """The blocks in some batches: ``values`` by row, ``cells`` by feature and ``weights`` by sample."""
@@ -102,18 +115,17 @@ def packed_examples(
     rows: DataFrame,
     features: Sequence[str],
     label: str,
+    plans: Sequence[TreePlan],
     *,
-    searches_per_row: int,
     unordered: Sequence[str] = (),
     max_bins: int | None = None,
-    weights: Column | None = None,
+    bootstrap: Bootstrap | None = None,
     group_no: Column | None = None,
 ) -> Iterator[Examples]:
     """Cache the labelled rows as blocks for the length of a ``with`` statement.
 
-    Text columns and those named in ``unordered`` are split by category sets. ``weights`` is an array with the
-    row's copies in each bootstrap sample, and ``group_no`` assigns it to one of several sets of trees.
-    ``searches_per_row`` is the number of features summed over all trees that a row takes part in.
+    Text columns and those named in ``unordered`` are split by category sets. Without a ``bootstrap``, every tree
+    trains on every row once. ``group_no`` assigns each row to one of several sets of trees.
     """
     if not features:
         raise ValueError("training needs at least one feature")
@@ -123,18 +135,32 @@ def packed_examples(
         *(F.expr(quote(name)) for name in features),
         F.expr(f"{quote(label)} as _label"),
         (F.lit(0) if group_no is None else group_no).alias("_group_no"),
-        (F.expr("array(1)") if weights is None else weights).alias("_weights"),
+        F.expr(f"{bootstrap.row_hash_sql if bootstrap else '0L'} as _hash"),
     )
+    samples = range(max(plan.sample_no for plan in plans) + 1)
+    draws = [f"{bootstrap.draws_sql('_hash', samples)} as _draws"] if bootstrap else []
     with ExitStack() as caches:
         with cached(labelled):
-            encoding = _fit_encoding(labelled, features, text, max_bins, searches_per_row)
-            typed = labelled.selectExpr(*(one.sql for one in encoding.features), "_label", "_group_no", "_weights")
+            encoding = _fit_encoding(labelled, features, text, max_bins, sum(len(plan.feature_nos) for plan in plans))
+            typed = labelled.selectExpr(*(one.sql for one in encoding.features), "_label", "_group_no", *draws)
+            pack = partial(encoding.pack, cutoffs=bootstrap.cutoffs if bootstrap else None)
             schema = ", ".join(f"`{name}` binary" for name in Block._fields)
-            blocks = caches.enter_context(cached(typed.mapInArrow(partial(map, encoding.pack), schema)))
+            blocks = caches.enter_context(cached(typed.mapInArrow(pack, schema)))
             last_partition = blocks.selectExpr("spark_partition_id() as number").agg(F.max("number")).first()[0]
         yield Examples(blocks, (last_partition or 0) + 1, encoding)
 
 
+def _joined_up(batches: Iterator[pa.RecordBatch], min_rows: int) -> Iterator[pa.RecordBatch]:
+    pending = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(map(len, pending)) >= min_rows:
+            yield pa.concat_batches(pending)
+            pending = []
+    if sum(map(len, pending)):
+        yield pa.concat_batches(pending)
+
+
 def _fit_encoding(
     labelled: DataFrame, features: Sequence[str], text: Sequence[str], max_bins: int | None, searches_per_row: int
 ) -> Encoding:

@@ -9,18 +9,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from coppice.trees.examples import Block, Encoding
+from coppice.trees.examples import Block, Encoding, TreePlan
 from coppice.trees.gain import run_starts
 from coppice.trees.routing import Router
 
 
-class TreePlan(NamedTuple):
-    """The ascending features that a tree may split on, and the bootstrap sample that it trains on."""
-
-    feature_nos: Sequence[int]
-    sample_no: int = 0
-
-
 class Candidate(NamedTuple):
     """A split of an open node, by ``threshold`` or by category ``codes``, with its ``left`` class counts."""
 

@@ -20,8 +20,7 @@ from coppice.plans.joins import join_on_equal
 from coppice.plans.lineage import materialize, materialize_by
 from coppice.plans.running import with_position
 from coppice.trees import budgets
-from coppice.trees.examples import packed_examples
-from coppice.trees.frontier import TreePlan
+from coppice.trees.examples import TreePlan, packed_examples
 from coppice.trees.gain import comparable, every_threshold, first_best
 from coppice.trees.growth import Level, TreeLimits, grow
 
@@ -69,14 +68,14 @@ def _fit_large_groups(
     rows: DataFrame, numbered: DataFrame, n_groups: int, features: Sequence[str], limits: TreeLimits
 ) -> Iterator[DataFrame]:
     """Grow as many groups' trees together as one model can hold, and the others in further batches."""
-    size = max(1, budgets.GROUPED_NODES >> (limits.max_depth + 1))
+    size, plans = max(1, budgets.GROUPED_NODES >> (limits.max_depth + 1)), [TreePlan(range(len(features)))]
     rows = rows.selectExpr("*", f"_group_no div {size} as _batch")
     if n_groups > size:
         rows = materialize_by(rows, "_batch")
     for batch in range(math.ceil(n_groups / size)):
         own, group_no = rows.where(f"_batch = {batch}"), F.expr(f"_group_no % {size}")
-        with packed_examples(own, features, "_label", searches_per_row=len(features), group_no=group_no) as examples:
-            nodes = grow(examples, [TreePlan(range(len(features)))], limits, min(size, n_groups - batch * size))
+        with packed_examples(own, features, "_label", plans, group_no=group_no) as examples:
+            nodes = grow(examples, plans, limits, min(size, n_groups - batch * size))
         trees = rows.sparkSession.createDataFrame(nodes).withColumn("_group_no", F.expr(f"tree_no + {batch * size}L"))
         yield materialize(numbered.join(trees, "_group_no").drop("_group_no", "tree_no"))
 

@@ -12,8 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from coppice.trees.examples import Encoding, Examples
-from coppice.trees.frontier import Candidate, Frontier, TreePlan
+from coppice.trees.examples import Encoding, Examples, TreePlan
+from coppice.trees.frontier import Candidate, Frontier
 from coppice.trees.gain import SplitRule, impurity_mass
 from coppice.trees.routing import Router
 from coppice.trees.search import best_splits, count_classes

@@ -5,15 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.columns import quote, require_columns
-from coppice.functions.draws import DEFAULT_SEED, poisson_draws
+from coppice.functions.draws import DEFAULT_SEED, Bootstrap
 from coppice.operators.sampling import draw_subspaces
 from coppice.plans.copies import count_copies, expand_copies
-from coppice.trees.examples import packed_examples
-from coppice.trees.frontier import TreePlan
+from coppice.trees.examples import TreePlan, packed_examples
 from coppice.trees.growth import TreeLimits, grow
 from coppice.trees.model import MAX_FEATURES, MAX_TREES, TreeModel
 
@@ -52,17 +51,11 @@ class DecisionTree(TreeLimits):
         label: str,
         plans: Sequence[TreePlan],
         unordered: Sequence[str] = (),
-        weights: Column | None = None,
+        bootstrap: Bootstrap | None = None,
     ) -> TreeModel:
-        """Train one tree per plan, all in the same passes. ``weights`` has each row's copies per sample."""
+        """Train one tree per plan, all in the same passes."""
         with packed_examples(
-            rows,
-            features,
-            label,
-            searches_per_row=sum(len(plan.feature_nos) for plan in plans),
-            unordered=unordered,
-            max_bins=self.max_bins,
-            weights=weights,
+            rows, features, label, plans, unordered=unordered, max_bins=self.max_bins, bootstrap=bootstrap
         ) as examples:
             return TreeModel.from_table(rows.sparkSession, grow(examples, plans, self))
 
@@ -103,11 +96,11 @@ class RandomForest(DecisionTree):
             require_columns(rows, content, "training")
             rows, key = expand_copies(count_copies(rows.select(*map(quote, content)), content)), [*content, "copy_no"]
         plans = self.tree_plans(rows.sparkSession, len(features))
-        return self.fit_plans(rows, features, label, plans, unordered, self.sample_copies(key))
+        return self.fit_plans(rows, features, label, plans, unordered, self.bootstrap(key))
 
-    def sample_copies(self, key: Sequence[str]) -> Column:
-        """An array with the number of copies of a row in each tree's sample."""
-        return poisson_draws(key, self.num_trees, self.subsample_size, self.seed)
+    def bootstrap(self, key: Sequence[str]) -> Bootstrap:
+        """The samples of rows with the given key. Tree ``t`` trains on sample ``t``."""
+        return Bootstrap(key, self.subsample_size, self.seed)
 
     def tree_plans(self, spark: SparkSession, n_features: int) -> list[TreePlan]:
         """Each tree's features and sample."""

@@ -1,11 +1,13 @@
 """Classifying tables and streams with a tree model.
 
-A model that is held in memory travels to the rows, which are scored in Arrow batches without a shuffle. A
-model too large for that stays a table, and the rows descend it by one join per level.
+A model that is held in memory travels to the rows, which are scored without a shuffle: a single tree as one
+SQL expression, a forest in Arrow batches, where walking all rows down each tree at once is several times
+faster than an expression. A model too large to be held stays a table, which rows descend by one join per level.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -14,13 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.columns import array_literal, quote, require_columns, text_sql, type_of
+from coppice.functions.columns import array_literal, branching_sql, number_sql, quote, require_columns, text_sql, type_of
 from coppice.plans.bounded import broadcast_if_small
 from coppice.plans.lineage import materialize
 from coppice.trees.model import DEPTH_SQL, NODE_KEY, TreeModel
 from coppice.trees.routing import Feature, Router, feature_matrix
 
 ABSTAIN = -1
+MAX_EXPRESSION_NODES = 1023
 
 
 def predict(rows: DataFrame, model: TreeModel) -> DataFrame:
@@ -28,8 +31,7 @@ def predict(rows: DataFrame, model: TreeModel) -> DataFrame:
 
     Among tied classes, the one chosen by the earliest tree wins. No row is lost, whatever it is missing.
     """
-    rows, ballots = with_ballots(rows, model)
-    return with_outcome(rows, ballots, model)
+    return with_outcome(*with_ballots(rows, model), model)
 
 
 def class_probability(model: TreeModel, label: object) -> Column:
@@ -86,13 +88,18 @@ def with_outcome(rows: DataFrame, ballots: Column, model: TreeModel) -> DataFram
         fields = [pa.array(winner, mask=winner == ABSTAIN), tally.max(axis=1), _as_lists(tally)]
         return pa.StructArray.from_arrays(fields, ["class_no", "votes", "tally"])
 
-    outcome = F.arrow_udf(count, "class_no int, votes int, tally array<int>")(ballots)
+    if len(model.tree_nos) > 1:
+        outcome = F.arrow_udf(count, "class_no int, votes int, tally array<int>")(ballots)
+    else:
+        rows, lone = rows.withColumn("_ballot", F.explode(ballots)), f"nullif(_ballot, {ABSTAIN}) as class_no"
+        tally = f"transform(sequence(0, {n_classes - 1}), class_no -> int(class_no = _ballot)) as tally"
+        outcome = F.expr(f"struct({lone}, int(_ballot != {ABSTAIN}) as votes, {tally})")
     columns = {
         "prediction": F.get(classes, "_outcome.class_no"),
         "votes": F.col("_outcome.votes"),
         "tally": F.map_from_arrays(classes, "_outcome.tally"),
     }
-    return rows.withColumn("_outcome", outcome).withColumns(columns).drop("_outcome", "_ballots")
+    return rows.withColumn("_outcome", outcome).withColumns(columns).drop("_outcome", "_ballots", "_ballot")
 
 
 def early_winners(ballots: Column, model: TreeModel, n_voters: Sequence[int]) -> Column:
@@ -123,9 +130,8 @@ def _leaf_values(model: TreeModel, by_node: np.ndarray, sql_type: str) -> Column
         lists = model.held["categories"].filter(pc.equal(model.held["feature"], name))
         features.append(Feature(name, pc.list_flatten(lists).unique().drop_null()))
     router = Router.from_nodes(model.held, features)
-    if not features:
-        trees = np.arange(len(router.roots))
-        return array_literal(by_node[router.descend(np.zeros((1, 1)), 0 * trees, trees)].tolist(), sql_type)
+    if not features or (len(router.roots) == 1 and len(by_node) <= MAX_EXPRESSION_NODES):
+        return F.expr(f"cast({_leaf_values_sql(model, router, by_node)} as array<{sql_type}>)")
 
     def descend(*columns: pa.Array) -> pa.Array:
         matrix, rows = feature_matrix(features, columns), np.arange(len(columns[0]))
@@ -135,6 +141,23 @@ def _leaf_values(model: TreeModel, by_node: np.ndarray, sql_type: str) -> Column
     return F.arrow_udf(descend, f"array<{sql_type}>")(*(F.expr(feature.sql) for feature in features))
 
 
+def _leaf_values_sql(model: TreeModel, router: Router, by_node: np.ndarray) -> str:
+    nodes = model.held.select(["feature", "threshold", "categories"]).to_pylist()
+
+    def below(position: int) -> str:
+        feature, threshold, categories = nodes[position].values()
+        if feature is None:
+            return str(by_node[position])
+        right, listed = router.right[position], [text_sql(name) for name in categories or () if name is not None]
+        if threshold is not None and not math.isnan(threshold):
+            return f"if(double({quote(feature)}) <= {number_sql(threshold)}, {below(right - 1)}, {below(right)})"
+        if threshold is None and listed:
+            return f"if(string({quote(feature)}) in ({', '.join(listed)}), {below(right - 1)}, {below(right)})"
+        return below(right)
+
+    return f"array({', '.join(branching_sql(below(root), len(nodes) // 2) for root in router.roots)})"
+
+
 def _plurality(ballots: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
     """Per row of ballots: the winning class, which is the first ballot with the most support, and the tally."""
     rows = np.arange(len(ballots))

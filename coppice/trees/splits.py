@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from coppice.functions.columns import quote
-from coppice.trees.examples import packed_examples
-from coppice.trees.frontier import Frontier, TreePlan
+from coppice.trees.examples import TreePlan, packed_examples
+from coppice.trees.frontier import Frontier
 from coppice.trees.gain import SplitRule
 from coppice.trees.grouped import fit_by_group
 from coppice.trees.growth import Level, TreeLimits
@@ -27,8 +27,9 @@ def best_split_per_feature(
     rows: DataFrame, features: Sequence[str], label: str = "label", rule: SplitRule = SplitRule()
 ) -> DataFrame:
     """The best allowed split of each feature that has one, with ``n_left``, ``n_right``, ``decrease`` and ``gain``."""
-    with packed_examples(rows, features, label, searches_per_row=len(features)) as examples:
-        encoding, stumps = examples.encoding, [TreePlan([number]) for number in range(len(features))]
+    stumps = [TreePlan([number]) for number in range(len(features))]
+    with packed_examples(rows, features, label, stumps) as examples:
+        encoding = examples.encoding
         roots = Level.roots(np.zeros((len(encoding.classes), len(stumps)))).table(features, encoding.classes, rule)
         frontier = Frontier(encoding, Router.from_nodes(roots, encoding.features), stumps, np.arange(len(stumps)))
         level = Level.roots(count_classes(examples, frontier))
@@ -55,7 +56,7 @@ def best_split_per_leaf(
         return splits.toDF(*NODE_KEY, *_SPLIT_COLUMNS)
 
     plans, rule = [TreePlan(range(len(features)))] * len(model.tree_nos), limits.split_rule()
-    with packed_examples(rows, features, label, searches_per_row=len(plans) * len(features)) as examples:
+    with packed_examples(rows, features, label, plans) as examples:
         encoding, leaves = examples.encoding, np.flatnonzero(model.held["feature"].is_null().to_numpy())
         frontier = Frontier(encoding, Router.from_nodes(model.held, encoding.features), plans, leaves)
         level = Level.roots(count_classes(examples, frontier))
