@@ -4,6 +4,12 @@ import sys
 
 from pyspark import cloudpickle
 
+from coppice.sources.records import records_table
+from coppice.trees.learners import DecisionTree, RandomForest
+from coppice.trees.model import TreeModel
+from coppice.trees.scoring import predict
+
+__all__ = ["DecisionTree", "RandomForest", "TreeModel", "predict", "records_table"]
 __version__ = "0.1.0"
 
 # The few functions that run inside tasks travel with the task, so executors need no copy of the package.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from coppice.functions.columns import feature_vector
 from coppice.jobs.common import (
     RECORD_KEY,
     SCAN_KEY,
+    aligned_scans,
     distinct_scans,
     labelled_accounts,
     numbered_scans,
@@ -20,13 +22,15 @@ from coppice.jobs.common import (
     split_exports,
     with_variety,
 )
-from coppice.operators.labelling import assemble_vectors
+from coppice.operators.labelling import assemble_vectors, project_features
 from coppice.operators.metrics import WEIGHTED_METRICS, confusion, roc_auc, weighted_metrics
 from coppice.operators.missing import fill_missing
 from coppice.operators.sampling import train_and_test, with_subset
-from coppice.plans.bounded import local_table
+from coppice.plans.bounded import MAX_SMALL_ROWS, collect_at_most, local_table
+from coppice.plans.copies import count_copies, expand_copies
 from coppice.plans.lineage import cached
-from coppice.sources.folders import store_table
+from coppice.sources.csv_files import read_csv, write_csv
+from coppice.sources.folders import publish, store_table
 from coppice.sources.tables import ACCOUNT_NUMERIC, MEASURES, spread
 from coppice.trees.baseline import BaselineModel, standard_forest, standard_tree
 from coppice.trees.learners import DecisionTree, RandomForest
@@ -53,6 +57,21 @@ def baseline_tree_job(spark: SparkSession, data_dir: str, output: str | None = N
         return _hold_out_report(model, test, folder, depth=model.classifier.depth, n_nodes=model.classifier.numNodes)
 
 
+def baseline_from_staged_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stage the scans as CSV and run the standard tree on the files alone, as on a table of unknown schema.
+
+    Column types are inferred, the last column is the label, and rows without one are left out.
+    """
+    folder = output_folder(spark, data_dir, "baseline_from_staged_csv", output)
+    staged = publish(spark, f"{folder}/csv", partial(write_csv, aligned_scans(spark, data_dir)))
+    table = project_features(read_csv(spark, staged, multi_line=True))
+    features, key = table.columns[:-1], ["row_hash", "copy_no"]
+    numbered = expand_copies(count_copies(table, table.columns)).withColumn("row_hash", F.xxhash64(*table.columns))
+    with cached(with_subset(assemble_vectors(numbered, features), key)) as records:
+        train, test = train_and_test(records)
+        return _hold_out_report(BaselineModel.fit(train, standard_tree(), key), test, folder, features)
+
+
 def baseline_credit_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The standard forest's default probability for each held-out account, with their ROC AUC on every row.
 
@@ -90,14 +109,25 @@ def baseline_score_scans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out metrics and training time of this package's tree and forest and of MLlib's, on one split."""
+    return _compare(spark, data_dir, DecisionTree(), RandomForest())
+
+
+def compare_at_equal_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``compare_learners`` with this package's learners as large as MLlib's, on 32 bins and without early stops."""
+    unrestrained = {"max_bins": 32, "min_instances_per_node": 1, "min_info_gain": 0.0}
+    forest = RandomForest(num_trees=100, max_depth=10, subsample_size=1.0, **unrestrained)
+    return _compare(spark, data_dir, DecisionTree(**unrestrained), forest)
+
+
+def _compare(spark: SparkSession, data_dir: str, tree: DecisionTree, forest: RandomForest) -> DataFrame:
     scans = fill_missing(spread(numbered_scans(spark, data_dir)), MEASURES)
     results = []
     with cached(with_subset(scans, SCAN_KEY)) as assigned:
         train, test = train_and_test(assigned.withColumn("features", feature_vector(MEASURES)))
         n_train = train.count()
         learners = {
-            "tree": lambda: partial(predict, model=DecisionTree().fit(train, MEASURES)),
-            "forest": lambda: partial(predict, model=RandomForest().fit(train, MEASURES, key=SCAN_KEY)),
+            "tree": lambda: partial(predict, model=tree.fit(train, MEASURES)),
+            "forest": lambda: partial(predict, model=forest.fit(train, MEASURES, key=SCAN_KEY)),
             "baseline_tree": lambda: BaselineModel.fit(train, standard_tree(), SCAN_KEY).predict,
             "baseline_forest": lambda: BaselineModel.fit(train, standard_forest(), SCAN_KEY).predict,
         }
@@ -115,20 +145,22 @@ def _forest_on_scans(spark: SparkSession, data_dir: str) -> BaselineModel:
     return BaselineModel.fit(assemble_vectors(numbered_scans(spark, data_dir), MEASURES), standard_forest(), SCAN_KEY)
 
 
-def _hold_out_report(model: BaselineModel, test: DataFrame, folder: str, **shape: int) -> DataFrame:
+def _hold_out_report(
+    model: BaselineModel, test: DataFrame, folder: str, features: Sequence[str] = MEASURES, **shape: int
+) -> DataFrame:
     cells = store_table(confusion(model.predict(test)), f"{folder}/confusion")
     metrics = weighted_metrics(cells).first()
-    varieties = cells.groupBy("label").agg(F.sum("n_rows").alias("n_rows"))
-    store_table(varieties, f"{folder}/test_labels")
+    labels = collect_at_most(cells.groupBy("label").sum("n_rows"), MAX_SMALL_ROWS, "classes")
     report(
         test.sparkSession,
         folder,
         **metrics.asDict(),
         **shape,
         n_train=model.n_train,
+        test_labels=dict(zip(*labels.to_pydict().values())),
         train_seconds=model.train_seconds,
         n_features=model.classifier.numFeatures,
-        feature_importances=model.feature_importances(MEASURES),
+        feature_importances=model.feature_importances(features),
     )
     facts = {"n_train": F.lit(model.n_train).cast("bigint"), "n_test": F.lit(metrics.n_rows).cast("bigint")}
     facts |= {name: F.lit(value) for name, value in shape.items()}

@@ -37,4 +37,5 @@ CATEGORIES_BY_NEXT_PAYMENT = f"""
         from {_CATEGORIES} where value is not null group by all)"""
 
 DEFAULTERS_TWO_MONTHS_OVERDUE = """
-    select account_id, credit_limit, bill_1, paid_1, occupation from credit_accounts where delay_1 = 2 and defaulted = 1"""
+    select account_id, credit_limit, bill_1, paid_1, occupation
+    from credit_accounts where delay_1 = 2 and defaulted = 1"""

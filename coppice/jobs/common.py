@@ -18,13 +18,13 @@ from coppice.plans.copies import count_copies, expand_copies
 from coppice.plans.lineage import shared_folder
 from coppice.sources.csv_files import LabelledCsv, read_exports, write_exports
 from coppice.sources.folders import publish, write_text
-from coppice.sources.tables import MEASURES, read_table
+from coppice.sources.tables import MEASURES, read_table, spread
 from coppice.trees.model import TreeModel
 
 log = logging.getLogger("coppice")
 
 BEAN_CSV = LabelledCsv(MEASURES, "variety")
-DEFAULT_CLASSES = (0, 1)
+OUTCOMES = (0, 1)
 
 # What tells rows apart, repeats included, in ``numbered_scans`` and ``split_exports``.
 SCAN_KEY = ("scan_id", "copy_no")
@@ -47,6 +47,13 @@ def distinct_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bean_scans").select("scan_id", *MEASURES).dropDuplicates(["scan_id"])
 
 
+def aligned_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measures and ``variety`` of all scans and all labels, matched or not, without an id."""
+    scans = read_table(spark, data_dir, "bean_scans").select("scan_id", *MEASURES)
+    aligned = attach_labels(scans, read_table(spark, data_dir, "bean_labels"), "scan_id", "variety", "full")
+    return spread(aligned.selectExpr(*MEASURES, "label as variety"))
+
+
 def with_variety(scans: DataFrame, data_dir: str, how: str = "inner") -> DataFrame:
     """Attach the variety as ``label``; an inner join keeps only the scans that have one."""
     labels = read_table(scans.sparkSession, data_dir, "bean_labels").where("variety is not null")
@@ -55,7 +62,7 @@ def with_variety(scans: DataFrame, data_dir: str, how: str = "inner") -> DataFra
 
 def labelled_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts whose outcome is known."""
-    return read_table(spark, data_dir, "credit_accounts").where(F.col("defaulted").isin(*DEFAULT_CLASSES))
+    return read_table(spark, data_dir, "credit_accounts").where(F.col("defaulted").isin(*OUTCOMES))
 
 
 def stored_model(spark: SparkSession, data_dir: str, name: str) -> TreeModel:

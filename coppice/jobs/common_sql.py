@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from coppice.sources.tables import MEASURES
 
 MEASURE_LIST = ", ".join(MEASURES)
-LABELLED_SCANS = "(select s.*, variety as label from bean_scans s join bean_labels using (scan_id) where label is not null)"
+LABELLED_SCANS = """(
+    select s.*, variety as label from bean_scans s join bean_labels using (scan_id) where label is not null)"""
 LABELLED_ACCOUNTS = "(select *, defaulted as label from credit_accounts where defaulted in (0, 1))"
 MEASURE_VECTOR = "[" + ", ".join(f"if(isnan({m}::double) is false, {m}::double, 0)" for m in MEASURES) + "]"
 
@@ -17,7 +18,8 @@ MEASURE_VECTOR = "[" + ", ".join(f"if(isnan({m}::double) is false, {m}::double,
 def long_form(table: str, features: Sequence[str], keep: str = "", as_type: str = "double") -> str:
     """One row per row of ``table`` and feature: the ``keep`` columns, feature_no, feature and value."""
     cells = ", ".join(
-        f"{{'feature_no': {number}, 'feature': '{name}', 'value': {name}::{as_type}}}" for number, name in enumerate(features)
+        f"{{'feature_no': {number}, 'feature': '{name}', 'value': {name}::{as_type}}}"
+        for number, name in enumerate(features)
     )
     return f"(select {keep + ',' if keep else ''} unnest([{cells}], recursive := true) from {table})"
 
@@ -123,7 +125,8 @@ def weighted(scored: str, by: str) -> str:
 
 
 _JSON_NUMBERS = ", ".join(
-    f"if(json_type(object, '{name}') in ('BIGINT', 'UBIGINT', 'DOUBLE'), try_cast(object ->> '{name}' as double), null) as {name}"
+    f"if(json_type(object, '{name}') in ('BIGINT', 'UBIGINT', 'DOUBLE'),"
+    f" try_cast(object ->> '{name}' as double), null) as {name}"
     for name in MEASURES
 )
 PARSED_REQUESTS = f"""(

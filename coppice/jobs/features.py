@@ -44,7 +44,9 @@ def percent_ranks(spark: SparkSession, data_dir: str, feature: str = "major_axis
     return with_percent_rank(read_table(spark, data_dir, "bean_scans").select("scan_id", feature), feature)
 
 
-def equal_frequency_bins(spark: SparkSession, data_dir: str, feature: str = "perimeter", num_bins: int = 10) -> DataFrame:
+def equal_frequency_bins(
+    spark: SparkSession, data_dir: str, feature: str = "perimeter", num_bins: int = 10
+) -> DataFrame:
     """Each scan's equal-frequency bin on one measure."""
     scans = read_table(spark, data_dir, "bean_scans").select("scan_id", feature)
     return EqualFrequencyBins.fit(scans, [feature], num_bins).transform(scans)
@@ -74,7 +76,8 @@ def preprocess_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's bins for all its continuous, ordered and unordered features but the branch."""
     accounts = read_table(spark, data_dir, "credit_accounts")
     binned = FeatureBinner.fit(accounts, ACCOUNT_CONTINUOUS, ACCOUNT_ORDERED, MASKED_FEATURES).transform(accounts)
-    return binned.select("account_id", *(f"{name}_bin" for name in ACCOUNT_CONTINUOUS + ACCOUNT_ORDERED + MASKED_FEATURES))
+    names = ACCOUNT_CONTINUOUS + ACCOUNT_ORDERED + MASKED_FEATURES
+    return binned.select("account_id", *(f"{name}_bin" for name in names))
 
 
 def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from coppice.jobs.common_sql import binned, long_form
 from coppice.sources.tables import ACCOUNT_CONTINUOUS, ACCOUNT_NUMERIC, ACCOUNT_ORDERED, ACCOUNT_TEXT, MEASURES
 
 _TRAINING_ACCOUNTS = "(select * from credit_accounts where defaulted is not null)"
+_NEW_ACCOUNTS = "(select * from credit_accounts where defaulted is null)"
 
 
 def _decile(name: str) -> str:
@@ -47,7 +48,7 @@ MEASURE_BINS = f"""
 
 NEW_ACCOUNT_BINS = f"""
     select account_id, new.feature, coalesce(bin_no, 0) as bin_no
-    from {long_form("(select * from credit_accounts where defaulted is null)", ACCOUNT_CONTINUOUS, "account_id", "bigint")} new
+    from {long_form(_NEW_ACCOUNTS, ACCOUNT_CONTINUOUS, "account_id", "bigint")} new
     asof left join {binned(long_form(_TRAINING_ACCOUNTS, ACCOUNT_CONTINUOUS, as_type="bigint"), 10)} fitted
         on new.feature = fitted.feature and new.value >= fitted.value"""
 
@@ -66,7 +67,8 @@ CATEGORY_DICTIONARY = f"""
 
 ORDERED_BINS = f"""
     select account_id, {_position("bill_1")} as bill_1_bin,
-        case card_tier when 'basic' then 0 when 'silver' then 1 when 'gold' then 2 when 'onyx' then 3 end as card_tier_bin
+        case card_tier when 'basic' then 0 when 'silver' then 1 when 'gold' then 2 when 'onyx' then 3
+        end as card_tier_bin
     from credit_accounts"""
 
 LABEL_INDEXES = """

@@ -3,8 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from coppice.jobs.common import BEAN_CSV, export_lines, labelled_scans, output_folder, report, split_exports, with_variety
+from pyspark.sql import functions as F
+
+from coppice.jobs.common import (
+    BEAN_CSV,
+    aligned_scans,
+    export_lines,
+    labelled_scans,
+    output_folder,
+    report,
+    split_exports,
+    with_variety,
+)
 from coppice.operators import labelling
 from coppice.operators.classes import row_counts
 from coppice.operators.encoding import fit_label_index, with_label_index
@@ -27,8 +37,13 @@ def label_coverage_by_lot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_labelled_vectors(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """The first labelled scans as a learner gets them: a label and a vector without gaps."""
-    return labelling.assemble_vectors(labelling.first_rows(labelled_scans(spark, data_dir), ["scan_id"], count), MEASURES)
+    """The first labelled scans as a learner gets them: a label and a vector without gaps.
+
+    Their ids are found first, so that the measures of all other scans stay out of the join.
+    """
+    first_ids = labelling.first_rows(labelled_scans(spark, data_dir).select("scan_id"), ["scan_id"], count).collect()
+    scans = labelled_scans(spark, data_dir).where(F.col("scan_id").isin([row.scan_id for row in first_ids]))
+    return labelling.assemble_vectors(labelling.first_rows(scans, ["scan_id"], count), MEASURES)
 
 
 def stage_labelled_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -36,9 +51,7 @@ def stage_labelled_csv(spark: SparkSession, data_dir: str, output: str | None =
 
     The files have a header, the variety last and no id. A rerun replaces the earlier export.
     """
-    scans = read_table(spark, data_dir, "bean_scans").select("scan_id", *MEASURES)
-    aligned = labelling.attach_labels(scans, read_table(spark, data_dir, "bean_labels"), "scan_id", "variety", "full")
-    table = spread(aligned.selectExpr(*MEASURES, "label as variety"))
+    table = aligned_scans(spark, data_dir)
     folder = output_folder(spark, data_dir, "stage_labelled_csv", output)
     version = publish(spark, f"{folder}/csv", lambda path: write_csv(table, path))
     return read_csv(spark, version, table.schema, multi_line=True)

@@ -13,7 +13,8 @@ _FULL_LINES = f"""(
     from bean_csv_lines
     where regexp_full_match(line_text || ',', '({_FIELD},){{17}}') and line_text != '{",".join(_NAMES)}')"""
 
-SCANS_WITH_LABELS = f"select scan_id, {MEASURE_LIST}, variety as label from bean_scans left join bean_labels using (scan_id)"
+SCANS_WITH_LABELS = f"""
+    select scan_id, {MEASURE_LIST}, variety as label from bean_scans left join bean_labels using (scan_id)"""
 
 LABEL_COVERAGE = """
     select lot_id, count(s.scan_id) as n_rows,
@@ -23,7 +24,8 @@ LABEL_COVERAGE = """
         count(*) filter (s.scan_id is null) as n_orphans
     from bean_scans s full join bean_labels l on s.scan_id = l.scan_id group by lot_id"""
 
-FIRST_LABELLED_VECTORS = f"select scan_id, label, {MEASURE_VECTOR} as features from {LABELLED_SCANS} order by scan_id limit 5"
+FIRST_LABELLED_VECTORS = f"""
+    select scan_id, label, {MEASURE_VECTOR} as features from {LABELLED_SCANS} order by scan_id limit 5"""
 
 ALIGNED_SCANS_AND_LABELS = f"""
     select {MEASURE_LIST}, nullif(variety, '') as variety from bean_scans full join bean_labels using (scan_id)"""

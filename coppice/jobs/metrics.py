@@ -32,7 +32,8 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc_approx(spark: SparkSession, data_dir: str, max_error: float = 0.002) -> DataFrame:
     """Each run's ROC AUC for class 1 within ``max_error``, from a histogram in place of a sort."""
-    return metrics.approximate_roc_auc(_class_one_scores(spark, data_dir), "label", "score", _BY_RUN, max_error=max_error)
+    scores = _class_one_scores(spark, data_dir)
+    return metrics.approximate_roc_auc(scores, "label", "score", _BY_RUN, max_error=max_error)
 
 
 def _logged_once(spark: SparkSession, data_dir: str, outcome: str) -> DataFrame:

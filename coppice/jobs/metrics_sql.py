@@ -16,7 +16,8 @@ WEIGHTED_METRICS_PER_RUN = f"select * from {weighted(_LOGGED_ONCE, 'run_id')}"
 # The rank-sum form of the AUC (Mann and Whitney, 1947), with tied scores sharing their mean rank.
 AUC_PER_RUN = f"""
     select run_id, count(*) filter (label = 1) as n_positive, count(*) filter (label != 1) as n_negative,
-        (sum(mean_rank) filter (label = 1) - n_positive * (n_positive + 1) / 2) / nullif(n_positive * n_negative, 0) as auc
+        (sum(mean_rank) filter (label = 1) - n_positive * (n_positive + 1) / 2)
+            / nullif(n_positive * n_negative, 0) as auc
     from (
         select run_id, label, (rank() over scores + count(*) over scores) / 2 as mean_rank
         from {_LOGGED_ONCE} where label is not null and not isnan(probability[2])

@@ -5,17 +5,17 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coppice.jobs.common import distinct_scans, labelled_scans, output_folder, stored_model
 from coppice.operators.metrics import WEIGHTED_METRICS
-from coppice.plans.bounded import collect_at_most
 from coppice.sources.folders import store_table
 from coppice.sources.tables import MEASURES, read_table, spread
 from coppice.trees import evaluation, inspection, pruning, scoring
+from coppice.trees.model import TreeModel
 
 PRUNING_LIMITS = (0.0, 0.001, 0.01, 0.05, 0.1, 0.2)
 FOREST_SIZES = (1, 2, 5, 10, 20, 50, 100)
-MAX_STORED_MODELS = 10_000
 
 
 def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,9 @@ def score_tree(spark: SparkSession, data_dir: str, model: str = "bean_tree") ->
     return leaves.select("scan_id", "node_no", "prediction")
 
 
-def score_forest(spark: SparkSession, data_dir: str, output: str | None = None, model: str = "bean_forest") -> DataFrame:
+def score_forest(
+    spark: SparkSession, data_dir: str, output: str | None = None, model: str = "bean_forest"
+) -> DataFrame:
     """Classify each scan by the vote of a stored forest, and store the ``scores``."""
     scored = scoring.predict(read_table(spark, data_dir, "bean_scans"), stored_model(spark, data_dir, model))
     folder = output_folder(spark, data_dir, "score_forest", output)
@@ -46,7 +48,8 @@ def score_default_probability(spark: SparkSession, data_dir: str, model: str = "
     """Each account's probability of default, as the share of a stored forest's trees that foresee one."""
     forest = stored_model(spark, data_dir, model)
     scored = scoring.predict(read_table(spark, data_dir, "credit_accounts"), forest)
-    return scored.select("account_id", scoring.class_probability(forest, "1").alias("default_probability"), "prediction")
+    probability = scoring.class_probability(forest, "1").alias("default_probability")
+    return scored.select("account_id", probability, "prediction")
 
 
 def node_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +58,10 @@ def node_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def measured(name: str) -> DataFrame:
         nodes = inspection.node_statistics(scans, stored_model(spark, data_dir, name))
-        return nodes.selectExpr(f"'{name}' as model_name", "tree_no", "node_no", "n_rows", "impurity", "majority", "n_correct")
+        return nodes.withColumn("model_name", F.lit(name))
 
-    return measured("bean_tree").unionByName(measured("bean_forest"))
+    both = measured("bean_tree").unionByName(measured("bean_forest"))
+    return both.select("model_name", "tree_no", "node_no", "n_rows", "impurity", "majority", "n_correct")
 
 
 def prune_tree(spark: SparkSession, data_dir: str, output: str | None = None, min_decrease: float = 0.01) -> DataFrame:
@@ -79,15 +83,14 @@ def feature_importances(spark: SparkSession, data_dir: str, model: str = "bean_f
 
 def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of every stored model on the current rows of its problem, which its name begins with."""
-    stored = read_table(spark, data_dir, "tree_nodes").select("model_name").distinct()
-    names = sorted(collect_at_most(stored, MAX_STORED_MODELS, "stored models")["model_name"].to_pylist())
+    stored = TreeModel.by_name(read_table(spark, data_dir, "tree_nodes"))
     problems = {
         "bean_": labelled_scans(spark, data_dir),
         "credit_": read_table(spark, data_dir, "credit_accounts").selectExpr("*", "string(defaulted) as label"),
     }
     results = []
     for prefix, rows in problems.items():
-        models = {name: stored_model(spark, data_dir, name) for name in names if name.startswith(prefix)}
+        models = {name: model for name, model in stored.items() if name.startswith(prefix)}
         results.append(evaluation.evaluate_models(spread(rows), models))
     return reduce(DataFrame.unionByName, results).select("model_name", "n_rows", *WEIGHTED_METRICS)
 

@@ -7,7 +7,8 @@ from coppice.sources.tables import ACCOUNT_NUMERIC, ACCOUNT_TEXT, MEASURES
 def _measured(models: str) -> str:
     return f"""(
         with nodes as materialized (
-            select *, coalesce(n, 0)::bigint as n_rows, coalesce(gini, 0) as impurity, coalesce(hits, 0)::bigint as n_correct
+            select *, coalesce(n, 0)::bigint as n_rows, coalesce(gini, 0) as impurity,
+                coalesce(hits, 0)::bigint as n_correct
             from (from tree_nodes where {models}) left join (
                 select model_name, tree_no, node_no, sum(n) as n, 1 - sum(n * n) / sum(n) ** 2 as gini,
                     first(label order by n desc, label) as majority, sum(n) filter (label = prediction) as hits
@@ -17,7 +18,8 @@ def _measured(models: str) -> str:
                 group by all) using (model_name, tree_no, node_no))
         select parent.*, if(parent.feature is null, null, parent.impurity - (
             select sum(child.n_rows * child.impurity) from nodes child
-            where (child.model_name, child.tree_no, child.node_no // 2) = (parent.model_name, parent.tree_no, parent.node_no)
+            where (child.model_name, child.tree_no, child.node_no // 2)
+                = (parent.model_name, parent.tree_no, parent.node_no)
             ) / greatest(parent.n_rows, 1)) as decrease
         from nodes parent)"""
 
@@ -30,7 +32,8 @@ def _pruned(limits: str) -> str:
         kept as (
             select * from nodes where node_no = 1
             union all
-            select nodes.* from kept join nodes on nodes.node_no // 2 = kept.node_no and nodes.min_decrease = kept.min_decrease
+            select nodes.* from kept join nodes
+                on nodes.node_no // 2 = kept.node_no and nodes.min_decrease = kept.min_decrease
             where not kept.is_leaf)
         from kept)"""
 
@@ -38,7 +41,8 @@ def _pruned(limits: str) -> str:
 _LARGE_FOREST = "model_name = 'bean_forest_large'"
 _ACCOUNTS = "(select *, defaulted::varchar as label from credit_accounts)"
 _BEAN_VOTES = elected(visits(LABELLED_SCANS, "starts_with(model_name, 'bean_')"), "model_name, label")
-_CREDIT_VOTES = elected(visits(_ACCOUNTS, "starts_with(model_name, 'credit_')", ACCOUNT_NUMERIC, ACCOUNT_TEXT), "model_name, label")
+_CREDIT_VISITS = visits(_ACCOUNTS, "starts_with(model_name, 'credit_')", ACCOUNT_NUMERIC, ACCOUNT_TEXT)
+_CREDIT_VOTES = elected(_CREDIT_VISITS, "model_name, label")
 _FIRST_TREES = f"""(
     select * from {visits(LABELLED_SCANS, _LARGE_FOREST)}
     join (select unnest([1, 2, 5, 10, 20, 50, 100]) as n_trees) on tree_no < n_trees)"""
@@ -58,14 +62,16 @@ FOREST_VOTES = f"""
 LARGE_FOREST_SHARES = f"""
     select scan_id, prediction as variety, count(*)::int as votes,
         count(*) / sum(count(*)) over (partition by scan_id) as share
-    from {visits("(select distinct * from bean_scans)", _LARGE_FOREST)} where feature is null group by scan_id, prediction"""
+    from {visits("(select distinct * from bean_scans)", _LARGE_FOREST)}
+    where feature is null group by scan_id, prediction"""
 
 DEFAULT_PROBABILITIES = f"""
     with visited as materialized (
         select row_no, account_id, tree_no, feature, prediction
         from {visits(_ACCOUNTS, "model_name = 'credit_forest'", ACCOUNT_NUMERIC, ACCOUNT_TEXT)} where feature is null)
     select account_id, default_probability, prediction from {elected("visited", "account_id")}
-    join (select account_id, avg((prediction = '1')::int) as default_probability from visited group by all) using (account_id)"""
+    join (select account_id, avg((prediction = '1')::int) as default_probability from visited group by all)
+        using (account_id)"""
 
 NODE_STATISTICS = f"""
     select model_name, tree_no, node_no, n_rows, impurity, majority, n_correct
@@ -90,8 +96,10 @@ FOREST_IMPORTANCES = f"""
     select feature, coalesce(sum(own / total) / (select count(distinct tree_no) from removed), 0) as importance
     from (select unnest({list(MEASURES)}) as feature) left join removed using (feature) group by feature"""
 
-STORED_MODEL_METRICS = f"from {weighted(_BEAN_VOTES, 'model_name')} union all from {weighted(_CREDIT_VOTES, 'model_name')}"
+STORED_MODEL_METRICS = f"""
+    from {weighted(_BEAN_VOTES, "model_name")} union all from {weighted(_CREDIT_VOTES, "model_name")}"""
 
 ACCURACY_BY_FOREST_SIZE = f"""
-    select n_trees, count(*) as n_rows, count(*) filter (prediction = label) as n_correct, n_correct / n_rows as accuracy
+    select n_trees, count(*) as n_rows, count(*) filter (prediction = label) as n_correct,
+        n_correct / n_rows as accuracy
     from {elected(_FIRST_TREES, "n_trees, label")} group by n_trees"""

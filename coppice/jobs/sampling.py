@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from coppice.functions.columns import feature_name
 from coppice.functions.draws import Bootstrap
+from coppice.jobs.common import labelled_scans
 from coppice.operators import sampling
+from coppice.operators.classes import class_distribution
 from coppice.operators.thresholds import distinct_value_counts
 from coppice.sources.tables import ACCOUNT_FEATURES, read_table
 
@@ -21,6 +23,12 @@ def train_test_split(spark: SparkSession, data_dir: str, train_share: float = 0.
     return sampling.with_subset(read_table(spark, data_dir, "bean_scans").select("scan_id"), ["scan_id"], train_share)
 
 
+def holdout_class_balance(spark: SparkSession, data_dir: str, train_share: float = 0.7) -> DataFrame:
+    """The rows and share of each variety in each subset, to check that the test set mirrors the training set."""
+    assigned = sampling.with_subset(labelled_scans(spark, data_dir), ["scan_id"], train_share)
+    return class_distribution(assigned, "label", ["subset"]).withColumnRenamed("label", "variety")
+
+
 def bootstrap_samples(spark: SparkSession, data_dir: str, num_trees: int = 10, fraction: float = 0.8) -> DataFrame:
     """The accounts in each tree's sample with replacement, and how many times each was drawn."""
     accounts = read_table(spark, data_dir, "credit_accounts").select("account_id")
@@ -33,7 +41,7 @@ def feature_subspaces(spark: SparkSession, data_dir: str, num_trees: int = 100)
 
     def drawn(strategy: str) -> DataFrame:
         subspaces = sampling.draw_subspaces(spark, len(ACCOUNT_FEATURES), num_trees, strategy)
-        return subspaces.select(F.lit(strategy).alias("strategy"), "tree_no", F.explode("feature_nos").alias("feature_no"))
+        return subspaces.withColumns({"strategy": F.lit(strategy), "feature_no": F.explode("feature_nos")})
 
     draws = reduce(DataFrame.unionByName, map(drawn, STRATEGIES))
     one_per_feature = distinct_value_counts(read_table(spark, data_dir, "credit_accounts"), ACCOUNT_FEATURES)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coppice.functions.columns import array_literal
 from coppice.functions.impurity import comparable_sql
-from coppice.jobs.common import DEFAULT_CLASSES, labelled_accounts, labelled_scans, output_folder, stored_model
+from coppice.jobs.common import OUTCOMES, labelled_accounts, labelled_scans, output_folder, stored_model
 from coppice.operators import subsets, thresholds
 from coppice.operators.classes import distinct_classes
 from coppice.operators.partition import Split, with_side
@@ -46,14 +46,14 @@ def apply_stored_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gini_split_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per proposed split: the size and Gini impurity of both sides, and the gain."""
-    scores = _proposed(spark, data_dir).scores(labelled_accounts(spark, data_dir), "defaulted", "gini", DEFAULT_CLASSES)
+    scores = _proposed(spark, data_dir).scores(labelled_accounts(spark, data_dir), "defaulted", "gini", OUTCOMES)
     return scores.select("rule_id", "n_left", "n_right", "left_impurity", "right_impurity", "gain")
 
 
 def entropy_split_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per proposed split: the entropy of both sides, the information gain and the gain ratio."""
     accounts = labelled_accounts(spark, data_dir)
-    scores = _proposed(spark, data_dir).scores(accounts, "defaulted", "entropy", DEFAULT_CLASSES)
+    scores = _proposed(spark, data_dir).scores(accounts, "defaulted", "entropy", OUTCOMES)
     return scores.selectExpr(
         "rule_id", "left_impurity", "right_impurity", "decrease as info_gain", "split_info", "gain as gain_ratio"
     )
@@ -61,7 +61,7 @@ def entropy_split_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The proposed splits that reach their own least side size and gain, under each criterion."""
-    valid = _proposed(spark, data_dir).valid(labelled_accounts(spark, data_dir), "defaulted", classes=DEFAULT_CLASSES)
+    valid = _proposed(spark, data_dir).valid(labelled_accounts(spark, data_dir), "defaulted", classes=OUTCOMES)
     return valid.select("rule_id", "criterion", "n_left", "n_right", "gain")
 
 
@@ -94,9 +94,9 @@ def rank_features_by_gain_ratio(spark: SparkSession, data_dir: str, min_side: in
     accounts, rule = spread(labelled_accounts(spark, data_dir)), SplitRule("entropy", min_child_rows=min_side)
     best = splits.best_split_per_feature(accounts, ACCOUNT_NUMERIC, "defaulted", rule)
     column_no = F.array_position(array_literal(ACCOUNT_NUMERIC, "string"), F.col("feature"))
-    return with_position(best, [], [F.expr(comparable_sql("gain")).desc(), column_no], "position").selectExpr(
-        "feature", "threshold", "n_left", "decrease as info_gain", "gain as gain_ratio", "int(position + 1) as feature_rank"
-    )
+    ranked = with_position(best, [], [F.expr(comparable_sql("gain")).desc(), column_no], "position")
+    scores = ("decrease as info_gain", "gain as gain_ratio")
+    return ranked.selectExpr("feature", "threshold", "n_left", *scores, "int(position + 1) as feature_rank")
 
 
 def category_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,13 +107,18 @@ def category_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_category_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """For marital status, card tier and occupation, the set of categories that best separates defaulters."""
     features = ["marital_status", "card_tier", "occupation"]
-    return subsets.best_subset(labelled_accounts(spark, data_dir), features, "defaulted", classes=DEFAULT_CLASSES)
+    return subsets.best_subset(labelled_accounts(spark, data_dir), features, "defaulted", classes=OUTCOMES)
+
+
+def best_scanner_subset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The set of scanners that says most about the variety by gain ratio: near 0 if all lines see the same mix."""
+    return subsets.best_subset(labelled_scans(spark, data_dir, ["scanner"]), ["scanner"], "label", "entropy")
 
 
 def best_subset_by_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
     """For district and branch, which have too many categories to try all sets, the best cut by default rate."""
     accounts = labelled_accounts(spark, data_dir)
-    return subsets.best_subset_by_centroid(accounts, ["district", "branch"], "defaulted", classes=DEFAULT_CLASSES)
+    return subsets.best_subset_by_centroid(accounts, ["district", "branch"], "defaulted", classes=OUTCOMES)
 
 
 def best_split_per_lot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,11 +25,11 @@ def _rule_sides(accounts: str) -> str:
         where threshold is null and categories is not null)"""
 
 
-def _subsets(accounts: str, features: Sequence[str]) -> str:
+def _subsets(rows: str, features: Sequence[str]) -> str:
     return f"""(
         with counts as (
-            select feature, value, defaulted, count(*) as n
-            from {long_form(accounts, features, "defaulted", "varchar")} group by all),
+            select feature, value, label, count(*) as n
+            from {long_form(rows, features, "label", "varchar")} group by all),
         masks as (
             select feature, known, unnest(range(1, 1 << len(known))) as mask from (
                 select feature, list(distinct value order by value) as known from counts
@@ -38,16 +38,19 @@ def _subsets(accounts: str, features: Sequence[str]) -> str:
         from masks join counts using (feature))"""
 
 
+def _best_subsets(rows: str, features: Sequence[str], gain: str) -> str:
+    key = "feature, mask, categories"
+    sides = f"""(
+        select {key}, sum(if(list_contains(categories, value), n, 0)) as l, sum(n) - l as r
+        from {_subsets(rows, features)} group by {key}, label)"""
+    return f"select {key}, n_left, n_right, gain from {best_of(split_scores(sides, key), 'feature', gain, 'mask')}"
+
+
 _RULE_SCORES = split_scores(
     f"""(select rule_id, count(*) filter (goes_left) as l, count(*) - l as r
         from {_rule_sides(LABELLED_ACCOUNTS)} group by rule_id, defaulted)""",
     "rule_id",
 )
-_SUBSET_KEY = "feature, mask, categories"
-_SUBSET_SIDES = f"""(
-    select {_SUBSET_KEY}, sum(if(list_contains(categories, value), n, 0)) as l, sum(n) - l as r
-    from {_subsets(LABELLED_ACCOUNTS, ["marital_status", "card_tier", "occupation"])}
-    group by {_SUBSET_KEY}, defaulted)"""
 _RANKED_CATEGORIES = f"""(
     select feature_no, feature, label, value as category,
         if(value is null, null, dense_rank() over (partition by feature order by rate, value))::double as value
@@ -59,7 +62,8 @@ _LOT_THRESHOLDS = threshold_scores(long_form(LABELLED_SCANS, MEASURES, "lot_id,
 _LEAF_THRESHOLDS = threshold_scores(long_form("leaves", MEASURES, "tree_no, node_no, label"), "tree_no, node_no")
 
 ROUNDNESS_SIDES = """
-    select scan_id, roundness, case when roundness <= 0.88 then 'left' when roundness is not null then 'right' end as side
+    select scan_id, roundness,
+        case when roundness <= 0.88 then 'left' when roundness is not null then 'right' end as side
     from bean_scans"""
 
 OCCUPATION_SIDES = """
@@ -92,7 +96,8 @@ CANDIDATE_THRESHOLDS = f"""
     from {long_form("bean_scans", MEASURES)} where not isnan(value) group by all"""
 
 MAJOR_AXIS_GAIN_CURVE = f"""
-    select threshold, n_left, n_right, info_gain from {threshold_scores(long_form(LABELLED_SCANS, ["major_axis"], "label"))}"""
+    select threshold, n_left, n_right, info_gain
+    from {threshold_scores(long_form(LABELLED_SCANS, ["major_axis"], "label"))}"""
 
 BEST_MEASURE_THRESHOLDS = f"""
     select feature, threshold, n_left, n_right, gain
@@ -104,12 +109,13 @@ FEATURES_BY_GAIN_RATIO = f"""
     from {best_of(f"(from {_ACCOUNT_THRESHOLDS} where least(n_left, n_right) >= 10)", "feature", "gain_ratio")}"""
 
 CATEGORY_SUBSETS = f"""
-    select feature, mask, categories, sum(n)::bigint as n_rows from {_subsets("credit_accounts", ACCOUNT_TEXT)}
+    select feature, mask, categories, sum(n)::bigint as n_rows
+    from {_subsets("(select *, 0 as label from credit_accounts)", ACCOUNT_TEXT)}
     where list_contains(categories, value) group by all"""
 
-BEST_CATEGORY_SUBSETS = f"""
-    select feature, mask, categories, n_left, n_right, gain
-    from {best_of(split_scores(_SUBSET_SIDES, _SUBSET_KEY), "feature", ties="mask")}"""
+BEST_CATEGORY_SUBSETS = _best_subsets(LABELLED_ACCOUNTS, ["marital_status", "card_tier", "occupation"], "gini_gain")
+
+BEST_SCANNER_SUBSET = _best_subsets(LABELLED_SCANS, ["scanner"], "gain_ratio")
 
 BEST_CENTROID_PREFIXES = f"""
     select feature, list(distinct category order by category) as categories, n_left, n_right, gain

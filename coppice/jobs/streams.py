@@ -1,7 +1,8 @@
 """Jobs that read their tables as streams.
 
 Each takes what has arrived, brings its tables up to date and returns the main one. Run again with the same
-``output`` folder, it resumes where it stopped and reads only the files that have arrived since.
+``output`` folder, it resumes where it stopped and reads only the files that have arrived since. Given an
+``interval`` such as "1 minute", it keeps running instead.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from coppice.functions.dates import utc_week_start
-from coppice.jobs.common import DEFAULT_CLASSES, stored_model, stream_folder
+from coppice.jobs.common import OUTCOMES, stored_model, stream_folder
 from coppice.operators.labelling import assemble_vectors
 from coppice.plans.bounded import local_table
 from coppice.sources.folders import current_version
@@ -21,49 +22,62 @@ from coppice.streaming.pairing import pair_with_labels, start_training_table
 from coppice.streaming.scoring import start_prediction_counts, start_scoring
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_score_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Classify each arriving request once with the stored bean forest, and quarantine the unusable ones."""
     folder = stream_folder(spark, "stream_score_requests", output)
     requests, forest = stream_table(spark, data_dir, "score_requests"), stored_model(spark, data_dir, "bean_forest")
-    start_scoring(requests, forest, MEASURES, folder).awaitTermination()
+    start_scoring(requests, forest, MEASURES, folder, interval).awaitTermination()
     answers = spark.read.schema("request_id bigint, prediction string, votes int, outcome string")
     return answers.parquet(f"{folder}/answers").where("outcome = 'scored'").drop("outcome")
 
 
-def stream_prediction_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_prediction_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Count the bean tree's predictions per day and scanner as requests arrive, to watch the class mix."""
     folder = stream_folder(spark, "stream_prediction_counts", output)
     requests, tree = stream_table(spark, data_dir, "score_requests"), stored_model(spark, data_dir, "bean_tree")
-    start_prediction_counts(requests, tree, MEASURES, ["scanner"], folder).awaitTermination()
+    start_prediction_counts(requests, tree, MEASURES, ["scanner"], folder, interval).awaitTermination()
     return _snapshot(spark, f"{folder}/counts", "sent_day date, scanner string, prediction string, n_requests bigint")
 
 
-def stream_attach_labels(spark: SparkSession, data_dir: str, output: str | None = None, hours: int = 168) -> DataFrame:
+def stream_attach_labels(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None, hours: int = 168
+) -> DataFrame:
     """Grow a training table of the scans whose label is stamped within some hours of them."""
     folder = stream_folder(spark, "stream_attach_labels", output)
     scans = stream_table(spark, data_dir, "bean_scans").select("scan_id", "scanned_at", *MEASURES)
-    labels = stream_table(spark, data_dir, "bean_labels").where("variety is not null")
-    paired = pair_with_labels(scans, labels, "scan_id", "scanned_at", "labelled_at", timedelta(hours=hours))
-    pairs = assemble_vectors(paired, MEASURES).selectExpr("scan_id", "scanned_at", "labelled_at", "variety as label", "features")
-    start_training_table(pairs, folder).awaitTermination()
+    labels = stream_table(spark, data_dir, "bean_labels").selectExpr("scan_id", "labelled_at", "variety as label")
+    known = labels.where("label is not null")
+    paired = pair_with_labels(scans, known, "scan_id", "scanned_at", "labelled_at", timedelta(hours=hours))
+    pairs = assemble_vectors(paired, MEASURES)
+    start_training_table(pairs, folder, interval).awaitTermination()
     return spark.read.schema(pairs.schema).parquet(f"{folder}/pairs")
 
 
-def stream_running_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_running_metrics(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep each run's weekly accuracy, precision and F1 current as its predictions are logged."""
     folder = stream_folder(spark, "stream_running_metrics", output)
     scores = stream_table(spark, data_dir, "holdout_scores").withColumn("week_start", utc_week_start("scored_at"))
-    start_running_metrics(scores, "score_id", ["run_id", "week_start"], folder).awaitTermination()
+    start_running_metrics(scores, "score_id", ["run_id", "week_start"], folder, interval).awaitTermination()
     metrics = "n_rows bigint, accuracy double, weighted_precision double, weighted_f1 double"
     return _snapshot(spark, f"{folder}/metrics", f"run_id bigint, week_start date, {metrics}")
 
 
-def stream_best_thresholds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_best_thresholds(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep the best threshold of each ordered account feature current as accounts with an outcome arrive."""
     folder = stream_folder(spark, "stream_best_thresholds", output)
     accounts = stream_table(spark, data_dir, "credit_accounts")
-    start_best_thresholds(accounts, ACCOUNT_ORDERED, "defaulted", DEFAULT_CLASSES, folder).awaitTermination()
-    return _snapshot(spark, f"{folder}/thresholds", "feature string, threshold double, n_left bigint, n_right bigint, gain double")
+    query = start_best_thresholds(accounts, ACCOUNT_ORDERED, "defaulted", OUTCOMES, folder, interval=interval)
+    query.awaitTermination()
+    columns = "feature string, threshold double, n_left bigint, n_right bigint, gain double"
+    return _snapshot(spark, f"{folder}/thresholds", columns)
 
 
 def _snapshot(spark: SparkSession, folder: str, columns: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coppice.jobs.common import (
     SCAN_KEY,
@@ -74,7 +73,8 @@ def train_tree_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_tree_per_scanner(spark: SparkSession, data_dir: str, max_depth: int = 3) -> DataFrame:
     """The nodes of a small tree for each scanner, since every camera line has a size bias of its own."""
     scans = labelled_scans(spark, data_dir, ["scanner", *MEASURES])
-    return fit_by_group(scans, ["scanner"], MEASURES, "label", TreeLimits(max_depth=max_depth)).select("scanner", *_NODE)
+    trees = fit_by_group(scans, ["scanner"], MEASURES, "label", TreeLimits(max_depth=max_depth))
+    return trees.select("scanner", *_NODE)
 
 
 def train_tree_on_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,8 @@ def classify_records(spark: SparkSession, data_dir: str, records: Iterable[Mappi
 def train_forest_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a forest on the numbers and text of 70% of the accounts, and rate the rest by its share of votes."""
     train, test = train_and_test(with_subset(labelled_accounts(spark, data_dir), ["account_id"]))
-    forest = RandomForest(feature_subset_strategy=13).fit(spread(train), GENERAL_FEATURES, "defaulted", key=["account_id"])
+    learner = RandomForest(feature_subset_strategy=13)
+    forest = learner.fit(spread(train), GENERAL_FEATURES, "defaulted", key=["account_id"])
     share = class_probability(forest, 1).alias("vote_share")
     return predict(test, forest).select("account_id", "defaulted", share, "prediction")
 
@@ -145,14 +146,13 @@ def preprocess_train_prune_evaluate(
     bins, unordered = ([f"{name}_bin" for name in names] for names in (GENERAL_FEATURES, GENERAL_TEXT))
     learner = DecisionTree(max_depth=6, min_info_gain=0.001, min_child_instances=10)
     grown = learner.fit(train, bins, "defaulted", unordered=unordered)
-    trees = {"grown": grown, "pruned": TreeModel.from_nodes(store_table(prune(grown.nodes, min_decrease), f"{folder}/model"))}
-
-    store_table(predict(test, trees["pruned"]).select("account_id", "defaulted", "prediction"), f"{folder}/predictions")
-    sizes = F.create_map(*(F.lit(item) for name, tree in trees.items() for item in (name, tree.held.num_rows)))
-    return evaluate_models(test, trees, "defaulted").select(
-        F.col("model_name").alias("tree"),
-        sizes[F.col("model_name")].alias("n_nodes"),
-        F.lit(grown.held["n_rows"][0].as_py()).cast("bigint").alias("n_train"),
-        F.col("n_rows").alias("n_test"),
+    pruned = TreeModel.from_nodes(store_table(prune(grown.nodes, min_decrease), f"{folder}/model"))
+    store_table(predict(test, pruned).select("account_id", "defaulted", "prediction"), f"{folder}/predictions")
+
+    return evaluate_models(test, {"grown": grown, "pruned": pruned}, "defaulted").selectExpr(
+        "model_name as tree",
+        f"if(model_name = 'grown', {grown.held.num_rows}, {pruned.held.num_rows}) as n_nodes",
+        f"{grown.held['n_rows'][0].as_py()}L as n_train",
+        "n_rows as n_test",
         *WEIGHTED_METRICS,
     )

@@ -54,7 +54,8 @@ def _ranked_by_rate(cells: str) -> str:
     """A category's value is its rank by default rate in the node, so that thresholds cut off prefixes."""
     return f"""(
         select * exclude (rate) replace (
-            if(category is null, value, dense_rank() over (partition by node, feature order by rate, category)) as value)
+            if(category is null, value,
+                dense_rank() over (partition by node, feature order by rate, category)) as value)
         from (select *, avg(label) over (partition by node, feature, category) as rate from {cells}))"""
 
 
@@ -76,7 +77,8 @@ _VECTOR_CELLS = """(
 _NODE = "node_no, feature, threshold, gain, n_rows, prediction"
 
 GINI_TREE = f"""
-    select node_no, depth, feature, threshold, gain, n_rows, impurity, prediction from {_tree(_SCANS, _MEASURE_CELLS, 5)}"""
+    select node_no, depth, feature, threshold, gain, n_rows, impurity, prediction
+    from {_tree(_SCANS, _MEASURE_CELLS, 5)}"""
 
 GAIN_RATIO_TREE = f"select {_NODE} from {_tree(_SCANS, _MEASURE_CELLS, 5, 'gain_ratio')}"
 
@@ -87,7 +89,9 @@ MIXED_TREE = f"""
     from {_tree(f"(select *, 0 as tree from {LABELLED_ACCOUNTS})", _ACCOUNT_CELLS, 5, in_node=_ranked_by_rate)}"""
 
 SCANNER_TREES = f"""
-    select tree as scanner, {_NODE} from {_tree(f"(select *, scanner as tree from {LABELLED_SCANS})", _MEASURE_CELLS, 3)}"""
+    select tree as scanner, {_NODE}
+    from {_tree(f"(select *, scanner as tree from {LABELLED_SCANS})", _MEASURE_CELLS, 3)}"""
 
 VECTOR_TREE = f"""
-    select node_no, feature_no, threshold, gain, n_rows, prediction from {_tree(_VECTORS, _VECTOR_CELLS, 5, min_gain=0)}"""
+    select node_no, feature_no, threshold, gain, n_rows, prediction
+    from {_tree(_VECTORS, _VECTOR_CELLS, 5, min_gain=0)}"""

@@ -8,12 +8,11 @@ from functools import cached_property
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from coppice.functions.columns import array_literal, feature_name, quote, type_of
-from coppice.plans.bounded import broadcast_if_small, collect_if_small
-from coppice.plans.lineage import materialize
+from coppice.plans.bounded import broadcast_if_small, from_arrow, is_small
 from coppice.plans.long_form import melt
 from coppice.plans.running import with_position
 
@@ -52,34 +51,38 @@ class Dictionary:
 
     def size(self) -> int:
         """The number of entries."""
-        return self._stored.count() if self._held is None else self._held.num_rows
+        return sum(size.n_values for size in self._sizes)
 
     def encode(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
-        """Add each feature's code under the matching name; null for null and for unseen values."""
+        """Add each feature's code under the matching name; null for null and for unseen values.
+
+        By its number of values, a feature is looked up in a constant array, a broadcast or a shuffle join.
+        """
+        scanned, value_type = {}, type_of(self.entries, "value")
         for feature_no, (feature, name) in enumerate(zip(self.features, names, strict=True)):
-            rows = self._encode_one(rows, feature_no, feature, name)
-        return rows
+            own = self._held.filter(pc.field("feature_no") == feature_no)
+            if feature_no in self._too_large:
+                rows = _join_codes(rows, feature, self.entries.where(f"feature_no = {feature_no}"), name)
+            elif own.num_rows > MAX_SCANNED_VALUES:
+                rows = _join_codes(rows, feature, F.broadcast(from_arrow(rows.sparkSession, own)), name)
+            else:
+                first_code = min(own["code"].to_pylist(), default=0)
+                scanned[name] = _position(array_literal(own["value"].to_pylist(), value_type), feature, first_code)
+        return rows.withColumns(scanned) if scanned else rows
+
+    @cached_property
+    def _sizes(self) -> list[Row]:
+        measures = F.expr("count(*) as n_values"), F.expr("sum(octet_length(string(value))) as n_bytes")
+        return self.entries.groupBy("feature_no").agg(*measures).collect()
 
     @cached_property
-    def _held(self) -> pa.Table | None:
-        return collect_if_small(self.entries)
+    def _too_large(self) -> list[int]:
+        return [size.feature_no for size in self._sizes if not is_small(size.n_values, size.n_bytes)]
 
     @cached_property
-    def _stored(self) -> DataFrame:
-        return materialize(self.entries)
-
-    def _encode_one(self, rows: DataFrame, feature_no: int, feature: str, name: str) -> DataFrame:
-        if self._held is None:
-            codes = broadcast_if_small(self._stored.where(f"feature_no = {feature_no}"))
-        else:
-            own = self._held.filter(pc.field("feature_no") == feature_no).sort_by("code")
-            if own.num_rows <= MAX_SCANNED_VALUES:
-                first_code = own["code"][0].as_py() if own.num_rows else 0
-                values = array_literal(own["value"].to_pylist(), type_of(self.entries, "value"))
-                return rows.withColumn(name, _position(values, feature, first_code))
-            codes = F.broadcast(rows.sparkSession.createDataFrame(own))
-        codes = codes.selectExpr("value as _value", f"code as {quote(name)}")
-        return rows.drop(name).join(codes, F.expr(f"{quote(feature)} = _value"), "left").drop("_value")
+    def _held(self) -> pa.Table:
+        small = [number for number in range(len(self.features)) if number not in self._too_large]
+        return self.entries.where(F.col("feature_no").isin(small)).toArrow().sort_by("code")
 
 
 def one_bit_mask(code: str) -> Column:
@@ -130,5 +133,10 @@ def with_label_name(rows: DataFrame, index: str, mapping: DataFrame, name: str)
     return rows.join(names, F.expr(f"{quote(index)} = _index"), "left").drop("_index")
 
 
+def _join_codes(rows: DataFrame, feature: str, entries: DataFrame, name: str) -> DataFrame:
+    codes = entries.selectExpr("value as _value", f"code as {quote(name)}")
+    return rows.drop(name).join(codes, F.expr(f"{quote(feature)} = _value"), "left").drop("_value")
+
+
 def _position(values: Column, feature: str, first: int) -> Column:
     return F.nullifzero(F.array_position(values, F.expr(quote(feature)))) + (first - 1)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.columns import quote
+from coppice.functions.columns import quote, type_of
 
 
 @dataclass(frozen=True)
@@ -36,8 +36,12 @@ class Split:
 
 
 def partition(rows: DataFrame, split: Split) -> tuple[DataFrame, DataFrame]:
-    """The left and the right rows. Both are plain filters, which reach the scan."""
-    return rows.where(split.goes_left()), rows.where(~split.goes_left())
+    """The left and the right rows, as two filters."""
+    goes_right = ~split.goes_left()
+    if split.threshold is not None and type_of(rows, split.feature) in ("float", "double"):
+        # Parquet statistics may leave NaN out, so a bare comparison could skip a file that holds some.
+        goes_right |= F.isnan(quote(split.feature))
+    return rows.where(split.goes_left()), rows.where(goes_right)
 
 
 def with_side(rows: DataFrame, split: Split) -> DataFrame:

@@ -60,7 +60,7 @@ class SplitRules:
     def valid(
         self, rows: DataFrame, label: str, criteria: Sequence[str] = CRITERIA, classes: Sequence | None = None
     ) -> DataFrame:
-        """The ``scores``, under each ``criterion``, of the rules that reach their ``min_instances`` and ``min_gain``."""
+        """Per ``criterion``, the ``scores`` of the rules that reach their ``min_instances`` and ``min_gain``."""
         for criterion in criteria:
             check_criterion(criterion)
         sides, names = self._class_sides(rows, label, classes)

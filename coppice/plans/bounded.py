@@ -14,16 +14,21 @@ MAX_SMALL_ROWS = 100_000
 MAX_SMALL_BYTES = 32 * 2**20
 
 
+def is_small(n_rows: int, n_bytes: int) -> bool:
+    """Whether a table of this size may be sent to every task."""
+    return n_rows <= MAX_SMALL_ROWS and n_bytes <= MAX_SMALL_BYTES
+
+
 def collect_if_small(rows: DataFrame) -> pa.Table | None:
-    """The whole table if it is small enough to send to every task, else None."""
+    """The whole table if it is small, else None."""
     head = rows.limit(MAX_SMALL_ROWS + 1).toArrow()
-    return head if head.num_rows <= MAX_SMALL_ROWS and head.nbytes <= MAX_SMALL_BYTES else None
+    return head if is_small(head.num_rows, head.nbytes) else None
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """A join side that is broadcast if it is small, and otherwise left to a shuffle join."""
     small = collect_if_small(rows)
-    return rows if small is None else F.broadcast(rows.sparkSession.createDataFrame(small))
+    return rows if small is None else F.broadcast(from_arrow(rows.sparkSession, small))
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> pa.Table:
@@ -34,6 +39,11 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> pa.Table:
     return head
 
 
+def from_arrow(spark: SparkSession, table: pa.Table) -> DataFrame:
+    """An Arrow table as a DataFrame, even one whose columns were filtered down to no chunks at all."""
+    return spark.createDataFrame(table if table.num_rows else table.schema.empty_table())
+
+
 def local_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
     """A table from tuples in memory. It travels as Arrow, so reading it starts no Python workers."""
     fields = StructType.fromDDL(schema)

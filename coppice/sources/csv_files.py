@@ -59,8 +59,9 @@ def write_exports(lines: DataFrame, path: str) -> None:
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_id`` and ``line_text`` of every line of the exports laid out by ``write_exports``."""
-    lines = spark.read.schema("line_text string, file_id bigint").text(path, lineSep="\n")
-    return lines.select("file_id", "line_text")
+    lines = spark.read.text(path, lineSep="\n")
+    file_id = "file_id" if "file_id" in lines.columns else "null"
+    return lines.selectExpr(f"bigint({file_id}) as file_id", "value as line_text")
 
 
 @dataclass(frozen=True)

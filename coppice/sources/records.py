@@ -7,11 +7,12 @@ from collections.abc import Iterable, Mapping, Sequence
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coppice.functions.columns import quote, text_sql
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_error')"
+_STRICT_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_error')"
+)
 _NUMBER_TYPES = "('BIGINT', 'DECIMAL', 'DOUBLE')"
 
 
@@ -78,7 +79,8 @@ def _with_numbers(requests: DataFrame, names: Sequence[str], payload: str) -> Da
     numbers = f"""case
         when {is_object("_quick")} then array({", ".join(f"get(_quick.pair, 0).{name}" for name in names)})
         when exists(array({parse_pair([])}), _plain -> {is_object("_plain")}) then transform(
-            array({variants}), _all -> transform(array({", ".join(f"_all.{name}" for name in names)}), _v -> {number}))[0]
+            array({variants}),
+            _all -> transform(array({", ".join(f"_all.{name}" for name in names)}), _v -> {number}))[0]
         end"""
     # Exploding an array of one keeps the optimizer from repeating a parse wherever its result is used.
     return (

@@ -12,6 +12,7 @@ from coppice.operators.metrics import confusion, weighted_metrics
 from coppice.operators.thresholds import best_candidates, score_thresholds, value_counts
 from coppice.plans.joins import join_on_equal
 from coppice.plans.lineage import cached
+from coppice.streaming.arrivals import first_arrivals
 from coppice.streaming.sinks import SnapshotTable, start
 
 
@@ -22,7 +23,7 @@ def start_running_metrics(
 
     Only the metrics of the groups that a batch touches are computed again, however late its rows are.
     """
-    counts = confusion(scored.dropDuplicates([key]), by=by)
+    counts = confusion(first_arrivals(scored.select(key, *by, "label", "prediction"), key), by=by)
     cells, metrics = SnapshotTable(f"{folder}/confusion"), SnapshotTable(f"{folder}/metrics")
 
     def store(changed: DataFrame, batch_id: int) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coppice.functions.columns import quote
+from coppice.streaming.arrivals import first_arrivals
 from coppice.streaming.sinks import start
 
 
@@ -26,11 +27,11 @@ def pair_with_labels(
     Either may arrive first. By default both wait in state for as long as it takes. A caller who knows that
     no row lags its stream by more than ``max_lateness`` can say so, and older state is then released.
     """
-    distinct_by = [key]
-    if max_lateness is not None:
+    if max_lateness is None:
+        features = first_arrivals(features, key)
+    else:
         delay = f"{max_lateness // timedelta(microseconds=1)} microseconds"
-        features, labels = features.withWatermark(feature_time, delay), labels.withWatermark(label_time, delay)
-        distinct_by = [key, feature_time]
+        features, labels = first_arrivals(features, key, (feature_time, delay)), labels.withWatermark(label_time, delay)
     stamped, labelled = quote(feature_time), quote(label_time)
     # Spark reads from the interval when state may go. Adding days follows local clock changes, so it gets a
     # day to spare and the exact test is on microseconds.
@@ -40,7 +41,7 @@ def pair_with_labels(
         f" and abs(unix_micros({labelled}) - unix_micros({stamped})) <= {within // timedelta(microseconds=1)}"
     )
     keyed = labels.withColumnRenamed(key, "_label_key")
-    return features.dropDuplicates(distinct_by).join(keyed, F.expr(condition)).drop("_label_key")
+    return features.join(keyed, F.expr(condition)).drop("_label_key")
 
 
 def start_training_table(pairs: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:

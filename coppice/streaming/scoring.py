@@ -11,10 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from coppice.functions.columns import quote
 from coppice.functions.dates import utc_day
 from coppice.operators.classes import row_counts
 from coppice.plans.lineage import cached
 from coppice.sources.records import parse_payloads
+from coppice.streaming.arrivals import first_arrivals
 from coppice.streaming.sinks import SnapshotTable, start
 from coppice.trees.model import TreeModel
 from coppice.trees.scoring import predict
@@ -30,7 +32,7 @@ def answer_requests(requests: DataFrame, model: TreeModel, features: Sequence[st
         raise ValueError("a stream can only be scored with a model that is small enough to be held in memory")
     parsed = parse_payloads(requests, features)
     answers = (f"if(status = 'ok', {name}, null) as {name}" for name in ("prediction", "votes"))
-    return predict(parsed, model).selectExpr(*(f"`{name}`" for name in parsed.columns), *answers)
+    return predict(parsed, model).selectExpr(*map(quote, parsed.columns), *answers)
 
 
 def start_scoring(
@@ -41,7 +43,8 @@ def start_scoring(
     Its partition ``outcome=scored`` holds the predictions and ``outcome=quarantined`` the unusable requests with
     their payloads. One sink commits both, so a restart can never leave them out of step.
     """
-    answers = answer_requests(requests.dropDuplicates(["request_id"]), model, features).selectExpr(
+    distinct = first_arrivals(requests.select("request_id", "payload"), "request_id")
+    answers = answer_requests(distinct, model, features).selectExpr(
         "request_id",
         "prediction",
         "votes",
@@ -63,10 +66,11 @@ def start_prediction_counts(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the table ``counts`` in the folder: ``n_requests`` per UTC day of ``sent_at``, group and prediction."""
-    dated = requests.where("sent_at is not null").dropDuplicates(["request_id"])
-    usable = answer_requests(dated, model, features).where("prediction is not null")
+    dated = requests.where("sent_at is not null").withColumn("sent_day", utc_day("sent_at"))
+    distinct = first_arrivals(dated.select("request_id", "payload", "sent_day", *by), "request_id")
+    usable = answer_requests(distinct, model, features).where("status = 'ok'")
     key = ["sent_day", *by, "prediction"]
-    counts = row_counts(usable.withColumn("sent_day", utc_day("sent_at")), key).withColumnRenamed("n_rows", "n_requests")
+    counts = row_counts(usable, key).withColumnRenamed("n_rows", "n_requests")
     table = SnapshotTable(f"{folder}/counts")
 
     def store(changed: DataFrame, batch_id: int) -> None:

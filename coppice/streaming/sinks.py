@@ -68,4 +68,5 @@ class SnapshotTable:
         if version is None:
             return self.replace(rows)
         stored = rows.sparkSession.read.schema(rows.schema).parquet(version)
-        return self.replace(join_on_equal(stored, rows.select(*key), key, "left_anti").unionByName(rows).hint("rebalance"))
+        untouched = join_on_equal(stored, rows.select(*key), key, "left_anti")
+        return self.replace(untouched.unionByName(rows).hint("rebalance"))

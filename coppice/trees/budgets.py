@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# Feature values in one cached partition of training rows.
+VALUES_PER_TASK = 2**24
+
 # Class counts in the histograms that one task fills during one pass.
 HISTOGRAM_COUNTERS = 2**24
 
@@ -20,11 +23,19 @@ MERGED_AT_ONCE = 256
 # Nodes that the trees of large groups may have in all, if they are to be grown in the same passes.
 GROUPED_NODES = 2**14
 
-_ROWS_PER_CELL = 2**14
+# Rows in the finest bucket that later histograms can narrow a search to.
+ROWS_PER_CELL = 2**14
+
 _MAX_CELLS = 2**15
 _MAX_EDGES = 2**21
 
 
+def block_tasks(spark: SparkSession, n_values: int) -> int:
+    """Over how many tasks to keep the training rows. Each sends its own histograms, so fewer are better."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * (1 + n_values // (VALUES_PER_TASK * cores))
+
+
 def task_rows(n_classes: int) -> int:
     """The most values that one task sorts at a time."""
     return max(1, SWEEP_COUNTERS // max(n_classes, 8))
@@ -38,7 +49,7 @@ def can_sweep(spark: SparkSession, n_values: int, largest_range: int, n_classes:
 
 def guiding_cells(n_rows: int, n_features: int) -> int:
     """Into how many cells to cut each feature: a power of two that grows with the table."""
-    wanted = min(n_rows // _ROWS_PER_CELL, _MAX_CELLS, _MAX_EDGES // n_features)
+    wanted = min(n_rows // ROWS_PER_CELL, _MAX_CELLS, _MAX_EDGES // n_features)
     return 2 ** (max(wanted, FIRST_BUCKETS).bit_length() - 1)
 
 

@@ -34,8 +34,9 @@ def evaluate_models(rows: DataFrame, models: Mapping[str, TreeModel], label: str
         stacked = scored.selectExpr("_label", f"stack({len(names)}, {pairs}) as (model_name, prediction)")
         return confusion(stacked, "_label", by=["model_name"])
 
+    empty = labelled.limit(0).selectExpr("'' as model_name", "_label as label", "_label as prediction", "0L as n_rows")
     passes = map(cells, batched(models, MODELS_PER_PASS))
-    return weighted_metrics(reduce(DataFrame.unionByName, passes), ["model_name"])
+    return weighted_metrics(reduce(DataFrame.unionByName, passes, empty), ["model_name"])
 
 
 def predict_out_of_bag(rows: DataFrame, model: TreeModel, forest: RandomForest, key: Sequence[str]) -> DataFrame:

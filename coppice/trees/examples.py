@@ -103,7 +103,7 @@ class Encoding:
 
 @dataclass(frozen=True, eq=False)
 class Examples:
-    """A cached table of blocks, in ``n_partitions`` partitions, and the encoding to read them with."""
+    """A cached table of blocks, in at most ``n_partitions`` partitions, and the encoding to read them with."""
 
     blocks: DataFrame
     n_partitions: int
@@ -141,13 +141,15 @@ def packed_examples(
     draws = [f"{bootstrap.draws_sql('_hash', samples)} as _draws"] if bootstrap else []
     with ExitStack() as caches:
         with cached(labelled):
-            encoding = _fit_encoding(labelled, features, text, max_bins, sum(len(plan.feature_nos) for plan in plans))
+            census = collect_at_most(row_counts(labelled, ["_label"]), MAX_CLASSES, "classes").sort_by("_label")
+            encoding = _fit_encoding(labelled, census, features, text, plans, max_bins)
+            n_tasks = budgets.block_tasks(rows.sparkSession, sum(census["n_rows"].to_pylist()) * len(features))
             typed = labelled.selectExpr(*(one.sql for one in encoding.features), "_label", "_group_no", *draws)
             pack = partial(encoding.pack, cutoffs=bootstrap.cutoffs if bootstrap else None)
             schema = ", ".join(f"`{name}` binary" for name in Block._fields)
-            blocks = caches.enter_context(cached(typed.mapInArrow(pack, schema)))
-            last_partition = blocks.selectExpr("spark_partition_id() as number").agg(F.max("number")).first()[0]
-        yield Examples(blocks, (last_partition or 0) + 1, encoding)
+            blocks = caches.enter_context(cached(typed.coalesce(n_tasks).mapInArrow(pack, schema)))
+            blocks.count()
+        yield Examples(blocks, n_tasks, encoding)
 
 
 def _joined_up(batches: Iterator[pa.RecordBatch], min_rows: int) -> Iterator[pa.RecordBatch]:
@@ -162,10 +164,15 @@ def _joined_up(batches: Iterator[pa.RecordBatch], min_rows: int) -> Iterator[pa.
 
 
 def _fit_encoding(
-    labelled: DataFrame, features: Sequence[str], text: Sequence[str], max_bins: int | None, searches_per_row: int
+    labelled: DataFrame,
+    census: pa.Table,
+    features: Sequence[str],
+    text: Sequence[str],
+    plans: Sequence[TreePlan],
+    max_bins: int | None,
 ) -> Encoding:
-    census = collect_at_most(row_counts(labelled, ["_label"]), MAX_CLASSES, "classes").sort_by("_label")
     n_rows = sum(census["n_rows"].to_pylist())
+    n_searched = n_rows * sum(len(plan.feature_nos) for plan in plans)
     categories = _categories(labelled, text) if text else {}
     numeric = [name for name in features if name not in categories]
 
@@ -173,7 +180,7 @@ def _fit_encoding(
     if numeric and max_bins is not None:
         fitted = EqualFrequencyBins.fit(labelled, numeric, max_bins).bins
         edges = {name: np.unique([float(b.high) for b in fitted[name] if b.high is not None]) for name in numeric}
-    elif numeric and not budgets.can_sweep(labelled.sparkSession, n_rows * searches_per_row, n_rows, len(census)):
+    elif numeric and not budgets.can_sweep(labelled.sparkSession, n_searched, n_rows, len(census)):
         edges |= _guiding_edges(labelled, numeric, n_rows)
     edges |= {name: np.arange(len(known), dtype=float) for name, known in categories.items()}
     return Encoding(

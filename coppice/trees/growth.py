@@ -15,6 +15,7 @@ import pyarrow as pa
 from coppice.trees.examples import Encoding, Examples, TreePlan
 from coppice.trees.frontier import Candidate, Frontier
 from coppice.trees.gain import SplitRule, impurity_mass
+from coppice.trees.model import NODE_ORDER
 from coppice.trees.routing import Router
 from coppice.trees.search import best_splits, count_classes
 
@@ -123,7 +124,7 @@ def grow(examples: Examples, plans: Sequence[TreePlan], limits: TreeLimits, n_gr
         nodes = pa.concat_tables(level.table(names, encoding.classes, rule) for level in levels)
         if nodes.num_rows > MAX_GROWN_NODES:
             raise ValueError(f"the model outgrew {MAX_GROWN_NODES:,} nodes; lower its depth or number of trees")
-        return nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
+        return nodes.sort_by(NODE_ORDER)
 
     def frontier(levels: Sequence[Level], open_nodes: np.ndarray) -> Frontier:
         nodes = node_table(levels)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,15 +19,16 @@ from coppice.trees.model import MAX_FEATURES, MAX_TREES, TreeModel
 
 
 @dataclass(frozen=True, kw_only=True)
-class DecisionTree(TreeLimits):
-    """A greedy binary classification tree.
+class Learner(TreeLimits, ABC):
+    """What trees and forests share.
 
     Every observed value is a candidate threshold, unless ``max_bins`` restricts them to the greatest value
-    of each of that many equal-frequency bins, which halves the passes over a large table.
+    of each of that many equal-frequency bins, which takes one pass over the rows per level instead of two.
     """
 
     max_bins: int | None = None
 
+    @abstractmethod
     def fit(
         self, rows: DataFrame, features: Sequence[str], label: str = "label", *, unordered: Sequence[str] = ()
     ) -> TreeModel:
@@ -34,7 +36,6 @@ class DecisionTree(TreeLimits):
 
         Text features, and those named in ``unordered``, split by category sets; all others by thresholds.
         """
-        return self.fit_plans(rows, features, label, [TreePlan(range(len(features)))], unordered)
 
     def fit_vectors(self, rows: DataFrame, vector: str, label: str = "label") -> TreeModel:
         """Train on an array column. The model names each feature by its position, as ``with_positions`` does."""
@@ -61,7 +62,17 @@ class DecisionTree(TreeLimits):
 
 
 @dataclass(frozen=True, kw_only=True)
-class RandomForest(DecisionTree):
+class DecisionTree(Learner):
+    """A greedy binary classification tree on all rows and features."""
+
+    def fit(
+        self, rows: DataFrame, features: Sequence[str], label: str = "label", *, unordered: Sequence[str] = ()
+    ) -> TreeModel:
+        return self.fit_plans(rows, features, label, [TreePlan(range(len(features)))], unordered)
+
+
+@dataclass(frozen=True, kw_only=True)
+class RandomForest(Learner):
     """Trees that each get their own sample with replacement and their own subset of the features.
 
     Unlike in MLlib, the subset is drawn once per tree, and the forest predicts by a plurality of hard votes.

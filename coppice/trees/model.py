@@ -10,25 +10,29 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.operators.classes import MAX_CLASSES
-from coppice.plans.bounded import collect_at_most
+from coppice.plans.bounded import collect_at_most, from_arrow
 from coppice.sources.folders import load_table, store_table
 
 NODE_COLUMNS = ("tree_no", "node_no", "feature", "threshold", "categories", "prediction")
 NODE_KEY = ["tree_no", "node_no"]
+NODE_ORDER = [(key, "ascending") for key in NODE_KEY]
 DEPTH_SQL = "(length(bin(node_no)) - 1)"
 
 # Up to this size a model is sent to every task; a larger one stays a table and is applied by joins.
 MAX_HELD_BYTES = 128 * 2**20
+MAX_MODELS = 1000
 MAX_TREES = 100_000
 MAX_FEATURES = 10_000
 
-_NODE_BYTES_SQL = "64 + octet_length(concat_ws('....', feature, string(prediction), categories))"
+_BYTES_SQL = "sum(64 + octet_length(concat_ws('....', feature, string(prediction), categories))) as n_bytes"
 
 
 @dataclass(frozen=True, eq=False)
@@ -41,15 +45,27 @@ class TreeModel:
     @classmethod
     def from_nodes(cls, nodes: DataFrame) -> TreeModel:
         """The model in a node table, which is measured before any of it is collected."""
-        size = nodes.agg(F.expr(f"sum({_NODE_BYTES_SQL})")).first()[0] or 0
-        if size > MAX_HELD_BYTES:
-            return cls(nodes, None)
-        return cls(nodes, nodes.select(*NODE_COLUMNS).toArrow().sort_by([(key, "ascending") for key in NODE_KEY]))
+        size = nodes.agg(F.expr(_BYTES_SQL)).first()[0] or 0
+        return cls(nodes, nodes.select(*NODE_COLUMNS).toArrow().sort_by(NODE_ORDER) if size <= MAX_HELD_BYTES else None)
+
+    @classmethod
+    def by_name(cls, nodes: DataFrame) -> dict[str, TreeModel]:
+        """The models in a node table with a ``model_name``. The smallest are held, as many as fit together."""
+        sizes = collect_at_most(nodes.groupBy("model_name").agg(F.expr(_BYTES_SQL)), MAX_MODELS, "models")
+        names, n_bytes = sizes.sort_by("n_bytes").to_pydict().values()
+        fitting = [name for name, so_far in zip(names, accumulate(n_bytes)) if so_far <= MAX_HELD_BYTES]
+        held = nodes.where(F.col("model_name").isin(fitting)).select("model_name", *NODE_COLUMNS).toArrow()
+
+        def model(name: str) -> TreeModel:
+            own = held.filter(pc.field("model_name") == name).select(NODE_COLUMNS).sort_by(NODE_ORDER)
+            return cls(nodes.where(F.col("model_name") == name).drop("model_name"), own if own.num_rows else None)
+
+        return {name: model(name) for name in sorted(names)}
 
     @classmethod
     def from_table(cls, spark: SparkSession, nodes: pa.Table) -> TreeModel:
         """The model in a sorted node table that is in memory already."""
-        return cls(spark.createDataFrame(nodes), nodes)
+        return cls(from_arrow(spark, nodes), nodes)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TreeModel:
@@ -88,7 +104,8 @@ class TreeModel:
     def _distinct(self, column: str, limit: int, what: str, having: str = "node_no") -> list:
         """The sorted values of a column in the nodes where the column ``having`` is not null."""
         if self.held is None:
-            values = collect_at_most(self.nodes.dropna(subset=[column, having]).select(column).distinct(), limit, what)[0]
+            distinct = self.nodes.dropna(subset=[column, having]).select(column).distinct()
+            values = collect_at_most(distinct, limit, what)[column]
         else:
             values = self.held[column].filter(self.held[having].is_valid()).unique().drop_null()
         return sorted(values.to_pylist())

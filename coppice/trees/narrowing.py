@@ -115,7 +115,8 @@ class HistogramPass:
         reached = self.reached.copy()
         np.maximum.at(reached, node, gain)
         bound = comparable(rule.gain_bound(left, own, total))
-        kept = np.flatnonzero(~is_single & (bound >= comparable(reached[node]) + rule.tolerance) & (bound > rule.min_gain))
+        may_win = (bound >= comparable(reached[node]) + rule.tolerance) & (bound > rule.min_gain)
+        kept = np.flatnonzero(may_win & ~is_single)
 
         # Neighbouring buckets become one range, as long as a task can still sort it.
         n_rows = own.sum(axis=0).astype(np.int64)
@@ -138,7 +139,7 @@ class HistogramPass:
 
     def _judge_categories(self, range_no: int, codes: np.ndarray, own: np.ndarray) -> list[Candidate]:
         """Two classes: the best prefix by the rate of the second. More: the best subset, or prefix by entropy."""
-        node, n_rows = self.ranges.node[range_no], own.sum(axis=0)
+        node, feature_no, n_rows = self.ranges.node[range_no], self.ranges.feature_no[range_no], own.sum(axis=0)
         exhaustive = self.n_classes > 2 and len(codes) <= MAX_ENUMERATED_CATEGORIES
         if exhaustive:
             members = (np.arange(1, 2 ** len(codes)) >> np.arange(len(codes))[:, None]) & 1
@@ -150,4 +151,4 @@ class HistogramPass:
         gain = self.rule.gain(left, self.totals[:, [node]])
         best = int(np.argmax(comparable(gain)))
         listed = codes[members[:, best] == 1] if exhaustive else np.sort(codes[order[: best + 1]])
-        return [Candidate(node, self.ranges.feature_no[range_no], None, listed.tolist(), gain[best], left[:, best].tolist())]
+        return [Candidate(node, feature_no, None, listed.tolist(), gain[best], left[:, best].tolist())]

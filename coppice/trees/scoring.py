@@ -16,7 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.columns import array_literal, branching_sql, number_sql, quote, require_columns, text_sql, type_of
+from coppice.functions.columns import (
+    array_literal,
+    branching_sql,
+    number_sql,
+    quote,
+    require_columns,
+    text_sql,
+    type_of,
+)
 from coppice.plans.bounded import broadcast_if_small
 from coppice.plans.lineage import materialize
 from coppice.trees.model import DEPTH_SQL, NODE_KEY, TreeModel
@@ -189,7 +197,7 @@ def _route_by_joins(rows: DataFrame, model: TreeModel) -> DataFrame:
         *NODE_KEY, "feature as _feature", "threshold as _threshold", "categories as _categories"
     )
     n_levels = splits.agg(F.expr(f"max({DEPTH_SQL}) + 1")).first()[0] or 0
-    walking = rows.select("*", F.explode(array_literal(model.tree_nos, "int")).alias("tree_no"), F.expr("1L as node_no"))
+    walking = rows.withColumns({"tree_no": F.explode(array_literal(model.tree_nos, "int")), "node_no": F.expr("1L")})
     for depth in range(n_levels):
         level = broadcast_if_small(splits.where(f"{DEPTH_SQL} = {depth}"))
         walking = walking.join(level, NODE_KEY, "left").selectExpr(*map(quote, rows.columns), "tree_no", step)

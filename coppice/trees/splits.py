@@ -52,8 +52,8 @@ def best_split_per_leaf(
     """Per leaf of a model that some rows reach: ``n_rows`` and the split by which it would grow next."""
     if model.held is None or model.text_features or not set(model.numeric_features) <= set(features):
         key = {name: f"leaf_{name}" for name in NODE_KEY}
-        splits = best_split_per_group(route(rows, model).withColumnsRenamed(key), [*key.values()], features, label, limits)
-        return splits.toDF(*NODE_KEY, *_SPLIT_COLUMNS)
+        placed = route(rows, model).withColumnsRenamed(key)
+        return best_split_per_group(placed, [*key.values()], features, label, limits).toDF(*NODE_KEY, *_SPLIT_COLUMNS)
 
     plans, rule = [TreePlan(range(len(features)))] * len(model.tree_nos), limits.split_rule()
     with packed_examples(rows, features, label, plans) as examples:

@@ -28,7 +28,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"create view {name} as select * from read_parquet('{files}')")
+                connection.execute(f"create view {name} as from read_parquet('{files}', can_have_nan = true)")
         return connection.sql(statement).to_arrow_table()
 
 
