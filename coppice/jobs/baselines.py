@@ -15,23 +15,24 @@ from coppice.jobs.common import (
     SCAN_KEY,
     aligned_scans,
     distinct_scans,
+    known_labels,
     labelled_accounts,
     numbered_scans,
     output_folder,
     report,
     split_exports,
-    with_variety,
 )
 from coppice.operators.labelling import assemble_vectors, project_features
 from coppice.operators.metrics import WEIGHTED_METRICS, confusion, roc_auc, weighted_metrics
 from coppice.operators.missing import fill_missing
 from coppice.operators.sampling import train_and_test, with_subset
+from coppice.plans.balance import spread
 from coppice.plans.bounded import MAX_SMALL_ROWS, collect_at_most, local_table
 from coppice.plans.copies import count_copies, expand_copies
 from coppice.plans.lineage import cached
 from coppice.sources.csv_files import read_csv, write_csv
 from coppice.sources.folders import publish, store_table
-from coppice.sources.tables import ACCOUNT_NUMERIC, MEASURES, spread
+from coppice.sources.tables import ACCOUNT_NUMERIC, MEASURES
 from coppice.trees.baseline import BaselineModel, standard_forest, standard_tree
 from coppice.trees.learners import DecisionTree, RandomForest
 from coppice.trees.scoring import predict
@@ -102,8 +103,8 @@ def baseline_feature_importances(spark: SparkSession, data_dir: str) -> DataFram
 
 def baseline_score_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scan's most probable variety, labelled or not, by a standard forest trained on the labelled ones."""
-    scans = assemble_vectors(with_variety(distinct_scans(spark, data_dir), data_dir, "left"), MEASURES)
-    scored = _forest_on_scans(spark, data_dir).predict(scans)
+    scans = distinct_scans(spark, data_dir).join(known_labels(spark, data_dir), "scan_id", "left")
+    scored = _forest_on_scans(spark, data_dir).predict(assemble_vectors(scans, MEASURES))
     return scored.selectExpr("scan_id", "label as variety", "prediction", "probability")
 
 
@@ -120,7 +121,7 @@ def compare_at_equal_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _compare(spark: SparkSession, data_dir: str, tree: DecisionTree, forest: RandomForest) -> DataFrame:
-    scans = fill_missing(spread(numbered_scans(spark, data_dir)), MEASURES)
+    scans = fill_missing(numbered_scans(spark, data_dir), MEASURES)
     results = []
     with cached(with_subset(scans, SCAN_KEY)) as assigned:
         train, test = train_and_test(assigned.withColumn("features", feature_vector(MEASURES)))

@@ -10,8 +10,9 @@ from coppice.operators.binning import EqualFrequencyBins
 from coppice.operators.centroids import order_by_centroid
 from coppice.operators.labelling import attach_labels
 from coppice.operators.partition import rows_equal_to
+from coppice.plans.balance import spread
 from coppice.plans.lineage import cached
-from coppice.sources.tables import ACCOUNT_TEXT, MEASURES, read_table, spread
+from coppice.sources.tables import ACCOUNT_TEXT, MEASURES, read_table
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

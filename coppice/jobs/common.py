@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from coppice.operators.labelling import assemble_vectors, attach_labels, project_features
 from coppice.operators.missing import fill_missing
 from coppice.operators.sampling import with_subset
+from coppice.plans.balance import spread
 from coppice.plans.copies import count_copies, expand_copies
 from coppice.plans.lineage import shared_folder
 from coppice.sources.csv_files import LabelledCsv, read_exports, write_exports
 from coppice.sources.folders import publish, write_text
-from coppice.sources.tables import MEASURES, read_table, spread
+from coppice.sources.tables import MEASURES, read_table
 from coppice.trees.model import TreeModel
 
 log = logging.getLogger("coppice")
@@ -33,13 +34,14 @@ RECORD_KEY = ("file_id", "line_hash", "copy_no")
 
 def labelled_scans(spark: SparkSession, data_dir: str, columns: Sequence[str] = MEASURES) -> DataFrame:
     """The scans that have a variety, repeats included: ``scan_id``, the given columns and ``label``."""
-    return with_variety(read_table(spark, data_dir, "bean_scans").select("scan_id", *columns), data_dir)
+    scans = read_table(spark, data_dir, "bean_scans").select("scan_id", *columns)
+    return attach_labels(scans, known_labels(spark, data_dir), "scan_id", "label", "inner")
 
 
 def numbered_scans(spark: SparkSession, data_dir: str, columns: Sequence[str] = MEASURES) -> DataFrame:
     """``labelled_scans`` with a ``copy_no``, so that each repeat of a scan is sampled on its own."""
     scans = count_copies(read_table(spark, data_dir, "bean_scans").select("scan_id", *columns), ["scan_id"])
-    return expand_copies(with_variety(scans, data_dir))
+    return expand_copies(scans.join(known_labels(spark, data_dir), "scan_id"))
 
 
 def distinct_scans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +56,9 @@ def aligned_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(aligned.selectExpr(*MEASURES, "label as variety"))
 
 
-def with_variety(scans: DataFrame, data_dir: str, how: str = "inner") -> DataFrame:
-    """Attach the variety as ``label``; an inner join keeps only the scans that have one."""
-    labels = read_table(scans.sparkSession, data_dir, "bean_labels").where("variety is not null")
-    return attach_labels(scans, labels, "scan_id", "variety", how)
+def known_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ``scan_id`` that has been given a variety, with that as ``label``."""
+    return project_features(read_table(spark, data_dir, "bean_labels").select("scan_id", "variety").dropna())
 
 
 def labelled_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

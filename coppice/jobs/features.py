@@ -11,6 +11,7 @@ from coppice.operators import encoding, missing
 from coppice.operators.binning import EqualFrequencyBins, approximate_edges, with_percent_rank
 from coppice.operators.preprocessing import FeatureBinner
 from coppice.operators.scaling import Scaler
+from coppice.plans.balance import spread
 from coppice.plans.long_form import melt
 from coppice.sources.folders import store_table
 from coppice.sources.tables import (
@@ -20,7 +21,6 @@ from coppice.sources.tables import (
     ACCOUNT_TEXT,
     MEASURES,
     read_table,
-    spread,
 )
 
 CARD_TIERS = ("basic", "silver", "gold", "onyx")

@@ -13,21 +13,22 @@ from coppice.jobs.common import (
     output_folder,
     report,
     split_exports,
-    with_variety,
 )
 from coppice.operators import labelling
 from coppice.operators.classes import row_counts
 from coppice.operators.encoding import fit_label_index, with_label_index
+from coppice.plans.balance import spread
 from coppice.plans.lineage import cached
 from coppice.sources.csv_files import read_csv, write_csv
 from coppice.sources.folders import publish, store_table
 from coppice.sources.records import parse_payloads
-from coppice.sources.tables import MEASURES, read_table, spread
+from coppice.sources.tables import MEASURES, read_table
 
 
 def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scan with its variety as ``label``, null where it has none."""
-    return with_variety(read_table(spark, data_dir, "bean_scans").select("scan_id", *MEASURES), data_dir, "left")
+    scans = read_table(spark, data_dir, "bean_scans").select("scan_id", *MEASURES)
+    return labelling.attach_labels(scans, read_table(spark, data_dir, "bean_labels"), "scan_id", "variety")
 
 
 def label_coverage_by_lot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +42,10 @@ def preview_labelled_vectors(spark: SparkSession, data_dir: str, count: int = 5)
 
     Their ids are found first, so that the measures of all other scans stay out of the join.
     """
-    first_ids = labelling.first_rows(labelled_scans(spark, data_dir).select("scan_id"), ["scan_id"], count).collect()
-    scans = labelled_scans(spark, data_dir).where(F.col("scan_id").isin([row.scan_id for row in first_ids]))
-    return labelling.assemble_vectors(labelling.first_rows(scans, ["scan_id"], count), MEASURES)
+    scans = labelled_scans(spark, data_dir)
+    first_ids = [row.scan_id for row in labelling.first_rows(scans.select("scan_id"), ["scan_id"], count).collect()]
+    first = labelling.first_rows(scans.where(F.col("scan_id").isin(first_ids)), ["scan_id"], count)
+    return labelling.assemble_vectors(first, MEASURES)
 
 
 def stage_labelled_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

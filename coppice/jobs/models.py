@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from coppice.jobs.common import distinct_scans, labelled_scans, output_folder, stored_model
 from coppice.operators.metrics import WEIGHTED_METRICS
+from coppice.plans.balance import spread
 from coppice.sources.folders import store_table
-from coppice.sources.tables import MEASURES, read_table, spread
+from coppice.sources.tables import MEASURES, read_table
 from coppice.trees import evaluation, inspection, pruning, scoring
 from coppice.trees.model import TreeModel
 

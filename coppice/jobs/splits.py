@@ -12,9 +12,10 @@ from coppice.operators import subsets, thresholds
 from coppice.operators.classes import distinct_classes
 from coppice.operators.partition import Split, with_side
 from coppice.operators.rules import SplitRules
+from coppice.plans.balance import spread
 from coppice.plans.running import with_position
 from coppice.sources.folders import store_table
-from coppice.sources.tables import ACCOUNT_NUMERIC, ACCOUNT_TEXT, MEASURES, read_table, spread
+from coppice.sources.tables import ACCOUNT_NUMERIC, ACCOUNT_TEXT, MEASURES, read_table
 from coppice.trees import splits
 from coppice.trees.gain import SplitRule
 from coppice.trees.growth import TreeLimits

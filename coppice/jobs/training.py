@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from coppice.jobs.common import (
     SCAN_KEY,
     distinct_scans,
+    known_labels,
     labelled_accounts,
     labelled_scans,
     numbered_scans,
     output_folder,
-    with_variety,
 )
 from coppice.operators.metrics import WEIGHTED_METRICS
 from coppice.operators.preprocessing import FeatureBinner
 from coppice.operators.sampling import train_and_test, with_subset
+from coppice.plans.balance import spread
 from coppice.sources.folders import store_table
 from coppice.sources.records import records_table
 from coppice.sources.tables import (
@@ -27,7 +28,6 @@ from coppice.sources.tables import (
     ACCOUNT_TEXT,
     MEASURES,
     read_table,
-    spread,
 )
 from coppice.streaming.scoring import answer_requests
 from coppice.trees.evaluation import evaluate_models, parameter_sweep, predict_out_of_bag
@@ -85,14 +85,14 @@ def train_tree_on_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_forest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train the default forest on the scans, store it as ``model`` and return its nodes."""
-    forest = RandomForest().fit(spread(numbered_scans(spark, data_dir)), MEASURES, key=SCAN_KEY)
+    forest = RandomForest().fit(numbered_scans(spark, data_dir), MEASURES, key=SCAN_KEY)
     stored = forest.save(f"{output_folder(spark, data_dir, 'train_forest', output)}/model")
     return stored.select("tree_no", *_NODE_IN_FULL)
 
 
 def forest_train_and_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a forest on the scans and classify each submitted request, rejecting those that lack a measure."""
-    forest = RandomForest(min_instances_per_node=2).fit(spread(numbered_scans(spark, data_dir)), MEASURES, key=SCAN_KEY)
+    forest = RandomForest(min_instances_per_node=2).fit(numbered_scans(spark, data_dir), MEASURES, key=SCAN_KEY)
     requests = spread(read_table(spark, data_dir, "score_requests").select("request_id", "payload"))
     answers = answer_requests(requests, forest, MEASURES)
     status = "if(status = 'ok', 'scored', 'rejected') as status"
@@ -103,7 +103,7 @@ def classify_records(spark: SparkSession, data_dir: str, records: Iterable[Mappi
     """Classify records held in memory, with a forest trained on just the measures that they give."""
     submitted = records_table(spark, records)
     features = [name for name in MEASURES if name in submitted.columns]
-    scans = spread(numbered_scans(spark, data_dir, features))
+    scans = numbered_scans(spark, data_dir, features)
     return predict(submitted, RandomForest(min_instances_per_node=2).fit(scans, features, key=SCAN_KEY)).drop("tally")
 
 
@@ -118,7 +118,7 @@ def train_forest_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_out_of_bag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled scan's prediction by the trees that never saw it: an error estimate without a hold-out set."""
-    scans, forest = spread(with_variety(distinct_scans(spark, data_dir), data_dir)), RandomForest()
+    scans, forest = distinct_scans(spark, data_dir).join(known_labels(spark, data_dir), "scan_id"), RandomForest()
     scored = predict_out_of_bag(scans, forest.fit(scans, MEASURES, key=["scan_id"]), forest, ["scan_id"])
     return scored.selectExpr("scan_id", "label as variety", "n_trees", "prediction")
 
@@ -126,7 +126,7 @@ def forest_out_of_bag(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and hold-out accuracy of forests with few, some or all measures per tree, shallow and deep."""
     train, test = train_and_test(with_subset(numbered_scans(spark, data_dir), SCAN_KEY))
-    grid = parameter_sweep(spread(train), test, MEASURES, "label", SCAN_KEY, ["2", "sqrt", "all"], [2, 5])
+    grid = parameter_sweep(train, test, MEASURES, "label", SCAN_KEY, ["2", "sqrt", "all"], [2, 5])
     return grid.selectExpr("strategy", "max_depth", "n_nodes", "n_rows as n_test", "n_correct", "accuracy")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from coppice.functions.columns import branching_sql, feature_name, number_sql, quote
 from coppice.plans.bounded import local_table
-from coppice.plans.joins import join_on_equal
+from coppice.plans.joins import look_up
 from coppice.plans.long_form import approximate_quantiles, melt, with_interval
 from coppice.plans.running import running_totals
 
@@ -32,7 +32,7 @@ def with_percent_rank(rows: DataFrame, feature: str, name: str = "pct_rank") ->
     ranks = running_totals(counts, [], [quote(feature)], ["_n"]).selectExpr(
         quote(feature), f"(running__n - _n) / greatest(total__n - 1, 1) as {quote(name)}"
     )
-    return join_on_equal(rows, ranks, [feature], "left")
+    return look_up(rows, ranks, feature, match_null=True)
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from coppice.functions.columns import array_literal, feature_name, quote, type_of
 from coppice.plans.bounded import broadcast_if_small, from_arrow, is_small
+from coppice.plans.joins import look_up
 from coppice.plans.long_form import melt
 from coppice.plans.running import with_position
 
@@ -58,17 +59,20 @@ class Dictionary:
 
         By its number of values, a feature is looked up in a constant array, a broadcast or a shuffle join.
         """
-        scanned, value_type = {}, type_of(self.entries, "value")
+        rows = rows.drop(*names)
+        columns, scanned, value_type = [*rows.columns, *names], {}, type_of(self.entries, "value")
         for feature_no, (feature, name) in enumerate(zip(self.features, names, strict=True)):
             own = self._held.filter(pc.field("feature_no") == feature_no)
             if feature_no in self._too_large:
-                rows = _join_codes(rows, feature, self.entries.where(f"feature_no = {feature_no}"), name)
+                codes = self.entries.where(f"feature_no = {feature_no}").select("value", "code").toDF(feature, name)
+                rows = look_up(rows, codes, feature)
             elif own.num_rows > MAX_SCANNED_VALUES:
-                rows = _join_codes(rows, feature, F.broadcast(from_arrow(rows.sparkSession, own)), name)
+                codes = from_arrow(rows.sparkSession, own.select(["value", "code"])).toDF(feature, name)
+                rows = rows.join(F.broadcast(codes), feature, "left")
             else:
                 first_code = min(own["code"].to_pylist(), default=0)
                 scanned[name] = _position(array_literal(own["value"].to_pylist(), value_type), feature, first_code)
-        return rows.withColumns(scanned) if scanned else rows
+        return rows.withColumns(scanned).selectExpr(*map(quote, columns))
 
     @cached_property
     def _sizes(self) -> list[Row]:
@@ -133,10 +137,5 @@ def with_label_name(rows: DataFrame, index: str, mapping: DataFrame, name: str)
     return rows.join(names, F.expr(f"{quote(index)} = _index"), "left").drop("_index")
 
 
-def _join_codes(rows: DataFrame, feature: str, entries: DataFrame, name: str) -> DataFrame:
-    codes = entries.selectExpr("value as _value", f"code as {quote(name)}")
-    return rows.drop(name).join(codes, F.expr(f"{quote(feature)} = _value"), "left").drop("_value")
-
-
 def _position(values: Column, feature: str, first: int) -> Column:
     return F.nullifzero(F.array_position(values, F.expr(quote(feature)))) + (first - 1)

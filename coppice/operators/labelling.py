@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from coppice.functions.columns import feature_vector, quote
 from coppice.plans.copies import count_copies
+from coppice.plans.joins import look_up
 
 
 def project_features(rows: DataFrame, target: str | None = None) -> DataFrame:
@@ -21,16 +22,16 @@ def attach_labels(features: DataFrame, labels: DataFrame, key: str, target: str,
     """Add the ``target`` of ``labels``, which has at most one row per key, to each row as ``label``.
 
     ``inner`` keeps the rows with a label row, ``left`` all feature rows, and ``full`` also the labels
-    without features. Spark can split a hot key in a left join but not in a full one, so ``full`` is a left
-    join plus the labels whose key the features lack.
+    without features. A hot key can be split in a left join but not in a full one, so ``full`` is a left join
+    plus the labels whose key the features lack.
     """
     if how not in ("inner", "left", "full"):
         raise ValueError(f"how must be 'inner', 'left' or 'full', not {how!r}")
     targets = project_features(labels.select(quote(key), quote(target)))
     if how != "full":
-        return features.join(targets, key, how)
+        return look_up(features, targets, key, how)
     orphans = targets.join(features.select(quote(key)).distinct(), key, "left_anti")
-    return features.join(targets, key, "left").unionByName(orphans, allowMissingColumns=True)
+    return look_up(features, targets, key).unionByName(orphans, allowMissingColumns=True)
 
 
 def label_coverage(features: DataFrame, labels: DataFrame, key: str, target: str, by: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins on grouping keys, where null is a value like any other."""
+"""Joins that stay balanced when one key holds much of a table, and joins in which null is a key."""
 
 from __future__ import annotations
 
@@ -8,6 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.columns import quote
+from coppice.plans.balance import has_small_input
+
+# A key with more rows than this is salted, if it is among the heaviest few.
+HOT_KEY_ROWS = 200_000
+MAX_HOT_KEYS = 1000
+
+_SAMPLED_ROWS_PER_HOT_KEY = 50
 
 
 def join_on_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -15,3 +22,28 @@ def join_on_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
     renamed = {key: f"_right_key_{number}" for number, key in enumerate(keys)}
     condition = F.expr(" and ".join(f"{quote(key)} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def look_up(rows: DataFrame, entries: DataFrame, key: str, how: str = "left", match_null: bool = False) -> DataFrame:
+    """A left or inner join to ``entries`` of any size, which has at most one row per key.
+
+    Adaptive execution finds skew by compressed bytes, and so overlooks a key whose rows are copies of each
+    other. Hot keys are therefore found in a sample and salted: their rows go to a task per input partition,
+    and their entry to all of those tasks.
+    """
+    join = join_on_equal if match_null else DataFrame.join
+    hot_keys = [] if has_small_input(rows) else _hot_keys(rows, key)
+    if not hot_keys:
+        return join(rows, entries, [key], how)
+
+    n_salts, value = 4 * rows.sparkSession.sparkContext.defaultParallelism, F.col(quote(key))
+    is_hot = F.when(value.isNull(), None in hot_keys).otherwise(value.isin(hot_keys))
+    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
+    copied = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
+    return join(salted, copied, [key, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, key: str) -> list:
+    sample = rows.select(quote(key)).sample(min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS), seed=0)
+    counts = sample.groupBy(quote(key)).agg(F.expr("count(*) as _n")).where(f"_n >= {_SAMPLED_ROWS_PER_HOT_KEY}")
+    return [row[0] for row in counts.orderBy(F.desc("_n")).limit(MAX_HOT_KEYS).collect()]

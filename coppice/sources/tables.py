@@ -7,12 +7,9 @@ accounts default. Each table is a file or folder named ``<table>.parquet`` in a
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coppice.sources.folders import hadoop_path
-
 MEASURES = (
     "area",
     "perimeter",
@@ -40,9 +37,6 @@ ACCOUNT_TEXT = ("marital_status", "card_tier", "occupation", "district", "branch
 ACCOUNT_NUMERIC = ACCOUNT_CONTINUOUS + ACCOUNT_ORDERED
 ACCOUNT_FEATURES = ACCOUNT_NUMERIC + ACCOUNT_TEXT
 
-# Files up to this size are usually a single Parquet row group, which only one task can read.
-_ROW_GROUP_BYTES = 64 * 2**20
-
 
 def _fields(names: Sequence[str], sql_type: str) -> str:
     return ", ".join(f"{name} {sql_type}" for name in names)
@@ -78,18 +72,3 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes:
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_batch_bytes)
     # A plain path must be a folder; a pattern may also match a table that is a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out over all cores before heavy per-row work, if their files are too small to do that.
-
-    Larger inputs already arrive in many partitions and are not shuffled.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    names = rows.inputFiles()
-    if not 0 < len(names) < cores:
-        return rows
-    located = (hadoop_path(spark, unquote(name)) for name in names)
-    size = sum(files.getFileStatus(path).getLen() for path, files in located)
-    return rows.repartition(cores) if size <= _ROW_GROUP_BYTES else rows

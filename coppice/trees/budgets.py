@@ -26,7 +26,7 @@ GROUPED_NODES = 2**14
 # Rows in the finest bucket that later histograms can narrow a search to.
 ROWS_PER_CELL = 2**14
 
-_MAX_CELLS = 2**15
+_MAX_CELLS = 2**13
 _MAX_EDGES = 2**21
 
 

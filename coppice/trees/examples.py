@@ -21,6 +21,7 @@ from coppice.functions.columns import quote, require_columns, type_of
 from coppice.functions.draws import Bootstrap
 from coppice.operators.binning import EqualFrequencyBins
 from coppice.operators.classes import MAX_CLASSES, row_counts
+from coppice.plans.balance import in_even_partitions
 from coppice.plans.bounded import collect_at_most
 from coppice.plans.lineage import cached
 from coppice.plans.long_form import approximate_quantiles, melt
@@ -29,7 +30,7 @@ from coppice.trees.routing import Feature
 
 MAX_CATEGORIES = 1_000_000
 
-_VALUES_PER_BLOCK = 2**19
+_VALUES_PER_BLOCK = 2**18
 _SKETCHED_QUANTILES = 1024
 _SKETCHED_ROWS_PER_CELL = 128
 
@@ -96,9 +97,19 @@ class Encoding:
                     np.frombuffer(weights, np.uint8).reshape(-1, len(classes)),
                 )
 
+    @property
+    def n_edges(self) -> np.ndarray:
+        """Per feature, the number of cells that hold values."""
+        return np.array([len(edges) for edges in self.edges])
+
+    @property
+    def is_text(self) -> np.ndarray:
+        """Per feature, whether it splits by categories."""
+        return np.array([feature.is_text for feature in self.features])
+
     @property
     def _cell_type(self) -> np.dtype:
-        return np.min_scalar_type(max(map(len, self.edges)))
+        return np.min_scalar_type(self.n_edges.max())
 
 
 @dataclass(frozen=True, eq=False)
@@ -144,10 +155,12 @@ def packed_examples(
             census = collect_at_most(row_counts(labelled, ["_label"]), MAX_CLASSES, "classes").sort_by("_label")
             encoding = _fit_encoding(labelled, census, features, text, plans, max_bins)
             n_tasks = budgets.block_tasks(rows.sparkSession, sum(census["n_rows"].to_pylist()) * len(features))
-            typed = labelled.selectExpr(*(one.sql for one in encoding.features), "_label", "_group_no", *draws)
+            typed = in_even_partitions(labelled, n_tasks).selectExpr(
+                *(feature.sql for feature in encoding.features), "_label", "_group_no", *draws
+            )
             pack = partial(encoding.pack, cutoffs=bootstrap.cutoffs if bootstrap else None)
             schema = ", ".join(f"`{name}` binary" for name in Block._fields)
-            blocks = caches.enter_context(cached(typed.coalesce(n_tasks).mapInArrow(pack, schema)))
+            blocks = caches.enter_context(cached(typed.mapInArrow(pack, schema)))
             blocks.count()
         yield Examples(blocks, n_tasks, encoding)
 

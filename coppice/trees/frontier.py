@@ -9,23 +9,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from coppice.trees.arrays import as_lists, as_matrix
 from coppice.trees.examples import Block, Encoding, TreePlan
-from coppice.trees.gain import run_starts
+from coppice.trees.gain import first_best
 from coppice.trees.routing import Router
 
-
-class Candidate(NamedTuple):
-    """A split of an open node, by ``threshold`` or by category ``codes``, with its ``left`` class counts."""
-
-    node: int
-    feature_no: int
-    threshold: float | None
-    codes: Sequence[int] | None
-    gain: float
-    left: Sequence[float]
-
-
-CANDIDATE_TYPE = pa.struct(
+# Splits of open nodes, by threshold or by category codes, with the class counts of their left side.
+CANDIDATES = pa.schema(
     {
         "node": pa.int64(),
         "feature_no": pa.int64(),
@@ -37,6 +27,16 @@ CANDIDATE_TYPE = pa.struct(
 )
 
 
+def threshold_candidates(
+    node: np.ndarray, feature_no: np.ndarray, threshold: np.ndarray, gain: np.ndarray, left: np.ndarray
+) -> pa.Table:
+    """Each node's first best split as a ``CANDIDATES`` table, from splits sorted by node, feature and threshold."""
+    best = first_best(gain, node)
+    no_codes = pa.nulls(len(best), CANDIDATES.field("codes").type)
+    columns = [node[best], feature_no[best], threshold[best], no_codes, gain[best], as_lists(left[:, best].T)]
+    return pa.table(columns, schema=CANDIDATES)
+
+
 class Ranges(NamedTuple):
     """Runs of cells, from ``first`` to ``last``, in which the best split of a node may lie.
 
@@ -51,6 +51,34 @@ class Ranges(NamedTuple):
     n_rows: np.ndarray
     before: np.ndarray
 
+    @classmethod
+    def from_table(cls, table: pa.Table, n_classes: int) -> Ranges:
+        """The ranges in a table, in any order."""
+        *columns, before = table.sort_by([(name, "ascending") for name in ("node", "feature_no", "first")]).columns
+        return cls(*(column.to_numpy() for column in columns), as_matrix(before, n_classes).T)
+
+    def table(self) -> pa.Table:
+        """One row per range, with the schema ``RANGES``."""
+        return pa.table([*self[:-1], as_lists(self.before.T)], schema=RANGES)
+
+    def first_buckets(self, steps: np.ndarray) -> np.ndarray:
+        """With each range cut into buckets of its step: the number of its first bucket, and lastly of them all."""
+        return np.append(0, ((self.last - self.first) // steps + 1).cumsum())
+
+
+RANGES = pa.schema({**dict.fromkeys(Ranges._fields, pa.int64()), "before": pa.list_(pa.float64())})
+
+
+class Placed(NamedTuple):
+    """The ``rows`` of a block that are in one plan's sample and reach an open ``node``."""
+
+    block: Block
+    plan_no: int
+    rows: np.ndarray
+    node: np.ndarray
+    classes: np.ndarray
+    weights: np.ndarray
+
 
 @dataclass(frozen=True, eq=False)
 class Frontier:
@@ -74,50 +102,48 @@ class Frontier:
         feature_nos = [self.plans[plan_no].feature_nos for plan_no in self.plan_nos()]
         node = np.repeat(np.arange(len(feature_nos)), [len(own) for own in feature_nos])
         feature_no = np.concatenate(feature_nos)
-        last = np.array([len(edges) - 1 for edges in self.encoding.edges])[feature_no]
+        last = self.encoding.n_edges[feature_no] - 1
         node, feature_no, last = (array[last >= 0] for array in (node, feature_no, last))
-        return Ranges(node, feature_no, 0 * last, last, totals.sum(axis=0)[node], np.zeros((len(totals), len(node))))
+        before = np.zeros((len(totals), len(node)), dtype=np.int8)
+        return Ranges(node, feature_no, np.zeros_like(last), last, totals.sum(axis=0)[node], before)
 
-    def rows_in_nodes(self, batches) -> Iterator[tuple[Block, TreePlan, np.ndarray, np.ndarray]]:
-        """Per block and plan, the sampled rows that reach an open node, and that node."""
+    def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Placed]:
+        """Send the rows of each block down the trees of each plan that has open nodes."""
         open_node = np.full(len(self.router.right), -1)
         open_node[self.positions] = np.arange(len(self.positions))
-        plan_nos = np.unique(self.plan_nos())
+        plan_nos, is_grouped = np.unique(self.plan_nos()), len(self.router.roots) > len(self.plans)
         for block in self.encoding.unpack(batches):
             for plan_no in plan_nos:
-                plan = self.plans[plan_no]
-                rows = np.flatnonzero(block.weights[plan.sample_no])
-                trees = block.groups[rows] * len(self.plans) + plan_no
-                node = open_node[self.router.descend(block.values, rows, trees)]
-                yield block, plan, rows[node >= 0], node[node >= 0]
-
-    def rows_in_ranges(self, batches, ranges: Ranges) -> Iterator[tuple[Block, TreePlan, int, np.ndarray, np.ndarray]]:
-        """Per block, plan and feature, the sampled rows whose value lies in one of the ranges, and that range."""
-        finders = {number: _RangeFinder(ranges, number, len(self.positions)) for number in np.unique(ranges.feature_no)}
-        for block, plan, rows, node in self.rows_in_nodes(batches):
-            for feature_no in finders.keys() & plan.feature_nos:
-                inside, range_no = finders[feature_no].find(node, block.cells[feature_no].take(rows))
-                yield block, plan, feature_no, rows.take(inside), range_no
-
-
-class _RangeFinder:
-    """Looks up the range of one feature that a node's cell lies in."""
-
-    def __init__(self, ranges: Ranges, feature_no: int, n_nodes: int):
-        self.range_nos = np.flatnonzero(ranges.feature_no == feature_no)
-        node, first, self.last = (array[self.range_nos] for array in (ranges.node, ranges.first, ranges.last))
-        self.keys = (node << 32) + first
-        starts = run_starts(node)
-        self.one_per_node = len(starts) == len(node)
-        self.first_range, self.lowest, self.highest = np.full((3, n_nodes), -1)
-        self.first_range[node[starts]] = self.range_nos[starts]
-        self.lowest[node[starts]] = first[starts]
-        self.highest[node[starts]] = np.maximum.reduceat(self.last, starts)
-
-    def find(self, node: np.ndarray, cell: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        inside = np.flatnonzero((cell >= self.lowest.take(node)) & (cell <= self.highest.take(node)))
-        if self.one_per_node:
-            return inside, self.first_range.take(node.take(inside))
-        nearest = np.searchsorted(self.keys, (node[inside] << 32) + cell[inside], "right") - 1
-        found = cell[inside] <= self.last[nearest]
-        return inside[found], self.range_nos[nearest[found]]
+                weights = block.weights[self.plans[plan_no].sample_no]
+                rows = np.flatnonzero(weights > 0)
+                trees = block.groups[rows] * len(self.plans) + plan_no if is_grouped else plan_no
+                node = open_node.take(self.router.descend(block.values, rows, trees))
+                rows, node = rows[node >= 0], node[node >= 0]
+                yield Placed(block, plan_no, rows, node, block.classes.take(rows), weights.take(rows).astype(np.int64))
+
+    def place_in_buckets(
+        self, batches: Iterator[pa.RecordBatch], ranges: Ranges, steps: np.ndarray
+    ) -> Iterator[tuple[Placed, int, np.ndarray]]:
+        """``place``, and for each feature the bucket of each row's value, or -1 if it lies in none of the ranges."""
+        # One table has an entry for every cell of every feature that is searched in each open node.
+        plan_nos = self.plan_nos()
+        widths = np.zeros((len(self.plans), len(self.encoding.edges)), dtype=np.int64)
+        widths[plan_nos[ranges.node], ranges.feature_no] = self.encoding.n_edges[ranges.feature_no] + 1
+        feature_start, node_start = _starts(widths), _starts(widths.sum(axis=1)[plan_nos])
+        range_start = node_start[ranges.node] + feature_start[plan_nos[ranges.node], ranges.feature_no] + ranges.first
+
+        sizes = ranges.last - ranges.first + 1
+        within = np.arange(sizes.sum()) - _starts(sizes).repeat(sizes)
+        bucket_of = np.full(widths[plan_nos].sum(), -1, dtype=np.int32)
+        first_bucket = ranges.first_buckets(steps)[:-1]
+        bucket_of[range_start.repeat(sizes) + within] = first_bucket.repeat(sizes) + within // steps.repeat(sizes)
+
+        for placed in self.place(batches):
+            start = node_start.take(placed.node)
+            for feature_no in np.flatnonzero(widths[placed.plan_no]):
+                cells = start + placed.block.cells[feature_no].take(placed.rows)
+                yield placed, feature_no, bucket_of[feature_start[placed.plan_no, feature_no] :].take(cells)
+
+
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    return sizes.cumsum(axis=-1) - sizes

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from coppice.functions.impurity import GAIN_SCALE, check_criterion
+from coppice.trees.arrays import run_starts
 
 
 def comparable(gain):
@@ -71,11 +72,6 @@ class SplitRule:
         return np.where(allowed, decrease, -np.inf)
 
 
-def run_starts(keys: np.ndarray) -> np.ndarray:
-    """Where each run of equal keys begins. Keys are not negative."""
-    return np.flatnonzero(np.diff(keys, prepend=-1))
-
-
 def running_counts(counts: np.ndarray, segment: np.ndarray, before: np.ndarray) -> np.ndarray:
     """Running class counts that start again in each segment, from that segment's counts in ``before``."""
     starts = run_starts(segment)

@@ -12,8 +12,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+from coppice.trees.arrays import as_matrix
 from coppice.trees.examples import Encoding, Examples, TreePlan
-from coppice.trees.frontier import Candidate, Frontier
+from coppice.trees.frontier import Frontier
 from coppice.trees.gain import SplitRule, impurity_mass
 from coppice.trees.model import NODE_ORDER
 from coppice.trees.routing import Router
@@ -74,16 +75,14 @@ class Level:
         """The top level of trees with the given class counts."""
         return cls(0, np.arange(totals.shape[1]), np.ones(totals.shape[1], dtype=np.int64), totals)
 
-    def accept(self, nodes: Sequence[int], winners: Sequence[Candidate | None], encoding: Encoding) -> None:
-        """Record the outcome of a search of some of the level's nodes."""
-        for node, winner in zip(nodes, winners, strict=True):
-            if winner is None:
-                continue
-            self.feature_no[node], self.left[:, node] = winner.feature_no, winner.left
-            if winner.codes is None:
-                self.threshold[node] = winner.threshold
-            else:
-                self.categories[node] = encoding.features[winner.feature_no].categories.take(winner.codes).to_pylist()
+    def accept(self, searched: np.ndarray, winners: pa.Table, encoding: Encoding) -> None:
+        """Record the ``best_splits`` of some of the level's nodes."""
+        nodes = searched[winners["node"].to_numpy()]
+        self.feature_no[nodes], self.threshold[nodes] = winners["feature_no"], winners["threshold"]
+        self.left[:, nodes] = as_matrix(winners["left"], len(self.totals)).T
+        for node, codes in zip(nodes, winners["codes"].to_pylist()):
+            if codes is not None:
+                self.categories[node] = encoding.features[self.feature_no[node]].categories.take(codes).to_pylist()
 
     def children(self) -> Level:
         """The next level: the left and then the right child of each splitting node."""

@@ -16,16 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from coppice.trees import budgets
+from coppice.trees.arrays import flattened, run_starts
 from coppice.trees.examples import Examples
-from coppice.trees.frontier import CANDIDATE_TYPE, Candidate, Frontier, Ranges
-from coppice.trees.gain import SplitRule, comparable, first_best, impurity_mass, run_starts, running_counts
+from coppice.trees.frontier import CANDIDATES, RANGES, Frontier, Ranges, threshold_candidates
+from coppice.trees.gain import SplitRule, comparable, impurity_mass, running_counts
 
 # With more than two classes, all subsets are tried for up to this many categories in a node.
 MAX_ENUMERATED_CATEGORIES = 12
 
 _HISTOGRAM = "node int, slots array<int>, counts array<bigint>"
-_RANGE_TYPE = pa.struct([*((name, pa.int64()) for name in Ranges._fields[:-1]), ("before", pa.list_(pa.float64()))])
-_VERDICT = pa.schema([("settled", pa.list_(CANDIDATE_TYPE)), ("remaining", pa.list_(_RANGE_TYPE))])
+_VERDICT = pa.schema({"settled": pa.list_(pa.struct(CANDIDATES)), "remaining": pa.list_(pa.struct(RANGES))})
 
 
 class HistogramPass:
@@ -40,12 +40,11 @@ class HistogramPass:
         self.frontier, self.ranges, self.totals, self.reached, self.rule = frontier, ranges, totals, reached, rule
         self.n_classes = len(totals)
         self.max_range_rows = budgets.task_rows(self.n_classes)
-        self.is_text = np.array([feature.is_text for feature in frontier.encoding.features])
+        self.is_text = frontier.encoding.is_text[ranges.feature_no]
         self.steps = np.where(self.is_text, 1, step)
-        sizes = (ranges.last - ranges.first) // self.steps[ranges.feature_no] + 1
-        self.first_bucket = np.append(0, sizes.cumsum())
+        self.first_bucket = ranges.first_buckets(self.steps)
 
-    def run(self, examples: Examples) -> tuple[list[Candidate], Ranges]:
+    def run(self, examples: Examples) -> tuple[pa.Table, Ranges]:
         """The splits that are settled, and the ranges that may still hold a better one."""
         cores = examples.blocks.sparkSession.sparkContext.defaultParallelism
         histograms = examples.blocks.mapInArrow(self._count, _HISTOGRAM)
@@ -56,19 +55,15 @@ class HistogramPass:
         by_node = histograms.repartitionById(cores, "node")
         verdicts = by_node.mapInArrow(self._judge, from_arrow_schema(_VERDICT)).toArrow()
 
-        settled, remaining = (verdicts[name].combine_chunks().flatten() for name in _VERDICT.names)
-        ranges = pa.Table.from_struct_array(remaining).sort_by([(key, "ascending") for key in Ranges._fields[:3]])
-        before = ranges["before"].combine_chunks().flatten().to_numpy().reshape(-1, self.n_classes).T
-        narrowed = Ranges(*(ranges[name].to_numpy() for name in Ranges._fields[:-1]), before)
-        return [Candidate(**found) for found in settled.to_pylist()], narrowed
+        settled, remaining = (pa.Table.from_struct_array(lists.combine_chunks().flatten()) for lists in verdicts)
+        return settled, Ranges.from_table(remaining, self.n_classes)
 
     def _count(self, batches) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(self.first_bucket[-1] * self.n_classes, dtype=np.int64)
-        for block, plan, feature_no, rows, range_no in self.frontier.rows_in_ranges(batches, self.ranges):
-            offset = (block.cells[feature_no].take(rows) - self.ranges.first.take(range_no)) // self.steps[feature_no]
-            slots = (self.first_bucket.take(range_no) + offset) * self.n_classes + block.classes.take(rows)
-            np.add.at(counts, slots, block.weights[plan.sample_no].take(rows).astype(np.int64))
-        yield self._by_node(counts)
+        """Values outside the ranges fall into a spare bucket at the end, which is dropped."""
+        counts = np.zeros((self.first_bucket[-1] + 1) * self.n_classes, dtype=np.int64)
+        for placed, _, bucket in self.frontier.place_in_buckets(batches, self.ranges, self.steps):
+            np.add.at(counts, bucket * self.n_classes + placed.classes, placed.weights)
+        yield self._by_node(counts[: -self.n_classes])
 
     def _merge(self, batches) -> Iterator[pa.RecordBatch]:
         yield self._by_node(self._add_up(batches))
@@ -76,12 +71,12 @@ class HistogramPass:
     def _add_up(self, batches) -> np.ndarray:
         counts = np.zeros(self.first_bucket[-1] * self.n_classes, dtype=np.int64)
         for batch in batches:
-            np.add.at(counts, batch["slots"].flatten().to_numpy(), batch["counts"].flatten().to_numpy())
+            np.add.at(counts, flattened(batch["slots"]), flattened(batch["counts"]))
         return counts
 
     def _by_node(self, counts: np.ndarray) -> pa.RecordBatch:
         """The counts other than 0, as one row per node."""
-        slots = np.flatnonzero(counts)
+        slots = np.flatnonzero(counts > 0)
         first_range = run_starts(self.ranges.node)
         offsets = np.append(np.searchsorted(slots, self.first_bucket[first_range] * self.n_classes), len(slots))
         lists = (pa.ListArray.from_arrays(offsets, values) for values in (slots.astype(np.int32), counts[slots]))
@@ -94,38 +89,41 @@ class HistogramPass:
         range_no = np.searchsorted(self.first_bucket, buckets, "right") - 1
         offset, own = buckets - self.first_bucket[range_no], counts[buckets].T.astype(float, order="C")
 
-        text = self.is_text[self.ranges.feature_no[range_no]]
-        settled, remaining = self._judge_numbers(range_no[~text], offset[~text], own[:, ~text])
-        for members in np.split(np.flatnonzero(text), run_starts(range_no[text]))[1:]:
-            settled += self._judge_categories(range_no[members[0]], offset[members], own[:, members])
-        yield pa.record_batch([[list(map(tuple, settled))], [remaining]], schema=_VERDICT)
+        text = self.is_text[range_no]
+        thresholds, remaining = self._judge_numbers(range_no[~text], offset[~text], own[:, ~text])
+        subsets = [
+            self._best_subset(range_no[members[0]], offset[members], own[:, members])
+            for members in np.split(np.flatnonzero(text), run_starts(range_no[text]))[1:]
+        ]
+        tables = pa.concat_tables([thresholds, pa.Table.from_pylist(subsets, CANDIDATES)]), remaining.table()
+        yield pa.record_batch([_as_one_list(table) for table in tables], schema=_VERDICT)
 
-    def _judge_numbers(self, range_no: np.ndarray, offset: np.ndarray, own: np.ndarray) -> tuple[list, list]:
+    def _judge_numbers(self, range_no: np.ndarray, offset: np.ndarray, own: np.ndarray) -> tuple[pa.Table, Ranges]:
         ranges, rule = self.ranges, self.rule
         node, feature_no = ranges.node[range_no], ranges.feature_no[range_no]
-        first = ranges.first[range_no] + offset * self.steps[feature_no]
-        last = np.minimum(first + self.steps[feature_no] - 1, ranges.last[range_no])
-        left, total = running_counts(own, range_no, ranges.before), self.totals[:, node]
+        first = ranges.first[range_no] + offset * self.steps[range_no]
+        last = np.minimum(first + self.steps[range_no] - 1, ranges.last[range_no])
+        left, total = running_counts(own, range_no, ranges.before), self.totals.take(node, axis=1)
         threshold, is_single = self._ends(feature_no, first, last)
 
+        # The end of a bucket with several values is a lower bound on the best gain, but need not be an observed value.
         gain = rule.gain(left, total)
-        winners = first_best(gain if rule.tolerance else np.where(is_single, gain, -np.inf), node)
-        settled = [Candidate(node[i], feature_no[i], threshold[i], None, gain[i], left[:, i].tolist()) for i in winners]
+        usable_gain = gain if rule.tolerance else np.where(is_single, gain, -np.inf)
+        settled = threshold_candidates(node, feature_no, threshold, usable_gain, left)
 
         reached = self.reached.copy()
         np.maximum.at(reached, node, gain)
-        bound = comparable(rule.gain_bound(left, own, total))
-        may_win = (bound >= comparable(reached[node]) + rule.tolerance) & (bound > rule.min_gain)
-        kept = np.flatnonzero(may_win & ~is_single)
+        mixed = np.flatnonzero(~is_single)
+        bound = comparable(rule.gain_bound(left[:, mixed], own[:, mixed], total[:, mixed]))
+        kept = mixed[(bound >= comparable(reached[node[mixed]]) + rule.tolerance) & (bound > rule.min_gain)]
 
         # Neighbouring buckets become one range, as long as a task can still sort it.
         n_rows = own.sum(axis=0).astype(np.int64)
         load = n_rows.cumsum() // max(self.max_range_rows // 2, 1)
         starts = run_starts(kept - np.arange(len(kept)) + range_no[kept] + load[kept])
         heads, tails = kept[starts], np.maximum.reduceat(kept, starts)
-        sizes, before = np.add.reduceat(n_rows[kept], starts), (left - own)[:, heads].T
-        columns = (node[heads], feature_no[heads], first[heads], last[tails], sizes, before)
-        return settled, list(zip(*(column.tolist() for column in columns)))
+        sizes, before = np.add.reduceat(n_rows[kept], starts), left[:, heads] - own[:, heads]
+        return settled, Ranges(node[heads], feature_no[heads], first[heads], last[tails], sizes, before)
 
     def _ends(self, feature_no: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The upper edge of each bucket, and whether that is the only threshold in it."""
@@ -137,7 +135,7 @@ class HistogramPass:
             return upper, first == last
         return upper, (first > 0) & (np.nextafter(edges[base + first - 1], np.inf) >= upper)
 
-    def _judge_categories(self, range_no: int, codes: np.ndarray, own: np.ndarray) -> list[Candidate]:
+    def _best_subset(self, range_no: int, codes: np.ndarray, own: np.ndarray) -> dict:
         """Two classes: the best prefix by the rate of the second. More: the best subset, or prefix by entropy."""
         node, feature_no, n_rows = self.ranges.node[range_no], self.ranges.feature_no[range_no], own.sum(axis=0)
         exhaustive = self.n_classes > 2 and len(codes) <= MAX_ENUMERATED_CATEGORIES
@@ -151,4 +149,9 @@ class HistogramPass:
         gain = self.rule.gain(left, self.totals[:, [node]])
         best = int(np.argmax(comparable(gain)))
         listed = codes[members[:, best] == 1] if exhaustive else np.sort(codes[order[: best + 1]])
-        return [Candidate(node, feature_no, None, listed.tolist(), gain[best], left[:, best].tolist())]
+        return {"node": node, "feature_no": feature_no, "codes": listed, "gain": gain[best], "left": left[:, best]}
+
+
+def _as_one_list(table: pa.Table) -> pa.Array:
+    rows = pa.StructArray.from_arrays([column.combine_chunks() for column in table.columns], fields=table.schema)
+    return pa.ListArray.from_arrays([0, len(rows)], rows)

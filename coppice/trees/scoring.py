@@ -27,6 +27,7 @@ from coppice.functions.columns import (
 )
 from coppice.plans.bounded import broadcast_if_small
 from coppice.plans.lineage import materialize
+from coppice.trees.arrays import as_lists, as_matrix
 from coppice.trees.model import DEPTH_SQL, NODE_KEY, TreeModel
 from coppice.trees.routing import Feature, Router, feature_matrix
 
@@ -89,14 +90,14 @@ def with_ballots(rows: DataFrame, model: TreeModel) -> tuple[DataFrame, Column]:
 
 def with_outcome(rows: DataFrame, ballots: Column, model: TreeModel) -> DataFrame:
     """Count ballots into the columns of ``predict``. If all are ``ABSTAIN``, the prediction is null."""
-    n_classes, classes = len(model.classes), _class_array(model)
+    n_trees, n_classes, classes = len(model.tree_nos), len(model.classes), _class_array(model)
 
     def count(lists: pa.Array) -> pa.Array:
-        winner, tally = _plurality(_as_matrix(lists), n_classes)
-        fields = [pa.array(winner, mask=winner == ABSTAIN), tally.max(axis=1), _as_lists(tally)]
+        winner, tally = _plurality(as_matrix(lists, n_trees), n_classes)
+        fields = [pa.array(winner, mask=winner == ABSTAIN), tally.max(axis=1), as_lists(tally)]
         return pa.StructArray.from_arrays(fields, ["class_no", "votes", "tally"])
 
-    if len(model.tree_nos) > 1:
+    if n_trees > 1:
         outcome = F.arrow_udf(count, "class_no int, votes int, tally array<int>")(ballots)
     else:
         rows, lone = rows.withColumn("_ballot", F.explode(ballots)), f"nullif(_ballot, {ABSTAIN}) as class_no"
@@ -112,11 +113,11 @@ def with_outcome(rows: DataFrame, ballots: Column, model: TreeModel) -> DataFram
 
 def early_winners(ballots: Column, model: TreeModel, n_voters: Sequence[int]) -> Column:
     """For each given number of first trees, the class that they would elect by themselves."""
-    n_classes, classes = len(model.classes), _class_array(model)
+    n_trees, n_classes, classes = len(model.tree_nos), len(model.classes), _class_array(model)
 
     def count(lists: pa.Array) -> pa.Array:
-        votes = np.pad(_as_matrix(lists), ((0, 0), (1, 0)), constant_values=ABSTAIN)
-        return _as_lists(np.column_stack([_plurality(votes[:, : n + 1], n_classes)[0] for n in n_voters]))
+        votes = np.pad(as_matrix(lists, n_trees), ((0, 0), (1, 0)), constant_values=ABSTAIN)
+        return as_lists(np.column_stack([_plurality(votes[:, : n + 1], n_classes)[0] for n in n_voters]))
 
     return F.transform(F.arrow_udf(count, "array<int>")(ballots), lambda class_no: F.get(classes, class_no))
 
@@ -144,7 +145,7 @@ def _leaf_values(model: TreeModel, by_node: np.ndarray, sql_type: str) -> Column
     def descend(*columns: pa.Array) -> pa.Array:
         matrix, rows = feature_matrix(features, columns), np.arange(len(columns[0]))
         leaves = [by_node.take(router.descend(matrix, rows, tree)) for tree in range(len(router.roots))]
-        return _as_lists(np.column_stack(leaves))
+        return as_lists(np.column_stack(leaves))
 
     return F.arrow_udf(descend, f"array<{sql_type}>")(*(F.expr(feature.sql) for feature in features))
 
@@ -175,14 +176,6 @@ def _plurality(ballots: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndar
     return ballots[rows, tally.take(slots).argmax(axis=1)], tally[:, 1:]
 
 
-def _as_matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
-
-
 def _route_by_joins(rows: DataFrame, model: TreeModel) -> DataFrame:
     def tested(names: Sequence[str], sql_type: str) -> str:
         values = (f"if(_feature = {text_sql(name)}, cast({quote(name)} as {sql_type}), null)" for name in names)

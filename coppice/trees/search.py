@@ -13,12 +13,13 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
 from coppice.trees import budgets
 from coppice.trees.examples import Examples
-from coppice.trees.frontier import Candidate, Frontier
-from coppice.trees.gain import SplitRule, comparable
+from coppice.trees.frontier import CANDIDATES, Frontier
+from coppice.trees.gain import SplitRule, comparable, first_best
 from coppice.trees.narrowing import HistogramPass
 from coppice.trees.sweeping import SweepPass
 
@@ -28,65 +29,63 @@ def count_classes(examples: Examples, frontier: Frontier) -> np.ndarray:
     shape = (len(frontier.encoding.classes), len(frontier.positions))
 
     def count(batches) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape)
-        for block, plan, rows, node in frontier.rows_in_nodes(batches):
-            slots = block.classes[rows].astype(np.int64) * shape[1] + node
-            np.add.at(counts.ravel(), slots, block.weights[plan.sample_no, rows].astype(float))
+        counts = np.zeros(shape, dtype=np.int64)
+        for placed in frontier.place(batches):
+            np.add.at(counts.ravel(), placed.classes.astype(np.int64) * shape[1] + placed.node, placed.weights)
         slots = np.flatnonzero(counts)
         yield pa.record_batch({"slot": slots, "n": counts.ravel()[slots]})
 
-    partial = examples.blocks.mapInArrow(count, "slot bigint, n double")
+    partial = examples.blocks.mapInArrow(count, "slot bigint, n bigint")
     merged = partial.groupBy("slot").agg(F.expr("sum(n) as n")).toArrow()
     totals = np.zeros(shape)
     totals.ravel()[merged["slot"].to_numpy()] = merged["n"].to_numpy()
     return totals
 
 
-def best_splits(examples: Examples, frontier: Frontier, totals: np.ndarray, rule: SplitRule) -> list[Candidate | None]:
-    """Each open node's allowed split with the greatest gain; ties go to the earlier feature, then lower threshold."""
-    winners: list[Candidate | None] = [None] * len(frontier.positions)
-    size = _nodes_per_pass(frontier)
-    for start in range(0, len(winners), size):
+def best_splits(examples: Examples, frontier: Frontier, totals: np.ndarray, rule: SplitRule) -> pa.Table:
+    """The best allowed split of each open node that has one, as a ``CANDIDATES`` table.
+
+    Among equal gains the earlier feature wins, and then the lower threshold.
+    """
+    found, size = [CANDIDATES.empty_table()], _nodes_per_pass(frontier)
+    for start in range(0, len(frontier.positions), size):
         some = replace(frontier, positions=frontier.positions[start : start + size])
-        found = _search(examples, some, totals[:, start : start + size], rule)
-        for candidate in sorted(found, key=lambda one: (-comparable(one.gain), one.feature_no, one.threshold)):
-            if winners[start + candidate.node] is None and comparable(candidate.gain) > rule.min_gain:
-                winners[start + candidate.node] = candidate
-    return winners
+        for table in _search(examples, some, totals[:, start : start + size], rule):
+            found.append(table.set_column(0, "node", pc.add(table["node"], start)))
+    candidates = pa.concat_tables(found).sort_by([(name, "ascending") for name in ("node", "feature_no", "threshold")])
+    gain = candidates["gain"].to_numpy()
+    best = first_best(gain, candidates["node"].to_numpy())
+    return candidates.take(best[comparable(gain[best]) > rule.min_gain])
 
 
-def _search(examples: Examples, frontier: Frontier, totals: np.ndarray, rule: SplitRule) -> list[Candidate]:
+def _search(examples: Examples, frontier: Frontier, totals: np.ndarray, rule: SplitRule) -> Iterator[pa.Table]:
+    """Narrow the ranges while that is worth a pass and finer buckets fit a task, then sweep what is left."""
     spark, encoding, n_classes = examples.blocks.sparkSession, frontier.encoding, len(totals)
-    ranges, found = frontier.whole_ranges(totals), []
-    reached = np.full(len(frontier.positions), -np.inf)
+    ranges, reached = frontier.whole_ranges(totals), np.full(len(frontier.positions), -np.inf)
 
     # Categories and bins are settled by their histogram; only observed values can go straight to a sweep.
-    must_count = encoding.binned or any(feature.is_text for feature in encoding.features)
-    n_cells = max((len(e) for f, e in zip(encoding.features, encoding.edges) if not f.is_text), default=1)
+    must_count = encoding.binned or encoding.is_text.any()
+    n_cells = encoding.n_edges[~encoding.is_text].max(initial=1)
     step = 1 if encoding.binned else math.ceil(n_cells / budgets.FIRST_BUCKETS)
     while len(ranges.node):
         if not must_count and budgets.can_sweep(spark, ranges.n_rows.sum(), ranges.n_rows.max(), n_classes):
             break
         settled, ranges = HistogramPass(frontier, ranges, step, totals, reached, rule).run(examples)
-        for candidate in settled:
-            reached[candidate.node] = max(reached[candidate.node], candidate.gain)
-        found += settled
+        np.maximum.at(reached, settled["node"].to_numpy(), settled["gain"].to_numpy())
+        yield settled
         finer = math.ceil((ranges.last - ranges.first + 1).sum() * n_classes / budgets.HISTOGRAM_COUNTERS)
         if 2 * finer > step:
             break
         step, must_count = finer, False
 
     if len(ranges.node):
-        found += SweepPass(frontier, ranges, totals, rule, spark.sparkContext.defaultParallelism).run(examples)
-    return found
+        yield SweepPass(frontier, ranges, totals, rule, spark.sparkContext.defaultParallelism).run(examples)
 
 
 def _nodes_per_pass(frontier: Frontier) -> int:
-    """How many nodes' first histograms fit in a task."""
+    """For how many nodes a task can hold the first histograms and the table of cells."""
     encoding = frontier.encoding
-    buckets = [
-        len(edges) if feature.is_text or encoding.binned else min(len(edges), budgets.FIRST_BUCKETS)
-        for feature, edges in zip(encoding.features, encoding.edges)
-    ]
-    widest = max(sum(buckets[number] for number in plan.feature_nos) for plan in frontier.plans)
-    return max(1, budgets.HISTOGRAM_COUNTERS // max(widest * len(encoding.classes), 1))
+    cells = encoding.n_edges + 1
+    buckets = np.where(encoding.is_text | encoding.binned, cells, np.minimum(cells, budgets.FIRST_BUCKETS))
+    counters = np.maximum(buckets * len(encoding.classes), cells)
+    return max(1, budgets.HISTOGRAM_COUNTERS // max(counters[plan.feature_nos].sum() for plan in frontier.plans))

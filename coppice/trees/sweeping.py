@@ -15,9 +15,10 @@ from coppice.operators.classes import class_counts, count_names
 from coppice.operators.thresholds import best_candidates
 from coppice.plans.running import running_totals
 from coppice.trees import budgets
+from coppice.trees.arrays import flattened, run_starts
 from coppice.trees.examples import Examples
-from coppice.trees.frontier import CANDIDATE_TYPE, Candidate, Frontier, Ranges
-from coppice.trees.gain import SplitRule, every_threshold, first_best, run_starts
+from coppice.trees.frontier import CANDIDATES, Frontier, Ranges, threshold_candidates
+from coppice.trees.gain import SplitRule, every_threshold
 
 _FIELDS = ("range_no", "value", "class_no", "weight")
 _BUNDLES = "bundle int, range_no array<int>, value array<double>, class_no array<smallint>, weight array<smallint>"
@@ -36,23 +37,25 @@ class SweepPass:
         bundle_rows = min(budgets.task_rows(len(totals)), ranges.n_rows.sum() // cores + 1)
         self.bundle = ((ranges.n_rows.cumsum() - ranges.n_rows) // bundle_rows).astype(np.int32)
 
-    def run(self, examples: Examples) -> list[Candidate]:
-        """For each node, a few thresholds among which is the best in its ranges."""
+    def run(self, examples: Examples) -> pa.Table:
+        """For each node, a few ``CANDIDATES`` among which is the best in its ranges."""
         bundles = examples.blocks.mapInArrow(self._gather, _BUNDLES)
         if self.ranges.n_rows.max() > budgets.task_rows(len(self.totals)):
             best = self._sweep_across_tasks(bundles.selectExpr(f"inline(arrays_zip({', '.join(_FIELDS)}))"))
         else:
             n_tasks = budgets.tasks_for(int(self.bundle[-1]) + 1, self.cores)
             by_bundle = bundles.repartitionById(n_tasks, "bundle").groupBy("bundle")
-            best = by_bundle.applyInArrow(lambda rows: self._sweep(rows), from_arrow_schema(pa.schema(CANDIDATE_TYPE)))
-        return [Candidate(**found) for found in best.toArrow().to_pylist()]
+            best = by_bundle.applyInArrow(lambda rows: self._sweep(rows), from_arrow_schema(CANDIDATES))
+        return best.toArrow().cast(CANDIDATES)
 
     def _gather(self, batches) -> Iterator[pa.RecordBatch]:
         pending, n_pending = [], 0
-        for block, plan, feature_no, rows, range_no in self.frontier.rows_in_ranges(batches, self.ranges):
-            weights = block.weights[plan.sample_no, rows].astype(np.int16)
-            pending.append((range_no.astype(np.int32), block.values[rows, feature_no], block.classes[rows], weights))
-            n_pending += len(rows) + 1
+        whole = self.ranges.last - self.ranges.first + 1
+        for placed, feature_no, range_no in self.frontier.place_in_buckets(batches, self.ranges, whole):
+            inside = np.flatnonzero(range_no >= 0)
+            values = placed.block.values[placed.rows[inside], feature_no]
+            pending.append((range_no[inside], values, placed.classes[inside], placed.weights[inside].astype(np.int16)))
+            n_pending += len(inside) + 1
             if n_pending >= _VALUES_PER_BATCH:
                 yield self._by_bundle(pending)
                 pending, n_pending = [], 0
@@ -69,15 +72,10 @@ class SweepPass:
         return pa.record_batch([bundle[order[starts]], *lists], ["bundle", *_FIELDS])
 
     def _sweep(self, bundle: pa.Table) -> pa.Table:
-        fields = (bundle[name].combine_chunks().flatten().to_numpy() for name in _FIELDS)
-        range_no, threshold, left = every_threshold(*fields, self.ranges.before)
+        range_no, threshold, left = every_threshold(*(flattened(bundle[name]) for name in _FIELDS), self.ranges.before)
         node = self.ranges.node[range_no]
         gain = self.rule.gain(left, self.totals.take(node, axis=1))
-        best = [
-            (node[i], self.ranges.feature_no[range_no[i]], threshold[i], None, gain[i], left[:, i].tolist())
-            for i in first_best(gain, node)
-        ]
-        return pa.Table.from_struct_array(pa.array(best, CANDIDATE_TYPE))
+        return threshold_candidates(node, self.ranges.feature_no[range_no], threshold, gain, left)
 
     def _sweep_across_tasks(self, values: DataFrame) -> DataFrame:
         ranges, names = self.ranges, count_names(len(self.totals))

@@ -3,6 +3,7 @@
 import math
 import random
 from bisect import bisect_left
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -12,20 +13,16 @@ from coppice.jobs import classes, features
 from coppice.operators.binning import with_percent_rank
 from coppice.operators.encoding import with_ordered_bin
 from coppice.operators.labelling import attach_labels
-from coppice.plans import bounded, copies
+from coppice.plans import balance, bounded, copies, joins
 from coppice.plans.bounded import local_table
 from coppice.plans.lineage import cached, shared_folder
 from coppice.plans.long_form import with_interval
 from coppice.plans.running import running_totals, with_position
 from tests.support import assert_same_rows, data_folder, physical_plan, settings
 
-SKEW_AT_TINY_SIZES = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.shuffle.partitions": 16,
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
-}
+
+def largest_partition(rows):
+    return max(Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect()).values())
 
 
 def test_running_totals_cross_slices_and_split_a_hot_group(spark, many_slices):
@@ -37,7 +34,7 @@ def test_running_totals_cross_slices_and_split_a_hot_group(spark, many_slices):
         for row in rows
     ]
     assert_same_rows(totals, expected)
-    assert totals.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 100
+    assert largest_partition(totals) < 100
 
 
 def test_positions_follow_a_descending_order_with_nulls_last(spark, many_slices):
@@ -82,13 +79,24 @@ def test_only_small_tables_are_broadcast(spark, monkeypatch):
     ],
     ids=["labels", "ranks", "dictionary"],
 )
-def test_joins_split_a_key_that_holds_a_third_of_the_rows(spark, monkeypatch, operator):
+@pytest.mark.parametrize("hot_key", ["0", "null"])
+def test_joins_split_a_hot_key_and_keep_every_row(spark, monkeypatch, many_slices, operator, hot_key):
+    rows = spark.range(0, 9000, 1, 16).selectExpr(f"if(id % 3 = 0, {hot_key}, id) as key", "id")
+    labels = spark.range(9000).selectExpr("id as key", "id % 2 as target")
+    unsalted = operator(rows, labels)
     monkeypatch.setattr(bounded, "MAX_SMALL_ROWS", 10)
-    rows = spark.range(0, 9000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) as key", "xxhash64(id) as filler")
-    with settings(spark, SKEW_AT_TINY_SIZES):
-        joined = operator(rows, spark.range(9000).selectExpr("id as key", "id % 2 as target"))
-        assert len(joined.collect()) >= 9000
-    assert "skew=true" in physical_plan(joined)
+    monkeypatch.setattr(balance, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 500)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 16}):
+        salted = operator(rows, labels)
+        assert_same_rows(salted, unsalted)
+        assert largest_partition(salted) < 1500
+
+
+def test_only_a_lopsided_table_is_shuffled_to_even_it_out(spark):
+    even = spark.range(0, 800, 1, 8)
+    assert "Exchange" not in physical_plan(balance.in_even_partitions(even, 4))
+    assert largest_partition(balance.in_even_partitions(even.where("id < 100 or id % 100 = 0"), 4)) < 40
 
 
 def test_filters_and_columns_reach_the_scan(spark):
