@@ -43,9 +43,8 @@ _ACCOUNTS = "(select *, defaulted::varchar as label from credit_accounts)"
 _BEAN_VOTES = elected(visits(LABELLED_SCANS, "starts_with(model_name, 'bean_')"), "model_name, label")
 _CREDIT_VISITS = visits(_ACCOUNTS, "starts_with(model_name, 'credit_')", ACCOUNT_NUMERIC, ACCOUNT_TEXT)
 _CREDIT_VOTES = elected(_CREDIT_VISITS, "model_name, label")
-_FIRST_TREES = f"""(
-    select * from {visits(LABELLED_SCANS, _LARGE_FOREST)}
-    join (select unnest([1, 2, 5, 10, 20, 50, 100]) as n_trees) on tree_no < n_trees)"""
+_SIZES = "(select unnest([1, 2, 5, 10, 20, 50, 100]) as n_trees)"
+_FIRST_TREES = f"(select * from {visits(LABELLED_SCANS, _LARGE_FOREST)} join {_SIZES} on tree_no < n_trees)"
 
 TREE_SUMMARIES = """
     select model_name, tree_no, count(*)::int as n_nodes, count(*) filter (feature is null)::int as n_leaves,
@@ -100,6 +99,6 @@ STORED_MODEL_METRICS = f"""
     from {weighted(_BEAN_VOTES, "model_name")} union all from {weighted(_CREDIT_VOTES, "model_name")}"""
 
 ACCURACY_BY_FOREST_SIZE = f"""
-    select n_trees, count(*) as n_rows, count(*) filter (prediction = label) as n_correct,
-        n_correct / n_rows as accuracy
-    from {elected(_FIRST_TREES, "n_trees, label")} group by n_trees"""
+    select n_trees, count(label) as n_rows, count(*) filter (prediction = label) as n_correct,
+        n_correct / nullif(n_rows, 0) as accuracy
+    from {_SIZES} left join {elected(_FIRST_TREES, "n_trees, label")} using (n_trees) group by n_trees"""

@@ -72,10 +72,14 @@ OCCUPATION_SIDES = """
     from credit_accounts"""
 
 RULE_SIDE_SIZES = f"""
-    select rule_id, n_left is not null as usable, n_left, n_right, n_neither from split_rules left join (
-        select rule_id, count(*) filter (goes_left) as n_left, count(*) filter (not goes_left) as n_right,
-            count(*) filter (goes_left is null) as n_neither
-        from {_rule_sides("credit_accounts")} group by rule_id) using (rule_id)"""
+    select rule_id, usable, if(usable, count(*) filter (goes_left), null) as n_left,
+        if(usable, count(*) filter (not goes_left), null) as n_right,
+        count(sides.rule_id) - n_left - n_right as n_neither
+    from (
+        select rule_id, if(threshold is null, categories is not null and feature in {ACCOUNT_TEXT},
+            feature in {ACCOUNT_NUMERIC}) as usable
+        from split_rules)
+    left join {_rule_sides("credit_accounts")} sides using (rule_id) group by rule_id, usable"""
 
 RULE_GINI_SCORES = f"""
     select rule_id, n_left, n_right, left_gini as left_impurity, right_gini as right_impurity, gini_gain as gain

@@ -21,15 +21,14 @@ from coppice.plans.running import running_names, running_totals, total_names
 # Every further category doubles the subsets. Beyond this, use ``best_subset_by_centroid``.
 MAX_ENUMERATED_CATEGORIES = 20
 
-_MASKS_PER_RUN = 4096
-_LISTED = "filter(entries.value, (category, bit) -> getbit(mask, bit) = 1) as categories"
+_MASKS_PER_RUN = 256
 
 
 def category_subsets(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Every non-empty subset of each feature that has few enough categories, with its ``mask`` and ``n_rows``."""
     counts = melt(rows, features, as_type="string").groupBy("feature_no", "value").agg(F.expr("count(*) as n"))
     return _with_masks(_small_features(counts, ["n"]), ["n"]).select(
-        feature_name(features), "mask", F.expr(_LISTED), F.expr("left_n as n_rows")
+        feature_name(features), "mask", "categories", F.expr("left_n as n_rows")
     )
 
 
@@ -40,7 +39,7 @@ def best_subset(
     counts, names = _category_counts(rows, features, label, classes)
     subsets = _with_masks(_small_features(counts, names), names)
     scored = with_split_scores(subsets, [f"left_{name}" for name in names], total_names(names), criterion)
-    candidates = scored.selectExpr("feature_no", "mask", _LISTED, "n_left", "n_right", "gain")
+    candidates = scored.select("feature_no", "mask", "categories", "n_left", "n_right", "gain")
     return best_candidates(candidates, ["feature_no"], ["mask"]).select(
         feature_name(features), "mask", "categories", "n_left", "n_right", "gain"
     )
@@ -97,17 +96,30 @@ def _small_features(counts: DataFrame, amounts: Sequence[str]) -> DataFrame:
 
 
 def _with_masks(features: DataFrame, amounts: Sequence[str]) -> DataFrame:
-    """One row per feature and non-empty ``mask``, with ``left_<amount>`` summed over its categories."""
+    """One row per feature and non-empty ``mask``, with its ``categories`` and each ``left_<amount>`` over them.
+
+    Masks that share their high bits form a run, and runs are dealt out over the tasks. A mask's sums are those
+    of its high bits, made once per run, plus those of its low bits, made once per feature.
+    """
+
+    def sums(mask: str) -> str:
+        picked = (f"transform(entries.{name}, (n, bit) -> n * getbit({mask}, bit))" for name in amounts)
+        return f"array({', '.join(f'aggregate({counts}, 0L, (a, b) -> a + b)' for counts in picked)})"
+
     last_mask = "shiftleft(1L, size(entries)) - 1"
-    sums = (
-        f"aggregate(transform(entries.{name}, (n, bit) -> n * getbit(mask, bit)), 0L, (a, b) -> a + b)"
-        f" as left_{name}"
-        for name in amounts
-    )
+    low_masks = f"sequence(0L, least({last_mask}, {_MASKS_PER_RUN - 1}))"
     return (
-        features.selectExpr("*", f"explode(sequence(0L, {last_mask}, {_MASKS_PER_RUN}L)) as run_start")
-        .repartition(features.sparkSession.sparkContext.defaultParallelism, "feature_no", "run_start")
-        .selectExpr("*", f"explode(sequence(run_start, least(run_start + {_MASKS_PER_RUN - 1}, {last_mask}))) as mask")
-        .where("mask > 0")
-        .selectExpr("*", *sums)
+        features.selectExpr("*", f"transform({low_masks}, low -> {sums('low')}) as all_low_sums")
+        .selectExpr("*", f"explode(sequence(0L, {last_mask}, {_MASKS_PER_RUN}L)) as high")
+        .repartition(features.sparkSession.sparkContext.defaultParallelism, "feature_no", "high")
+        .selectExpr("*", "entries.value as known", f"{sums('high')} as high_sums")
+        .selectExpr("*", "posexplode(all_low_sums) as (low, low_sums)")
+        .where("high + low > 0")
+        .selectExpr(
+            "feature_no",
+            "high + low as mask",
+            "filter(known, (category, bit) -> getbit(high + low, bit) = 1) as categories",
+            *(f"high_sums[{at}] + low_sums[{at}] as left_{name}" for at, name in enumerate(amounts)),
+            *total_names(amounts),
+        )
     )

@@ -27,6 +27,12 @@ from coppice.plans.lineage import cached
 
 ROWS_PER_PARTITION = 1_000_000
 
+# MLlib refuses to train on infinities. A huge number falls on the same side of every threshold.
+_FINITE_FEATURES = """if(
+    array_min(features) >= -1e300 and array_max(features) <= 1e300,
+    features,
+    transform(features, x -> least(greatest(x, -1e300), 1e300)))"""
+
 
 def standard_forest(seed: int = DEFAULT_SEED) -> RandomForestClassifier:
     """100 Gini trees of depth 10 on 32 bins, with the square root of the features drawn at each node.
@@ -82,7 +88,7 @@ class BaselineModel:
             indexed = with_class_no(labelled, "label", classes).repartition(n_partitions, *keys)
             training = indexed.sortWithinPartitions(*keys).select(
                 F.col("class_no").cast("double").alias("label", metadata=known_classes),
-                array_to_vector("features").alias("features"),
+                array_to_vector(F.expr(_FINITE_FEATURES)).alias("features"),
             )
             classifier = estimator.fit(training)
         return cls(classifier, classes, type_of(labelled, "label"), n_rows, time.perf_counter() - started)

@@ -97,6 +97,7 @@ ON_EMPTY_TABLES = [
     loading.load_labelled_csv,
     features.preprocess_features,
     features.scale_features,
+    splits.apply_stored_splits,
     splits.information_gain_curve,
     splits.best_threshold_per_feature,
     splits.best_split_per_lot,
@@ -106,6 +107,7 @@ ON_EMPTY_TABLES = [
     training.train_tree_mixed,
     models.pruning_sweep,
     models.feature_importances,
+    models.forest_size_curve,
     metrics.roc_auc,
     streams.stream_score_requests,
     streams.stream_running_metrics,

@@ -20,9 +20,11 @@ from coppice.jobs import (
     training,
 )
 from coppice.jobs.common import labelled_accounts, labelled_scans, stored_model
+from coppice.plans.bounded import local_table
 from coppice.sources.folders import current_version, load_table
 from coppice.sources.tables import MEASURES, read_table
 from coppice.streaming.scoring import answer_requests
+from coppice.trees.baseline import BaselineModel, standard_tree
 from coppice.trees.evaluation import evaluate_models
 from coppice.trees.model import TreeModel
 from tests.support import assert_same_rows, data_folder, read_sample, run_sql
@@ -179,6 +181,13 @@ def test_default_probabilities_come_with_their_auc_and_reruns_agree(spark, tmp_p
     assert_same_rows(baselines.baseline_credit_job(spark, SMALL, str(tmp_path)), scores)
 
 
+def test_baseline_takes_infinities_and_names_its_classes(spark):
+    rows = [(at, [value], label) for at, (value, label) in enumerate([(-math.inf, 7), (0.0, 3), (math.inf, 3)] * 4)]
+    table = local_table(spark, rows, "id int, features array<double>, label int")
+    scored = BaselineModel.fit(table, standard_tree(), ["id"]).predict(table)
+    assert_same_rows(scored.select("id", "prediction", "probability"), [(at, label, 1.0) for at, _, label in rows])
+
+
 def test_standard_forest_relies_on_size_and_shape(spark):
     ranked = sorted(baselines.baseline_feature_importances(spark, SMALL).collect(), key=lambda row: row.feature_rank)
     importances = {row.feature: row.importance for row in ranked}
