@@ -58,14 +58,16 @@ def baseline_tree_job(spark: SparkSession, data_dir: str, output: str | None = N
         return _hold_out_report(model, test, folder, depth=model.classifier.depth, n_nodes=model.classifier.numNodes)
 
 
-def baseline_from_staged_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stage the scans as CSV and run the standard tree on the files alone, as on a table of unknown schema.
+def baseline_from_staged_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None, csv: str | None = None
+) -> DataFrame:
+    """Stage the scans as CSV, or take the given ``csv`` files, and run the standard tree on those alone.
 
     Column types are inferred, the last column is the label, and rows without one are left out.
     """
     folder = output_folder(spark, data_dir, "baseline_from_staged_csv", output)
-    staged = publish(spark, f"{folder}/csv", partial(write_csv, aligned_scans(spark, data_dir)))
-    table = project_features(read_csv(spark, staged, multi_line=True))
+    path = csv or publish(spark, f"{folder}/csv", partial(write_csv, aligned_scans(spark, data_dir)))
+    table = project_features(read_csv(spark, path, multi_line=csv is None))
     features, key = table.columns[:-1], ["row_hash", "copy_no"]
     numbered = expand_copies(count_copies(table, table.columns)).withColumn("row_hash", F.xxhash64(*table.columns))
     with cached(with_subset(assemble_vectors(numbered, features), key)) as records:

@@ -19,10 +19,10 @@ from coppice.plans.bounded import broadcast_if_small, collect_at_most
 from coppice.plans.joins import join_on_equal
 from coppice.plans.lineage import materialize, materialize_by
 from coppice.plans.running import with_position
-from coppice.trees import budgets
-from coppice.trees.examples import TreePlan, packed_examples
-from coppice.trees.gain import comparable, every_threshold, first_best
+from coppice.trees.gain import SplitRule, comparable, every_threshold, first_best
 from coppice.trees.growth import Level, TreeLimits, grow
+from coppice.trees.search import budgets
+from coppice.trees.search.examples import TreePlan, packed_examples
 
 
 def fit_by_group(
@@ -93,26 +93,33 @@ def _fit_side_by_side(
 
     levels, rule = [Level.roots(totals)], limits.split_rule()
     while (is_open := limits.may_split(levels[-1].depth, levels[-1].totals)).any():
-        level, best = levels[-1], np.full(len(is_open), rule.min_gain)
-        for feature_no, column in enumerate(values):
-            used = is_open[node] & ~np.isnan(column)
-            owner, threshold, left = every_threshold(
-                node[used], column[used], class_no[used], np.ones(used.sum()), np.zeros_like(level.totals)
-            )
-            gain = comparable(rule.gain(left, level.totals.take(owner, axis=1)))
-            winners = first_best(gain, owner)
-            winners = winners[gain[winners] > best[owner[winners]]]
-            improved = owner[winners]
-            best[improved], level.feature_no[improved] = gain[winners], feature_no
-            level.threshold[improved], level.left[:, improved] = threshold[winners], left[:, winners]
-
-        going_on = np.flatnonzero(level.feature_no[node] >= 0)
-        node, class_no = node[going_on], class_no[going_on]
-        goes_left = values[level.feature_no[node], going_on] <= level.threshold[node]
-        node, values = 2 * (level.feature_no >= 0).cumsum()[node] - 1 - goes_left, values[:, going_on]
+        level, searched = levels[-1], is_open[node]
+        _choose_splits(level, node[searched], values[:, searched], class_no[searched], rule)
         levels.append(level.children())
 
+        # The next level lists the two children of each splitting node in turn; rows in leaves drop out.
+        splits = level.feature_no >= 0
+        node, values, class_no = node[splits[node]], values[:, splits[node]], class_no[splits[node]]
+        goes_left = values[level.feature_no[node], np.arange(len(node))] <= level.threshold[node]
+        node = 2 * splits.cumsum()[node] - 1 - goes_left
+
     nodes = pa.concat_tables(level.table(features, classes, rule) for level in levels)
     keys = rows.select(by).take(first_row[nodes["tree_no"].to_numpy()])
     nodes = nodes.drop_columns("tree_no")
     return pa.table([*keys.columns, *nodes.columns], names=[*by, *nodes.column_names])
+
+
+def _choose_splits(level: Level, node: np.ndarray, values: np.ndarray, class_no: np.ndarray, rule: SplitRule) -> None:
+    """Give each node of the rows its best split. A later feature must do strictly better to take over."""
+    best = np.full(len(level.node_no), rule.min_gain)
+    for feature_no, column in enumerate(values):
+        known = ~np.isnan(column)
+        owner, threshold, left = every_threshold(
+            node[known], column[known], class_no[known], np.ones(known.sum()), np.zeros_like(level.totals)
+        )
+        gain = comparable(rule.gain(left, level.totals.take(owner, axis=1)))
+        winners = first_best(gain, owner)
+        winners = winners[gain[winners] > best[owner[winners]]]
+        improved = owner[winners]
+        best[improved], level.feature_no[improved] = gain[winners], feature_no
+        level.threshold[improved], level.left[:, improved] = threshold[winners], left[:, winners]

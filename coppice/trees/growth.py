@@ -13,12 +13,12 @@ import numpy as np
 import pyarrow as pa
 
 from coppice.trees.arrays import as_matrix
-from coppice.trees.examples import Encoding, Examples, TreePlan
-from coppice.trees.frontier import Frontier
 from coppice.trees.gain import SplitRule, impurity_mass
 from coppice.trees.model import NODE_ORDER
 from coppice.trees.routing import Router
-from coppice.trees.search import best_splits, count_classes
+from coppice.trees.search.examples import Encoding, Examples, TreePlan
+from coppice.trees.search.frontier import Frontier
+from coppice.trees.search.passes import best_splits, count_classes
 
 # Node numbers double with each level and must fit a bigint.
 MAX_DEPTH = 62

@@ -13,9 +13,9 @@ from coppice.functions.columns import quote, require_columns
 from coppice.functions.draws import DEFAULT_SEED, Bootstrap
 from coppice.operators.sampling import draw_subspaces
 from coppice.plans.copies import count_copies, expand_copies
-from coppice.trees.examples import TreePlan, packed_examples
 from coppice.trees.growth import TreeLimits, grow
 from coppice.trees.model import MAX_FEATURES, MAX_TREES, TreeModel
+from coppice.trees.search.examples import TreePlan, packed_examples
 
 
 @dataclass(frozen=True, kw_only=True)

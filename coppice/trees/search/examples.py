@@ -25,8 +25,8 @@ from coppice.plans.balance import in_even_partitions
 from coppice.plans.bounded import collect_at_most
 from coppice.plans.lineage import cached
 from coppice.plans.long_form import approximate_quantiles, melt
-from coppice.trees import budgets
 from coppice.trees.routing import Feature
+from coppice.trees.search import budgets
 
 MAX_CATEGORIES = 1_000_000
 

@@ -10,9 +10,9 @@ import numpy as np
 import pyarrow as pa
 
 from coppice.trees.arrays import as_lists, as_matrix
-from coppice.trees.examples import Block, Encoding, TreePlan
 from coppice.trees.gain import first_best
 from coppice.trees.routing import Router
+from coppice.trees.search.examples import Block, Encoding, TreePlan
 
 # Splits of open nodes, by threshold or by category codes, with the class counts of their left side.
 CANDIDATES = pa.schema(

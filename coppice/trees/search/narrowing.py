@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from coppice.trees import budgets
 from coppice.trees.arrays import flattened, run_starts
-from coppice.trees.examples import Examples
-from coppice.trees.frontier import CANDIDATES, RANGES, Frontier, Ranges, threshold_candidates
 from coppice.trees.gain import SplitRule, comparable, impurity_mass, running_counts
+from coppice.trees.search import budgets
+from coppice.trees.search.examples import Examples
+from coppice.trees.search.frontier import CANDIDATES, RANGES, Frontier, Ranges, threshold_candidates
 
 # With more than two classes, all subsets are tried for up to this many categories in a node.
 MAX_ENUMERATED_CATEGORIES = 12
@@ -53,22 +53,22 @@ class HistogramPass:
             salted = histograms.withColumn("salt", F.expr(f"spark_partition_id() div {fan_in}"))
             histograms = salted.repartition(max(cores, fan_in), "node", "salt").mapInArrow(self._merge, _HISTOGRAM)
         by_node = histograms.repartitionById(cores, "node")
-        verdicts = by_node.mapInArrow(self._judge, from_arrow_schema(_VERDICT)).toArrow()
+        verdicts = by_node.mapInArrow(self._decide, from_arrow_schema(_VERDICT)).toArrow()
 
         settled, remaining = (pa.Table.from_struct_array(lists.combine_chunks().flatten()) for lists in verdicts)
         return settled, Ranges.from_table(remaining, self.n_classes)
 
-    def _count(self, batches) -> Iterator[pa.RecordBatch]:
+    def _count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Values outside the ranges fall into a spare bucket at the end, which is dropped."""
         counts = np.zeros((self.first_bucket[-1] + 1) * self.n_classes, dtype=np.int64)
         for placed, _, bucket in self.frontier.place_in_buckets(batches, self.ranges, self.steps):
             np.add.at(counts, bucket * self.n_classes + placed.classes, placed.weights)
         yield self._by_node(counts[: -self.n_classes])
 
-    def _merge(self, batches) -> Iterator[pa.RecordBatch]:
+    def _merge(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield self._by_node(self._add_up(batches))
 
-    def _add_up(self, batches) -> np.ndarray:
+    def _add_up(self, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros(self.first_bucket[-1] * self.n_classes, dtype=np.int64)
         for batch in batches:
             np.add.at(counts, flattened(batch["slots"]), flattened(batch["counts"]))
@@ -83,14 +83,15 @@ class HistogramPass:
         rows = pa.record_batch([self.ranges.node[first_range].astype(np.int32), *lists], ["node", "slots", "counts"])
         return rows.filter(np.diff(offsets) > 0)
 
-    def _judge(self, batches) -> Iterator[pa.RecordBatch]:
+    def _decide(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The verdict on the nodes whose histograms this task receives."""
         counts = self._add_up(batches).reshape(-1, self.n_classes)
         buckets = np.flatnonzero(counts.any(axis=1))
         range_no = np.searchsorted(self.first_bucket, buckets, "right") - 1
         offset, own = buckets - self.first_bucket[range_no], counts[buckets].T.astype(float, order="C")
 
         text = self.is_text[range_no]
-        thresholds, remaining = self._judge_numbers(range_no[~text], offset[~text], own[:, ~text])
+        thresholds, remaining = self._weigh_thresholds(range_no[~text], offset[~text], own[:, ~text])
         subsets = [
             self._best_subset(range_no[members[0]], offset[members], own[:, members])
             for members in np.split(np.flatnonzero(text), run_starts(range_no[text]))[1:]
@@ -98,7 +99,8 @@ class HistogramPass:
         tables = pa.concat_tables([thresholds, pa.Table.from_pylist(subsets, CANDIDATES)]), remaining.table()
         yield pa.record_batch([_as_one_list(table) for table in tables], schema=_VERDICT)
 
-    def _judge_numbers(self, range_no: np.ndarray, offset: np.ndarray, own: np.ndarray) -> tuple[pa.Table, Ranges]:
+    def _weigh_thresholds(self, range_no: np.ndarray, offset: np.ndarray, own: np.ndarray) -> tuple[pa.Table, Ranges]:
+        """Weigh the buckets that hold rows, given by their range, their offset in it and their ``own`` counts."""
         ranges, rule = self.ranges, self.rule
         node, feature_no = ranges.node[range_no], ranges.feature_no[range_no]
         first = ranges.first[range_no] + offset * self.steps[range_no]
@@ -117,10 +119,10 @@ class HistogramPass:
         bound = comparable(rule.gain_bound(left[:, mixed], own[:, mixed], total[:, mixed]))
         kept = mixed[(bound >= comparable(reached[node[mixed]]) + rule.tolerance) & (bound > rule.min_gain)]
 
-        # Neighbouring buckets become one range, as long as a task can still sort it.
+        # Kept buckets merge into one range until one is skipped, the old range ends, or half a task's load is full.
         n_rows = own.sum(axis=0).astype(np.int64)
-        load = n_rows.cumsum() // max(self.max_range_rows // 2, 1)
-        starts = run_starts(kept - np.arange(len(kept)) + range_no[kept] + load[kept])
+        skipped, load = kept - np.arange(len(kept)), n_rows.cumsum() // max(self.max_range_rows // 2, 1)
+        starts = run_starts(skipped + range_no[kept] + load[kept])
         heads, tails = kept[starts], np.maximum.reduceat(kept, starts)
         sizes, before = np.add.reduceat(n_rows[kept], starts), left[:, heads] - own[:, heads]
         return settled, Ranges(node[heads], feature_no[heads], first[heads], last[tails], sizes, before)

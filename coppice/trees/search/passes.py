@@ -1,9 +1,4 @@
-"""The best split of many nodes at once, exact over every observed value.
-
-Sorting every feature of every node would shuffle the whole table many times over. Instead, histogram passes
-rule out nearly all values, and only the rest are shuffled and tried one by one. All open nodes of all trees
-share each pass, and nothing is collected but their verdicts.
-"""
+"""The passes over the training rows that one level of growth takes."""
 
 from __future__ import annotations
 
@@ -16,19 +11,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
-from coppice.trees import budgets
-from coppice.trees.examples import Examples
-from coppice.trees.frontier import CANDIDATES, Frontier
 from coppice.trees.gain import SplitRule, comparable, first_best
-from coppice.trees.narrowing import HistogramPass
-from coppice.trees.sweeping import SweepPass
+from coppice.trees.search import budgets
+from coppice.trees.search.examples import Examples
+from coppice.trees.search.frontier import CANDIDATES, Frontier
+from coppice.trees.search.narrowing import HistogramPass
+from coppice.trees.search.sweeping import SweepPass
 
 
 def count_classes(examples: Examples, frontier: Frontier) -> np.ndarray:
     """The sampled rows of each class (first axis) in each open node."""
     shape = (len(frontier.encoding.classes), len(frontier.positions))
 
-    def count(batches) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape, dtype=np.int64)
         for placed in frontier.place(batches):
             np.add.at(counts.ravel(), placed.classes.astype(np.int64) * shape[1] + placed.node, placed.weights)
@@ -73,6 +68,7 @@ def _search(examples: Examples, frontier: Frontier, totals: np.ndarray, rule: Sp
         settled, ranges = HistogramPass(frontier, ranges, step, totals, reached, rule).run(examples)
         np.maximum.at(reached, settled["node"].to_numpy(), settled["gain"].to_numpy())
         yield settled
+        # Another pass pays only if what is left fits a task's histograms in buckets at most half as wide.
         finer = math.ceil((ranges.last - ranges.first + 1).sum() * n_classes / budgets.HISTOGRAM_COUNTERS)
         if 2 * finer > step:
             break

@@ -14,11 +14,11 @@ from coppice.functions.impurity import with_split_scores
 from coppice.operators.classes import class_counts, count_names
 from coppice.operators.thresholds import best_candidates
 from coppice.plans.running import running_totals
-from coppice.trees import budgets
 from coppice.trees.arrays import flattened, run_starts
-from coppice.trees.examples import Examples
-from coppice.trees.frontier import CANDIDATES, Frontier, Ranges, threshold_candidates
 from coppice.trees.gain import SplitRule, every_threshold
+from coppice.trees.search import budgets
+from coppice.trees.search.examples import Examples
+from coppice.trees.search.frontier import CANDIDATES, Frontier, Ranges, threshold_candidates
 
 _FIELDS = ("range_no", "value", "class_no", "weight")
 _BUNDLES = "bundle int, range_no array<int>, value array<double>, class_no array<smallint>, weight array<smallint>"
@@ -48,7 +48,7 @@ class SweepPass:
             best = by_bundle.applyInArrow(lambda rows: self._sweep(rows), from_arrow_schema(CANDIDATES))
         return best.toArrow().cast(CANDIDATES)
 
-    def _gather(self, batches) -> Iterator[pa.RecordBatch]:
+    def _gather(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, n_pending = [], 0
         whole = self.ranges.last - self.ranges.first + 1
         for placed, feature_no, range_no in self.frontier.place_in_buckets(batches, self.ranges, whole):
@@ -78,6 +78,7 @@ class SweepPass:
         return threshold_candidates(node, self.ranges.feature_no[range_no], threshold, gain, left)
 
     def _sweep_across_tasks(self, values: DataFrame) -> DataFrame:
+        """The same search as DataFrame operations, which hold for ranges of any size."""
         ranges, names = self.ranges, count_names(len(self.totals))
         known = {"range_no": np.arange(len(ranges.node)), "node": ranges.node, "feature_no": ranges.feature_no}
         known |= {f"before_{name}": counts for name, counts in zip(names, ranges.before)}

@@ -10,15 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from coppice.functions.columns import quote
-from coppice.trees.examples import TreePlan, packed_examples
-from coppice.trees.frontier import Frontier
 from coppice.trees.gain import SplitRule
 from coppice.trees.grouped import fit_by_group
 from coppice.trees.growth import Level, TreeLimits
 from coppice.trees.model import NODE_KEY, TreeModel
 from coppice.trees.routing import Router
 from coppice.trees.scoring import route
-from coppice.trees.search import best_splits, count_classes
+from coppice.trees.search.examples import TreePlan, packed_examples
+from coppice.trees.search.frontier import Frontier
+from coppice.trees.search.passes import best_splits, count_classes
 
 _SPLIT_COLUMNS = ("n_rows", "feature", "threshold", "categories", "n_left", "decrease", "gain")
 

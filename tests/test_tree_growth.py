@@ -9,12 +9,13 @@ from hypothesis import strategies as st
 
 from coppice.operators.sampling import bootstrap_samples
 from coppice.plans.bounded import local_table
-from coppice.trees import budgets, growth, search
+from coppice.trees import growth
 from coppice.trees.gain import SplitRule
 from coppice.trees.grouped import fit_by_group
 from coppice.trees.growth import TreeLimits
 from coppice.trees.learners import DecisionTree, RandomForest
 from coppice.trees.model import TreeModel
+from coppice.trees.search import budgets, passes
 from coppice.trees.splits import best_split_per_feature, best_split_per_leaf
 from tests import brute_force
 from tests.brute_force import NODE_FIELDS, NUMERIC, SCHEMA, awkward_rows
@@ -100,7 +101,7 @@ def test_training_survives_the_loss_of_its_cached_blocks(spark, monkeypatch):
         blocks = spark._jsc.sc().env().blockManager().master()
         for rdd_id in spark._jsc.getPersistentRDDs().keySet():
             blocks.removeRdd(rdd_id, True)
-        return search.best_splits(*arguments)
+        return passes.best_splits(*arguments)
 
     forest, rows = RandomForest(num_trees=3, max_depth=2), table(spark, ROWS).repartition(5)
     undisturbed = forest.fit(rows, NUMERIC, key=["id"])
