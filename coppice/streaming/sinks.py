@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from coppice.plans.joins import join_on_equal
+from coppice.session import preferring
 from coppice.sources.folders import current_version, hadoop_path, publish
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -31,15 +32,9 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, interval:
     """
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    # A stream takes a copy of the session's settings when it starts. Those that the caller chose stand.
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+    # A stream takes its own copy of the session's settings when it starts.
+    with preferring(spark, _STATE_SETTINGS):
         return writer.start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 class SnapshotTable:

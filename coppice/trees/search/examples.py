@@ -25,12 +25,17 @@ from coppice.plans.balance import in_even_partitions
 from coppice.plans.bounded import collect_at_most
 from coppice.plans.lineage import cached
 from coppice.plans.long_form import approximate_quantiles, melt
+from coppice.session import preferring
 from coppice.trees.routing import Feature
 from coppice.trees.search import budgets
 
 MAX_CATEGORIES = 1_000_000
 
 _VALUES_PER_BLOCK = 2**18
+
+# Sent one at a time, blocks reach a task's Python half again as fast as in Spark's usual large batches.
+_BLOCK_BY_BLOCK = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 _SKETCHED_QUANTILES = 1024
 _SKETCHED_ROWS_PER_CELL = 128
 
@@ -150,7 +155,7 @@ def packed_examples(
     )
     samples = range(max(plan.sample_no for plan in plans) + 1)
     draws = [f"{bootstrap.draws_sql('_hash', samples)} as _draws"] if bootstrap else []
-    with ExitStack() as caches:
+    with preferring(rows.sparkSession, _BLOCK_BY_BLOCK), ExitStack() as caches:
         with cached(labelled):
             census = collect_at_most(row_counts(labelled, ["_label"]), MAX_CLASSES, "classes").sort_by("_label")
             encoding = _fit_encoding(labelled, census, features, text, plans, max_bins)
