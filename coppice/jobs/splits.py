@@ -66,6 +66,12 @@ def valid_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid.select("rule_id", "criterion", "n_left", "n_right", "gain")
 
 
+def best_proposed_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each account feature, the proposed split with the greatest Gini gain."""
+    best = _proposed(spark, data_dir).best(labelled_accounts(spark, data_dir), "defaulted", classes=OUTCOMES)
+    return best.select("feature", "rule_id", "n_left", "n_right", "gain")
+
+
 def split_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observed value of every measure as a candidate threshold, with the scans that hold it."""
     return thresholds.split_candidates(spread(read_table(spark, data_dir, "bean_scans").select(*MEASURES)), MEASURES)

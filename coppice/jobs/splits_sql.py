@@ -95,6 +95,10 @@ VALID_RULES = f"""
     join split_rules using (rule_id)
     where least(n_left, n_right) >= min_instances and round(gain, 9) >= min_gain"""
 
+BEST_RULES = f"""
+    select feature, rule_id, n_left, n_right, gain
+    from {best_of(f"{_RULE_SCORES} join split_rules using (rule_id)", "feature", ties="rule_id")}"""
+
 CANDIDATE_THRESHOLDS = f"""
     select feature, value + 0.0 as threshold, count(*) as n_rows
     from {long_form("bean_scans", MEASURES)} where not isnan(value) group by all"""

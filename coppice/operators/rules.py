@@ -10,13 +10,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.columns import array_literal
 from coppice.functions.impurity import CRITERIA, check_criterion, comparable_sql, with_split_scores
 from coppice.operators.classes import class_counts, count_names, distinct_classes, with_class_no
-from coppice.plans.bounded import collect_if_small
+from coppice.operators.partition import Split
+from coppice.operators.thresholds import best_candidates
+from coppice.plans.bounded import collect_if_small, local_table
 from coppice.plans.lineage import materialize
 from coppice.plans.long_form import melt, with_interval
 from coppice.plans.running import running_totals, total_names
@@ -36,6 +38,22 @@ class SplitRules:
     numeric: Sequence[str]
     text: Sequence[str]
 
+    @classmethod
+    def from_splits(
+        cls, spark: SparkSession, splits: Sequence[Split], min_instances: int = 1, min_gain: float = 0.0
+    ) -> SplitRules:
+        """Rules from splits held in memory, numbered by their position."""
+        records = [
+            (number, one.feature, one.threshold, None if one.threshold is not None else list(one.categories))
+            for number, one in enumerate(splits)
+        ]
+        rules = local_table(spark, records, "rule_id int, feature string, threshold double, categories array<string>")
+        return cls(
+            rules.withColumns({"min_instances": F.lit(min_instances), "min_gain": F.lit(min_gain)}),
+            numeric=sorted({one.feature for one in splits if one.threshold is not None}),
+            text=sorted({one.feature for one in splits if one.threshold is None}),
+        )
+
     def side_sizes(self, rows: DataFrame) -> DataFrame:
         """Per rule: whether it is ``usable`` and, if so, ``n_left``, ``n_right`` and ``n_neither`` (null values)."""
         amounts = [F.expr("count(value) as known"), F.expr("count(*) as n")]
@@ -73,6 +91,13 @@ class SplitRules:
             .select("rule_id", "criterion", *_SCORES)
         )
 
+    def best(
+        self, rows: DataFrame, label: str, criterion: str = "gini", classes: Sequence | None = None
+    ) -> DataFrame:
+        """Per ``feature``, the ``scores`` of the rule with the greatest gain; ties go to the lowest ``rule_id``."""
+        scored = self.rules.select("rule_id", "feature").join(self.scores(rows, label, criterion, classes), "rule_id")
+        return best_candidates(scored, ["feature"], ["rule_id"])
+
     def _class_sides(self, rows: DataFrame, label: str, classes: Sequence | None) -> tuple[DataFrame, list[str]]:
         classes = distinct_classes(rows, label) if classes is None else classes
         sides = self._left_and_total(with_class_no(rows, label, classes), ["class_no"], class_counts(len(classes)))

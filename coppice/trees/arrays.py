@@ -1,4 +1,4 @@
-"""Moving matrices in and out of Arrow list columns, and finding runs in sorted keys."""
+"""Small array helpers for the code that runs inside tasks."""
 
 from __future__ import annotations
 
@@ -22,6 +22,11 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return flattened(lists).reshape(len(lists), width)
 
 
+def pick(array: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """``array[positions]`` for positions known to be valid. Without the bounds check it takes half the time."""
+    return array.take(positions, mode="wrap")
+
+
 def run_starts(keys: np.ndarray) -> np.ndarray:
     """Where each run of equal keys begins. Keys are not negative."""
     return np.flatnonzero(np.diff(keys, prepend=-1))

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from coppice.functions.columns import quote
+from coppice.trees.arrays import pick
 
 
 @dataclass(frozen=True, eq=False)
@@ -87,16 +88,16 @@ class Router:
     def descend(self, matrix: np.ndarray, rows: np.ndarray, trees: np.ndarray | int) -> np.ndarray:
         """The position of the leaf that each of the given matrix rows reaches, in its own tree or in one."""
         values, row_starts = matrix.ravel(), rows * matrix.shape[1]
-        at = np.broadcast_to(self.roots[trees], rows.shape)
+        at = self.roots[trees]
         for _ in range(np.max(self.depths[trees], initial=0)):
-            tested = values.take(row_starts + self.feature_no.take(at))
-            goes_left = tested <= self.threshold.take(at)
+            tested = pick(values, row_starts + pick(self.feature_no, at))
+            goes_left = tested <= pick(self.threshold, at)
             if len(self.listed) > 1:
-                keys = tested + self.category_base.take(at)
+                keys = tested + pick(self.category_base, at)
                 known = np.flatnonzero(~np.isnan(keys))
                 goes_left[known] = self.listed[np.searchsorted(self.listed, keys[known])] == keys[known]
-            at = self.right.take(at) - goes_left
-        return at
+            at = pick(self.right, at) - goes_left
+        return np.broadcast_to(at, rows.shape)
 
 
 def _right_children(tree_no: np.ndarray, node_no: np.ndarray, splits: np.ndarray) -> np.ndarray:

@@ -27,7 +27,7 @@ from coppice.functions.columns import (
 )
 from coppice.plans.bounded import broadcast_if_small
 from coppice.plans.lineage import materialize
-from coppice.trees.arrays import as_lists, as_matrix
+from coppice.trees.arrays import as_lists, as_matrix, pick
 from coppice.trees.model import DEPTH_SQL, NODE_KEY, TreeModel
 from coppice.trees.routing import Feature, Router, feature_matrix
 
@@ -144,7 +144,7 @@ def _leaf_values(model: TreeModel, by_node: np.ndarray, sql_type: str) -> Column
 
     def descend(*columns: pa.Array) -> pa.Array:
         matrix, rows = feature_matrix(features, columns), np.arange(len(columns[0]))
-        leaves = [by_node.take(router.descend(matrix, rows, tree)) for tree in range(len(router.roots))]
+        leaves = [pick(by_node, router.descend(matrix, rows, tree)) for tree in range(len(router.roots))]
         return as_lists(np.column_stack(leaves))
 
     return F.arrow_udf(descend, f"array<{sql_type}>")(*(F.expr(feature.sql) for feature in features))
@@ -173,7 +173,7 @@ def _plurality(ballots: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndar
     slots = rows[:, None] * (n_classes + 1) + (ballots - ABSTAIN)
     tally = np.bincount(slots.ravel(), minlength=len(rows) * (n_classes + 1)).astype(np.int32).reshape(len(rows), -1)
     tally[:, 0] = 0
-    return ballots[rows, tally.take(slots).argmax(axis=1)], tally[:, 1:]
+    return ballots[rows, pick(tally.ravel(), slots).argmax(axis=1)], tally[:, 1:]
 
 
 def _route_by_joins(rows: DataFrame, model: TreeModel) -> DataFrame:

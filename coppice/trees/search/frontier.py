@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from coppice.trees.arrays import as_lists, as_matrix
+from coppice.trees.arrays import as_lists, as_matrix, pick
 from coppice.trees.gain import first_best
 from coppice.trees.routing import Router
 from coppice.trees.search.examples import Block, Encoding, TreePlan
@@ -117,9 +117,9 @@ class Frontier:
                 weights = block.weights[self.plans[plan_no].sample_no]
                 rows = np.flatnonzero(weights > 0)
                 trees = block.groups[rows] * len(self.plans) + plan_no if is_grouped else plan_no
-                node = open_node.take(self.router.descend(block.values, rows, trees))
+                node = pick(open_node, self.router.descend(block.values, rows, trees))
                 rows, node = rows[node >= 0], node[node >= 0]
-                yield Placed(block, plan_no, rows, node, block.classes.take(rows), weights.take(rows).astype(np.int64))
+                yield Placed(block, plan_no, rows, node, block.classes[rows], weights[rows].astype(np.int64))
 
     def place_in_buckets(
         self, batches: Iterator[pa.RecordBatch], ranges: Ranges, steps: np.ndarray
@@ -139,10 +139,10 @@ class Frontier:
         bucket_of[range_start.repeat(sizes) + within] = first_bucket.repeat(sizes) + within // steps.repeat(sizes)
 
         for placed in self.place(batches):
-            start = node_start.take(placed.node)
+            start = pick(node_start, placed.node)
             for feature_no in np.flatnonzero(widths[placed.plan_no]):
-                cells = start + placed.block.cells[feature_no].take(placed.rows)
-                yield placed, feature_no, bucket_of[feature_start[placed.plan_no, feature_no] :].take(cells)
+                cells = start + pick(placed.block.cells[feature_no], placed.rows)
+                yield placed, feature_no, pick(bucket_of[feature_start[placed.plan_no, feature_no] :], cells)
 
 
 def _starts(sizes: np.ndarray) -> np.ndarray:

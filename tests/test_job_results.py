@@ -55,6 +55,7 @@ STATEMENTS = {
     splits.gini_split_stats: splits_sql.RULE_GINI_SCORES,
     splits.entropy_split_stats: splits_sql.RULE_ENTROPY_SCORES,
     splits.valid_splits: splits_sql.VALID_RULES,
+    splits.best_proposed_splits: splits_sql.BEST_RULES,
     splits.split_candidates: splits_sql.CANDIDATE_THRESHOLDS,
     splits.information_gain_curve: splits_sql.MAJOR_AXIS_GAIN_CURVE,
     splits.best_threshold_per_feature: splits_sql.BEST_MEASURE_THRESHOLDS,

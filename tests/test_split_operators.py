@@ -87,6 +87,13 @@ def test_rules(spark, monkeypatch, many_slices, gaps, small):
         rules.valid(gaps, "label", ["variance"])
 
 
+def test_splits_given_in_memory_are_scored_and_the_first_best_wins(spark, alternating):
+    rules = SplitRules.from_splits(spark, [Split("x", threshold) for threshold in (30, 40, 10, 50)], min_instances=2)
+    assert_same_rows(rules.best(alternating, "label").select("feature", "rule_id", "gain"), [("x", 1, 0.08)])
+    valid = rules.valid(alternating, "label", ["gini"]).select("rule_id", "left_impurity", "right_impurity")
+    assert_same_rows(valid, [(0, 4 / 9, 0.5)])
+
+
 def test_subsets_are_listed_for_features_with_few_categories(spark, categories):
     found = subsets.category_subsets(categories, ["c"]).selectExpr("mask", "concat_ws('', categories)", "n_rows")
     expected = [(1, "a", 2), (2, "b", 9), (3, "ab", 11), (4, "c", 4), (5, "ac", 6), (6, "bc", 13), (7, "abc", 15)]
