@@ -41,27 +41,36 @@ def fit_by_group(
     census = collect_at_most(counts.groupBy("_label").agg(F.expr("sum(n_rows) as n")), MAX_CLASSES, "classes")
     classes, n_rows = census["_label"].sort().combine_chunks(), sum(census["n"].to_pylist())
 
-    limit = min(budgets.task_rows(len(classes)), budgets.task_rows(len(features)))
+    limit = budgets.group_rows(rows.sparkSession, n_rows, max(len(classes), len(features)))
     large = counts.groupBy(*groups).agg(F.expr("sum(n_rows) as _n")).where(f"_n > {limit}").drop("_n")
-    large_trees = []
-    if n_large := large.count():
-        numbered = materialize(with_position(large, [], groups, "_group_no"))
-        tagged = join_on_equal(labelled, broadcast_if_small(numbered), by, "left")
-        large_trees = _fit_large_groups(tagged.where("_group_no is not null"), numbered, n_large, features, limits)
-        labelled = tagged.where("_group_no is null").drop("_group_no")
+    n_large = large.count()
+    if n_large == 0:
+        return _fit_small_groups(labelled, n_rows, by, features, classes, limits)
+
+    numbered = materialize(with_position(large, [], groups, "_group_no"))
+    tagged = join_on_equal(labelled, broadcast_if_small(numbered), by, "left")
+    small_trees = _fit_small_groups(tagged.where("_group_no is null"), n_rows, by, features, classes, limits)
+    large_trees = _fit_large_groups(tagged.where("_group_no is not null"), numbered, n_large, features, limits)
+    return reduce(DataFrame.unionByName, large_trees, small_trees)
+
+
+def _fit_small_groups(
+    rows: DataFrame, n_rows: int, by: Sequence[str], features: Sequence[str], classes: pa.Array, limits: TreeLimits
+) -> DataFrame:
+    """Hash whole groups into bundles of about half a task's load, since a call per group would cost too much."""
 
     def fit_bundle(bundle: pa.Table) -> pa.Table:
         return _fit_side_by_side(bundle, by, features, classes, limits)
 
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_bundles = max(cores, 2 * math.ceil(n_rows / limit))
-    small_trees = (
-        labelled.withColumn("_bundle", F.expr(f"int(pmod(xxhash64({', '.join(groups)}), {n_bundles}))"))
+    n_bundles = max(cores, 2 * math.ceil(n_rows / budgets.task_rows(max(len(classes), len(features)))))
+    schema = from_arrow_schema(fit_bundle(to_arrow_schema(rows.schema).empty_table()).schema)
+    return (
+        rows.withColumn("_bundle", F.expr(f"int(pmod(xxhash64({', '.join(map(quote, by))}), {n_bundles}))"))
         .repartitionById(budgets.tasks_for(n_bundles, cores), "_bundle")
         .groupBy("_bundle")
-        .applyInArrow(fit_bundle, from_arrow_schema(fit_bundle(to_arrow_schema(labelled.schema).empty_table()).schema))
+        .applyInArrow(fit_bundle, schema)
     )
-    return reduce(DataFrame.unionByName, large_trees, small_trees)
 
 
 def _fit_large_groups(

@@ -36,9 +36,15 @@ def block_tasks(spark: SparkSession, n_values: int) -> int:
     return cores * (1 + n_values // (VALUES_PER_TASK * cores))
 
 
-def task_rows(n_classes: int) -> int:
-    """The most values that one task sorts at a time."""
-    return max(1, SWEEP_COUNTERS // max(n_classes, 8))
+def task_rows(width: int) -> int:
+    """The most rows that one task sorts at a time, if it needs ``width`` numbers for each."""
+    return max(1, SWEEP_COUNTERS // max(width, 8))
+
+
+def group_rows(spark: SparkSession, n_rows: int, width: int) -> int:
+    """The largest group whose tree one task grows: more than ``task_rows`` only if that holds up no stage."""
+    small_share = n_rows // (4 * spark.sparkContext.defaultParallelism)
+    return min(max(small_share, task_rows(width)), 4 * task_rows(width))
 
 
 def can_sweep(spark: SparkSession, n_values: int, largest_range: int, n_classes: int) -> bool:
