@@ -33,7 +33,8 @@ def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_coverage_by_lot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lot, how many scans have a label, a blank one or none, and so how many training will lose."""
-    scans, labels = read_table(spark, data_dir, "bean_scans"), read_table(spark, data_dir, "bean_labels")
+    scans = read_table(spark, data_dir, "bean_scans")
+    labels = read_table(spark, data_dir, "bean_labels")
     return labelling.label_coverage(scans, labels, "scan_id", "variety", ["lot_id"])
 
 

@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coppice.jobs.common import distinct_scans, labelled_scans, output_folder, stored_model
+from coppice.jobs.common import distinct_scans, known_labels, labelled_scans, output_folder, stored_model
+from coppice.operators.labelling import attach_labels
 from coppice.operators.metrics import WEIGHTED_METRICS
 from coppice.plans.balance import spread
 from coppice.sources.folders import store_table
@@ -55,13 +56,11 @@ def score_default_probability(spark: SparkSession, data_dir: str, model: str = "
 
 def node_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, impurity, majority and hits of every node of the bean tree and forest, on the current scans."""
-    scans = labelled_scans(spark, data_dir)
-
-    def measured(name: str) -> DataFrame:
-        nodes = inspection.node_statistics(scans, stored_model(spark, data_dir, name))
-        return nodes.withColumn("model_name", F.lit(name))
-
-    both = measured("bean_tree").unionByName(measured("bean_forest"))
+    tree, forest = (
+        _measured_nodes(spark, data_dir, name).withColumn("model_name", F.lit(name))
+        for name in ("bean_tree", "bean_forest")
+    )
+    both = tree.unionByName(forest)
     return both.select("model_name", "tree_no", "node_no", "n_rows", "impurity", "majority", "n_correct")
 
 
@@ -102,5 +101,9 @@ def forest_size_curve(spark: SparkSession, data_dir: str, model: str = "bean_for
     return evaluation.size_curve(scans, stored_model(spark, data_dir, model), FOREST_SIZES)
 
 
-def _measured_nodes(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
-    return inspection.node_statistics(labelled_scans(spark, data_dir), stored_model(spark, data_dir, model))
+def _measured_nodes(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scans are routed before they meet their labels, so that the join moves leaf numbers and not measures."""
+    model = stored_model(spark, data_dir, name)
+    leaves = scoring.with_leaves(read_table(spark, data_dir, "bean_scans"), model).select("scan_id", "leaves")
+    labelled = attach_labels(leaves, known_labels(spark, data_dir), "scan_id", "label", "inner")
+    return inspection.statistics_from_leaves(labelled, model)

@@ -92,13 +92,15 @@ def best_threshold_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_threshold_approx(spark: SparkSession, data_dir: str, tolerance: float = 0.005) -> DataFrame:
     """For each measure, a threshold whose gain is provably within ``tolerance`` of the best."""
-    scans, rule = spread(labelled_scans(spark, data_dir)), SplitRule(tolerance=tolerance)
+    scans = spread(labelled_scans(spark, data_dir))
+    rule = SplitRule(tolerance=tolerance)
     return splits.best_split_per_feature(scans, MEASURES, rule=rule).select(*_BEST_THRESHOLD)
 
 
 def rank_features_by_gain_ratio(spark: SparkSession, data_dir: str, min_side: int = 10) -> DataFrame:
     """The numeric account features, ranked by the gain ratio of their best threshold."""
-    accounts, rule = spread(labelled_accounts(spark, data_dir)), SplitRule("entropy", min_child_rows=min_side)
+    accounts = spread(labelled_accounts(spark, data_dir))
+    rule = SplitRule("entropy", min_child_rows=min_side)
     best = splits.best_split_per_feature(accounts, ACCOUNT_NUMERIC, "defaulted", rule)
     column_no = F.array_position(array_literal(ACCOUNT_NUMERIC, "string"), F.col("feature"))
     ranked = with_position(best, [], [F.expr(comparable_sql("gain")).desc(), column_no], "position")
@@ -130,14 +132,16 @@ def best_subset_by_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_split_per_lot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lot's best split over all measures, or null where none gains more than 0.01."""
-    scans, limits = labelled_scans(spark, data_dir, ["lot_id", *MEASURES]), TreeLimits(min_instances_per_node=0)
+    scans = labelled_scans(spark, data_dir, ["lot_id", *MEASURES])
+    limits = TreeLimits(min_instances_per_node=0)
     best = splits.best_split_per_group(scans, ["lot_id"], MEASURES, "label", limits)
     return best.select("lot_id", "n_rows", "feature", "threshold", "n_left", "gain")
 
 
 def best_split_per_leaf(spark: SparkSession, data_dir: str, model: str = "bean_forest") -> DataFrame:
     """The split by which each leaf of a stored forest would grow next on the current scans."""
-    scans, forest = spread(labelled_scans(spark, data_dir)), stored_model(spark, data_dir, model)
+    scans = spread(labelled_scans(spark, data_dir))
+    forest = stored_model(spark, data_dir, model)
     best = splits.best_split_per_leaf(scans, forest, MEASURES, "label", TreeLimits())
     return best.select("tree_no", "node_no", "n_rows", "feature", "threshold", "gain")
 

@@ -27,7 +27,8 @@ def stream_score_requests(
 ) -> DataFrame:
     """Classify each arriving request once with the stored bean forest, and quarantine the unusable ones."""
     folder = stream_folder(spark, "stream_score_requests", output)
-    requests, forest = stream_table(spark, data_dir, "score_requests"), stored_model(spark, data_dir, "bean_forest")
+    requests = stream_table(spark, data_dir, "score_requests")
+    forest = stored_model(spark, data_dir, "bean_forest")
     start_scoring(requests, forest, MEASURES, folder, interval).awaitTermination()
     answers = spark.read.schema("request_id bigint, prediction string, votes int, outcome string")
     return answers.parquet(f"{folder}/answers").where("outcome = 'scored'").drop("outcome")
@@ -38,7 +39,8 @@ def stream_prediction_counts(
 ) -> DataFrame:
     """Count the bean tree's predictions per day and scanner as requests arrive, to watch the class mix."""
     folder = stream_folder(spark, "stream_prediction_counts", output)
-    requests, tree = stream_table(spark, data_dir, "score_requests"), stored_model(spark, data_dir, "bean_tree")
+    requests = stream_table(spark, data_dir, "score_requests")
+    tree = stored_model(spark, data_dir, "bean_tree")
     start_prediction_counts(requests, tree, MEASURES, ["scanner"], folder, interval).awaitTermination()
     return _snapshot(spark, f"{folder}/counts", "sent_day date, scanner string, prediction string, n_requests bigint")
 

@@ -118,7 +118,8 @@ def train_forest_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_out_of_bag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled scan's prediction by the trees that never saw it: an error estimate without a hold-out set."""
-    scans, forest = distinct_scans(spark, data_dir).join(known_labels(spark, data_dir), "scan_id"), RandomForest()
+    scans = distinct_scans(spark, data_dir).join(known_labels(spark, data_dir), "scan_id")
+    forest = RandomForest()
     scored = predict_out_of_bag(scans, forest.fit(scans, MEASURES, key=["scan_id"]), forest, ["scan_id"])
     return scored.selectExpr("scan_id", "label as variety", "n_trees", "prediction")
 
@@ -141,7 +142,8 @@ def preprocess_train_prune_evaluate(
     folder = output_folder(spark, data_dir, "preprocess_train_prune_evaluate", output)
     train, test = train_and_test(with_subset(labelled_accounts(spark, data_dir), ["account_id"]))
     binner = FeatureBinner.fit(train, ACCOUNT_CONTINUOUS, ACCOUNT_ORDERED, GENERAL_TEXT)
-    train, test = binner.transform(spread(train), masks=False), binner.transform(test, masks=False)
+    train = binner.transform(spread(train), masks=False)
+    test = binner.transform(test, masks=False)
 
     bins, unordered = ([f"{name}_bin" for name in names] for names in (GENERAL_FEATURES, GENERAL_TEXT))
     learner = DecisionTree(max_depth=6, min_info_gain=0.001, min_child_instances=10)

@@ -99,7 +99,8 @@ class EqualFrequencyBins:
             if not bins:
                 return str(below)
             half = len(bins) // 2
-            upper, lower = search(bins[half + 1 :], bins[half].bin_no), search(bins[:half], below)
+            upper = search(bins[half + 1 :], bins[half].bin_no)
+            lower = search(bins[:half], below)
             return f"if({quote(feature)} >= {number_sql(bins[half].start)}, {upper}, {lower})"
 
         return search([one for one in self.bins[feature] if one.bin_no > 0], 0)

@@ -60,7 +60,9 @@ class Dictionary:
         By its number of values, a feature is looked up in a constant array, a broadcast or a shuffle join.
         """
         rows = rows.drop(*names)
-        columns, scanned, value_type = [*rows.columns, *names], {}, type_of(self.entries, "value")
+        columns = [*rows.columns, *names]
+        scanned = {}
+        value_type = type_of(self.entries, "value")
         for feature_no, (feature, name) in enumerate(zip(self.features, names, strict=True)):
             own = self._held.filter(pc.field("feature_no") == feature_no)
             if feature_no in self._too_large:

@@ -36,7 +36,8 @@ def look_up(rows: DataFrame, entries: DataFrame, key: str, how: str = "left", ma
     if not hot_keys:
         return join(rows, entries, [key], how)
 
-    n_salts, value = 4 * rows.sparkSession.sparkContext.defaultParallelism, F.col(quote(key))
+    n_salts = 4 * rows.sparkSession.sparkContext.defaultParallelism
+    value = F.col(quote(key))
     is_hot = F.when(value.isNull(), None in hot_keys).otherwise(value.isin(hot_keys))
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
     copied = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))

@@ -62,32 +62,42 @@ def _with_numbers(requests: DataFrame, names: Sequence[str], payload: str) -> Da
     One parse into doubles settles every payload in which the names hold numbers or nothing. The others are
     parsed again as variants, which tell a number from the other JSON types.
     """
-
-    def parse(text: str, schema: str) -> str:
-        return f"from_json({text}, {text_sql(schema)}, {_STRICT_JSON})"
-
-    def parse_pair(fields: Iterable[str]) -> str:
-        wrapped = f"""concat('{{"pair":[', {payload}, ',{{"_digest":"', _digest, '"}}]}}')"""
-        return parse(wrapped, f"pair array<struct<{', '.join([*fields, '_digest string'])}>>, _error string")
-
-    def is_object(parsed: str) -> str:
-        alone = f"size({parsed}.pair) = 2 and get({parsed}.pair, 1)._digest = _digest"
-        return f"({parsed}._error is null and {alone} and get({parsed}.pair, 0) is not null)"
-
-    variants = parse(payload, ", ".join(f"{name} variant" for name in names))
-    number = f"if(substring_index(schema_of_variant(_v), '(', 1) in {_NUMBER_TYPES}, double(_v), null)"
-    numbers = f"""case
-        when {is_object("_quick")} then array({", ".join(f"get(_quick.pair, 0).{name}" for name in names)})
-        when exists(array({parse_pair([])}), _plain -> {is_object("_plain")}) then transform(
-            array({variants}),
-            _all -> transform(array({", ".join(f"_all.{name}" for name in names)}), _v -> {number}))[0]
-        end"""
+    wrapped = f"""concat('{{"pair":[', {payload}, ',{{"_digest":"', _digest, '"}}]}}')"""
+    as_doubles = _parse_sql(wrapped, _pair_schema([f"{name} double" for name in names]))
+    syntax_only = _parse_sql(wrapped, _pair_schema([]))
+    as_variants = _parse_sql(payload, ", ".join(f"{name} variant" for name in names))
+
+    doubles = ", ".join(f"get(_doubles.pair, 0).{name}" for name in names)
+    variants = ", ".join(f"_variants.{name}" for name in names)
+    if_number = f"if(substring_index(schema_of_variant(_v), '(', 1) in {_NUMBER_TYPES}, double(_v), null)"
+    numbers = (
+        f"case when {_is_lone_object_sql('_doubles')} then array({doubles})"
+        f" when {_is_lone_object_sql('_syntax')} then transform(array({variants}), _v -> {if_number}) end"
+    )
     # Exploding an array of one keeps the optimizer from repeating a parse wherever its result is used.
     return (
         requests.selectExpr("*", f"md5({payload}) as _digest")
-        .selectExpr("*", f"{parse_pair(f'{name} double' for name in names)} as _quick")
+        .selectExpr("*", f"{as_doubles} as _doubles")
+        .selectExpr(
+            "*",
+            f"if(_doubles._error is null, null, {syntax_only}) as _syntax",
+            f"if(_doubles._error is null, null, {as_variants}) as _variants",
+        )
         .selectExpr("*", f"explode(array({numbers})) as _numbers")
         .selectExpr(
             "*", "_numbers is not null as _is_object", *(f"_numbers[{at}] as {name}" for at, name in enumerate(names))
         )
     )
+
+
+def _parse_sql(text: str, schema: str) -> str:
+    return f"from_json({text}, {text_sql(schema)}, {_STRICT_JSON})"
+
+
+def _pair_schema(fields: Sequence[str]) -> str:
+    return f"pair array<struct<{', '.join([*fields, '_digest string'])}>>, _error string"
+
+
+def _is_lone_object_sql(parsed: str) -> str:
+    alone = f"size({parsed}.pair) = 2 and get({parsed}.pair, 1)._digest = _digest"
+    return f"({parsed}._error is null and {alone} and get({parsed}.pair, 0) is not null)"

@@ -63,8 +63,11 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the data folder. Its schema is declared, so no job is needed to infer it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A table of the data folder with the columns that its files have.
+
+    Under a declared schema a column that the files lack would read as null, and a model would score on it.
+    """
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = 2**36) -> DataFrame:

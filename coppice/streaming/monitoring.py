@@ -24,7 +24,8 @@ def start_running_metrics(
     Only the metrics of the groups that a batch touches are computed again, however late its rows are.
     """
     counts = confusion(first_arrivals(scored.select(key, *by, "label", "prediction"), key), by=by)
-    cells, metrics = SnapshotTable(f"{folder}/confusion"), SnapshotTable(f"{folder}/metrics")
+    cells = SnapshotTable(f"{folder}/confusion")
+    metrics = SnapshotTable(f"{folder}/metrics")
 
     def store(changed: DataFrame, batch_id: int) -> None:
         with cached(changed):

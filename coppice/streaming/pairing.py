@@ -31,7 +31,8 @@ def pair_with_labels(
         features = first_arrivals(features, key)
     else:
         delay = f"{max_lateness // timedelta(microseconds=1)} microseconds"
-        features, labels = first_arrivals(features, key, (feature_time, delay)), labels.withWatermark(label_time, delay)
+        features = first_arrivals(features, key, (feature_time, delay))
+        labels = labels.withWatermark(label_time, delay)
     stamped, labelled = quote(feature_time), quote(label_time)
     # Spark reads from the interval when state may go. Adding days follows local clock changes, so it gets a
     # day to spare and the exact test is on microseconds.

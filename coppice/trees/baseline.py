@@ -98,7 +98,8 @@ class BaselineModel:
         vectors = rows.withColumn("_vector", array_to_vector("features"))
         columns = {"featuresCol": "_vector", "probabilityCol": "_shares", "rawPredictionCol": "", "predictionCol": ""}
         scored = self.classifier.transform(vectors, {self.classifier.getParam(k): v for k, v in columns.items()})
-        classes, best = array_literal(self.classes, self.label_type), F.array_max("_shares")
+        classes = array_literal(self.classes, self.label_type)
+        best = F.array_max("_shares")
         outcome = {
             "prediction": F.element_at(classes, F.array_position("_shares", best).cast("int")),
             "probability": best,

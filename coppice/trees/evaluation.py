@@ -17,7 +17,8 @@ from coppice.plans.bounded import local_table
 from coppice.trees.learners import RandomForest
 from coppice.trees.model import TreeModel
 from coppice.trees.pruning import truncate
-from coppice.trees.scoring import ABSTAIN, early_winners, predict, with_ballots, with_outcome
+from coppice.trees.scoring import predict, with_ballots, with_outcome
+from coppice.trees.voting import ABSTAIN, early_winners
 
 MODELS_PER_PASS = 8
 
@@ -60,7 +61,9 @@ def predict_out_of_bag(rows: DataFrame, model: TreeModel, forest: RandomForest,
 def size_curve(rows: DataFrame, model: TreeModel, sizes: Sequence[int], label: str = "label") -> DataFrame:
     """Per ``n_trees`` in ``sizes``, how many labelled rows the trees numbered below it get right, in one pass."""
     labelled, ballots = with_ballots(rows.where(f"{quote(label)} is not null"), model)
-    winners = early_winners(ballots, model, [bisect_left(model.tree_nos, size) for size in sizes])
+    n_voters = [bisect_left(model.tree_nos, size) for size in sizes]
+    class_nos = early_winners(ballots, len(model.tree_nos), len(model.classes), n_voters)
+    winners = F.transform(class_nos, lambda class_no: F.get(model.class_array(), class_no))
     points = ", ".join(
         f"struct({size} as n_trees, count(*) as n_rows, count_if(_winners[{number}] = {quote(label)}) as n_correct)"
         for number, size in enumerate(sizes)

@@ -39,7 +39,8 @@ def fit_by_group(
     labelled = rows.where(f"{quote(label)} is not null").selectExpr(*groups, *values, f"{quote(label)} as _label")
     counts = materialize(row_counts(labelled, [*by, "_label"]))
     census = collect_at_most(counts.groupBy("_label").agg(F.expr("sum(n_rows) as n")), MAX_CLASSES, "classes")
-    classes, n_rows = census["_label"].sort().combine_chunks(), sum(census["n"].to_pylist())
+    classes = census["_label"].sort().combine_chunks()
+    n_rows = sum(census["n"].to_pylist())
 
     limit = budgets.group_rows(rows.sparkSession, n_rows, max(len(classes), len(features)))
     large = counts.groupBy(*groups).agg(F.expr("sum(n_rows) as _n")).where(f"_n > {limit}").drop("_n")
@@ -77,12 +78,14 @@ def _fit_large_groups(
     rows: DataFrame, numbered: DataFrame, n_groups: int, features: Sequence[str], limits: TreeLimits
 ) -> Iterator[DataFrame]:
     """Grow as many groups' trees together as one model can hold, and the others in further batches."""
-    size, plans = max(1, budgets.GROUPED_NODES >> (limits.max_depth + 1)), [TreePlan(range(len(features)))]
+    size = max(1, budgets.GROUPED_NODES >> (limits.max_depth + 1))
+    plans = [TreePlan(range(len(features)))]
     rows = rows.selectExpr("*", f"_group_no div {size} as _batch")
     if n_groups > size:
         rows = materialize_by(rows, "_batch")
     for batch in range(math.ceil(n_groups / size)):
-        own, group_no = rows.where(f"_batch = {batch}"), F.expr(f"_group_no % {size}")
+        own = rows.where(f"_batch = {batch}")
+        group_no = F.expr(f"_group_no % {size}")
         with packed_examples(own, features, "_label", plans, group_no=group_no) as examples:
             nodes = grow(examples, plans, limits, min(size, n_groups - batch * size))
         trees = rows.sparkSession.createDataFrame(nodes).withColumn("_group_no", F.expr(f"tree_no + {batch * size}L"))
@@ -130,5 +133,7 @@ def _choose_splits(level: Level, node: np.ndarray, values: np.ndarray, class_no:
         winners = first_best(gain, owner)
         winners = winners[gain[winners] > best[owner[winners]]]
         improved = owner[winners]
-        best[improved], level.feature_no[improved] = gain[winners], feature_no
-        level.threshold[improved], level.left[:, improved] = threshold[winners], left[:, winners]
+        best[improved] = gain[winners]
+        level.feature_no[improved] = feature_no
+        level.threshold[improved] = threshold[winners]
+        level.left[:, improved] = left[:, winners]

@@ -78,7 +78,8 @@ class Level:
     def accept(self, searched: np.ndarray, winners: pa.Table, encoding: Encoding) -> None:
         """Record the ``best_splits`` of some of the level's nodes."""
         nodes = searched[winners["node"].to_numpy()]
-        self.feature_no[nodes], self.threshold[nodes] = winners["feature_no"], winners["threshold"]
+        self.feature_no[nodes] = winners["feature_no"]
+        self.threshold[nodes] = winners["threshold"]
         self.left[:, nodes] = as_matrix(winners["left"], len(self.totals)).T
         for node, codes in zip(nodes, winners["codes"].to_pylist()):
             if codes is not None:

@@ -12,7 +12,7 @@ from coppice.functions.impurity import class_term_sql
 from coppice.operators.classes import row_counts
 from coppice.plans.bounded import local_table
 from coppice.trees.model import DEPTH_SQL, NODE_COLUMNS, NODE_KEY, TreeModel
-from coppice.trees.scoring import route
+from coppice.trees.scoring import explode_leaves, with_leaves
 
 
 def summarize_trees(nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -30,13 +30,20 @@ def node_statistics(rows: DataFrame, model: TreeModel, label: str = "label") ->
     """The model's node table, with the statistics of the labelled rows that reach each node.
 
     Adds ``n_rows``, their Gini ``impurity`` and ``majority`` class, ``n_correct`` for the stored prediction, and
-    in splitting nodes the Gini ``decrease``. Rows are counted only at their leaves; it is those counts that
-    are then passed up to the ancestors.
+    in splitting nodes the Gini ``decrease``.
     """
-    labelled = rows.withColumn("_label", F.col(quote(label))).where("_label is not null")
+    return statistics_from_leaves(with_leaves(rows, model), model, label)
+
+
+def statistics_from_leaves(rows: DataFrame, model: TreeModel, label: str = "label") -> DataFrame:
+    """``node_statistics`` of rows that have their ``leaves`` already, and so need no features any more.
+
+    Rows are counted only at their leaves; it is those counts that are then passed up to the ancestors.
+    """
+    labelled = rows.selectExpr("leaves", f"{quote(label)} as _label").where("_label is not null")
     in_node = "over (partition by tree_no, node_no)"
     by_class = (
-        row_counts(route(labelled, model), [*NODE_KEY, "_label"])
+        row_counts(explode_leaves(labelled, model), [*NODE_KEY, "_label"])
         .selectExpr("*", f"explode(sequence(0, {DEPTH_SQL})) as steps_up")
         .selectExpr(
             "tree_no",

@@ -105,7 +105,8 @@ class RandomForest(Learner):
         if key is None:
             content = [*features, label]
             require_columns(rows, content, "training")
-            rows, key = expand_copies(count_copies(rows.select(*map(quote, content)), content)), [*content, "copy_no"]
+            rows = expand_copies(count_copies(rows.select(*map(quote, content)), content))
+            key = [*content, "copy_no"]
         plans = self.tree_plans(rows.sparkSession, len(features))
         return self.fit_plans(rows, features, label, plans, unordered, self.bootstrap(key))
 

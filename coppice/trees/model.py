@@ -14,9 +14,10 @@ from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coppice.functions.columns import array_literal, type_of
 from coppice.operators.classes import MAX_CLASSES
 from coppice.plans.bounded import collect_at_most, from_arrow
 from coppice.sources.folders import load_table, store_table
@@ -81,6 +82,10 @@ class TreeModel:
         nodes = self.nodes.select(*NODE_COLUMNS)
         return nodes if self.held is None else F.broadcast(nodes)
 
+    def class_array(self) -> Column:
+        """``classes`` as a constant array of the label's type."""
+        return array_literal(self.classes, type_of(self.nodes, "prediction"))
+
     @cached_property
     def tree_nos(self) -> list[int]:
         """The trees in voting order."""

@@ -71,7 +71,8 @@ class Router:
         # The categories of all nodes share one sorted list of keys: the node's base plus the category's code.
         stride = max((len(feature.categories) for feature in features if feature.is_text), default=0)
         category_base = np.where(by_category, np.arange(len(node_no)) * float(stride), np.nan)
-        feature_no, listed = np.zeros(len(node_no), dtype=np.int64), [[np.inf]]
+        feature_no = np.zeros(len(node_no), dtype=np.int64)
+        listed = [[np.inf]]
         for number, feature in enumerate(features):
             named = pc.equal(nodes["feature"], feature.name).fill_null(False).to_numpy()
             testing = np.flatnonzero(named & (by_category == feature.is_text))

@@ -16,22 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.columns import (
-    array_literal,
-    branching_sql,
-    number_sql,
-    quote,
-    require_columns,
-    text_sql,
-    type_of,
-)
+from coppice.functions.columns import array_literal, branching_sql, number_sql, quote, require_columns, text_sql
 from coppice.plans.bounded import broadcast_if_small
 from coppice.plans.lineage import materialize
-from coppice.trees.arrays import as_lists, as_matrix, pick
+from coppice.trees.arrays import as_lists, pick
 from coppice.trees.model import DEPTH_SQL, NODE_KEY, TreeModel
 from coppice.trees.routing import Feature, Router, feature_matrix
+from coppice.trees.voting import with_count
 
-ABSTAIN = -1
+# Planning a larger expression takes longer than it saves.
 MAX_EXPRESSION_NODES = 1023
 
 
@@ -55,15 +48,24 @@ def vote_shares(rows: DataFrame, model: TreeModel) -> DataFrame:
     return votes.where("votes > 0").selectExpr("*", f"votes / {len(model.tree_nos)} as share")
 
 
+def with_leaves(rows: DataFrame, model: TreeModel) -> DataFrame:
+    """Add ``leaves``: the ``node_no`` that the row reaches in each tree, in tree order."""
+    _check_input(rows, model)
+    if model.held is None:
+        return _with_joined_leaf_values(rows, model, F.col("node_no"), "leaves")
+    return rows.withColumn("leaves", _leaf_values(model, model.held["node_no"].to_numpy(), "bigint"))
+
+
+def explode_leaves(rows: DataFrame, model: TreeModel) -> DataFrame:
+    """Turn ``leaves`` into one row per tree, with its ``tree_no`` and the leaf's ``node_no``."""
+    per_tree = rows.selectExpr("*", "posexplode_outer(leaves) as (tree_no, node_no)").drop("leaves")
+    return per_tree.withColumn("tree_no", F.get(array_literal(model.tree_nos, "int"), "tree_no"))
+
+
 def route(rows: DataFrame, model: TreeModel) -> DataFrame:
     """One row per input row and ``tree_no``, with the ``node_no`` of the leaf that it reaches."""
     _check_input(rows, model)
-    if model.held is None:
-        return _route_by_joins(rows, model)
-    leaves = _leaf_values(model, model.held["node_no"].to_numpy(), "bigint")
-    return rows.select("*", F.posexplode(leaves).alias("tree_no", "node_no")).withColumn(
-        "tree_no", F.get(array_literal(model.tree_nos, "int"), "tree_no")
-    )
+    return _route_by_joins(rows, model) if model.held is None else explode_leaves(with_leaves(rows, model), model)
 
 
 def leaf_predictions(rows: DataFrame, model: TreeModel) -> DataFrame:
@@ -74,52 +76,23 @@ def leaf_predictions(rows: DataFrame, model: TreeModel) -> DataFrame:
 def with_ballots(rows: DataFrame, model: TreeModel) -> tuple[DataFrame, Column]:
     """The rows, and a column on them that lists each tree's vote as a position in ``model.classes``."""
     _check_input(rows, model)
-    if model.held is not None:
-        predictions = model.held["prediction"]
-        class_no = pc.index_in(predictions, pa.array(model.classes, predictions.type)).to_numpy()
-        return rows, _leaf_values(model, class_no, "int")
-
-    # Generated ids are not stable when a partition is recomputed, so they are fixed before two branches use them.
-    numbered = materialize(rows.drop("_ballots").withColumn("_row", F.monotonically_increasing_id()))
-    tested = numbered.select("_row", *map(quote, {*model.numeric_features, *model.text_features}))
-    class_no = (F.array_position(_class_array(model), F.col("prediction")) - 1).cast("int")
-    in_tree_order = F.sort_array(F.collect_list(F.struct("tree_no", class_no.alias("class_no"))))
-    ballots = leaf_predictions(tested, model).groupBy("_row").agg(in_tree_order["class_no"].alias("_ballots"))
-    return numbered.join(ballots, "_row").drop("_row"), F.col("_ballots")
+    if model.held is None:
+        class_no = (F.array_position(model.class_array(), F.col("prediction")) - 1).cast("int")
+        return _with_joined_leaf_values(rows, model, class_no, "_ballots"), F.col("_ballots")
+    predictions = model.held["prediction"]
+    class_nos = pc.index_in(predictions, pa.array(model.classes, predictions.type)).to_numpy()
+    return rows, _leaf_values(model, class_nos, "int")
 
 
 def with_outcome(rows: DataFrame, ballots: Column, model: TreeModel) -> DataFrame:
     """Count ballots into the columns of ``predict``. If all are ``ABSTAIN``, the prediction is null."""
-    n_trees, n_classes, classes = len(model.tree_nos), len(model.classes), _class_array(model)
-
-    def count(lists: pa.Array) -> pa.Array:
-        winner, tally = _plurality(as_matrix(lists, n_trees), n_classes)
-        fields = [pa.array(winner, mask=winner == ABSTAIN), tally.max(axis=1), as_lists(tally)]
-        return pa.StructArray.from_arrays(fields, ["class_no", "votes", "tally"])
-
-    if n_trees > 1:
-        outcome = F.arrow_udf(count, "class_no int, votes int, tally array<int>")(ballots)
-    else:
-        rows, lone = rows.withColumn("_ballot", F.explode(ballots)), f"nullif(_ballot, {ABSTAIN}) as class_no"
-        tally = f"transform(sequence(0, {n_classes - 1}), class_no -> int(class_no = _ballot)) as tally"
-        outcome = F.expr(f"struct({lone}, int(_ballot != {ABSTAIN}) as votes, {tally})")
+    counted = with_count(rows, ballots, len(model.tree_nos), len(model.classes))
     columns = {
-        "prediction": F.get(classes, "_outcome.class_no"),
-        "votes": F.col("_outcome.votes"),
-        "tally": F.map_from_arrays(classes, "_outcome.tally"),
+        "prediction": F.get(model.class_array(), "_count.class_no"),
+        "votes": F.col("_count.votes"),
+        "tally": F.map_from_arrays(model.class_array(), "_count.tally"),
     }
-    return rows.withColumn("_outcome", outcome).withColumns(columns).drop("_outcome", "_ballots", "_ballot")
-
-
-def early_winners(ballots: Column, model: TreeModel, n_voters: Sequence[int]) -> Column:
-    """For each given number of first trees, the class that they would elect by themselves."""
-    n_trees, n_classes, classes = len(model.tree_nos), len(model.classes), _class_array(model)
-
-    def count(lists: pa.Array) -> pa.Array:
-        votes = np.pad(as_matrix(lists, n_trees), ((0, 0), (1, 0)), constant_values=ABSTAIN)
-        return as_lists(np.column_stack([_plurality(votes[:, : n + 1], n_classes)[0] for n in n_voters]))
-
-    return F.transform(F.arrow_udf(count, "array<int>")(ballots), lambda class_no: F.get(classes, class_no))
+    return counted.withColumns(columns).drop("_count", "_ballots")
 
 
 def _check_input(rows: DataFrame, model: TreeModel) -> None:
@@ -128,10 +101,6 @@ def _check_input(rows: DataFrame, model: TreeModel) -> None:
     require_columns(rows, model.numeric_features + model.text_features, "the model")
 
 
-def _class_array(model: TreeModel) -> Column:
-    return array_literal(model.classes, type_of(model.nodes, "prediction"))
-
-
 def _leaf_values(model: TreeModel, by_node: np.ndarray, sql_type: str) -> Column:
     """An array with, for each tree, the entry of ``by_node`` at the leaf that the row reaches."""
     features = [Feature(name) for name in model.numeric_features]
@@ -143,7 +112,8 @@ def _leaf_values(model: TreeModel, by_node: np.ndarray, sql_type: str) -> Column
         return F.expr(f"cast({_leaf_values_sql(model, router, by_node)} as array<{sql_type}>)")
 
     def descend(*columns: pa.Array) -> pa.Array:
-        matrix, rows = feature_matrix(features, columns), np.arange(len(columns[0]))
+        matrix = feature_matrix(features, columns)
+        rows = np.arange(len(columns[0]))
         leaves = [pick(by_node, router.descend(matrix, rows, tree)) for tree in range(len(router.roots))]
         return as_lists(np.column_stack(leaves))
 
@@ -151,13 +121,15 @@ def _leaf_values(model: TreeModel, by_node: np.ndarray, sql_type: str) -> Column
 
 
 def _leaf_values_sql(model: TreeModel, router: Router, by_node: np.ndarray) -> str:
+    """``_leaf_values`` as nested tests. A split that no value can pass is replaced by its right side."""
     nodes = model.held.select(["feature", "threshold", "categories"]).to_pylist()
 
     def below(position: int) -> str:
         feature, threshold, categories = nodes[position].values()
         if feature is None:
             return str(by_node[position])
-        right, listed = router.right[position], [text_sql(name) for name in categories or () if name is not None]
+        right = router.right[position]
+        listed = [text_sql(name) for name in categories or () if name is not None]
         if threshold is not None and not math.isnan(threshold):
             return f"if(double({quote(feature)}) <= {number_sql(threshold)}, {below(right - 1)}, {below(right)})"
         if threshold is None and listed:
@@ -167,16 +139,19 @@ def _leaf_values_sql(model: TreeModel, router: Router, by_node: np.ndarray) -> s
     return f"array({', '.join(branching_sql(below(root), len(nodes) // 2) for root in router.roots)})"
 
 
-def _plurality(ballots: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per row of ballots: the winning class, which is the first ballot with the most support, and the tally."""
-    rows = np.arange(len(ballots))
-    slots = rows[:, None] * (n_classes + 1) + (ballots - ABSTAIN)
-    tally = np.bincount(slots.ravel(), minlength=len(rows) * (n_classes + 1)).astype(np.int32).reshape(len(rows), -1)
-    tally[:, 0] = 0
-    return ballots[rows, pick(tally.ravel(), slots).argmax(axis=1)], tally[:, 1:]
+def _with_joined_leaf_values(rows: DataFrame, model: TreeModel, value: Column, name: str) -> DataFrame:
+    """Add an array with a value of the leaf that the row reaches in each tree, for a model that is not held."""
+    # Generated ids are not stable when a partition is recomputed, so they are fixed before two branches use them.
+    numbered = materialize(rows.drop(name).withColumn("_row", F.monotonically_increasing_id()))
+    tested = numbered.select("_row", *map(quote, {*model.numeric_features, *model.text_features}))
+    in_tree_order = F.sort_array(F.collect_list(F.struct("tree_no", value.alias("value"))))
+    values = leaf_predictions(tested, model).groupBy("_row").agg(in_tree_order["value"].alias(name))
+    return numbered.join(values, "_row").drop("_row")
 
 
 def _route_by_joins(rows: DataFrame, model: TreeModel) -> DataFrame:
+    """The top levels, where few nodes hold all rows, are small enough to broadcast; only deep ones shuffle."""
+
     def tested(names: Sequence[str], sql_type: str) -> str:
         values = (f"if(_feature = {text_sql(name)}, cast({quote(name)} as {sql_type}), null)" for name in names)
         return f"coalesce({', '.join([*values, f'cast(null as {sql_type})'])})"

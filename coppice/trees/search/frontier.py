@@ -111,7 +111,8 @@ class Frontier:
         """Send the rows of each block down the trees of each plan that has open nodes."""
         open_node = np.full(len(self.router.right), -1)
         open_node[self.positions] = np.arange(len(self.positions))
-        plan_nos, is_grouped = np.unique(self.plan_nos()), len(self.router.roots) > len(self.plans)
+        plan_nos = np.unique(self.plan_nos())
+        is_grouped = len(self.router.roots) > len(self.plans)
         for block in self.encoding.unpack(batches):
             for plan_no in plan_nos:
                 weights = block.weights[self.plans[plan_no].sample_no]
@@ -129,7 +130,8 @@ class Frontier:
         plan_nos = self.plan_nos()
         widths = np.zeros((len(self.plans), len(self.encoding.edges)), dtype=np.int64)
         widths[plan_nos[ranges.node], ranges.feature_no] = self.encoding.n_edges[ranges.feature_no] + 1
-        feature_start, node_start = _starts(widths), _starts(widths.sum(axis=1)[plan_nos])
+        feature_start = _starts(widths)
+        node_start = _starts(widths.sum(axis=1)[plan_nos])
         range_start = node_start[ranges.node] + feature_start[plan_nos[ranges.node], ranges.feature_no] + ranges.first
 
         sizes = ranges.last - ranges.first + 1

@@ -37,7 +37,11 @@ class HistogramPass:
     def __init__(
         self, frontier: Frontier, ranges: Ranges, step: int, totals: np.ndarray, reached: np.ndarray, rule: SplitRule
     ):
-        self.frontier, self.ranges, self.totals, self.reached, self.rule = frontier, ranges, totals, reached, rule
+        self.frontier = frontier
+        self.ranges = ranges
+        self.totals = totals
+        self.reached = reached
+        self.rule = rule
         self.n_classes = len(totals)
         self.max_range_rows = budgets.task_rows(self.n_classes)
         self.is_text = frontier.encoding.is_text[ranges.feature_no]
@@ -88,7 +92,8 @@ class HistogramPass:
         counts = self._add_up(batches).reshape(-1, self.n_classes)
         buckets = np.flatnonzero(counts.any(axis=1))
         range_no = np.searchsorted(self.first_bucket, buckets, "right") - 1
-        offset, own = buckets - self.first_bucket[range_no], counts[buckets].T.astype(float, order="C")
+        offset = buckets - self.first_bucket[range_no]
+        own = counts[buckets].T.astype(float, order="C")
 
         text = self.is_text[range_no]
         thresholds, remaining = self._weigh_thresholds(range_no[~text], offset[~text], own[:, ~text])
@@ -102,10 +107,12 @@ class HistogramPass:
     def _weigh_thresholds(self, range_no: np.ndarray, offset: np.ndarray, own: np.ndarray) -> tuple[pa.Table, Ranges]:
         """Weigh the buckets that hold rows, given by their range, their offset in it and their ``own`` counts."""
         ranges, rule = self.ranges, self.rule
-        node, feature_no = ranges.node[range_no], ranges.feature_no[range_no]
+        node = ranges.node[range_no]
+        feature_no = ranges.feature_no[range_no]
         first = ranges.first[range_no] + offset * self.steps[range_no]
         last = np.minimum(first + self.steps[range_no] - 1, ranges.last[range_no])
-        left, total = running_counts(own, range_no, ranges.before), self.totals.take(node, axis=1)
+        left = running_counts(own, range_no, ranges.before)
+        total = self.totals.take(node, axis=1)
         threshold, is_single = self._ends(feature_no, first, last)
 
         # The end of a bucket with several values is a lower bound on the best gain, but need not be an observed value.
@@ -121,10 +128,13 @@ class HistogramPass:
 
         # Kept buckets merge into one range until one is skipped, the old range ends, or half a task's load is full.
         n_rows = own.sum(axis=0).astype(np.int64)
-        skipped, load = kept - np.arange(len(kept)), n_rows.cumsum() // max(self.max_range_rows // 2, 1)
+        skipped = kept - np.arange(len(kept))
+        load = n_rows.cumsum() // max(self.max_range_rows // 2, 1)
         starts = run_starts(skipped + range_no[kept] + load[kept])
-        heads, tails = kept[starts], np.maximum.reduceat(kept, starts)
-        sizes, before = np.add.reduceat(n_rows[kept], starts), left[:, heads] - own[:, heads]
+        heads = kept[starts]
+        tails = np.maximum.reduceat(kept, starts)
+        sizes = np.add.reduceat(n_rows[kept], starts)
+        before = left[:, heads] - own[:, heads]
         return settled, Ranges(node[heads], feature_no[heads], first[heads], last[tails], sizes, before)
 
     def _ends(self, feature_no: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -139,7 +149,9 @@ class HistogramPass:
 
     def _best_subset(self, range_no: int, codes: np.ndarray, own: np.ndarray) -> dict:
         """Two classes: the best prefix by the rate of the second. More: the best subset, or prefix by entropy."""
-        node, feature_no, n_rows = self.ranges.node[range_no], self.ranges.feature_no[range_no], own.sum(axis=0)
+        node = self.ranges.node[range_no]
+        feature_no = self.ranges.feature_no[range_no]
+        n_rows = own.sum(axis=0)
         exhaustive = self.n_classes > 2 and len(codes) <= MAX_ENUMERATED_CATEGORIES
         if exhaustive:
             members = (np.arange(1, 2 ** len(codes)) >> np.arange(len(codes))[:, None]) & 1

@@ -42,7 +42,8 @@ def best_splits(examples: Examples, frontier: Frontier, totals: np.ndarray, rule
 
     Among equal gains the earlier feature wins, and then the lower threshold.
     """
-    found, size = [CANDIDATES.empty_table()], _nodes_per_pass(frontier)
+    found = [CANDIDATES.empty_table()]
+    size = _nodes_per_pass(frontier)
     for start in range(0, len(frontier.positions), size):
         some = replace(frontier, positions=frontier.positions[start : start + size])
         for table in _search(examples, some, totals[:, start : start + size], rule):
@@ -55,8 +56,11 @@ def best_splits(examples: Examples, frontier: Frontier, totals: np.ndarray, rule
 
 def _search(examples: Examples, frontier: Frontier, totals: np.ndarray, rule: SplitRule) -> Iterator[pa.Table]:
     """Narrow the ranges while that is worth a pass and finer buckets fit a task, then sweep what is left."""
-    spark, encoding, n_classes = examples.blocks.sparkSession, frontier.encoding, len(totals)
-    ranges, reached = frontier.whole_ranges(totals), np.full(len(frontier.positions), -np.inf)
+    spark = examples.blocks.sparkSession
+    encoding = frontier.encoding
+    n_classes = len(totals)
+    ranges = frontier.whole_ranges(totals)
+    reached = np.full(len(frontier.positions), -np.inf)
 
     # Categories and bins are settled by their histogram; only observed values can go straight to a sweep.
     must_count = encoding.binned or encoding.is_text.any()

@@ -33,7 +33,11 @@ class SweepPass:
     """
 
     def __init__(self, frontier: Frontier, ranges: Ranges, totals: np.ndarray, rule: SplitRule, cores: int):
-        self.frontier, self.ranges, self.totals, self.rule, self.cores = frontier, ranges, totals, rule, cores
+        self.frontier = frontier
+        self.ranges = ranges
+        self.totals = totals
+        self.rule = rule
+        self.cores = cores
         bundle_rows = min(budgets.task_rows(len(totals)), ranges.n_rows.sum() // cores + 1)
         self.bundle = ((ranges.n_rows.cumsum() - ranges.n_rows) // bundle_rows).astype(np.int32)
 

@@ -55,9 +55,11 @@ def best_split_per_leaf(
         placed = route(rows, model).withColumnsRenamed(key)
         return best_split_per_group(placed, [*key.values()], features, label, limits).toDF(*NODE_KEY, *_SPLIT_COLUMNS)
 
-    plans, rule = [TreePlan(range(len(features)))] * len(model.tree_nos), limits.split_rule()
+    plans = [TreePlan(range(len(features)))] * len(model.tree_nos)
+    rule = limits.split_rule()
     with packed_examples(rows, features, label, plans) as examples:
-        encoding, leaves = examples.encoding, np.flatnonzero(model.held["feature"].is_null().to_numpy())
+        encoding = examples.encoding
+        leaves = np.flatnonzero(model.held["feature"].is_null().to_numpy())
         frontier = Frontier(encoding, Router.from_nodes(model.held, encoding.features), plans, leaves)
         level = Level.roots(count_classes(examples, frontier))
         searched = np.flatnonzero(replace(limits, max_depth=1).may_split(0, level.totals))

@@ -1,5 +1,7 @@
 """Every job with a fixed result against its DuckDB statement, on tables full of nulls and repeats."""
 
+from pathlib import Path
+
 import pytest
 
 from coppice.jobs import (
@@ -20,7 +22,13 @@ from coppice.jobs import (
     training,
     training_sql,
 )
-from tests.support import assert_matches_sql, physical_plan
+from coppice.jobs.common import BEAN_CSV, labelled_scans
+from coppice.sources.folders import current_version, load_table
+from coppice.trees.model import TreeModel
+from coppice.trees.scoring import predict
+from tests.support import add_file, assert_matches_sql, assert_same_rows, data_folder, physical_plan, read_sample
+
+SMALL = data_folder("sf0.001")
 
 STATEMENTS = {
     loading.attach_labels: loading_sql.SCANS_WITH_LABELS,
@@ -126,3 +134,38 @@ def test_result_equals_its_statement(spark, rough_data, job):
 @pytest.mark.parametrize("job", ON_EMPTY_TABLES)
 def test_empty_tables(spark, empty_data, job):
     assert_matches_sql(job(spark, empty_data), empty_data, STATEMENTS[job])
+
+
+def test_scans_without_a_measure_are_not_scored(spark, tmp_path):
+    add_file(tmp_path, "tree_nodes", read_sample("tree_nodes"))
+    add_file(tmp_path, "bean_scans", read_sample("bean_scans").drop_columns("solidity"))
+    with pytest.raises(ValueError, match="lacks: solidity"):
+        models.score_forest(spark, str(tmp_path))
+
+
+def test_staging_twice_leaves_one_export_with_a_header_in_every_file(spark, tmp_path):
+    first, second = (loading.stage_labelled_csv(spark, SMALL, str(tmp_path)) for _ in range(2))
+    assert_same_rows(second, first)
+    files = Path(current_version(spark, f"{tmp_path}/csv")).glob("*.csv")
+    assert {file.read_text(encoding="utf-8").partition("\n")[0] for file in files} == {BEAN_CSV.header}
+
+
+def test_records_skipped_and_quarantined_lines_add_up(spark, tmp_path):
+    n_records = loading.load_labelled_csv(spark, SMALL, str(tmp_path)).count()
+    lines = read_sample("bean_csv_lines")["line_text"].to_pylist()
+    n_skipped = lines.count("") + lines.count(BEAN_CSV.header)
+    assert 0 < load_table(spark, f"{tmp_path}/quarantine").count() == len(lines) - n_skipped - n_records
+
+
+def test_each_side_is_stored_with_all_columns(spark, tmp_path):
+    sizes = dict(splits.threshold_partition(spark, SMALL, str(tmp_path)).groupBy("side").count().collect())
+    for side in ("left", "right"):
+        stored = spark.read.parquet(f"{current_version(spark, f'{tmp_path}/sides')}/side={side}")
+        assert (stored.columns, stored.count()) == (read_sample("bean_scans").column_names, sizes[side])
+
+
+@pytest.mark.parametrize("job", [training.train_tree, models.prune_tree])
+def test_stored_trees_can_be_loaded_and_scored_with(spark, tmp_path, job):
+    leaves = job(spark, SMALL, str(tmp_path)).where("feature is null")
+    scored = predict(labelled_scans(spark, SMALL), TreeModel.load(spark, f"{tmp_path}/model"))
+    assert_same_rows(scored.groupBy("prediction").count(), leaves.groupBy("prediction").sum("n_rows"))

@@ -1,9 +1,12 @@
 """Scoring, inspecting and pruning models, whether they are held in memory or applied by joins."""
 
 import math
+import subprocess
+import sys
 
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 
 from coppice.operators.sampling import bootstrap_samples
 from coppice.plans.bounded import local_table
@@ -14,7 +17,11 @@ from coppice.trees.inspection import feature_importances, node_statistics
 from coppice.trees.learners import DecisionTree, RandomForest
 from coppice.trees.model import NODE_COLUMNS, TreeModel
 from coppice.trees.pruning import prune, truncate
+from coppice.trees.routing import Router
 from coppice.trees.scoring import class_probability, predict, route
+from coppice.trees.search.examples import Encoding
+from coppice.trees.search.narrowing import HistogramPass
+from coppice.trees.search.sweeping import SweepPass
 from tests import brute_force
 from tests.brute_force import NUMERIC, SCHEMA, awkward_rows
 from tests.support import assert_same_rows, physical_plan
@@ -85,6 +92,12 @@ def test_scoring_needs_no_shuffle_and_one_tree_no_python(spark, rows, deep_tree)
     assert "Python" not in physical_plan(predict(rows, deep_tree))
 
 
+def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
+    shipped = cloudpickle.dumps([HistogramPass, SweepPass, Router, Encoding])
+    program = "import pickle, sys; pickle.loads(sys.stdin.buffer.read()); assert 'coppice' not in sys.modules"
+    subprocess.run([sys.executable, "-c", program], input=shipped, cwd=tmp_path, check=True, timeout=120)
+
+
 def test_size_curve_lets_only_the_first_trees_vote(spark, rows):
     forest = TreeModel.from_nodes(local_table(spark, NODES, NODE_SCHEMA))
     labelled = [row for row in ROWS if row["label"]]
