@@ -19,6 +19,7 @@ from coppice.operators.metrics import WEIGHTED_METRICS
 from coppice.operators.preprocessing import FeatureBinner
 from coppice.operators.sampling import train_and_test, with_subset
 from coppice.plans.balance import spread
+from coppice.plans.lineage import materialize
 from coppice.sources.folders import store_table
 from coppice.sources.records import records_table
 from coppice.sources.tables import (
@@ -143,7 +144,7 @@ def preprocess_train_prune_evaluate(
     train, test = train_and_test(with_subset(labelled_accounts(spark, data_dir), ["account_id"]))
     binner = FeatureBinner.fit(train, ACCOUNT_CONTINUOUS, ACCOUNT_ORDERED, GENERAL_TEXT)
     train = binner.transform(spread(train), masks=False)
-    test = binner.transform(test, masks=False)
+    test = materialize(binner.transform(test, masks=False).drop(*ACCOUNT_FEATURES))
 
     bins, unordered = ([f"{name}_bin" for name in names] for names in (GENERAL_FEATURES, GENERAL_TEXT))
     learner = DecisionTree(max_depth=6, min_info_gain=0.001, min_child_instances=10)
