@@ -25,6 +25,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a ``with`` statement. Those that the caller has chosen stand."""

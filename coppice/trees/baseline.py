@@ -16,7 +16,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.columns import array_literal, quote, type_of
@@ -24,6 +24,7 @@ from coppice.functions.draws import DEFAULT_SEED
 from coppice.operators.classes import MAX_CLASSES, row_counts, with_class_no
 from coppice.plans.bounded import collect_at_most
 from coppice.plans.lineage import cached
+from coppice.session import is_local
 
 ROWS_PER_PARTITION = 1_000_000
 
@@ -90,7 +91,8 @@ class BaselineModel:
                 F.col("class_no").cast("double").alias("label", metadata=known_classes),
                 array_to_vector(F.expr(_FINITE_FEATURES)).alias("features"),
             )
-            classifier = estimator.fit(training)
+            memory = _affordable_megabytes(rows.sparkSession, estimator.getMaxMemoryInMB())
+            classifier = estimator.fit(training, {estimator.maxMemoryInMB: memory})
         return cls(classifier, classes, type_of(labelled, "label"), n_rows, time.perf_counter() - started)
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -110,3 +112,11 @@ class BaselineModel:
     def feature_importances(self, features: Sequence[str]) -> dict[str, float]:
         """Each feature's share of a tree's row-weighted Gini decrease, averaged over the trees."""
         return dict(zip(features, self.classifier.featureImportances.toArray().tolist(), strict=True))
+
+
+def _affordable_megabytes(spark: SparkSession, wanted: int) -> int:
+    """The memory for each task's node statistics. In a local session all tasks share one heap, often a small one."""
+    if not is_local(spark):
+        return wanted
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // 2**20
+    return max(1, min(wanted, heap // (5 * spark.sparkContext.defaultParallelism)))
