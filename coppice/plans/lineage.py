@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from coppice.session import is_local
+from coppice.session import is_local, preferring
+from coppice.sources.folders import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Nothing reads the shuffle files behind a written table again, so they need not wait for a garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -37,10 +41,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_folder(spark)}/coppice/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize_table(rows: DataFrame) -> DataFrame:
+    """``materialize`` as Parquet, for wide rows of which later steps read only some columns."""
+    return _write_table(rows, new_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize_table`` whose tables are removed at the end of the ``with`` statement."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield lambda rows: _write_table(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        location, files = hadoop_path(spark, folder)
+        files.delete(location, True)
+
+
 def materialize_by(rows: DataFrame, column: str) -> DataFrame:
     """``materialize`` as a partitioned table, so that a filter on ``column`` reads only its own part."""
     spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/coppice/parts-{uuid.uuid4().hex}"
+    path = new_folder(spark, "parts")
     rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -59,3 +84,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _write_table(rows: DataFrame, path: str) -> DataFrame:
+    with preferring(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
