@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coppice.llm.embedding_duplicates import find_embedding_duplicates
+from coppice.llm.language_model import score_documents, train_language_model
+from coppice.llm.lattice import Vocabulary
 from coppice.llm.mixing import plan_mix
+from coppice.llm.near_duplicates import find_near_duplicates
 from coppice.llm.packing import pack_documents
 from coppice.llm.quality import assess_quality, fit_references
+from coppice.llm.repeated_spans import remove_repeated_spans
 from coppice.llm.secret_scan import PATTERNS, find_secrets
+from coppice.llm.token_counts import count_tokens
 from coppice.llm.token_store import write_token_store
 from coppice.llm.vocabularies import DocumentEncoder, vocabulary_path
 from coppice.plans.balance import spread
@@ -44,6 +50,50 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return assess_quality(docs.select("doc_id", "text"), fit_references(docs)).drop("text")
 
 
+def lattice_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The probability of every document under a subword model and a word baseline, with a seventh held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), F.expr("crc32(binary(string(doc_id))) % 7 <=> 2")
+    vocabulary = Vocabulary.from_model(vocabulary_path(PIECE_VOCABULARY, tokenizer_dir))
+    model = train_language_model(docs.where(~held_out), vocabulary)
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, whether it is longer than a sequence, and how many characters fit in one."""
+    docs = spread(read_table(spark, data_dir, "documents"))
+    return count_tokens(docs, vocabulary_path(PIECE_VOCABULARY, tokenizer_dir), [SEQUENCE_LENGTH]).selectExpr(
+        "doc_id",
+        "bigint(nvl(octet_length(text), 0)) as n_bytes",
+        "n_tokens",
+        f"n_tokens > {SEQUENCE_LENGTH} as over_limit",
+        "fitting_chars[0] as fitting_chars",
+    )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and component among those of its label, at a cosine of 0.98."""
+    return find_embedding_duplicates(read_table(spark, data_dir, "embeddings"), min_cosine=0.98)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component among those that share 75% of their five-word shingles."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"), min_percent=75, shingle_words=5)
+
+
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest."""
+    return remove_repeated_spans(read_table(spark, data_dir, "documents"), min_bytes=400).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) as n_removed",
+        "bigint(size(removed)) as n_spans",
+        "sha2(kept, 256) as kept_sha256",
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of every document in the training sequences, with a checksum of its ids."""
     encoder = DocumentEncoder.from_file(vocabulary_path(WORD_VOCABULARY, tokenizer_dir), PACKED_END_ID)
