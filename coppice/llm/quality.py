@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from coppice.llm import text_profile
 from coppice.llm.batches import in_chunks, matrix_rows, owners_of, ranges
 from coppice.llm.documents import whole_text, with_fields
-from coppice.llm.text_profile import SPACE, SYMBOL, class_counts, histograms
+from coppice.llm.text_profile import FURTHER_DIGIT, SPACE, SYMBOL, class_counts, histograms
 from coppice.llm.words import Words, split_words
 
 UNDETERMINED = "und"
@@ -153,7 +153,7 @@ def _plain_forms(words: Words) -> pa.Array:
 
 def _class_shares(rules: QualityRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches, "text"):
-        counts = class_counts(chunk["text"])
+        counts = class_counts(chunk["text"])[:, :FURTHER_DIGIT]
         tested = counts.sum(axis=1) >= max(rules.min_tested_chars, 1)
         shares = counts[tested] / counts[tested].sum(axis=1, keepdims=True)
         yield pa.record_batch({"lang": chunk["lang"].filter(tested), "shares": matrix_rows(shares)})
@@ -177,7 +177,7 @@ def _assess(texts: pa.Array, references: Sequence[LanguageReference], rules: Qua
     words, classes = split_words(texts), class_counts(texts)
     n_words, n_repeated = np.diff(words.offsets), text_profile.repeated_words(words)
     failed = rules.base_failed(n_words, n_repeated)
-    nearest, distances, strain = _nearest_references(words, classes, ~failed, references, rules)
+    nearest, distances, strain = _nearest_references(words, classes[:, :FURTHER_DIGIT], ~failed, references, rules)
     unjudged = nearest < 0
     langs = pa.array([reference.lang for reference in references], pa.string())
     fields = {

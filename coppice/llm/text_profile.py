@@ -8,11 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from coppice.llm.batches import bytes_of, owners_of, sums
+from coppice.llm.batches import bytes_of, offsets_of, owners_of, sums
 from coppice.llm.words import Words, dense_codes
 
-CHARACTER_CLASSES = ("space", "symbol", "plain_lower", "upper", "other_letter", "digit", "punctuation", "other")
-SPACE, SYMBOL, PLAIN_LOWER, UPPER, OTHER_LETTER, DIGIT, PUNCTUATION, OTHER = range(len(CHARACTER_CLASSES))
+# The classes of characters. A digit after a digit is set apart, so that a long number can count as one.
+SPACE, SYMBOL, PLAIN_LOWER, UPPER, OTHER_LETTER, PUNCTUATION, OTHER, DIGIT, FURTHER_DIGIT = CHARACTER_CLASSES = range(9)
 
 # Characters that are frequent in markup and spam, and rare in prose.
 SYMBOLS = "#*$%&|<>"
@@ -20,7 +20,7 @@ PHRASE_WORDS = 3
 
 
 def character_class(char: str) -> int:
-    """The position of a character's class in ``CHARACTER_CLASSES``."""
+    """The class of a character on its own."""
     if char in " \t\n\v\f\r":
         return SPACE
     if char in SYMBOLS:
@@ -36,10 +36,14 @@ def character_class(char: str) -> int:
 def class_counts(texts: pa.Array) -> np.ndarray:
     """A row per text with its number of code points in each character class."""
     points = np.frombuffer(bytes_of(texts)[0].tobytes().decode().encode("utf-32-le"), "<u4").astype(np.intp)
-    classes = np.bincount(points)
+    classes, lengths = np.bincount(points), pc.utf8_length(texts).to_numpy()
     present = np.flatnonzero(classes)
     classes[present] = [character_class(chr(point)) for point in present.tolist()]
-    return histograms(classes[points], pc.utf8_length(texts).to_numpy(), len(CHARACTER_CLASSES))
+    classes = classes[points]
+    follows_digit = np.concatenate([[False], classes == DIGIT])
+    follows_digit[offsets_of(lengths)] = False
+    classes[follows_digit[:-1] & (classes == DIGIT)] = FURTHER_DIGIT
+    return histograms(classes, lengths, len(CHARACTER_CLASSES))
 
 
 def histograms(bins: np.ndarray, lengths: np.ndarray, n_bins: int) -> np.ndarray:

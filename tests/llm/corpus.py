@@ -49,7 +49,7 @@ def prose(chance: random.Random, n_words: int, lang: str = "en") -> str:
     words = []
     for _ in range(n_words):
         is_common = chance.random() < 0.35
-        word = chance.choice(_FUNCTION_WORDS[lang]) if is_common else "".join(chance.choices(_SYLLABLES, k=3))
+        word = chance.choice(_FUNCTION_WORDS[lang]) if is_common else "".join(chance.choices(_SYLLABLES, k=4))
         words.append(word + chance.choices([" ", ", ", ". ", ".\n"], [40, 3, 3, 1])[0])
     return "".join(words).strip()
 
