@@ -108,15 +108,15 @@ def rank_features_by_gain_ratio(spark: SparkSession, data_dir: str, min_side: in
     return ranked.selectExpr("feature", "threshold", "n_left", *scores, "int(position + 1) as feature_rank")
 
 
-def category_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_subsets(spark: SparkSession, data_dir: str, max_categories: int = 20) -> DataFrame:
     """Every non-empty set of categories of the text features that have few, with its mask and accounts."""
-    return subsets.category_subsets(read_table(spark, data_dir, "credit_accounts"), ACCOUNT_TEXT)
+    return subsets.category_subsets(read_table(spark, data_dir, "credit_accounts"), ACCOUNT_TEXT, max_categories)
 
 
-def best_category_subset(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_category_subset(spark: SparkSession, data_dir: str, max_categories: int = 20) -> DataFrame:
     """For marital status, card tier and occupation, the set of categories that best separates defaulters."""
-    features = ["marital_status", "card_tier", "occupation"]
-    return subsets.best_subset(labelled_accounts(spark, data_dir), features, "defaulted", classes=OUTCOMES)
+    accounts, features = labelled_accounts(spark, data_dir), ["marital_status", "card_tier", "occupation"]
+    return subsets.best_subset(accounts, features, "defaulted", classes=OUTCOMES, skip_above=max_categories)
 
 
 def best_scanner_subset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ def _rule_sides(accounts: str) -> str:
         where threshold is null and categories is not null)"""
 
 
-def _subsets(rows: str, features: Sequence[str]) -> str:
+def _subsets(rows: str, features: Sequence[str], limit: int = 20) -> str:
     return f"""(
         with counts as (
             select feature, value, label, count(*) as n
@@ -33,16 +33,16 @@ def _subsets(rows: str, features: Sequence[str]) -> str:
         masks as (
             select feature, known, unnest(range(1, 1 << len(known))) as mask from (
                 select feature, list(distinct value order by value) as known from counts
-                where value is not null group by feature having count(distinct value) <= 20))
+                where value is not null group by feature having count(distinct value) <= {limit}))
         select *, list_filter(known, lambda category, i: mask & (1 << (i - 1)) > 0) as categories
         from masks join counts using (feature))"""
 
 
-def _best_subsets(rows: str, features: Sequence[str], gain: str) -> str:
+def _best_subsets(rows: str, features: Sequence[str], gain: str, limit: int = 20) -> str:
     key = "feature, mask, categories"
     sides = f"""(
         select {key}, sum(if(list_contains(categories, value), n, 0)) as l, sum(n) - l as r
-        from {_subsets(rows, features)} group by {key}, label)"""
+        from {_subsets(rows, features, limit)} group by {key}, label)"""
     return f"select {key}, n_left, n_right, gain from {best_of(split_scores(sides, key), 'feature', gain, 'mask')}"
 
 
@@ -123,7 +123,7 @@ CATEGORY_SUBSETS = f"""
 
 BEST_CATEGORY_SUBSETS = _best_subsets(LABELLED_ACCOUNTS, ["marital_status", "card_tier", "occupation"], "gini_gain")
 
-BEST_SCANNER_SUBSET = _best_subsets(LABELLED_SCANS, ["scanner"], "gain_ratio")
+BEST_SCANNER_SUBSET = _best_subsets(LABELLED_SCANS, ["scanner"], "gain_ratio", limit=62)
 
 BEST_CENTROID_PREFIXES = f"""
     select feature, list(distinct category order by category) as categories, n_left, n_right, gain

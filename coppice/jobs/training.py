@@ -28,6 +28,8 @@ from coppice.sources.tables import (
     ACCOUNT_ORDERED,
     ACCOUNT_TEXT,
     MEASURES,
+    PLOT_NUMERIC,
+    PLOT_TEXT,
     read_table,
 )
 from coppice.streaming.scoring import answer_requests
@@ -44,6 +46,7 @@ GENERAL_TEXT = tuple(name for name in ACCOUNT_TEXT if name != "branch")
 GENERAL_FEATURES = ACCOUNT_CONTINUOUS + ACCOUNT_ORDERED + GENERAL_TEXT
 
 _NODE = ("node_no", "feature", "threshold", "gain", "n_rows", "prediction")
+_MIXED_NODE = ("node_no", "feature", "threshold", "categories", "gain", "n_rows", "prediction")
 _NODE_IN_FULL = ("node_no", "depth", "feature", "threshold", "gain", "n_rows", "impurity", "prediction")
 
 
@@ -68,7 +71,14 @@ def train_tree_binned(spark: SparkSession, data_dir: str, max_depth: int = 10, m
 def train_tree_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of a tree for defaults that splits numbers at thresholds and text by category sets."""
     tree = DecisionTree().fit(spread(labelled_accounts(spark, data_dir)), ACCOUNT_FEATURES, "defaulted")
-    return tree.nodes.select("node_no", "feature", "threshold", "categories", "gain", "n_rows", "prediction")
+    return tree.nodes.select(*_MIXED_NODE)
+
+
+def train_tree_category_subsets(spark: SparkSession, data_dir: str, category_search: str = "exact") -> DataFrame:
+    """The nodes of a tree that diagnoses bean plots, splitting text by the best of all sets of its categories."""
+    surveys = spread(read_table(spark, data_dir, "plot_surveys"))
+    tree = DecisionTree(category_search=category_search).fit(surveys, PLOT_NUMERIC + PLOT_TEXT, "diagnosis")
+    return tree.nodes.select(*_MIXED_NODE)
 
 
 def train_tree_per_scanner(spark: SparkSession, data_dir: str, max_depth: int = 3) -> DataFrame:

@@ -12,32 +12,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.columns import feature_name, sum_sql
-from coppice.functions.impurity import comparable_sql, impurity_sql, with_split_scores
+from coppice.functions.impurity import with_split_scores
 from coppice.operators.classes import class_counts, count_names, distinct_classes, with_class_no
 from coppice.operators.thresholds import best_candidates
+from coppice.plans.bounded import from_arrow
+from coppice.plans.lineage import materialize
 from coppice.plans.long_form import melt
 from coppice.plans.running import running_names, running_totals, total_names
 
 # Every further category doubles the subsets. Beyond this, use ``best_subset_by_centroid``.
-MAX_ENUMERATED_CATEGORIES = 20
+MAX_ENUMERATED_CATEGORIES = 30
 
 _MASKS_PER_RUN = 256
 
 
-def category_subsets(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Every non-empty subset of each feature that has few enough categories, with its ``mask`` and ``n_rows``."""
+def category_subsets(rows: DataFrame, features: Sequence[str], skip_above: int | None = None) -> DataFrame:
+    """Every non-empty subset of each feature, with its ``mask`` and ``n_rows``.
+
+    Features with more than ``skip_above`` categories are left out. Any other with too many is refused by name.
+    """
     counts = melt(rows, features, as_type="string").groupBy("feature_no", "value").agg(F.expr("count(*) as n"))
-    return _with_masks(_small_features(counts, ["n"]), ["n"]).select(
+    return _with_masks(_listed_features(counts, features, ["n"], skip_above), ["n"]).select(
         feature_name(features), "mask", "categories", F.expr("left_n as n_rows")
     )
 
 
 def best_subset(
-    rows: DataFrame, features: Sequence[str], label: str, criterion: str = "gini", classes: Sequence | None = None
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    criterion: str = "gini",
+    classes: Sequence | None = None,
+    skip_above: int | None = None,
 ) -> DataFrame:
-    """The best of all subsets of each feature that has few enough categories; ties go to the lowest mask."""
+    """The best of each feature's ``category_subsets``; ties go to the lowest mask."""
     counts, names = _category_counts(rows, features, label, classes)
-    subsets = _with_masks(_small_features(counts, names), names)
+    subsets = _with_masks(_listed_features(counts, features, names, skip_above), names)
     scored = with_split_scores(subsets, [f"left_{name}" for name in names], total_names(names), criterion)
     candidates = scored.select("feature_no", "mask", "categories", "n_left", "n_right", "gain")
     return best_candidates(candidates, ["feature_no"], ["mask"]).select(
@@ -51,21 +61,23 @@ def best_subset_by_centroid(
     """The best cut of each feature's categories in centroid order, however many there are.
 
     With two classes the order is by the rate of the second, and the best cut is the best division of the
-    categories (Breiman et al., 1984). With more it is by entropy, a heuristic. Ties go to the shorter list.
+    categories (Breiman et al., 1984). With more, each class's rate gives an order and the best cut of any wins,
+    which is a heuristic. Ties go to the earlier class and then the shorter list.
     """
     counts, names = _category_counts(rows, features, label, classes)
-    n_rows = sum_sql(names)
-    rate = f"{names[-1]} / {n_rows}"
-    centroid = rate if len(names) <= 2 else comparable_sql(impurity_sql(names, n_rows, "entropy"))
-    keyed = counts.selectExpr("*", f"if(value is null, null, {centroid}) as centroid")
-    prefixes = running_totals(keyed, ["feature_no"], [F.asc_nulls_last("centroid"), "value"], names)
+    ordering = ", ".join(names if len(names) > 2 else names[-1:])
+    keyed = counts.selectExpr("*", f"posexplode(array({ordering})) as (order_no, n_ordering)").selectExpr(
+        "*", f"if(value is null, null, n_ordering / {sum_sql(names)}) as centroid"
+    )
+    order = ["feature_no", "order_no"]
+    prefixes = running_totals(keyed, order, [F.asc_nulls_last("centroid"), "value"], names)
 
     scored = with_split_scores(prefixes, running_names(names), total_names(names), criterion)
-    cuts = scored.selectExpr("feature_no", "struct(centroid, value) as last_listed", "n_left", "n_right", "gain")
-    one_per_feature = F.broadcast(best_candidates(cuts, ["feature_no"], ["last_listed"]))
+    cuts = scored.selectExpr(*order, "struct(centroid, value) as last_listed", "n_left", "n_right", "gain")
+    one_per_feature = F.broadcast(best_candidates(cuts, ["feature_no"], ["order_no", "last_listed"]))
     return (
-        prefixes.select("feature_no", "centroid", "value")
-        .join(one_per_feature, "feature_no")
+        prefixes.select(*order, "centroid", "value")
+        .join(one_per_feature, order)
         .where("value is not null and struct(centroid, value) <= last_listed")
         .groupBy("feature_no", "n_left", "n_right", "gain")
         .agg(F.expr("sort_array(collect_list(value)) as categories"))
@@ -81,12 +93,22 @@ def _category_counts(
     return values.groupBy("feature_no", "value").agg(*class_counts(len(classes))), count_names(len(classes))
 
 
-def _small_features(counts: DataFrame, amounts: Sequence[str]) -> DataFrame:
-    """One row per feature with few categories: their counts in order as ``entries``, and the totals."""
+def _listed_features(
+    counts: DataFrame, features: Sequence[str], amounts: Sequence[str], skip_above: int | None
+) -> DataFrame:
+    """One row per feature: the counts of its categories in order as ``entries``, and the totals."""
+    counts = materialize(counts)
     sizes = counts.groupBy("feature_no").agg(
         F.expr("count(value) as n_categories"), *(F.expr(f"sum({name}) as total_{name}") for name in amounts)
     )
-    one_per_feature = F.broadcast(sizes.where(f"n_categories <= {MAX_ENUMERATED_CATEGORIES}"))
+    sizes = (sizes if skip_above is None else sizes.where(F.col("n_categories") <= skip_above)).toArrow()
+    for size in sizes.to_pylist():
+        if size["n_categories"] > MAX_ENUMERATED_CATEGORIES:
+            raise ValueError(
+                f"{features[size['feature_no']]} has {size['n_categories']:,} categories, too many to try all "
+                f"subsets (at most {MAX_ENUMERATED_CATEGORIES}); use best_subset_by_centroid"
+            )
+    one_per_feature = F.broadcast(from_arrow(counts.sparkSession, sizes))
     entry = f"if(value is null, null, struct(value, {', '.join(amounts)}))"
     return (
         counts.join(one_per_feature, "feature_no")

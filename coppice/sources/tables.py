@@ -1,7 +1,7 @@
 """The Parquet tables that the jobs read, with their features and schemas.
 
-There are two learning problems: sorting beans into varieties by their outline, and foreseeing which card
-accounts default. Each table is a file or folder named ``<table>.parquet`` in a data folder.
+There are three learning problems: sorting beans into varieties by their outline, foreseeing which card accounts
+default, and diagnosing bean plots. Each table is a file or folder named ``<table>.parquet`` in a data folder.
 """
 
 from __future__ import annotations
@@ -37,6 +37,9 @@ ACCOUNT_TEXT = ("marital_status", "card_tier", "occupation", "district", "branch
 ACCOUNT_NUMERIC = ACCOUNT_CONTINUOUS + ACCOUNT_ORDERED
 ACCOUNT_FEATURES = ACCOUNT_NUMERIC + ACCOUNT_TEXT
 
+PLOT_NUMERIC = ("rainfall", "soil_ph", "plant_height", "growth_stage")
+PLOT_TEXT = ("leaf_sign", "prior_crop", "soil", "watering")
+
 
 def _fields(names: Sequence[str], sql_type: str) -> str:
     return ", ".join(f"{name} {sql_type}" for name in names)
@@ -58,6 +61,8 @@ SCHEMAS = {
     "min_instances int, min_gain double",
     "tree_nodes": "model_name string, tree_no int, node_no bigint, feature string, threshold double, "
     "categories array<string>, prediction string",
+    "plot_surveys": "survey_id bigint, rainfall double, soil_ph double, plant_height double, growth_stage int, "
+    f"{_fields(PLOT_TEXT, 'string')}, diagnosis string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 

@@ -9,6 +9,8 @@ import numpy as np
 from coppice.functions.impurity import GAIN_SCALE, check_criterion
 from coppice.trees.arrays import run_starts
 
+CATEGORY_SEARCHES = ("exact", "by_rate")
+
 
 def comparable(gain):
     """Gains at the precision at which they are compared."""
@@ -35,9 +37,12 @@ class SplitRule:
     min_gain: float = -np.inf
     min_child_rows: int = 1
     tolerance: float = 0.0
+    category_search: str = "exact"
 
     def __post_init__(self) -> None:
         check_criterion(self.criterion)
+        if self.category_search not in CATEGORY_SEARCHES:
+            raise ValueError(f"category_search must be 'exact' or 'by_rate', not {self.category_search!r}")
         if self.min_child_rows < 1 or self.tolerance < 0:
             raise ValueError("a child needs at least one row, and the tolerance cannot be negative")
 

@@ -32,6 +32,9 @@ class TreeLimits:
     A node is a leaf at ``max_depth`` (the root has depth 0), with at most ``min_instances_per_node`` rows, or
     if no split with ``min_child_instances`` rows on both sides gains more than ``min_info_gain``. Gain is the
     Gini decrease under "gini" and the gain ratio under "entropy".
+
+    With more than two classes, ``category_search`` says how text features are split: "exact" tries all subsets and
+    refuses a feature with too many, and "by_rate" takes any number but may miss the best split.
     """
 
     max_depth: int = 5
@@ -39,6 +42,7 @@ class TreeLimits:
     min_info_gain: float = 0.01
     min_child_instances: int = 1
     criterion: str = "gini"
+    category_search: str = "exact"
 
     def __post_init__(self) -> None:
         if not 0 <= self.max_depth <= MAX_DEPTH:
@@ -47,7 +51,8 @@ class TreeLimits:
 
     def split_rule(self) -> SplitRule:
         """A split must gain something, even where the minimum gain is negative."""
-        return SplitRule(self.criterion, max(self.min_info_gain, 0.0), self.min_child_instances)
+        min_gain = max(self.min_info_gain, 0.0)
+        return SplitRule(self.criterion, min_gain, self.min_child_instances, category_search=self.category_search)
 
     def may_split(self, depth: int, totals: np.ndarray) -> np.ndarray:
         """Which nodes of a level, given their class counts, are worth searching."""

@@ -16,14 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from coppice.trees.arrays import flattened, run_starts
-from coppice.trees.gain import SplitRule, comparable, impurity_mass, running_counts
+from coppice.trees.categories import best_categories
+from coppice.trees.gain import SplitRule, comparable, running_counts
 from coppice.trees.search import budgets
 from coppice.trees.search.examples import Examples
 from coppice.trees.search.frontier import CANDIDATES, RANGES, Frontier, Ranges, threshold_candidates
 
-# With more than two classes, all subsets are tried for up to this many categories in a node.
-MAX_ENUMERATED_CATEGORIES = 12
-
 _HISTOGRAM = "node int, slots array<int>, counts array<bigint>"
 _VERDICT = pa.schema({"settled": pa.list_(pa.struct(CANDIDATES)), "remaining": pa.list_(pa.struct(RANGES))})
 
@@ -148,22 +146,10 @@ class HistogramPass:
         return upper, (first > 0) & (np.nextafter(edges[base + first - 1], np.inf) >= upper)
 
     def _best_subset(self, range_no: int, codes: np.ndarray, own: np.ndarray) -> dict:
-        """Two classes: the best prefix by the rate of the second. More: the best subset, or prefix by entropy."""
-        node = self.ranges.node[range_no]
-        feature_no = self.ranges.feature_no[range_no]
-        n_rows = own.sum(axis=0)
-        exhaustive = self.n_classes > 2 and len(codes) <= MAX_ENUMERATED_CATEGORIES
-        if exhaustive:
-            members = (np.arange(1, 2 ** len(codes)) >> np.arange(len(codes))[:, None]) & 1
-            left = own @ members
-        else:
-            centroid = own[-1] / n_rows if self.n_classes <= 2 else comparable(impurity_mass(own, "entropy") / n_rows)
-            order = np.argsort(centroid, kind="stable")
-            left = own[:, order].cumsum(axis=1)
-        gain = self.rule.gain(left, self.totals[:, [node]])
-        best = int(np.argmax(comparable(gain)))
-        listed = codes[members[:, best] == 1] if exhaustive else np.sort(codes[order[: best + 1]])
-        return {"node": node, "feature_no": feature_no, "codes": listed, "gain": gain[best], "left": left[:, best]}
+        node, feature_no = self.ranges.node[range_no], self.ranges.feature_no[range_no]
+        name = self.frontier.encoding.features[feature_no].name
+        listed, gain, left = best_categories(name, own, self.totals[:, node], self.rule)
+        return {"node": node, "feature_no": feature_no, "codes": codes[listed], "gain": gain, "left": left}
 
 
 def _as_one_list(table: pa.Table) -> pa.Array:

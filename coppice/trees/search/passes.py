@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
+from coppice.trees.categories import check_feasible
 from coppice.trees.gain import SplitRule, comparable, first_best
 from coppice.trees.search import budgets
 from coppice.trees.search.examples import Examples
@@ -42,6 +43,9 @@ def best_splits(examples: Examples, frontier: Frontier, totals: np.ndarray, rule
 
     Among equal gains the earlier feature wins, and then the lower threshold.
     """
+    for feature in frontier.encoding.features:
+        if feature.is_text:
+            check_feasible(feature.name, len(feature.categories), len(totals), rule)
     found = [CANDIDATES.empty_table()]
     size = _nodes_per_pass(frontier)
     for start in range(0, len(frontier.positions), size):

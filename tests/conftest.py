@@ -19,9 +19,10 @@ NEVER_NULL = {
     "holdout_scores": ["score_id", "run_id", "scored_at"],
     "split_rules": ["rule_id", "feature", "min_instances", "min_gain"],
     "tree_nodes": ["model_name", "tree_no", "node_no", "prediction"],
+    "plot_surveys": ["survey_id"],
     "embeddings": ["vec_id"],
 }
-MAY_REPEAT = ("bean_scans", "score_requests", "holdout_scores")
+MAY_REPEAT = ("bean_scans", "score_requests", "holdout_scores", "plot_surveys")
 
 
 @pytest.fixture(scope="session")

@@ -99,7 +99,16 @@ def test_subsets_are_listed_for_features_with_few_categories(spark, categories):
     expected = [(1, "a", 2), (2, "b", 9), (3, "ab", 11), (4, "c", 4), (5, "ac", 6), (6, "bc", 13), (7, "abc", 15)]
     assert_same_rows(found, expected)
     many = spark.range(21).selectExpr("string(id) as refused", "string(id % 14) as listed")
-    assert_same_rows(subsets.category_subsets(many, many.columns).groupBy("feature").count(), [("listed", 2**14 - 1)])
+    listed = subsets.category_subsets(many, many.columns, skip_above=20)
+    assert_same_rows(listed.groupBy("feature").count(), [("listed", 2**14 - 1)])
+
+
+def test_a_feature_with_many_categories_gets_an_answer_or_an_error(spark):
+    rows = spark.range(84).selectExpr("string(id % 21) as some", "string(id) as many", "id % 21 % 3 as label")
+    for search in (subsets.best_subset, subsets.best_subset_by_centroid):
+        assert search(rows, ["some"], "label").first().gain == pytest.approx(1 / 3)
+    with pytest.raises(ValueError, match="many has 84 categories"):
+        subsets.best_subset(rows, ["some", "many"], "label")
 
 
 def test_rate_order_finds_the_subset_that_count_order_misses(categories, many_slices):

@@ -59,10 +59,22 @@ def test_two_classes_split_text_by_rate(spark):
     assert_same_rows(model.held.select(NODE_FIELDS), brute_force.tree(rows, ["colour", "spiky"], learner))
 
 
-def test_many_categories_and_classes_are_cut_in_entropy_order(spark):
-    rows = [(code, "a" if code % 2 else label) for code in range(20) for label in "abc"]
-    model = DecisionTree(max_depth=1).fit(local_table(spark, rows, "x int, label string"), ["x"], unordered=["x"])
-    assert model.held["categories"][0].as_py() == sorted(str(code) for code in range(1, 20, 2))
+@pytest.mark.parametrize("search", ["exact", "by_rate"])
+def test_many_categories_and_classes(spark, search):
+    def stump(rows):
+        learner = DecisionTree(max_depth=1, category_search=search)
+        return learner.fit(local_table(spark, rows, "x int, label string"), ["x"], unordered=["x"]).held.to_pylist()[0]
+
+    half_pure = stump([(code, "a" if code % 2 else label) for code in range(20) for label in "abc"])
+    assert sorted(map(int, half_pure["categories"])) in (list(range(0, 20, 2)), list(range(1, 20, 2)))
+    assert stump([(code, "ABAC"[code % 4]) for code in range(13)] * 5)["gain"] == pytest.approx(63 / 169)
+
+
+def test_an_exact_search_that_would_not_end_is_refused_by_name(spark):
+    rows = local_table(spark, [(f"town {n}", "ABAC"[n % 4]) for n in range(400)], "town string, label string")
+    with pytest.raises(ValueError, match="town has 400 categories"):
+        DecisionTree().fit(rows, ["town"])
+    assert DecisionTree(category_search="by_rate").fit(rows, ["town"]).held["gain"][0].as_py() == pytest.approx(0.375)
 
 
 def test_ties_go_to_the_lowest_threshold_and_smallest_label(spark):
