@@ -70,6 +70,22 @@ class Bootstrap:
         return f"case {branches} else {len(cutoffs)} end"
 
 
+@dataclass(frozen=True)
+class Folds:
+    """Samples in the form of ``Bootstrap`` for cross-validation: sample ``k`` is every row whose ``fold`` is not k."""
+
+    fold: str
+    cutoffs = (1,)
+
+    @property
+    def row_hash_sql(self) -> str:
+        return quote(self.fold)
+
+    @staticmethod
+    def draws_sql(row_hash: str, sample_nos: Iterable[int]) -> str:
+        return f"array({', '.join(f'int({row_hash} != {number})' for number in sample_nos)})"
+
+
 def _hash(key: Sequence[str], seed: int, purpose: str) -> str:
     """The purpose keeps a row's hold-out draw independent of its bootstrap draws."""
     if not key:

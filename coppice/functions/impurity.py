@@ -35,10 +35,7 @@ def class_term_sql(share: str, criterion: str) -> str:
 
 def impurity_sql(counts: Sequence[str], total: str, criterion: str) -> str:
     """The impurity of rows with the given class counts and total; 0 without rows."""
-    check_criterion(criterion)
-    surprise, unit = (f"1 - _n / {total}", "1") if criterion == "gini" else (f"ln({total} / _n)", "ln(2)")
-    mass = f"aggregate(array({', '.join(counts)}), 0D, (_sum, _n) -> if(_n > 0, _sum + _n * ({surprise}), _sum))"
-    return f"({mass} / ({unit} * greatest({total}, 1)))"
+    return sum_sql([class_term_sql(f"({count}) / greatest({total}, 1)", criterion) for count in counts])
 
 
 def with_split_scores(

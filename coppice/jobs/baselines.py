@@ -28,7 +28,7 @@ from coppice.operators.missing import fill_missing
 from coppice.operators.sampling import train_and_test, with_subset
 from coppice.plans.balance import spread
 from coppice.plans.bounded import MAX_SMALL_ROWS, collect_at_most, local_table
-from coppice.plans.copies import count_copies, expand_copies
+from coppice.plans.copies import number_copies
 from coppice.plans.lineage import cached
 from coppice.sources.csv_files import read_csv, write_csv
 from coppice.sources.folders import publish, store_table
@@ -69,7 +69,7 @@ def baseline_from_staged_csv(
     path = csv or publish(spark, f"{folder}/csv", partial(write_csv, aligned_scans(spark, data_dir)))
     table = project_features(read_csv(spark, path, multi_line=csv is None))
     features, key = table.columns[:-1], ["row_hash", "copy_no"]
-    numbered = expand_copies(count_copies(table, table.columns)).withColumn("row_hash", F.xxhash64(*table.columns))
+    numbered = number_copies(table).withColumn("row_hash", F.xxhash64(*table.columns))
     with cached(with_subset(assemble_vectors(numbered, features), key)) as records:
         train, test = train_and_test(records)
         return _hold_out_report(BaselineModel.fit(train, standard_tree(), key), test, folder, features)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coppice.jobs.common import labelled_scans
-from coppice.operators import classes
+from coppice.operators import centroids, classes
 from coppice.operators.binning import EqualFrequencyBins
 from coppice.operators.centroids import order_by_centroid
 from coppice.operators.labelling import attach_labels
@@ -51,6 +54,18 @@ def order_bins_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.withColumnsRenamed({"value": "category", "n_rows": "n_known"})
 
 
+def order_listed_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categories that each proposed split lists, empty ones included, ranked by each kind of centroid."""
+    accounts = read_table(spark, data_dir, "credit_accounts")
+    lists = read_table(spark, data_dir, "split_rules").where("threshold is null")
+    targets = {"multi_class": "education", "binary_class": "defaulted", "regression": "next_payment"}
+    ranked = (
+        centroids.order_listed_bins(accounts, lists, "rule_id", ACCOUNT_TEXT, target, kind).withColumn("kind", F.lit(kind))
+        for kind, target in targets.items()
+    )
+    return reduce(DataFrame.union, ranked).select("rule_id", "kind", "entry_no", "category", "n_rows", "centroid", "bin_rank")
+
+
 def positive_class_rows(spark: SparkSession, data_dir: str, months_overdue: int = 2) -> DataFrame:
     """The defaulters in one bin of the latest delay: the accounts behind that bin's centroid."""
     accounts = read_table(spark, data_dir, "credit_accounts")

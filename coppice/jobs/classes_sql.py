@@ -3,7 +3,7 @@
 from coppice.jobs.common_sql import LABELLED_SCANS, binned, long_form
 from coppice.sources.tables import ACCOUNT_TEXT, MEASURES
 
-_CATEGORIES = long_form("credit_accounts", ACCOUNT_TEXT, "defaulted, next_payment", "varchar")
+_CATEGORIES = long_form("credit_accounts", ACCOUNT_TEXT, "education, defaulted, next_payment", "varchar")
 
 VARIETIES_PER_LOT = """
     select lot_id, variety, count(*) as n_rows, count(*) / sum(count(*)) over (partition by lot_id) as share
@@ -36,6 +36,20 @@ CATEGORIES_BY_NEXT_PAYMENT = f"""
             avg(next_payment) filter (isfinite(next_payment)) as centroid
         from {_CATEGORIES} where value is not null group by all)"""
 
+LISTED_BINS_BY_CENTROID = f"""
+    with entries as (
+        select rule_id, feature, unnest(categories) as category, generate_subscripts(categories, 1)::int as entry_no
+        from split_rules where threshold is null and feature in {ACCOUNT_TEXT}),
+    measured as (
+        select rule_id, entry_no, category, count(value) as n_rows,
+            coalesce(entropy(coalesce(education::varchar, '')) filter (value is not null), 0) as multi_class,
+            (count(*) filter (defaulted = 1))::double as binary_class,
+            avg(next_payment) filter (isfinite(next_payment)) as regression
+        from entries left join {_CATEGORIES} c on c.feature = entries.feature and value = category group by all)
+    select rule_id, kind, entry_no, category, n_rows, centroid,
+        row_number() over (partition by rule_id, kind order by round(centroid, 6) nulls last, entry_no)::int as bin_rank
+    from measured unpivot include nulls (centroid for kind in (multi_class, binary_class, regression))"""
+
 DEFAULTERS_TWO_MONTHS_OVERDUE = """
     select account_id, credit_limit, bill_1, paid_1, occupation
     from credit_accounts where delay_1 = 2 and defaulted = 1"""

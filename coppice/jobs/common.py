@@ -15,7 +15,8 @@ from coppice.operators.labelling import assemble_vectors, attach_labels, project
 from coppice.operators.missing import fill_missing
 from coppice.operators.sampling import with_subset
 from coppice.plans.balance import spread
-from coppice.plans.copies import count_copies, expand_copies
+from coppice.plans.copies import count_copies, expand_copies, number_copies
+from coppice.plans.joins import hot_keys
 from coppice.plans.lineage import shared_folder
 from coppice.sources.csv_files import LabelledCsv, read_exports, write_exports
 from coppice.sources.folders import publish, write_text
@@ -40,8 +41,9 @@ def labelled_scans(spark: SparkSession, data_dir: str, columns: Sequence[str] =
 
 def numbered_scans(spark: SparkSession, data_dir: str, columns: Sequence[str] = MEASURES) -> DataFrame:
     """``labelled_scans`` with a ``copy_no``, so that each repeat of a scan is sampled on its own."""
-    scans = count_copies(read_table(spark, data_dir, "bean_scans").select("scan_id", *columns), ["scan_id"])
-    return expand_copies(scans.join(known_labels(spark, data_dir), "scan_id"))
+    scans = read_table(spark, data_dir, "bean_scans").select("scan_id", *columns)
+    labelled = count_copies(scans, ["scan_id"]).join(known_labels(spark, data_dir), "scan_id")
+    return expand_copies(labelled, deal_out=bool(hot_keys(scans, ["scan_id"])))
 
 
 def distinct_scans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +83,7 @@ def export_lines(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
 def split_exports(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """The records of the exports as ``label`` and ``features``, gaps filled with 0, each in a 70/30 ``subset``."""
     lines = export_lines(spark, data_dir, folder).where(BEAN_CSV.is_record())
-    numbered = expand_copies(count_copies(lines, lines.columns)).withColumn("line_hash", F.xxhash64("line_text"))
+    numbered = number_copies(lines).withColumn("line_hash", F.xxhash64("line_text"))
     records = project_features(BEAN_CSV.parse(numbered).drop("line_text"))
     return with_subset(assemble_vectors(fill_missing(records, ["label"]), MEASURES), RECORD_KEY)
 

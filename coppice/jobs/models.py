@@ -12,9 +12,8 @@ from coppice.operators.labelling import attach_labels
 from coppice.operators.metrics import WEIGHTED_METRICS
 from coppice.plans.balance import spread
 from coppice.sources.folders import store_table
-from coppice.sources.tables import MEASURES, read_table
-from coppice.trees import evaluation, inspection, pruning, scoring
-from coppice.trees.model import TreeModel
+from coppice.sources.tables import ACCOUNT_FEATURES, MEASURES, read_table
+from coppice.trees import evaluation, explanation, inspection, pruning, scoring
 
 PRUNING_LIMITS = (0.0, 0.001, 0.01, 0.05, 0.1, 0.2)
 FOREST_SIZES = (1, 2, 5, 10, 20, 50, 100)
@@ -54,6 +53,13 @@ def score_default_probability(spark: SparkSession, data_dir: str, model: str = "
     return scored.select("account_id", probability, "prediction")
 
 
+def explain_forest_votes(spark: SparkSession, data_dir: str, model: str = "credit_forest") -> DataFrame:
+    """The reasons for each account's probability of default: how far each feature moved a stored forest's vote."""
+    accounts, forest = read_table(spark, data_dir, "credit_accounts"), stored_model(spark, data_dir, model)
+    reasons = explanation.explain_votes(accounts, ["account_id"], forest, "1", ACCOUNT_FEATURES)
+    return reasons.withColumnRenamed("probability", "default_probability")
+
+
 def node_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, impurity, majority and hits of every node of the bean tree and forest, on the current scans."""
     tree, forest = (
@@ -83,15 +89,15 @@ def feature_importances(spark: SparkSession, data_dir: str, model: str = "bean_f
 
 def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of every stored model on the current rows of its problem, which its name begins with."""
-    stored = TreeModel.by_name(read_table(spark, data_dir, "tree_nodes"))
+    nodes = read_table(spark, data_dir, "tree_nodes")
     problems = {
         "bean_": labelled_scans(spark, data_dir),
         "credit_": read_table(spark, data_dir, "credit_accounts").selectExpr("*", "string(defaulted) as label"),
     }
-    results = []
-    for prefix, rows in problems.items():
-        models = {name: model for name, model in stored.items() if name.startswith(prefix)}
-        results.append(evaluation.evaluate_models(spread(rows), models))
+    results = (
+        evaluation.evaluate_stored(spread(rows), nodes.where(F.col("model_name").startswith(prefix)))
+        for prefix, rows in problems.items()
+    )
     return reduce(DataFrame.unionByName, results).select("model_name", "n_rows", *WEIGHTED_METRICS)
 
 

@@ -102,3 +102,18 @@ ACCURACY_BY_FOREST_SIZE = f"""
     select n_trees, count(label) as n_rows, count(*) filter (prediction = label) as n_correct,
         n_correct / nullif(n_rows, 0) as accuracy
     from {_SIZES} left join {elected(_FIRST_TREES, "n_trees, label")} using (n_trees) group by n_trees"""
+
+DEFAULT_REASONS = f"""
+    with steps as (
+        select account_id, feature, (prediction = '1')::int as vote,
+            lead(vote) over (partition by account_id, tree_no order by node_no) - vote as credit,
+            count(*) filter (node_no = 1) over account as n_trees,
+            sum(vote) filter (feature is null) over account / n_trees as default_probability
+        from {visits("credit_accounts", "model_name = 'credit_forest'", ACCOUNT_NUMERIC, ACCOUNT_TEXT)}
+        window account as (partition by account_id))
+    select account_id, feature, sum(credit) / n_trees as contribution,
+        row_number() over (
+            partition by account_id
+            order by sum(credit) desc, list_position({[*ACCOUNT_NUMERIC, *ACCOUNT_TEXT]}, feature))::int as reason_rank,
+        default_probability
+    from steps group by account_id, feature, n_trees, default_probability having sum(credit) != 0"""

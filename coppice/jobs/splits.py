@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coppice.functions.columns import array_literal
 from coppice.functions.impurity import comparable_sql
 from coppice.jobs.common import OUTCOMES, labelled_accounts, labelled_scans, output_folder, stored_model
 from coppice.operators import subsets, thresholds
-from coppice.operators.classes import distinct_classes
 from coppice.operators.partition import Split, with_side
 from coppice.operators.rules import SplitRules
 from coppice.plans.balance import spread
-from coppice.plans.running import with_position
 from coppice.sources.folders import store_table
-from coppice.sources.tables import ACCOUNT_NUMERIC, ACCOUNT_TEXT, MEASURES, read_table
+from coppice.sources.tables import ACCOUNT_FEATURES, ACCOUNT_NUMERIC, ACCOUNT_TEXT, MEASURES, read_table
 from coppice.trees import splits
 from coppice.trees.gain import SplitRule
 from coppice.trees.growth import TreeLimits
@@ -79,9 +77,7 @@ def split_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def information_gain_curve(spark: SparkSession, data_dir: str, feature: str = "major_axis") -> DataFrame:
     """The information gain about the variety at every threshold of one measure."""
-    scans = labelled_scans(spark, data_dir, [feature])
-    varieties = distinct_classes(read_table(spark, data_dir, "bean_labels"), "variety")
-    curve = thresholds.gain_curve(scans, [feature], "label", "entropy", varieties)
+    curve = thresholds.gain_curve(labelled_scans(spark, data_dir, [feature]), [feature], "label", "entropy")
     return curve.selectExpr("threshold", "n_left", "n_right", "decrease as info_gain")
 
 
@@ -103,9 +99,9 @@ def rank_features_by_gain_ratio(spark: SparkSession, data_dir: str, min_side: in
     rule = SplitRule("entropy", min_child_rows=min_side)
     best = splits.best_split_per_feature(accounts, ACCOUNT_NUMERIC, "defaulted", rule)
     column_no = F.array_position(array_literal(ACCOUNT_NUMERIC, "string"), F.col("feature"))
-    ranked = with_position(best, [], [F.expr(comparable_sql("gain")).desc(), column_no], "position")
+    rank = F.row_number().over(Window.orderBy(F.expr(comparable_sql("gain")).desc(), column_no))
     scores = ("decrease as info_gain", "gain as gain_ratio")
-    return ranked.selectExpr("feature", "threshold", "n_left", *scores, "int(position + 1) as feature_rank")
+    return best.withColumn("feature_rank", rank).selectExpr("feature", "threshold", "n_left", *scores, "feature_rank")
 
 
 def category_subsets(spark: SparkSession, data_dir: str, max_categories: int = 20) -> DataFrame:
@@ -146,5 +142,12 @@ def best_split_per_leaf(spark: SparkSession, data_dir: str, model: str = "bean_f
     return best.select("tree_no", "node_no", "n_rows", "feature", "threshold", "gain")
 
 
+def best_mixed_split_per_leaf(spark: SparkSession, data_dir: str, model: str = "credit_forest") -> DataFrame:
+    """The threshold or category set by which each leaf of a stored credit model would grow next."""
+    accounts, forest = spread(labelled_accounts(spark, data_dir)), stored_model(spark, data_dir, model)
+    best = splits.best_split_per_leaf(accounts, forest, ACCOUNT_FEATURES, "defaulted", TreeLimits())
+    return best.select("tree_no", "node_no", "n_rows", "feature", "threshold", "categories", "gain")
+
+
 def _proposed(spark: SparkSession, data_dir: str) -> SplitRules:
     return SplitRules(read_table(spark, data_dir, "split_rules"), ACCOUNT_NUMERIC, ACCOUNT_TEXT)

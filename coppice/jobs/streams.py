@@ -7,6 +7,7 @@ Each takes what has arrived, brings its tables up to date and returns the main o
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ def stream_score_requests(
     forest = stored_model(spark, data_dir, "bean_forest")
     start_scoring(requests, forest, MEASURES, folder, interval).awaitTermination()
     answers = spark.read.schema("request_id bigint, prediction string, votes int, outcome string")
-    return answers.parquet(f"{folder}/answers").where("outcome = 'scored'").drop("outcome")
+    return answers.parquet(f"{folder}/answers").where("outcome = 'scored'").select("request_id", "prediction", "votes")
 
 
 def stream_prediction_counts(
@@ -46,14 +47,23 @@ def stream_prediction_counts(
 
 
 def stream_attach_labels(
-    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None, hours: int = 168
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    interval: str | None = None,
+    hours: int = 168,
+    max_lateness_hours: float = math.inf,
 ) -> DataFrame:
-    """Grow a training table of the scans whose label is stamped within some hours of them."""
+    """Grow a training table of the scans whose label is stamped within some hours of them.
+
+    If no row is more than ``max_lateness_hours`` late, older state can be released. By default none is.
+    """
     folder = stream_folder(spark, "stream_attach_labels", output)
     scans = stream_table(spark, data_dir, "bean_scans").select("scan_id", "scanned_at", *MEASURES)
     labels = stream_table(spark, data_dir, "bean_labels").selectExpr("scan_id", "labelled_at", "variety as label")
     known = labels.where("label is not null")
-    paired = pair_with_labels(scans, known, "scan_id", "scanned_at", "labelled_at", timedelta(hours=hours))
+    lateness = timedelta(hours=max_lateness_hours) if math.isfinite(max_lateness_hours) else None
+    paired = pair_with_labels(scans, known, "scan_id", "scanned_at", "labelled_at", timedelta(hours=hours), lateness)
     pairs = assemble_vectors(paired, MEASURES)
     start_training_table(pairs, folder, interval).awaitTermination()
     return spark.read.schema(pairs.schema).parquet(f"{folder}/pairs")

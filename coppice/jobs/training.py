@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coppice.jobs.common import (
     SCAN_KEY,
@@ -14,9 +15,9 @@ from coppice.jobs.common import (
     labelled_scans,
     numbered_scans,
     output_folder,
+    stored_model,
 )
 from coppice.operators.metrics import WEIGHTED_METRICS
-from coppice.operators.preprocessing import FeatureBinner
 from coppice.operators.sampling import train_and_test, with_subset
 from coppice.plans.balance import spread
 from coppice.plans.lineage import materialize
@@ -33,13 +34,15 @@ from coppice.sources.tables import (
     read_table,
 )
 from coppice.streaming.scoring import answer_requests
-from coppice.trees.evaluation import evaluate_models, parameter_sweep, predict_out_of_bag
+from coppice.trees.binned_model import BinnedModel
+from coppice.trees.evaluation import cross_validate, evaluate_models, parameter_sweep, predict_out_of_bag
 from coppice.trees.grouped import fit_by_group
 from coppice.trees.growth import TreeLimits
 from coppice.trees.learners import DecisionTree, RandomForest
 from coppice.trees.model import TreeModel
 from coppice.trees.pruning import prune
-from coppice.trees.scoring import class_probability, predict
+from coppice.trees.resuming import grow_further
+from coppice.trees.scoring import class_probability, leaf_predictions, predict
 
 # With hundreds of small branches to choose from, a tree learns them by heart and does worse on new accounts.
 GENERAL_TEXT = tuple(name for name in ACCOUNT_TEXT if name != "branch")
@@ -88,6 +91,44 @@ def train_tree_per_scanner(spark: SparkSession, data_dir: str, max_depth: int =
     return trees.select("scanner", *_NODE)
 
 
+def train_mixed_trees_per_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes of a tree for defaults in each branch, on all other features, with thresholds and category sets."""
+    trees = fit_by_group(labelled_accounts(spark, data_dir), ["branch"], GENERAL_FEATURES, "defaulted", TreeLimits())
+    return trees.select("branch", *_MIXED_NODE)
+
+
+def grow_stored_models(spark: SparkSession, data_dir: str, output: str | None = None, max_depth: int = 8) -> DataFrame:
+    """Grow the stored credit tree and forest deeper on the current accounts, and store each under its name.
+
+    Returns the leaves that accounts reach and the nodes grown below them.
+    """
+    folder, accounts = output_folder(spark, data_dir, "grow_stored_models", output), labelled_accounts(spark, data_dir)
+
+    def extend(name: str) -> DataFrame:
+        model, limits = stored_model(spark, data_dir, name), TreeLimits(max_depth=max_depth)
+        nodes = grow_further(spread(accounts), model, ACCOUNT_FEATURES, "defaulted", limits)
+        return store_table(nodes, f"{folder}/{name}").select(F.lit(name).alias("model_name"), "tree_no", *_MIXED_NODE)
+
+    return extend("credit_tree").union(extend("credit_forest")).where("n_rows is not null")
+
+
+def train_on_bins_score_raw(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store a tree on binned accounts with its bins as ``model``, load both, and classify all raw accounts."""
+    folder = f"{output_folder(spark, data_dir, 'train_on_bins_score_raw', output)}/model"
+    train = spread(labelled_accounts(spark, data_dir))
+    BinnedModel.fit(train, DecisionTree(), "defaulted", ACCOUNT_CONTINUOUS, ACCOUNT_ORDERED, ACCOUNT_TEXT).save(folder)
+    model = BinnedModel.load(spark, folder)
+    leaves = leaf_predictions(model.prepare(read_table(spark, data_dir, "credit_accounts")), model.trees)
+    return leaves.select("account_id", "node_no", "prediction")
+
+
+def cross_validate_tree(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
+    """How well the tree does on unseen scans and how much that varies, with the scans folded by their id."""
+    scans = spread(labelled_scans(spark, data_dir)).withColumn("fold", F.pmod("scan_id", F.lit(n_folds)))
+    folds = cross_validate(scans, DecisionTree(), MEASURES, "label", "fold", n_folds)
+    return folds.selectExpr("fold_no", "n_train", "n_rows as n_test", "n_nodes", *WEIGHTED_METRICS)
+
+
 def train_tree_on_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of a tree on labelled embeddings, whose features are the positions of an array."""
     tree = DecisionTree(min_info_gain=0).fit_vectors(spread(read_table(spark, data_dir, "embeddings")), "embedding")
@@ -148,18 +189,16 @@ def preprocess_train_prune_evaluate(
     """Bin the accounts by kind, grow a tree on the bins, prune it, and compare both on held-out accounts.
 
     Returns one row each for the ``grown`` and the ``pruned`` tree, with its size and metrics. The pruned
-    ``model`` and its ``predictions`` are stored. The bins are fitted on the training accounts only.
+    ``model`` is stored with its bins, which are fitted on the training accounts only, and so are its ``predictions``.
     """
     folder = output_folder(spark, data_dir, "preprocess_train_prune_evaluate", output)
     train, test = train_and_test(with_subset(labelled_accounts(spark, data_dir), ["account_id"]))
-    binner = FeatureBinner.fit(train, ACCOUNT_CONTINUOUS, ACCOUNT_ORDERED, GENERAL_TEXT)
-    train = binner.transform(spread(train), masks=False)
-    test = materialize(binner.transform(test, masks=False).drop(*ACCOUNT_FEATURES))
-
-    bins, unordered = ([f"{name}_bin" for name in names] for names in (GENERAL_FEATURES, GENERAL_TEXT))
     learner = DecisionTree(max_depth=6, min_info_gain=0.001, min_child_instances=10)
-    grown = learner.fit(train, bins, "defaulted", unordered=unordered)
-    pruned = TreeModel.from_nodes(store_table(prune(grown.nodes, min_decrease), f"{folder}/model"))
+    fitted = BinnedModel.fit(spread(train), learner, "defaulted", ACCOUNT_CONTINUOUS, ACCOUNT_ORDERED, GENERAL_TEXT)
+    grown, pruned = fitted.trees, TreeModel.from_nodes(materialize(prune(fitted.trees.nodes, min_decrease)))
+    BinnedModel(fitted.binner, pruned).save(f"{folder}/model")
+
+    test = materialize(fitted.prepare(test).drop(*ACCOUNT_FEATURES))
     store_table(predict(test, pruned).select("account_id", "defaulted", "prediction"), f"{folder}/predictions")
 
     return evaluate_models(test, {"grown": grown, "pruned": pruned}, "defaulted").selectExpr(

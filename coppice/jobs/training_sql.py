@@ -2,7 +2,16 @@
 
 from collections.abc import Callable
 
-from coppice.jobs.common_sql import LABELLED_ACCOUNTS, LABELLED_SCANS, best_of, binned, long_form, threshold_scores
+from coppice.jobs.common_sql import (
+    LABELLED_ACCOUNTS,
+    LABELLED_SCANS,
+    best_of,
+    binned,
+    long_form,
+    threshold_scores,
+    visits,
+    weighted,
+)
 from coppice.sources.tables import ACCOUNT_NUMERIC, ACCOUNT_TEXT, MEASURES
 
 
@@ -69,12 +78,15 @@ _ACCOUNT_CELLS = f"""(
     union all
     select row_no, feature_no + {len(ACCOUNT_NUMERIC)}, feature, null, value
     from {long_form("numbered", ACCOUNT_TEXT, "row_no", "varchar")})"""
+_ACCOUNTS_BY_BRANCH = f"(select * replace (null as branch), a.branch as tree from {LABELLED_ACCOUNTS} a)"
 _VECTORS = "(select *, 0 as tree from embeddings where label is not null and embedding is not null)"
 _VECTOR_CELLS = """(
     select row_no, feature_no::int as feature_no, feature_no as feature, embedding[feature_no + 1]::double as value,
         null::varchar as category
     from numbered, (select unnest(range(max(len(embedding)))) as feature_no from numbered))"""
 _NODE = "node_no, feature, threshold, gain, n_rows, prediction"
+_MIXED_NODE = "node_no, feature, if(categories is null, threshold, null) as threshold, categories, gain, n_rows, prediction"
+_FOLD = "(scan_id % 5 + 5) % 5"
 
 GINI_TREE = f"""
     select node_no, depth, feature, threshold, gain, n_rows, impurity, prediction
@@ -85,13 +97,26 @@ GAIN_RATIO_TREE = f"select {_NODE} from {_tree(_SCANS, _MEASURE_CELLS, 5, 'gain_
 BINNED_TREE = f"select {_NODE} from {_tree(_SCANS, _BIN_END_CELLS, 10)}"
 
 MIXED_TREE = f"""
-    select node_no, feature, if(categories is null, threshold, null) as threshold, categories, gain, n_rows, prediction
+    select {_MIXED_NODE}
     from {_tree(f"(select *, 0 as tree from {LABELLED_ACCOUNTS})", _ACCOUNT_CELLS, 5, in_node=_ranked_by_rate)}"""
 
 SCANNER_TREES = f"""
     select tree as scanner, {_NODE}
     from {_tree(f"(select *, scanner as tree from {LABELLED_SCANS})", _MEASURE_CELLS, 3)}"""
 
+BRANCH_TREES = f"""
+    select tree as branch, {_MIXED_NODE}
+    from {_tree(_ACCOUNTS_BY_BRANCH, _ACCOUNT_CELLS, 5, in_node=_ranked_by_rate)}"""
+
+FOLD_METRICS = f"""
+    with tree_nodes as materialized (
+        select '' as model_name, tree::int as tree_no, node_no, feature, threshold, categories, prediction, n_rows as n
+        from {_tree(f"(from {LABELLED_SCANS}, range(5) folds(tree) where tree != {_FOLD})", _MEASURE_CELLS, 5)})
+    select tree_no as fold_no, n_train, n_rows as n_test, n_nodes,
+        accuracy, weighted_precision, weighted_recall, weighted_f1
+    from {weighted(f"(from {visits(LABELLED_SCANS, 'true')} where feature is null and tree_no = {_FOLD})", "tree_no")}
+    join (select tree_no, max(n) as n_train, count(*)::int as n_nodes from tree_nodes group by all) using (tree_no)"""
+
 VECTOR_TREE = f"""
     select node_no, feature_no, threshold, gain, n_rows, prediction
     from {_tree(_VECTORS, _VECTOR_CELLS, 5, min_gain=0)}"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coppice.functions.columns import feature_name, finite_sql, quote
@@ -17,7 +17,7 @@ _DECIMALS = {"multi_class": 9, "binary_class": 0, "regression": 6}
 
 
 def centroids(rows: DataFrame, features: Sequence[str], target: str, kind: str) -> DataFrame:
-    """Per ``feature`` and distinct ``value`` other than null: ``n_rows`` and the ``centroid``.
+    """Per ``feature`` and distinct ``value`` other than null: the ``centroid`` of ``n_rows`` of its ``n_all`` rows.
 
     - ``multi_class``: the entropy of the target in bits.
     - ``binary_class``: the number, not the rate, of rows whose target is 1.
@@ -33,8 +33,10 @@ def centroids(rows: DataFrame, features: Sequence[str], target: str, kind: str)
         found = values.groupBy(*key).agg(F.expr("count(*) as n_rows"), F.expr("count_if(target = 1) as centroid"))
     else:
         known = finite_sql("target")
-        found = values.groupBy(*key).agg(F.expr(f"count({known}) as n_rows"), F.expr(f"avg({known}) as centroid"))
-    return found.select(feature_name(features), "value", "n_rows", "centroid")
+        measures = f"count({known}) as n_rows", f"avg({known}) as centroid", "count(*) as n_all"
+        found = values.groupBy(*key).agg(*map(F.expr, measures))
+    n_all = F.col("n_all" if kind == "regression" else "n_rows").alias("n_all")
+    return found.select(feature_name(features), "value", "n_rows", "centroid", n_all)
 
 
 def order_by_centroid(rows: DataFrame, features: Sequence[str], target: str, kind: str) -> DataFrame:
@@ -42,3 +44,27 @@ def order_by_centroid(rows: DataFrame, features: Sequence[str], target: str, kin
     keyed = centroids(rows, features, target, kind).withColumn("key", F.round("centroid", _DECIMALS[kind]))
     numbered = with_position(keyed, ["feature"], [F.asc_nulls_last("key"), "value"], "position")
     return numbered.selectExpr("feature", "value", "n_rows", "centroid", "int(position + 1) as bin_rank")
+
+
+def order_listed_bins(
+    rows: DataFrame, lists: DataFrame, key: str, features: Sequence[str], target: str, kind: str
+) -> DataFrame:
+    """Rank the caller's own bins, given per ``key`` as a ``feature`` and a list of its ``categories``.
+
+    Every entry gets a row: ``entry_no`` from 1, ``category``, all its ``n_rows``, ``centroid`` and ``bin_rank``. An
+    empty bin has the centroid 0, or null for regression. Null ranks last, and ties keep the order of the list.
+    """
+    found = centroids(rows, features, target, kind).selectExpr("feature", "value as category", "n_all", "centroid")
+    entries = lists.where(F.col("feature").isin(list(features))).select(
+        quote(key), "feature", F.posexplode("categories").alias("position", "category")
+    )
+    centroid = F.coalesce(F.col("centroid").cast("double"), F.lit(None if kind == "regression" else 0.0))
+    in_list = Window.partitionBy(quote(key)).orderBy(F.round(centroid, 6).asc_nulls_last(), "position")
+    return entries.join(found, ["feature", "category"], "left").select(
+        quote(key),
+        F.expr("position + 1 as entry_no"),
+        "category",
+        F.expr("nvl(n_all, 0) as n_rows"),
+        centroid.alias("centroid"),
+        F.row_number().over(in_list).alias("bin_rank"),
+    )

@@ -15,8 +15,8 @@ from coppice.functions.columns import array_literal, quote, type_of
 from coppice.functions.impurity import class_term_sql
 from coppice.plans.bounded import collect_at_most
 
-# Split search keeps one count per class for every candidate.
-MAX_CLASSES = 1024
+# Training rows hold their class in two bytes.
+MAX_CLASSES = 2**15 - 1
 
 
 def row_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.columns import grouped_by_type, quote
-from coppice.operators.binning import EqualFrequencyBins
+from coppice.operators.binning import Bin, EqualFrequencyBins
 from coppice.operators.encoding import Dictionary, one_bit_mask
+from coppice.sources.folders import write_text
 
 
 @dataclass(frozen=True)
@@ -41,6 +43,25 @@ class FeatureBinner:
         dictionaries = [Dictionary.fit(rows, names) for names in grouped_by_type(rows, [*ordered, *unordered])]
         return cls(bins, dictionaries, ordered, unordered)
 
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> FeatureBinner:
+        """The binner that ``write`` stored at a path."""
+        stored = json.loads(spark.read.text(f"{path}/binner.json").first().value)
+        bins = {name: [Bin(**fields) for fields in own] for name, own in stored["bins"].items()}
+        dictionaries = [
+            Dictionary(features, spark.read.parquet(f"{path}/dictionary-{number}"))
+            for number, features in enumerate(stored["dictionaries"])
+        ]
+        return cls(EqualFrequencyBins(bins), dictionaries, stored["ordered"], stored["unordered"])
+
+    def write(self, path: str) -> None:
+        """Fill a new folder with the bins as JSON and each dictionary as a table."""
+        for number, dictionary in enumerate(self.dictionaries):
+            dictionary.entries.write.parquet(f"{path}/dictionary-{number}")
+        kinds = {"ordered": self.ordered, "unordered": self.unordered}
+        stored = asdict(self.bins) | kinds | {"dictionaries": [one.features for one in self.dictionaries]}
+        write_text(SparkSession.active(), f"{path}/binner.json", json.dumps(stored, default=float))
+
     def transform(self, rows: DataFrame, masks: bool = True) -> DataFrame:
         """Add the bin columns. Null and unseen discrete values get a null bin.
 

@@ -44,13 +44,13 @@ def bootstrap_samples(rows: DataFrame, bootstrap: Bootstrap, num_trees: int) ->
 
 
 def subspace_size(strategy: str | int, n_features: int) -> int:
-    """How many features each tree gets: "auto" or "sqrt", "log2", "all", or a number."""
-    named = {"auto": math.isqrt, "sqrt": math.isqrt, "log2": lambda n: n.bit_length() - 1, "all": int}
-    if strategy in named:
-        return max(1, named[strategy](n_features))
-    if not str(strategy).isdecimal() or not 1 <= int(strategy) <= n_features:
-        raise ValueError(f"strategy must be one of {', '.join(named)} or 1 to {n_features}, not {strategy!r}")
-    return int(strategy)
+    """How many features each tree gets: "auto" or "sqrt", "log2", or a number. Any other name gives all."""
+    if isinstance(strategy, int) or strategy.isdecimal():
+        if not 1 <= int(strategy) <= n_features:
+            raise ValueError(f"a tree can get 1 to {n_features} features, not {strategy}")
+        return int(strategy)
+    named = {"auto": math.isqrt(n_features), "sqrt": math.isqrt(n_features), "log2": n_features.bit_length() - 1}
+    return max(1, named.get(strategy, n_features))
 
 
 def draw_subspaces(

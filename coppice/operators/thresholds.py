@@ -12,11 +12,19 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.columns import feature_name, grouped_by_type
-from coppice.functions.impurity import check_criterion, comparable_sql, with_split_scores
-from coppice.operators.classes import class_counts, count_names, distinct_classes, with_class_no
+from coppice.functions.columns import feature_name, grouped_by_type, quote
+from coppice.functions.impurity import check_criterion, comparable_sql, impurity_sql
+from coppice.plans.lineage import materialize
 from coppice.plans.long_form import melt
-from coppice.plans.running import running_names, running_totals, total_names
+from coppice.plans.running import running_totals
+
+# A side's rows times its impurity follow from its size and from a sum with one term per class. The terms are
+# whole decimals, so that those which a running total takes in and gives up again cancel exactly.
+_CLASS_TERM = {
+    "gini": "cast({n} as decimal(18, 0)) * cast({n} as decimal(18, 0))",
+    "entropy": "cast({n} * log2(greatest({n}, 1)) * 1e18 as decimal(38, 0))",
+}
+_IMPURITY_MASS = {"gini": "({n} - double({terms}) / {n})", "entropy": "({n} * log2({n}) - double({terms}) / 1e18)"}
 
 
 def split_candidates(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -40,35 +48,53 @@ def distinct_value_counts(rows: DataFrame, features: Sequence[str]) -> DataFrame
     return reduce(DataFrame.unionByName, map(count, grouped_by_type(rows, features)))
 
 
-def value_counts(rows: DataFrame, features: Sequence[str], label: str, classes: Sequence) -> DataFrame:
-    """Per ``feature_no`` and ``value``, one count per class. Works on tables and on streams.
+def value_counts(rows: DataFrame, features: Sequence[str], label: str, by: Sequence[str] = ()) -> DataFrame:
+    """The number ``n`` of labelled rows per group, ``feature_no``, ``value`` and ``label``, in a table or a stream.
 
     These counts are all that a threshold search needs to know about the rows.
     """
-    values = melt(with_class_no(rows, label, classes), features, ["class_no"], as_type="double")
-    return values.groupBy("feature_no", "value").agg(*class_counts(len(classes)))
+    values = melt(rows.where(f"{quote(label)} is not null"), features, [*by, label], as_type="double")
+    return values.groupBy(*by, "feature_no", "value", F.expr(f"{quote(label)} as label")).agg(F.expr("count(*) as n"))
+
 
+def score_thresholds(counts: DataFrame, by: Sequence[str], criterion: str) -> DataFrame:
+    """From ``value_counts``, the scores of every ``threshold`` of each group that leaves neither side empty.
 
-def score_thresholds(counts: DataFrame, features: Sequence[str], n_classes: int, criterion: str) -> DataFrame:
-    """From ``value_counts``, the scores of every threshold that leaves neither side empty."""
+    Moving the threshold past a value changes only the terms of the classes that hold it, so the work does not
+    depend on the number of classes.
+    """
     check_criterion(criterion)
-    names = count_names(n_classes)
-    sides = running_totals(counts, ["feature_no"], [F.asc_nulls_last("value")], names)
-    candidates = sides.where("value is not null and not isnan(value)")
-    return with_split_scores(candidates, running_names(names), total_names(names), criterion).select(
-        feature_name(features), F.expr("value as threshold"), "n_left", "n_right", "decrease", "gain"
+    term, mass, order = _CLASS_TERM[criterion].format, _IMPURITY_MASS[criterion].format, [F.asc_nulls_last("value")]
+    changes = (
+        running_totals(counts, [*by, "label"], order, ["n"])
+        .selectExpr("*", "running_n - n as below", "total_n - running_n as above", "above + n as onwards")
+        .groupBy(*by, "value")
+        .agg(
+            F.expr("sum(n) as n"),
+            F.expr(f"sum({term(n='running_n')} - {term(n='below')}) as gained"),
+            F.expr(f"sum({term(n='onwards')} - {term(n='above')}) as lost"),
+        )
+    )
+    sides = f"{mass(n='n_left', terms='running_gained')} + {mass(n='n_right', terms='total_lost - running_lost')}"
+    split_info = "1" if criterion == "gini" else impurity_sql(["n_left", "n_right"], "total_n", "entropy")
+    return (
+        running_totals(changes, by, order, ["n", "gained", "lost"])
+        .selectExpr("*", "value as threshold", "running_n as n_left", "total_n - running_n as n_right")
+        .where("value is not null and not isnan(value) and n_left > 0 and n_right > 0")
+        .selectExpr("*", f"greatest({mass(n='total_n', terms='total_gained')} - ({sides}), 0D) / total_n as decrease")
+        .selectExpr(*by, "threshold", "n_left", "n_right", "decrease", f"decrease / {split_info} as gain")
     )
 
 
-def gain_curve(
-    rows: DataFrame, features: Sequence[str], label: str, criterion: str = "gini", classes: Sequence | None = None
-) -> DataFrame:
-    """``n_left``, ``n_right``, ``decrease`` and ``gain`` at every ``threshold`` of every ``feature``.
+def gain_curve(rows: DataFrame, features: Sequence[str], label: str, criterion: str = "gini") -> DataFrame:
+    """``n_left``, ``n_right``, ``decrease`` and ``gain`` at every ``threshold`` of every ``feature``."""
+    return named_gains(materialize(value_counts(rows, features, label)), features, criterion)
 
-    Naming the ``classes`` saves the pass that looks them up.
-    """
-    classes = distinct_classes(rows, label) if classes is None else classes
-    return score_thresholds(value_counts(rows, features, label, classes), features, len(classes), criterion)
+
+def named_gains(counts: DataFrame, features: Sequence[str], criterion: str) -> DataFrame:
+    """``score_thresholds`` per ``feature``."""
+    scored = score_thresholds(counts, ["feature_no"], criterion)
+    return scored.select(feature_name(features), *scored.columns[1:])
 
 
 def best_candidates(scored: DataFrame, by: Sequence[str], ties: Sequence[str]) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Files up to this size are usually a single Parquet row group, which only one task can read.
 SMALL_INPUT_BYTES = 64 * 2**20
@@ -20,9 +21,7 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if has_small_input(rows) else rows
 
 
-def in_even_partitions(rows: DataFrame, n_partitions: int) -> DataFrame:
-    """A cached table in at most so many partitions, shuffled only if one would hold up every pass over it."""
-    sizes = rows.groupBy(F.spark_partition_id()).count()
-    largest, total = sizes.agg(F.max("count"), F.sum("count")).fillna(0).first()
-    fair_share = total / rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(n_partitions) if largest > 2 * fair_share else rows.coalesce(n_partitions)
+def in_even_partitions(rows: DataFrame, sizes: Sequence[int], n_partitions: int) -> DataFrame:
+    """A table with partitions of these sizes in at most so many, shuffled only if one would hold up every pass."""
+    fair_share = sum(sizes) / rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_partitions) if max(sizes, default=0) > 2 * fair_share else rows.coalesce(n_partitions)

@@ -8,10 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 MAX_SMALL_ROWS = 100_000
 MAX_SMALL_BYTES = 32 * 2**20
+MAX_COLLECTED_BYTES = 128 * 2**20
 
 
 def is_small(n_rows: int, n_bytes: int) -> bool:
@@ -21,8 +22,7 @@ def is_small(n_rows: int, n_bytes: int) -> bool:
 
 def collect_if_small(rows: DataFrame) -> pa.Table | None:
     """The whole table if it is small, else None."""
-    head = rows.limit(MAX_SMALL_ROWS + 1).toArrow()
-    return head if is_small(head.num_rows, head.nbytes) else None
+    return _collect_within(rows, MAX_SMALL_ROWS, MAX_SMALL_BYTES)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -33,10 +33,10 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> pa.Table:
     """Collect something that a model must hold whole, such as its classes, or refuse it as too large."""
-    head = rows.limit(limit + 1).toArrow()
-    if head.num_rows > limit:
-        raise ValueError(f"too many {what}: at most {limit:,} are supported")
-    return head
+    table = _collect_within(rows, limit, MAX_COLLECTED_BYTES)
+    if table is None:
+        raise ValueError(f"too many {what}: at most {limit:,} in {MAX_COLLECTED_BYTES >> 20} MB are supported")
+    return table
 
 
 def from_arrow(spark: SparkSession, table: pa.Table) -> DataFrame:
@@ -49,3 +49,17 @@ def local_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -
     fields = StructType.fromDDL(schema)
     named = [dict(zip(fields.names, record, strict=True)) for record in records]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
+
+
+def _collect_within(rows: DataFrame, max_rows: int, max_bytes: int) -> pa.Table | None:
+    """A table is measured in the same job that collects it, and sends no value if it is too large."""
+    names = [f"c{number}" for number in range(len(rows.columns))]
+    sizes = (
+        "8" if isinstance(field.dataType, NumericType) else f"8 + nvl(octet_length(string({name})), 0)"
+        for name, field in zip(names, rows.schema)
+    )
+    head = rows.toDF(*names).limit(max_rows + 1).coalesce(1).selectExpr("*", "spark_partition_id() as whole")
+    over_all = "over (partition by whole)"
+    fits = f"count(*) {over_all} <= {max_rows} and sum({' + '.join(sizes)}) {over_all} <= {max_bytes} as fits"
+    table = head.selectExpr("*", fits).selectExpr("fits", *(f"if(fits, {name}, null)" for name in names)).toArrow()
+    return table.drop_columns("fits").rename_columns(rows.columns) if all(table["fits"][:1].to_pylist()) else None

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.columns import quote
+from coppice.plans.joins import hot_keys
 
 COPIES_PER_RUN = 10_000
 
@@ -24,16 +25,18 @@ def count_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def expand_copies(counted: DataFrame) -> DataFrame:
+def expand_copies(counted: DataFrame, deal_out: bool = True) -> DataFrame:
     """Repeat each row ``copies`` times, with ``copy_no`` from 0 in place of that count.
 
-    A row with very many copies is first cut into runs, which are dealt out over all tasks.
+    Copies are first cut into runs. ``deal_out`` shuffles those over all tasks, which only a hot key needs.
     """
-    few = counted.where(f"copies <= {COPIES_PER_RUN}").selectExpr("*", "0L as _first")
-    many = (
-        counted.where(f"copies > {COPIES_PER_RUN}")
-        .selectExpr("*", f"explode(sequence(0L, copies - 1, {COPIES_PER_RUN}L)) as _first")
-        .repartition(counted.sparkSession.sparkContext.defaultParallelism)
-    )
+    runs = counted.selectExpr("*", f"explode(sequence(0L, copies - 1, {COPIES_PER_RUN}L)) as _first")
+    if deal_out:
+        runs = runs.repartition(int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     numbers = f"explode(sequence(_first, least(_first + {COPIES_PER_RUN}, copies) - 1)) as copy_no"
-    return few.unionByName(many).selectExpr("*", numbers).drop("copies", "_first")
+    return runs.selectExpr("*", numbers).drop("copies", "_first")
+
+
+def number_copies(rows: DataFrame) -> DataFrame:
+    """Add ``copy_no``, which counts from 0 among equal rows."""
+    return expand_copies(count_copies(rows, rows.columns), deal_out=bool(hot_keys(rows, rows.columns)))

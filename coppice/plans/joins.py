@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.columns import quote
+from coppice.functions.columns import quote, type_of
 from coppice.plans.balance import has_small_input
+from coppice.plans.bounded import from_arrow
+from coppice.plans.lineage import cached
 
-# A key with more rows than this is salted, if it is among the heaviest few.
+# A key is hot if it has more rows than this, and more than one of so many tasks would get.
 HOT_KEY_ROWS = 200_000
-MAX_HOT_KEYS = 1000
+MOST_TASKS = 100_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 
@@ -28,23 +31,39 @@ def look_up(rows: DataFrame, entries: DataFrame, key: str, how: str = "left", ma
     """A left or inner join to ``entries`` of any size, which has at most one row per key.
 
     Adaptive execution finds skew by compressed bytes, and so overlooks a key whose rows are copies of each
-    other. Hot keys are therefore found in a sample and salted: their rows go to a task per input partition,
-    and their entry to all of those tasks.
+    other. Hot keys are therefore found in a sample and salted: their rows go to several tasks, the more the
+    hotter the key, and their entry to all of those tasks.
     """
     join = join_on_equal if match_null else DataFrame.join
-    hot_keys = [] if has_small_input(rows) else _hot_keys(rows, key)
-    if not hot_keys:
+    hot = hot_keys(rows, [key])
+    if not hot:
         return join(rows, entries, [key], how)
 
-    n_salts = 4 * rows.sparkSession.sparkContext.defaultParallelism
-    value = F.col(quote(key))
-    is_hot = F.when(value.isNull(), None in hot_keys).otherwise(value.isin(hot_keys))
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
-    copied = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
+    n_salts = F.broadcast(from_arrow(rows.sparkSession, hot))
+    salted, copied = (
+        side.join(n_salts, F.expr(f"{_hash_sql(rows, [key])} = _key_hash"), "left")
+        .withColumn("_salt", F.expr(salt))
+        .drop(*n_salts.columns)
+        for side, salt in [
+            (rows, "spark_partition_id() % nvl(_n_salts, 1)"),
+            (entries, "explode(sequence(0, nvl(_n_salts, 1) - 1))"),
+        ]
+    )
     return join(salted, copied, [key, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, key: str) -> list:
-    sample = rows.select(quote(key)).sample(min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS), seed=0)
-    counts = sample.groupBy(quote(key)).agg(F.expr("count(*) as _n")).where(f"_n >= {_SAMPLED_ROWS_PER_HOT_KEY}")
-    return [row[0] for row in counts.orderBy(F.desc("_n")).limit(MAX_HOT_KEYS).collect()]
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> pa.Table | None:
+    """The hash of every hot key, with a number of salts for it. No more than ``MOST_TASKS`` keys can be hot."""
+    if has_small_input(rows):
+        return None
+    hashes = rows.selectExpr(f"{_hash_sql(rows, key)} as _key_hash")
+    sample = hashes.sample(min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS), seed=0)
+    with cached(sample):
+        least = max(_SAMPLED_ROWS_PER_HOT_KEY, sample.count() / MOST_TASKS)
+        hot = sample.groupBy("_key_hash").count().where(F.col("count") >= least)
+        return hot.selectExpr("_key_hash", f"int(ceil(4 * count / {least})) as _n_salts").toArrow()
+
+
+def _hash_sql(rows: DataFrame, key: Sequence[str]) -> str:
+    """The hash of a key as it is typed in ``rows``, so that both sides of a join agree on it."""
+    return f"xxhash64({', '.join(f'try_cast({quote(name)} as {type_of(rows, name)})' for name in key)})"

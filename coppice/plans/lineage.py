@@ -62,16 +62,8 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         files.delete(location, True)
 
 
-def materialize_by(rows: DataFrame, column: str) -> DataFrame:
-    """``materialize`` as a partitioned table, so that a filter on ``column`` reads only its own part."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "parts")
-    rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
     """Cache a table for several passes. It keeps its lineage, so lost blocks are recomputed.
 
     A table that the caller has cached already is left as it is.
@@ -79,7 +71,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.storageLevel != StorageLevel.NONE:
         yield rows
         return
-    rows.persist()
+    rows.persist(level)
     try:
         yield rows
     finally:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coppice.functions.columns import array_literal, fields_once, quote
+from coppice.sources.folders import current_version
 
 LINES_PER_FILE = 500_000
 
@@ -34,13 +35,16 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files with a header. Without a schema, an extra pass infers the column types.
 
+    ``path`` may be a versioned output folder, of which the current version is read.
+
     ``multi_line`` allows line breaks inside quoted fields of files whose lines end in a line feed, as those
-    of ``write_csv`` do. Each file is then read by one task.
+    of ``write_csv`` do. Each file is then read by one task. A versioned folder is always read so.
     """
+    version = current_version(spark, path)
     reader = spark.read.options(**_DIALECT, header=True, inferSchema=schema is None)
-    if multi_line:
+    if multi_line or version:
         reader = reader.options(multiLine=True, lineSep="\n")
-    return reader.csv(path, schema)
+    return reader.csv(version or path, schema)
 
 
 def write_exports(lines: DataFrame, path: str) -> None:

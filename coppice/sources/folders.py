@@ -57,14 +57,6 @@ def store_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
     return spark.read.schema(rows.schema).parquet(version).to(rows.schema.toNullable())
 
 
-def load_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The current version of a table written by ``store_table``."""
-    version = current_version(spark, folder)
-    if version is None:
-        raise FileNotFoundError(f"no table has been published in {folder}")
-    return spark.read.parquet(version)
-
-
 def _version_names(spark: SparkSession, folder: str) -> list[str]:
     location, files = hadoop_path(spark, folder)
     if not files.exists(location):

@@ -10,6 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coppice.sources.csv_files import read_csv
+from coppice.sources.folders import current_version, hadoop_path
+
 MEASURES = (
     "area",
     "perimeter",
@@ -75,6 +78,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def load_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of an output folder, whether a job stored it as Parquet or staged it as CSV."""
+    version = current_version(spark, folder)
+    if version is None:
+        raise FileNotFoundError(f"no table has been published in {folder}")
+    location, files = hadoop_path(spark, version)
+    names = (status.getPath().getName() for status in files.listStatus(location))
+    is_csv = next((name for name in names if not name.startswith(("_", "."))), "").endswith(".csv")
+    return read_csv(spark, folder) if is_csv else spark.read.parquet(version)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = 2**36) -> DataFrame:
     """A table of the data folder as a stream of the files that arrive in it."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_batch_bytes)

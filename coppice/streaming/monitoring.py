@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from coppice.functions.columns import quote
 from coppice.functions.impurity import check_criterion
 from coppice.operators.metrics import confusion, weighted_metrics
-from coppice.operators.thresholds import best_candidates, score_thresholds, value_counts
+from coppice.operators.thresholds import best_candidates, named_gains, value_counts
 from coppice.plans.joins import join_on_equal
 from coppice.plans.lineage import cached
 from coppice.streaming.arrivals import first_arrivals
@@ -55,8 +57,8 @@ def start_best_thresholds(
 
     def store(counts: DataFrame, batch_id: int) -> None:
         with cached(counts):
-            scored = score_thresholds(counts, features, len(classes), criterion)
-            table.replace(best_candidates(scored, ["feature"], ["threshold"]))
+            table.replace(best_candidates(named_gains(counts, features, criterion), ["feature"], ["threshold"]))
 
-    writer = value_counts(rows, features, label, classes).writeStream.outputMode("complete").foreachBatch(store)
+    known = rows.where(F.col(quote(label)).isin(list(classes)))
+    writer = value_counts(known, features, label).writeStream.outputMode("complete").foreachBatch(store)
     return start(rows.sparkSession, writer, folder, interval)

@@ -1,7 +1,8 @@
 """Classifying requests as they arrive.
 
 A request has a ``request_id`` and a JSON ``payload``. The ids seen so far are state that never expires, so a
-request counts once however late it is delivered again.
+request counts once however late it is delivered again. A model that is held in memory scores requests before they
+are deduplicated, so only answers are shuffled. A larger one is joined to each batch of new requests.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coppice.functions.columns import quote
@@ -17,7 +19,7 @@ from coppice.operators.classes import row_counts
 from coppice.plans.lineage import cached
 from coppice.sources.records import parse_payloads
 from coppice.streaming.arrivals import first_arrivals
-from coppice.streaming.sinks import SnapshotTable, start
+from coppice.streaming.sinks import SnapshotTable, append_once, start
 from coppice.trees.model import TreeModel
 from coppice.trees.scoring import predict
 
@@ -29,7 +31,7 @@ def answer_requests(requests: DataFrame, model: TreeModel, features: Sequence[st
     "ok". A record that lacks a feature is never scored as if its value were merely missing.
     """
     if requests.isStreaming and model.held is None:
-        raise ValueError("a stream can only be scored with a model that is small enough to be held in memory")
+        raise ValueError("a model that is not held in memory must score a stream batch by batch, as in start_scoring")
     parsed = parse_payloads(requests, features)
     answers = (f"if(status = 'ok', {name}, null) as {name}" for name in ("prediction", "votes"))
     return predict(parsed, model).selectExpr(*map(quote, parsed.columns), *answers)
@@ -43,17 +45,26 @@ def start_scoring(
     Its partition ``outcome=scored`` holds the predictions and ``outcome=quarantined`` the unusable requests with
     their payloads. One sink commits both, so a restart can never leave them out of step.
     """
-    distinct = first_arrivals(requests.select("request_id", "payload"), "request_id")
-    answers = answer_requests(distinct, model, features).selectExpr(
-        "request_id",
-        "prediction",
-        "votes",
-        "status",
-        "missing_features",
-        "if(status = 'ok', null, payload) as payload",
-        "if(status = 'ok', 'scored', 'quarantined') as outcome",
-    )
-    writer = answers.writeStream.format("parquet").partitionBy("outcome").option("path", f"{folder}/answers")
+
+    def answers(new: DataFrame) -> DataFrame:
+        return answer_requests(new, model, features).selectExpr(
+            "request_id",
+            "prediction",
+            "votes",
+            "status",
+            "missing_features",
+            "if(status = 'ok', null, payload) as payload",
+            "if(status = 'ok', 'scored', 'quarantined') as outcome",
+        )
+
+    requests, table = requests.select("request_id", "payload"), f"{folder}/answers"
+    if model.held is None:
+        writer = first_arrivals(requests, "request_id").writeStream.foreachBatch(
+            lambda new, batch_id: append_once(answers(new), table, batch_id, ["outcome"])
+        )
+    else:
+        writer = first_arrivals(answers(requests), "request_id").writeStream.format("parquet")
+        writer = writer.partitionBy("outcome").option("path", table)
     return start(requests.sparkSession, writer, folder, interval)
 
 
@@ -67,14 +78,25 @@ def start_prediction_counts(
 ) -> StreamingQuery:
     """Keep the table ``counts`` in the folder: ``n_requests`` per UTC day of ``sent_at``, group and prediction."""
     dated = requests.where("sent_at is not null").withColumn("sent_day", utc_day("sent_at"))
-    distinct = first_arrivals(dated.select("request_id", "payload", "sent_day", *by), "request_id")
-    usable = answer_requests(distinct, model, features).where("status = 'ok'")
-    key = ["sent_day", *by, "prediction"]
-    counts = row_counts(usable, key).withColumnRenamed("n_rows", "n_requests")
-    table = SnapshotTable(f"{folder}/counts")
+    dated = dated.select("request_id", "payload", "sent_day", *by)
+    key, table = ["sent_day", *by, "prediction"], SnapshotTable(f"{folder}/counts")
+
+    def predictions(new: DataFrame) -> DataFrame:
+        return answer_requests(new, model, features).where("status = 'ok'").select("request_id", *key)
 
-    def store(changed: DataFrame, batch_id: int) -> None:
+    def store_changes(changed: DataFrame, batch_id: int) -> None:
         with cached(changed):
-            table.upsert(changed, key)
+            table.upsert(changed.withColumnRenamed("n_rows", "n_requests"), key)
 
-    return start(requests.sparkSession, counts.writeStream.outputMode("update").foreachBatch(store), folder, interval)
+    def count_batch(new: DataFrame, batch_id: int) -> None:
+        counts = row_counts(predictions(new), key)
+        append_once(counts, f"{folder}/batches", batch_id)
+        so_far = new.sparkSession.read.schema(counts.schema).parquet(f"{folder}/batches")
+        table.replace(so_far.groupBy(*key).agg(F.expr("sum(n_rows) as n_requests")))
+
+    if model.held is None:
+        writer = first_arrivals(dated, "request_id").writeStream.foreachBatch(count_batch)
+    else:
+        counts = row_counts(first_arrivals(predictions(dated), "request_id"), key)
+        writer = counts.writeStream.outputMode("update").foreachBatch(store_changes)
+    return start(requests.sparkSession, writer, folder, interval)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import deque
 from collections.abc import Sequence
 
@@ -37,6 +38,16 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, interval:
         return writer.start()
 
 
+def append_once(rows: DataFrame, folder: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Add a batch to a table as its own partition. It appears by one rename, and not again if it is replayed."""
+    target, files = hadoop_path(rows.sparkSession, f"{folder}/batch={batch_id}")
+    if not files.exists(target):
+        attempt = f"{folder}/_attempt-{uuid.uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet(attempt)
+        if not files.rename(hadoop_path(rows.sparkSession, attempt)[0], target):
+            raise OSError(f"could not move batch {batch_id} into {folder}")
+
+
 class SnapshotTable:
     """A table of aggregates that a stream rewrites after each batch, and that readers always find whole.
 

@@ -16,7 +16,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.columns import array_literal, quote, type_of
@@ -24,9 +24,12 @@ from coppice.functions.draws import DEFAULT_SEED
 from coppice.operators.classes import MAX_CLASSES, row_counts, with_class_no
 from coppice.plans.bounded import collect_at_most
 from coppice.plans.lineage import cached
-from coppice.session import is_local
 
+# MLlib's samples depend on the partitions, and its feature draws on how many nodes fit a task's memory. So that a
+# model is the same on any machine, partitions follow from the rows alone and the memory is a fixed setting.
 ROWS_PER_PARTITION = 1_000_000
+MIN_PARTITIONS = 8
+TASK_MEGABYTES = 24
 
 # MLlib refuses to train on infinities. A huge number falls on the same side of every threshold.
 _FINITE_FEATURES = """if(
@@ -35,12 +38,15 @@ _FINITE_FEATURES = """if(
     transform(features, x -> least(greatest(x, -1e300), 1e300)))"""
 
 
-def standard_forest(seed: int = DEFAULT_SEED) -> RandomForestClassifier:
+def standard_forest(seed: int = DEFAULT_SEED, task_megabytes: int = TASK_MEGABYTES) -> RandomForestClassifier:
     """100 Gini trees of depth 10 on 32 bins, with the square root of the features drawn at each node.
 
     Caching each row's nodes spares every pass from sending all trees to all tasks; the model is the same.
+    By default eight tasks fit a heap of 1 GB. More ``task_megabytes`` save passes over the rows.
     """
-    return RandomForestClassifier(numTrees=100, maxDepth=10, maxBins=32, seed=seed, cacheNodeIds=True)
+    return RandomForestClassifier(
+        numTrees=100, maxDepth=10, maxBins=32, seed=seed, cacheNodeIds=True, maxMemoryInMB=task_megabytes
+    )
 
 
 def standard_tree(seed: int = DEFAULT_SEED) -> DecisionTreeClassifier:
@@ -83,7 +89,7 @@ class BaselineModel:
             classes, n_rows = census["label"], sum(census["n_rows"])
             if not classes:
                 raise ValueError("there are no labelled rows to train on")
-            n_partitions = max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // ROWS_PER_PARTITION)
+            n_partitions = max(MIN_PARTITIONS, n_rows // ROWS_PER_PARTITION)
             # With the number of classes in the metadata, MLlib needs no pass of its own to find it.
             known_classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
             indexed = with_class_no(labelled, "label", classes).repartition(n_partitions, *keys)
@@ -91,8 +97,7 @@ class BaselineModel:
                 F.col("class_no").cast("double").alias("label", metadata=known_classes),
                 array_to_vector(F.expr(_FINITE_FEATURES)).alias("features"),
             )
-            memory = _affordable_megabytes(rows.sparkSession, estimator.getMaxMemoryInMB())
-            classifier = estimator.fit(training, {estimator.maxMemoryInMB: memory})
+            classifier = estimator.fit(training)
         return cls(classifier, classes, type_of(labelled, "label"), n_rows, time.perf_counter() - started)
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -112,11 +117,3 @@ class BaselineModel:
     def feature_importances(self, features: Sequence[str]) -> dict[str, float]:
         """Each feature's share of a tree's row-weighted Gini decrease, averaged over the trees."""
         return dict(zip(features, self.classifier.featureImportances.toArray().tolist(), strict=True))
-
-
-def _affordable_megabytes(spark: SparkSession, wanted: int) -> int:
-    """The memory for each task's node statistics. In a local session all tasks share one heap, often a small one."""
-    if not is_local(spark):
-        return wanted
-    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // 2**20
-    return max(1, min(wanted, heap // (5 * spark.sparkContext.defaultParallelism)))

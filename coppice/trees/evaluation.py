@@ -1,4 +1,4 @@
-"""Judging tree models: on labelled rows, out of bag, by forest size and over a grid of settings."""
+"""Judging tree models: on labelled rows, by folds, out of bag, by forest size and over a grid of settings."""
 
 from __future__ import annotations
 
@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.columns import quote, text_sql
+from coppice.functions.draws import Folds
 from coppice.operators.metrics import confusion, weighted_metrics
 from coppice.plans.bounded import local_table
-from coppice.trees.learners import RandomForest
+from coppice.plans.lineage import materialize
+from coppice.trees.learners import DecisionTree, RandomForest
 from coppice.trees.model import TreeModel
 from coppice.trees.pruning import truncate
-from coppice.trees.scoring import predict, with_ballots, with_outcome
+from coppice.trees.scoring import leaf_predictions, predict, with_ballots, with_outcome
+from coppice.trees.search.examples import TreePlan
 from coppice.trees.voting import ABSTAIN, early_winners
 
 MODELS_PER_PASS = 8
@@ -40,6 +43,31 @@ def evaluate_models(rows: DataFrame, models: Mapping[str, TreeModel], label: str
     return weighted_metrics(reduce(DataFrame.unionByName, passes, empty), ["model_name"])
 
 
+def evaluate_stored(rows: DataFrame, nodes: DataFrame, label: str = "label") -> DataFrame:
+    """``evaluate_models`` for a node table with any number of models, of which only a few are held at a time."""
+    batches = TreeModel.in_batches(nodes, MODELS_PER_PASS)
+    results = (materialize(evaluate_models(rows, models, label)) for models in batches)
+    return reduce(DataFrame.unionByName, results, evaluate_models(rows, {}, label))
+
+
+def cross_validate(
+    rows: DataFrame, learner: DecisionTree, features: Sequence[str], label: str, fold: str, n_folds: int
+) -> DataFrame:
+    """Per ``fold_no`` with rows on both sides: ``n_train``, ``n_nodes`` and the metrics of the others' tree on it.
+
+    The column ``fold`` numbers the folds from 0. All trees are grown in the same passes and tested in one more.
+    """
+    plans = [TreePlan(range(len(features)), sample_no) for sample_no in range(n_folds)]
+    trees = learner.fit_plans(rows, features, label, plans, bootstrap=Folds(fold))
+    sizes = trees.nodes.groupBy("tree_no").agg(F.expr("max(n_rows) as n_train"), F.expr("int(count(*)) as n_nodes"))
+    if trees.tree_nos:
+        tested = leaf_predictions(rows, trees).where(f"tree_no = {quote(fold)}")
+    else:
+        tested = trees.nodes.withColumn(label, F.col("prediction"))
+    metrics = weighted_metrics(confusion(tested, label, by=["tree_no"]), ["tree_no"])
+    return sizes.join(metrics, "tree_no").withColumnRenamed("tree_no", "fold_no")
+
+
 def predict_out_of_bag(rows: DataFrame, model: TreeModel, forest: RandomForest, key: Sequence[str]) -> DataFrame:
     """``predict`` on a forest's own training rows, each from only the ``n_trees`` whose sample missed it.
 

@@ -9,50 +9,67 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from coppice.functions.columns import quote, require_columns
+from coppice.functions.columns import quote, require_columns, type_of
 from coppice.operators.classes import MAX_CLASSES, row_counts
 from coppice.plans.bounded import broadcast_if_small, collect_at_most
 from coppice.plans.joins import join_on_equal
-from coppice.plans.lineage import materialize, materialize_by
+from coppice.plans.lineage import materialize
 from coppice.plans.running import with_position
+from coppice.trees.arrays import run_starts
+from coppice.trees.categories import best_categories
 from coppice.trees.gain import SplitRule, comparable, every_threshold, first_best
-from coppice.trees.growth import Level, TreeLimits, grow
+from coppice.trees.growth import Grower, Level, TreeLimits
+from coppice.trees.joined_growth import grow_by_joins
+from coppice.trees.routing import Feature
 from coppice.trees.search import budgets
 from coppice.trees.search.examples import TreePlan, packed_examples
 
 
 def fit_by_group(
-    rows: DataFrame, by: Sequence[str], features: Sequence[str], label: str, limits: TreeLimits
+    rows: DataFrame,
+    by: Sequence[str],
+    features: Sequence[str],
+    label: str,
+    limits: TreeLimits,
+    root: Column | None = None,
 ) -> DataFrame:
-    """The node tables of one exact tree per group on numeric features, with ``by`` in place of ``tree_no``.
+    """The node tables of one exact tree per group, with ``by`` in place of ``tree_no``.
 
-    Groups are measured first. Those that fit a task are shuffled once, and each task grows many of their
-    trees side by side. Larger groups stay where they are and are grown by the distributed search.
+    Groups are measured first. Those that fit a task are shuffled once, and each task grows many of their trees
+    side by side. Larger ones are grown across tasks, all at once. Text features split by category sets. ``root``
+    gives each group a node to start from other than 1.
     """
     require_columns(rows, [*by, *features, label], "training")
-    groups = [quote(name) for name in by]
-    values = (f"double({quote(name)}) as {quote(name)}" for name in features)
-    labelled = rows.where(f"{quote(label)} is not null").selectExpr(*groups, *values, f"{quote(label)} as _label")
+    groups, text = [quote(name) for name in by], [name for name in features if type_of(rows, name) == "string"]
+    # Groups come last. If one is computed from the features, the optimizer doubles its work for each cast after it.
+    labelled = rows.where(f"{quote(label)} is not null").select(
+        *(F.col(quote(name)).cast("string" if name in text else "double").alias(name) for name in features),
+        F.col(quote(label)).alias("_label"),
+        (F.lit(1) if root is None else root).cast("long").alias("node_no"),
+        *groups,
+    )
     counts = materialize(row_counts(labelled, [*by, "_label"]))
     census = collect_at_most(counts.groupBy("_label").agg(F.expr("sum(n_rows) as n")), MAX_CLASSES, "classes")
     classes = census["_label"].sort().combine_chunks()
     n_rows = sum(census["n"].to_pylist())
 
     limit = budgets.group_rows(rows.sparkSession, n_rows, max(len(classes), len(features)))
-    large = counts.groupBy(*groups).agg(F.expr("sum(n_rows) as _n")).where(f"_n > {limit}").drop("_n")
+    large = counts.groupBy(*groups).agg(F.expr("sum(n_rows) as _n")).where(f"_n > {limit}")
     n_large = large.count()
     if n_large == 0:
         return _fit_small_groups(labelled, n_rows, by, features, classes, limits)
 
-    numbered = materialize(with_position(large, [], groups, "_group_no"))
-    tagged = join_on_equal(labelled, broadcast_if_small(numbered), by, "left")
+    numbered = materialize(with_position(large, [], [F.desc("_n"), *groups], "_group_no").drop("_n"))
+    tagged = materialize(join_on_equal(labelled, broadcast_if_small(numbered), by, "left"))
     small_trees = _fit_small_groups(tagged.where("_group_no is null"), n_rows, by, features, classes, limits)
-    large_trees = _fit_large_groups(tagged.where("_group_no is not null"), numbered, n_large, features, limits)
-    return reduce(DataFrame.unionByName, large_trees, small_trees)
+    n_held = min(n_large, budgets.GROUPED_NODES >> (limits.max_depth + 1)) if root is None else 0
+    large_trees = _fit_large_groups(tagged.drop(*by), n_held, n_large, features, text, classes, limits)
+    named = (numbered.join(trees, "_group_no").drop("_group_no") for trees in large_trees)
+    return reduce(DataFrame.unionByName, named, small_trees)
 
 
 def _fit_small_groups(
@@ -75,65 +92,85 @@ def _fit_small_groups(
 
 
 def _fit_large_groups(
-    rows: DataFrame, numbered: DataFrame, n_groups: int, features: Sequence[str], limits: TreeLimits
+    rows: DataFrame,
+    n_held: int,
+    n_groups: int,
+    features: Sequence[str],
+    text: Sequence[str],
+    classes: pa.Array,
+    limits: TreeLimits,
 ) -> Iterator[DataFrame]:
-    """Grow as many groups' trees together as one model can hold, and the others in further batches."""
-    size = max(1, budgets.GROUPED_NODES >> (limits.max_depth + 1))
-    plans = [TreePlan(range(len(features)))]
-    rows = rows.selectExpr("*", f"_group_no div {size} as _batch")
-    if n_groups > size:
-        rows = materialize_by(rows, "_batch")
-    for batch in range(math.ceil(n_groups / size)):
-        own = rows.where(f"_batch = {batch}")
-        group_no = F.expr(f"_group_no % {size}")
-        with packed_examples(own, features, "_label", plans, group_no=group_no) as examples:
-            nodes = grow(examples, plans, limits, min(size, n_groups - batch * size))
-        trees = rows.sparkSession.createDataFrame(nodes).withColumn("_group_no", F.expr(f"tree_no + {batch * size}L"))
-        yield materialize(numbered.join(trees, "_group_no").drop("_group_no", "tree_no"))
+    """The largest groups, as many as one model can hold, share the histogram search. Any others grow by joins."""
+    if n_held:
+        plans, held = [TreePlan(range(len(features)))], rows.where(f"_group_no < {n_held}")
+        with packed_examples(held, features, "_label", plans, group_no=F.col("_group_no"), classes=classes) as examples:
+            nodes = Grower(examples, plans, limits.split_rule()).grow(limits, n_held)
+        yield rows.sparkSession.createDataFrame(nodes).withColumnRenamed("tree_no", "_group_no")
+    if n_groups > n_held:
+        yield grow_by_joins(rows.where(f"_group_no >= {n_held}"), features, text, classes, limits)
 
 
 def _fit_side_by_side(
-    rows: pa.Table, by: Sequence[str], features: Sequence[str], classes: pa.Array, limits: TreeLimits
+    rows: pa.Table, by: Sequence[str], names: Sequence[str], classes: pa.Array, limits: TreeLimits
 ) -> pa.Table:
     """The trees of all groups in a bundle, grown a level at a time."""
     codes = [rows[name].combine_chunks().dictionary_encode("encode").indices.to_numpy() for name in by]
     _, first_row, node = np.unique(np.column_stack(codes), axis=0, return_index=True, return_inverse=True)
-    values = np.array([rows[name].to_numpy() + 0.0 for name in features])
+    features = [
+        Feature(name, None if pa.types.is_floating(rows[name].type) else rows[name].unique().drop_null().sort())
+        for name in names
+    ]
+    values = np.array([feature.numbers(rows[feature.name].combine_chunks()) for feature in features])
     class_no = pc.index_in(rows["_label"], classes).to_numpy()
     totals = np.zeros((len(classes), len(first_row)))
     np.add.at(totals, (class_no, node), 1)
 
-    levels, rule = [Level.roots(totals)], limits.split_rule()
+    levels = [Level(np.arange(len(first_row)), rows["node_no"].to_numpy()[first_row], totals)]
+    rule = limits.split_rule()
     while (is_open := limits.may_split(levels[-1].depth, levels[-1].totals)).any():
-        level, searched = levels[-1], is_open[node]
-        _choose_splits(level, node[searched], values[:, searched], class_no[searched], rule)
+        level = levels[-1]
+        node, values, class_no = node[is_open[node]], values[:, is_open[node]], class_no[is_open[node]]
+        goes_left = _choose_splits(level, features, node, values, class_no, rule)
         levels.append(level.children())
 
         # The next level lists the two children of each splitting node in turn; rows in leaves drop out.
         splits = level.feature_no >= 0
-        node, values, class_no = node[splits[node]], values[:, splits[node]], class_no[splits[node]]
-        goes_left = values[level.feature_no[node], np.arange(len(node))] <= level.threshold[node]
-        node = 2 * splits.cumsum()[node] - 1 - goes_left
+        values, class_no = values[:, splits[node]], class_no[splits[node]]
+        node = (2 * splits.cumsum()[node] - 1 - goes_left)[splits[node]]
 
-    nodes = pa.concat_tables(level.table(features, classes, rule) for level in levels)
+    nodes = pa.concat_tables(level.table(names, classes, rule) for level in levels)
     keys = rows.select(by).take(first_row[nodes["tree_no"].to_numpy()])
     nodes = nodes.drop_columns("tree_no")
     return pa.table([*keys.columns, *nodes.columns], names=[*by, *nodes.column_names])
 
 
-def _choose_splits(level: Level, node: np.ndarray, values: np.ndarray, class_no: np.ndarray, rule: SplitRule) -> None:
-    """Give each node of the rows its best split. A later feature must do strictly better to take over."""
-    best = np.full(len(level.node_no), rule.min_gain)
-    for feature_no, column in enumerate(values):
+def _choose_splits(
+    level: Level, features: Sequence[Feature], node: np.ndarray, values: np.ndarray, class_no: np.ndarray, rule: SplitRule
+) -> np.ndarray:
+    """Give each node of the rows its best split, and say which rows go left. A later feature must do better."""
+    best, goes_left = np.full(len(level.node_no), rule.min_gain, dtype=float), np.zeros(len(node), dtype=bool)
+    for feature_no, (feature, column) in enumerate(zip(features, values)):
         known = ~np.isnan(column)
-        owner, threshold, left = every_threshold(
+        owner, value, left = every_threshold(
             node[known], column[known], class_no[known], np.ones(known.sum()), np.zeros_like(level.totals)
         )
-        gain = comparable(rule.gain(left, level.totals.take(owner, axis=1)))
-        winners = first_best(gain, owner)
-        winners = winners[gain[winners] > best[owner[winners]]]
-        improved = owner[winners]
-        best[improved] = gain[winners]
-        level.feature_no[improved] = feature_no
-        level.threshold[improved] = threshold[winners]
-        level.left[:, improved] = left[:, winners]
+        if feature.is_text:
+            listed = np.zeros(len(owner), dtype=bool)
+            for own in np.split(np.arange(len(owner)), run_starts(owner))[1:]:
+                at = owner[own[0]]
+                split = best_categories(feature.name, np.diff(left[:, own], prepend=0), level.totals[:, at], rule)
+                if comparable(split.gain) > best[at]:
+                    best[at], level.feature_no[at], level.left[:, at] = comparable(split.gain), feature_no, split.left
+                    level.categories[at] = feature.categories.take(value[own[split.listed]].astype(int)).to_pylist()
+                    level.threshold[at], listed[own[split.listed]] = np.nan, True
+            passes = np.isin(node + column * len(best), (owner + value * len(best))[listed])
+        else:
+            gain = comparable(rule.gain(left, level.totals.take(owner, axis=1)))
+            winners = first_best(gain, owner)
+            winners = winners[gain[winners] > best[owner[winners]]]
+            at = owner[winners]
+            best[at], level.feature_no[at], level.left[:, at] = gain[winners], feature_no, left[:, winners]
+            level.threshold[at], level.categories[at] = value[winners], None
+            passes = column <= level.threshold[node]
+        goes_left = np.where(level.feature_no[node] == feature_no, passes, goes_left)
+    return goes_left

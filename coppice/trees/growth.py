@@ -11,10 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from coppice.trees.arrays import as_matrix
 from coppice.trees.gain import SplitRule, impurity_mass
-from coppice.trees.model import NODE_ORDER
+from coppice.trees.model import NODE_COLUMNS, NODE_ORDER
 from coppice.trees.routing import Router
 from coppice.trees.search.examples import Encoding, Examples, TreePlan
 from coppice.trees.search.frontier import Frontier
@@ -54,7 +55,7 @@ class TreeLimits:
         min_gain = max(self.min_info_gain, 0.0)
         return SplitRule(self.criterion, min_gain, self.min_child_instances, category_search=self.category_search)
 
-    def may_split(self, depth: int, totals: np.ndarray) -> np.ndarray:
+    def may_split(self, depth: np.ndarray, totals: np.ndarray) -> np.ndarray:
         """Which nodes of a level, given their class counts, are worth searching."""
         mixed = np.count_nonzero(totals, axis=0) > 1
         return mixed & (totals.sum(axis=0) > self.min_instances_per_node) & (depth < self.max_depth)
@@ -62,9 +63,8 @@ class TreeLimits:
 
 @dataclass
 class Level:
-    """The nodes at one depth of some trees, as parallel arrays. A leaf has ``feature_no`` -1."""
+    """Nodes of some trees that are searched together, as parallel arrays. A leaf has ``feature_no`` -1."""
 
-    depth: int
     tree_no: np.ndarray
     node_no: np.ndarray
     totals: np.ndarray
@@ -72,13 +72,17 @@ class Level:
     def __post_init__(self) -> None:
         self.feature_no = np.full(len(self.node_no), -1)
         self.threshold = np.full(len(self.node_no), np.nan)
-        self.categories: list[list[str] | None] = [None] * len(self.node_no)
+        self.categories = np.full(len(self.node_no), None)
         self.left = np.zeros_like(self.totals)
 
     @classmethod
     def roots(cls, totals: np.ndarray) -> Level:
         """The top level of trees with the given class counts."""
-        return cls(0, np.arange(totals.shape[1]), np.ones(totals.shape[1], dtype=np.int64), totals)
+        return cls(np.arange(totals.shape[1]), np.ones(totals.shape[1], dtype=np.int64), totals)
+
+    @property
+    def depth(self) -> np.ndarray:
+        return np.searchsorted(2 ** np.arange(1, MAX_DEPTH + 1), self.node_no, "right").astype(np.int32)
 
     def accept(self, searched: np.ndarray, winners: pa.Table, encoding: Encoding) -> None:
         """Record the ``best_splits`` of some of the level's nodes."""
@@ -95,7 +99,7 @@ class Level:
         splits = self.feature_no >= 0
         sides = np.stack([self.left[:, splits], (self.totals - self.left)[:, splits]], axis=2)
         node_no = (2 * self.node_no[splits, None] + [0, 1]).ravel()
-        return Level(self.depth + 1, self.tree_no[splits].repeat(2), node_no, sides.reshape(len(sides), len(node_no)))
+        return Level(self.tree_no[splits].repeat(2), node_no, sides.reshape(len(sides), len(node_no)))
 
     def table(self, features: Sequence[str], classes: pa.Array, rule: SplitRule) -> pa.Table:
         """The level as rows of a node table, with the statistics of the training rows."""
@@ -105,7 +109,7 @@ class Level:
             {
                 "tree_no": self.tree_no.astype(np.int32),
                 "node_no": self.node_no,
-                "depth": np.full(len(leaf), self.depth, dtype=np.int32),
+                "depth": self.depth,
                 "feature": pa.array(features, pa.string()).take(pa.array(self.feature_no, mask=leaf)),
                 "threshold": pa.array(self.threshold, mask=np.isnan(self.threshold)),
                 "categories": pa.array(self.categories, pa.list_(pa.string())),
@@ -120,28 +124,61 @@ class Level:
         )
 
 
-def grow(examples: Examples, plans: Sequence[TreePlan], limits: TreeLimits, n_groups: int = 1) -> pa.Table:
-    """The sorted node table of one tree per group of rows and plan. A tree without any rows is left out."""
-    encoding, rule = examples.encoding, limits.split_rule()
-    names = [feature.name for feature in encoding.features]
-
-    def node_table(levels: Sequence[Level]) -> pa.Table:
-        nodes = pa.concat_tables(level.table(names, encoding.classes, rule) for level in levels)
-        if nodes.num_rows > MAX_GROWN_NODES:
-            raise ValueError(f"the model outgrew {MAX_GROWN_NODES:,} nodes; lower its depth or number of trees")
-        return nodes.sort_by(NODE_ORDER)
-
-    def frontier(levels: Sequence[Level], open_nodes: np.ndarray) -> Frontier:
-        nodes = node_table(levels)
-        positions = np.flatnonzero(nodes["depth"].to_numpy() == levels[-1].depth)
-        return Frontier(encoding, Router.from_nodes(nodes, encoding.features), plans, positions[open_nodes])
-
-    empty = Level.roots(np.zeros((len(encoding.classes), n_groups * len(plans))))
-    levels = [Level.roots(count_classes(examples, frontier([empty], empty.tree_no)))]
-    while len(open_nodes := np.flatnonzero(limits.may_split(levels[-1].depth, levels[-1].totals))):
-        level = levels[-1]
-        winners = best_splits(examples, frontier(levels, open_nodes), level.totals[:, open_nodes], rule)
-        level.accept(open_nodes, winners, encoding)
-        levels.append(level.children())
-    nodes = node_table(levels)
-    return nodes.filter(nodes["n_rows"].to_numpy() > 0)
+@dataclass(frozen=True)
+class Grower:
+    """Grows trees on some examples from their roots, or from the leaves of the sorted node table ``stored``."""
+
+    examples: Examples
+    plans: Sequence[TreePlan]
+    rule: SplitRule
+    stored: pa.Table | None = None
+
+    def first_level(self, n_groups: int = 1) -> Level:
+        """The nodes that growth starts from, with their class counts."""
+        encoding, n_trees = self.examples.encoding, n_groups * len(self.plans)
+        if self.stored is None:
+            level = Level.roots(np.tile(encoding.class_sizes[:, None].astype(float), n_trees))
+            if n_groups == 1 and not self.examples.is_sampled:
+                return level
+        else:
+            leaves = self.stored.filter(self.stored["feature"].is_null())
+            no_rows = np.zeros((len(encoding.classes), leaves.num_rows))
+            level = Level(leaves["tree_no"].to_numpy(), leaves["node_no"].to_numpy(), no_rows)
+        level.totals = count_classes(self.examples, self._frontier([level], np.arange(len(level.node_no))))
+        return level
+
+    def split(self, levels: Sequence[Level], is_open: np.ndarray) -> None:
+        """Give the open nodes of the last level their best splits."""
+        level, open_nodes = levels[-1], np.flatnonzero(is_open)
+        winners = best_splits(self.examples, self._frontier(levels, open_nodes), level.totals[:, open_nodes], self.rule)
+        level.accept(open_nodes, winners, self.examples.encoding)
+
+    def grow(self, limits: TreeLimits, n_groups: int = 1) -> pa.Table:
+        """The ``table`` of one tree per group of rows and plan, from the first level down."""
+        levels = [self.first_level(n_groups)]
+        while (is_open := limits.may_split(levels[-1].depth, levels[-1].totals)).any():
+            if sum(len(level.node_no) for level in levels) + 2 * is_open.sum() > MAX_GROWN_NODES:
+                raise ValueError(f"the model would outgrow {MAX_GROWN_NODES:,} nodes; lower its depth or number of trees")
+            self.split(levels, is_open)
+            levels.append(levels[-1].children())
+        return self.table(levels)
+
+    def table(self, levels: Sequence[Level]) -> pa.Table:
+        """The sorted node table of some levels, without the nodes that no row reaches."""
+        nodes = self._nodes(levels).sort_by(NODE_ORDER)
+        return nodes.filter(nodes["n_rows"].to_numpy() > 0)
+
+    def _nodes(self, levels: Sequence[Level]) -> pa.Table:
+        encoding = self.examples.encoding
+        names = [feature.name for feature in encoding.features]
+        return pa.concat_tables(level.table(names, encoding.classes, self.rule) for level in levels)
+
+    def _frontier(self, levels: Sequence[Level], open_nodes: np.ndarray) -> Frontier:
+        encoding, tests = self.examples.encoding, self._nodes(levels).select(NODE_COLUMNS).drop_columns("prediction")
+        if self.stored is not None:
+            above = self.stored.filter(self.stored["feature"].is_valid()).select(tests.column_names)
+            tests = pa.concat_tables([above.cast(tests.schema), tests])
+        order = pc.sort_indices(tests, NODE_ORDER).to_numpy()
+        positions = np.argsort(order)[tests.num_rows - len(levels[-1].node_no) :]
+        router = Router.from_nodes(tests.take(order), encoding.features)
+        return Frontier(encoding, router, self.plans, positions[open_nodes])

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.columns import quote, require_columns
-from coppice.functions.draws import DEFAULT_SEED, Bootstrap
+from coppice.functions.draws import DEFAULT_SEED, Bootstrap, Folds
 from coppice.operators.sampling import draw_subspaces
-from coppice.plans.copies import count_copies, expand_copies
-from coppice.trees.growth import TreeLimits, grow
+from coppice.plans.copies import number_copies
+from coppice.trees.growth import Grower, TreeLimits
 from coppice.trees.model import MAX_FEATURES, MAX_TREES, TreeModel
 from coppice.trees.search.examples import TreePlan, packed_examples
 
@@ -52,13 +52,13 @@ class Learner(TreeLimits, ABC):
         label: str,
         plans: Sequence[TreePlan],
         unordered: Sequence[str] = (),
-        bootstrap: Bootstrap | None = None,
+        bootstrap: Bootstrap | Folds | None = None,
     ) -> TreeModel:
         """Train one tree per plan, all in the same passes."""
         with packed_examples(
             rows, features, label, plans, unordered=unordered, max_bins=self.max_bins, bootstrap=bootstrap
         ) as examples:
-            return TreeModel.from_table(rows.sparkSession, grow(examples, plans, self))
+            return TreeModel.from_table(rows.sparkSession, Grower(examples, plans, self.split_rule()).grow(self))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -105,7 +105,7 @@ class RandomForest(Learner):
         if key is None:
             content = [*features, label]
             require_columns(rows, content, "training")
-            rows = expand_copies(count_copies(rows.select(*map(quote, content)), content))
+            rows = number_copies(rows.select(*map(quote, content)))
             key = [*content, "copy_no"]
         plans = self.tree_plans(rows.sparkSession, len(features))
         return self.fit_plans(rows, features, label, plans, unordered, self.bootstrap(key))

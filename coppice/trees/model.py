@@ -8,9 +8,10 @@ NaN too, goes right. A null feature marks a leaf. A single tree is a forest of o
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, batched
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from coppice.functions.columns import array_literal, type_of
 from coppice.operators.classes import MAX_CLASSES
 from coppice.plans.bounded import collect_at_most, from_arrow
-from coppice.sources.folders import load_table, store_table
+from coppice.sources.folders import store_table
+from coppice.sources.tables import load_table
 
 NODE_COLUMNS = ("tree_no", "node_no", "feature", "threshold", "categories", "prediction")
 NODE_KEY = ["tree_no", "node_no"]
@@ -29,7 +31,6 @@ DEPTH_SQL = "(length(bin(node_no)) - 1)"
 
 # Up to this size a model is sent to every task; a larger one stays a table and is applied by joins.
 MAX_HELD_BYTES = 128 * 2**20
-MAX_MODELS = 1000
 MAX_TREES = 100_000
 MAX_FEATURES = 10_000
 
@@ -50,18 +51,20 @@ class TreeModel:
         return cls(nodes, nodes.select(*NODE_COLUMNS).toArrow().sort_by(NODE_ORDER) if size <= MAX_HELD_BYTES else None)
 
     @classmethod
-    def by_name(cls, nodes: DataFrame) -> dict[str, TreeModel]:
-        """The models in a node table with a ``model_name``. The smallest are held, as many as fit together."""
-        sizes = collect_at_most(nodes.groupBy("model_name").agg(F.expr(_BYTES_SQL)), MAX_MODELS, "models")
-        names, n_bytes = sizes.sort_by("n_bytes").to_pydict().values()
-        fitting = [name for name, so_far in zip(names, accumulate(n_bytes)) if so_far <= MAX_HELD_BYTES]
-        held = nodes.where(F.col("model_name").isin(fitting)).select("model_name", *NODE_COLUMNS).toArrow()
-
-        def model(name: str) -> TreeModel:
-            own = held.filter(pc.field("model_name") == name).select(NODE_COLUMNS).sort_by(NODE_ORDER)
-            return cls(nodes.where(F.col("model_name") == name).drop("model_name"), own if own.num_rows else None)
-
-        return {name: model(name) for name in sorted(names)}
+    def in_batches(cls, nodes: DataFrame, size: int) -> Iterator[dict[str, TreeModel]]:
+        """The models in a node table with a ``model_name``, some at a time. As many are held as fit together."""
+        sizes = nodes.groupBy("model_name").agg(F.expr(_BYTES_SQL)).orderBy("n_bytes", "model_name")
+        for batch in batched(sizes.toLocalIterator(), size):
+            names, n_bytes = zip(*batch)
+            fitting = [name for name, so_far in zip(names, accumulate(n_bytes)) if so_far <= MAX_HELD_BYTES]
+            held = nodes.where(F.col("model_name").isin(fitting)).select("model_name", *NODE_COLUMNS).toArrow()
+            yield {
+                name: cls(
+                    nodes.where(F.col("model_name") == name).drop("model_name"),
+                    held.filter(pc.field("model_name") == name).select(NODE_COLUMNS).sort_by(NODE_ORDER) or None,
+                )
+                for name in names
+            }
 
     @classmethod
     def from_table(cls, spark: SparkSession, nodes: pa.Table) -> TreeModel:

@@ -40,6 +40,11 @@ def pruning_sweep(nodes: DataFrame, min_decreases: Sequence[float]) -> DataFrame
     )
 
 
+def reachable(nodes: DataFrame) -> DataFrame:
+    """A node table without any nodes that are stored below a leaf."""
+    return prune(nodes.withColumn("decrease", F.lit(0.0)), 0.0).drop("decrease")
+
+
 def truncate(nodes: DataFrame, max_depth: int) -> DataFrame:
     """The trees as they would have been grown to a smaller depth."""
     return _as_leaves(nodes.where(f"{DEPTH_SQL} <= {max_depth}"), f"{DEPTH_SQL} = {max_depth}")

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from coppice.functions.columns import quote
+from coppice.functions.columns import quote, text_sql
 from coppice.trees.arrays import pick
 
 
@@ -35,6 +35,19 @@ class Feature:
         return column.to_numpy(zero_copy_only=False) + 0.0
 
 
+def goes_left_sql(numeric: Sequence[str], text: Sequence[str]) -> str:
+    """The test of a row that has been joined to its node's ``_feature``, ``_threshold`` and ``_categories``."""
+
+    def tested(names: Sequence[str], sql_type: str) -> str:
+        values = (f"if(_feature = {text_sql(name)}, cast({quote(name)} as {sql_type}), null)" for name in names)
+        return f"coalesce({', '.join([*values, f'cast(null as {sql_type})'])})"
+
+    return (
+        f"if(_threshold is null, array_contains(_categories, {tested(text, 'string')}),"
+        f" {tested(numeric, 'double')} <= nanvl(_threshold, null))"
+    )
+
+
 def feature_matrix(features: Sequence[Feature], columns: Sequence[pa.Array]) -> np.ndarray:
     """One row of doubles per input row."""
     return np.column_stack([feature.numbers(column) for feature, column in zip(features, columns)])

@@ -21,7 +21,7 @@ from coppice.plans.bounded import broadcast_if_small
 from coppice.plans.lineage import materialize
 from coppice.trees.arrays import as_lists, pick
 from coppice.trees.model import DEPTH_SQL, NODE_KEY, TreeModel
-from coppice.trees.routing import Feature, Router, feature_matrix
+from coppice.trees.routing import Feature, Router, feature_matrix, goes_left_sql
 from coppice.trees.voting import with_count
 
 # Planning a larger expression takes longer than it saves.
@@ -151,15 +151,7 @@ def _with_joined_leaf_values(rows: DataFrame, model: TreeModel, value: Column, n
 
 def _route_by_joins(rows: DataFrame, model: TreeModel) -> DataFrame:
     """The top levels, where few nodes hold all rows, are small enough to broadcast; only deep ones shuffle."""
-
-    def tested(names: Sequence[str], sql_type: str) -> str:
-        values = (f"if(_feature = {text_sql(name)}, cast({quote(name)} as {sql_type}), null)" for name in names)
-        return f"coalesce({', '.join([*values, f'cast(null as {sql_type})'])})"
-
-    goes_left = (
-        f"if(_threshold is null, array_contains(_categories, {tested(model.text_features, 'string')}),"
-        f" {tested(model.numeric_features, 'double')} <= nanvl(_threshold, null))"
-    )
+    goes_left = goes_left_sql(model.numeric_features, model.text_features)
     step = f"if(_feature is null, node_no, 2 * node_no + if({goes_left}, 0, 1)) as node_no"
     splits = model.nodes.where("feature is not null").selectExpr(
         *NODE_KEY, "feature as _feature", "threshold as _threshold", "categories as _categories"

@@ -23,6 +23,9 @@ MERGED_AT_ONCE = 256
 # Nodes that the trees of large groups may have in all, if they are to be grown in the same passes.
 GROUPED_NODES = 2**14
 
+# Counts from all tasks together that are merged where the search is planned, which spares a shuffle.
+COLLECTED_COUNTERS = 2**21
+
 # Rows in the finest bucket that later histograms can narrow a search to.
 ROWS_PER_CELL = 2**14
 
@@ -53,6 +56,11 @@ def can_sweep(spark: SparkSession, n_values: int, largest_range: int, n_classes:
     return cheap and largest_range <= task_rows(n_classes)
 
 
+def first_buckets(n_features: int, n_classes: int) -> int:
+    """``FIRST_BUCKETS``, or fewer where there are so many classes that one node's histograms would not fit."""
+    return min(FIRST_BUCKETS, max(HISTOGRAM_COUNTERS // (8 * n_features * max(n_classes, 1)), 4))
+
+
 def guiding_cells(n_rows: int, n_features: int) -> int:
     """Into how many cells to cut each feature: a power of two that grows with the table."""
     wanted = min(n_rows // ROWS_PER_CELL, _MAX_CELLS, _MAX_EDGES // n_features)

@@ -14,18 +14,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.columns import quote, require_columns, type_of
-from coppice.functions.draws import Bootstrap
+from coppice.functions.draws import Bootstrap, Folds, uniform
 from coppice.operators.binning import EqualFrequencyBins
 from coppice.operators.classes import MAX_CLASSES, row_counts
 from coppice.plans.balance import in_even_partitions
 from coppice.plans.bounded import collect_at_most
 from coppice.plans.lineage import cached
-from coppice.plans.long_form import approximate_quantiles, melt
+from coppice.plans.long_form import melt
 from coppice.session import preferring
+from coppice.trees.arrays import pick
 from coppice.trees.routing import Feature
 from coppice.trees.search import budgets
 
@@ -36,8 +38,9 @@ _VALUES_PER_BLOCK = 2**18
 # Sent one at a time, blocks reach a task's Python half again as fast as in Spark's usual large batches.
 _BLOCK_BY_BLOCK = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
-_SKETCHED_QUANTILES = 1024
-_SKETCHED_ROWS_PER_CELL = 128
+_SAMPLED_ROWS_PER_CELL = 128
+_SAMPLED_VALUES = 2**23
+_MAX_PARTITIONS = 2**22
 
 
 class TreePlan(NamedTuple):
@@ -63,11 +66,13 @@ class Encoding:
 
     Each feature's values are cut into cells by its ascending ``edges``: cell ``c`` holds the values above edge
     ``c - 1`` and up to edge ``c``, and one cell after the last holds the missing values. Every category is a
-    cell. If the encoding is ``binned`` the edges are the only thresholds; if not they merely guide the search.
+    cell. If the encoding is ``binned`` the edges are the only thresholds, and a row is stored as just its cells; if
+    not they merely guide the search. ``class_sizes`` has the rows of each class.
     """
 
     features: Sequence[Feature]
     classes: pa.Array
+    class_sizes: np.ndarray
     edges: Sequence[np.ndarray]
     binned: bool
 
@@ -80,7 +85,7 @@ class Encoding:
             else:
                 weights = np.searchsorted(cutoffs, batch["_draws"].flatten(), "right").reshape(len(batch), -1).T
             block = Block(
-                np.column_stack(columns),
+                np.empty(0) if self.binned else np.column_stack(columns),
                 np.array(list(map(np.searchsorted, self.edges, columns)), dtype=self._cell_type),
                 pc.index_in(batch["_label"], self.classes).to_numpy().astype(np.int16),
                 batch["_group_no"].to_numpy().astype(np.int32),
@@ -94,9 +99,10 @@ class Encoding:
             for fields in zip(*batch.columns):
                 values, cells, classes, groups, weights = (field.as_buffer() for field in fields)
                 classes = np.frombuffer(classes, np.int16)
+                cells = np.frombuffer(cells, self._cell_type).reshape(-1, len(classes))
                 yield Block(
-                    np.frombuffer(values, np.float64).reshape(len(classes), -1),
-                    np.frombuffer(cells, self._cell_type).reshape(-1, len(classes)),
+                    self._cell_ends(cells) if self.binned else np.frombuffer(values).reshape(len(classes), -1),
+                    cells,
                     classes,
                     np.frombuffer(groups, np.int32),
                     np.frombuffer(weights, np.uint8).reshape(-1, len(classes)),
@@ -116,6 +122,11 @@ class Encoding:
     def _cell_type(self) -> np.dtype:
         return np.min_scalar_type(self.n_edges.max())
 
+    def _cell_ends(self, cells: np.ndarray) -> np.ndarray:
+        """In place of each value the upper edge of its cell, which takes the same side of every edge."""
+        ends = np.concatenate([np.append(edges, np.nan) for edges in self.edges])
+        return pick(ends, np.add(cells.T, np.cumsum(self.n_edges + 1) - self.n_edges - 1, order="C"))
+
 
 @dataclass(frozen=True, eq=False)
 class Examples:
@@ -124,6 +135,7 @@ class Examples:
     blocks: DataFrame
     n_partitions: int
     encoding: Encoding
+    is_sampled: bool
 
 
 @contextmanager
@@ -135,13 +147,17 @@ def packed_examples(
     *,
     unordered: Sequence[str] = (),
     max_bins: int | None = None,
-    bootstrap: Bootstrap | None = None,
+    n_cells: int | None = None,
+    bootstrap: Bootstrap | Folds | None = None,
     group_no: Column | None = None,
+    classes: pa.Array | None = None,
 ) -> Iterator[Examples]:
     """Cache the labelled rows as blocks for the length of a ``with`` statement.
 
     Text columns and those named in ``unordered`` are split by category sets. Without a ``bootstrap``, every tree
-    trains on every row once. ``group_no`` assigns each row to one of several sets of trees.
+    trains on every row once. ``group_no`` assigns each row to one of several sets of trees. ``n_cells`` fixes the
+    number of guiding cells, which otherwise follows the size of the table. ``classes`` are those of a larger
+    table that the rows are part of.
     """
     if not features:
         raise ValueError("training needs at least one feature")
@@ -156,18 +172,18 @@ def packed_examples(
     samples = range(max(plan.sample_no for plan in plans) + 1)
     draws = [f"{bootstrap.draws_sql('_hash', samples)} as _draws"] if bootstrap else []
     with preferring(rows.sparkSession, _BLOCK_BY_BLOCK), ExitStack() as caches:
-        with cached(labelled):
-            census = collect_at_most(row_counts(labelled, ["_label"]), MAX_CLASSES, "classes").sort_by("_label")
-            encoding = _fit_encoding(labelled, census, features, text, plans, max_bins)
-            n_tasks = budgets.block_tasks(rows.sparkSession, sum(census["n_rows"].to_pylist()) * len(features))
-            typed = in_even_partitions(labelled, n_tasks).selectExpr(
+        with cached(labelled, StorageLevel.DISK_ONLY):
+            census, partition_sizes = _take_census(labelled, classes)
+            encoding = _fit_encoding(labelled, census, features, text, plans, max_bins, n_cells)
+            n_tasks = budgets.block_tasks(rows.sparkSession, sum(partition_sizes) * len(features))
+            typed = in_even_partitions(labelled, partition_sizes, n_tasks).selectExpr(
                 *(feature.sql for feature in encoding.features), "_label", "_group_no", *draws
             )
             pack = partial(encoding.pack, cutoffs=bootstrap.cutoffs if bootstrap else None)
             schema = ", ".join(f"`{name}` binary" for name in Block._fields)
             blocks = caches.enter_context(cached(typed.mapInArrow(pack, schema)))
             blocks.count()
-        yield Examples(blocks, n_tasks, encoding)
+        yield Examples(blocks, n_tasks, encoding, is_sampled=bootstrap is not None)
 
 
 def _joined_up(batches: Iterator[pa.RecordBatch], min_rows: int) -> Iterator[pa.RecordBatch]:
@@ -181,6 +197,20 @@ def _joined_up(batches: Iterator[pa.RecordBatch], min_rows: int) -> Iterator[pa.
         yield pa.concat_batches(pending)
 
 
+def _take_census(labelled: DataFrame, classes: pa.Array | None) -> tuple[pa.Table, list[int]]:
+    """In one pass, the ``n_rows`` of each ``_label`` in ascending order, and the sizes of the partitions."""
+    placed = labelled.selectExpr("_label", "spark_partition_id() as part")
+    both = placed.selectExpr("stack(2, _label, null, null, part) as (_label, part)")
+    counts = collect_at_most(row_counts(both, ["_label", "part"]), _MAX_PARTITIONS, "classes and partitions")
+    census = counts.filter(counts["part"].is_null()).sort_by("_label")
+    if census.num_rows > MAX_CLASSES:
+        raise ValueError(f"too many classes: at most {MAX_CLASSES:,} are supported")
+    if classes is not None:
+        n_rows = census["n_rows"].take(pc.index_in(classes, census["_label"].combine_chunks())).fill_null(0)
+        census = pa.table({"_label": classes, "n_rows": n_rows})
+    return census, counts["n_rows"].filter(counts["part"].is_valid()).to_pylist()
+
+
 def _fit_encoding(
     labelled: DataFrame,
     census: pa.Table,
@@ -188,6 +218,7 @@ def _fit_encoding(
     text: Sequence[str],
     plans: Sequence[TreePlan],
     max_bins: int | None,
+    n_cells: int | None,
 ) -> Encoding:
     n_rows = sum(census["n_rows"].to_pylist())
     n_searched = n_rows * sum(len(plan.feature_nos) for plan in plans)
@@ -198,36 +229,42 @@ def _fit_encoding(
     if numeric and max_bins is not None:
         fitted = EqualFrequencyBins.fit(labelled, numeric, max_bins).bins
         edges = {name: np.unique([float(b.high) for b in fitted[name] if b.high is not None]) for name in numeric}
-    elif numeric and not budgets.can_sweep(labelled.sparkSession, n_searched, n_rows, len(census)):
-        edges |= _guiding_edges(labelled, numeric, n_rows)
+    elif numeric and (n_cells or not budgets.can_sweep(labelled.sparkSession, n_searched, n_rows, len(census))):
+        edges |= _guiding_edges(labelled, numeric, n_rows, n_cells or budgets.guiding_cells(n_rows, len(numeric)))
     edges |= {name: np.arange(len(known), dtype=float) for name, known in categories.items()}
     return Encoding(
         [Feature(name, categories.get(name)) for name in features],
         census["_label"].combine_chunks(),
+        census["n_rows"].to_numpy(),
         [edges[name] for name in features],
         binned=max_bins is not None,
     )
 
 
 def _categories(labelled: DataFrame, text: Sequence[str]) -> dict[str, pa.Array]:
+    """Each feature's categories as text, in the order of the column's own values."""
     distinct = melt(labelled, text, as_type="string").where("value is not null").distinct()
-    found = collect_at_most(distinct, MAX_CATEGORIES, "categories").sort_by("value")
-    return {
-        name: found.filter(pc.field("feature_no") == number)["value"].combine_chunks()
-        for number, name in enumerate(text)
-    }
-
-
-def _guiding_edges(labelled: DataFrame, numeric: Sequence[str], n_rows: int) -> dict[str, np.ndarray]:
-    """Edges of about equally filled cells. They come from a sample, as they affect only the search's speed."""
-    n_cells = budgets.guiding_cells(n_rows, len(numeric))
-    sample = labelled.sample(min(1.0, n_cells * _SKETCHED_ROWS_PER_CELL / n_rows), seed=0)
-    ranks = np.linspace(0, 1, min(n_cells, _SKETCHED_QUANTILES) + 1)
+    found = collect_at_most(distinct.selectExpr("*", "try_cast(value as double) as number"), MAX_CATEGORIES, "categories")
+    categories = {}
+    for feature_no, name in enumerate(text):
+        own = found.filter(pc.field("feature_no") == feature_no).sort_by("value")
+        categories[name] = (own if type_of(labelled, name) == "string" else own.sort_by("number"))["value"]
+    return {name: values.combine_chunks() for name, values in categories.items()}
+
+
+def _guiding_edges(labelled: DataFrame, numeric: Sequence[str], n_rows: int, n_cells: int) -> dict[str, np.ndarray]:
+    """Edges of about equally filled cells, from a sample that is drawn by content and so is the same in any layout."""
+    size = min(n_cells * _SAMPLED_ROWS_PER_CELL, _SAMPLED_VALUES // len(numeric))
+    values = labelled.selectExpr(*(f"double({quote(name)}) as v{number}" for number, name in enumerate(numeric)))
+    drawn = values.where(uniform(values.columns, seed=0) * n_rows < size)
+    *columns, copies = (column.to_numpy() for column in row_counts(drawn, values.columns).toArrow())
     edges = {}
-    for row in approximate_quantiles(melt(sample, numeric, as_type="double"), ranks).collect():
-        inner = np.sort(np.interp(np.arange(1, n_cells) / n_cells, ranks, np.clip(row.quantiles, -1e300, 1e300)))
-        # A value that fills several cells is fenced off in the middle one, which then holds nothing else.
-        middle = (np.searchsorted(inner, inner, "left") + np.searchsorted(inner, inner, "right")) // 2
-        fenced = np.where(np.arange(len(inner)) < middle, np.nextafter(inner, -np.inf), inner)
-        edges[numeric[row.feature_no]] = np.append(fenced, np.inf)
+    for name, column in zip(numeric, columns):
+        known = ~np.isnan(column)
+        if known.any():
+            ranks = np.arange(1, n_cells) / n_cells
+            inner = np.quantile(column[known].clip(-1e300, 1e300), ranks, weights=copies[known], method="inverted_cdf")
+            # A value that fills several cells is fenced off in the middle one, which then holds nothing else.
+            middle = (np.searchsorted(inner, inner, "left") + np.searchsorted(inner, inner, "right")) // 2
+            edges[name] = np.append(np.where(np.arange(len(inner)) < middle, np.nextafter(inner, -np.inf), inner), np.inf)
     return edges

@@ -50,12 +50,15 @@ class HistogramPass:
         """The splits that are settled, and the ranges that may still hold a better one."""
         cores = examples.blocks.sparkSession.sparkContext.defaultParallelism
         histograms = examples.blocks.mapInArrow(self._count, _HISTOGRAM)
-        if examples.n_partitions > budgets.MERGED_AT_ONCE:
-            fan_in = math.isqrt(examples.n_partitions)
-            salted = histograms.withColumn("salt", F.expr(f"spark_partition_id() div {fan_in}"))
-            histograms = salted.repartition(max(cores, fan_in), "node", "salt").mapInArrow(self._merge, _HISTOGRAM)
-        by_node = histograms.repartitionById(cores, "node")
-        verdicts = by_node.mapInArrow(self._decide, from_arrow_schema(_VERDICT)).toArrow()
+        if examples.n_partitions * self.first_bucket[-1] * self.n_classes <= budgets.COLLECTED_COUNTERS:
+            verdicts = pa.Table.from_batches(self._decide(histograms.toArrow().to_batches()))
+        else:
+            if examples.n_partitions > budgets.MERGED_AT_ONCE:
+                fan_in = math.isqrt(examples.n_partitions)
+                salted = histograms.withColumn("salt", F.expr(f"spark_partition_id() div {fan_in}"))
+                histograms = salted.repartition(max(cores, fan_in), "node", "salt").mapInArrow(self._merge, _HISTOGRAM)
+            by_node = histograms.repartitionById(cores, "node")
+            verdicts = by_node.mapInArrow(self._decide, from_arrow_schema(_VERDICT)).toArrow()
 
         settled, remaining = (pa.Table.from_struct_array(lists.combine_chunks().flatten()) for lists in verdicts)
         return settled, Ranges.from_table(remaining, self.n_classes)

@@ -66,10 +66,12 @@ def _search(examples: Examples, frontier: Frontier, totals: np.ndarray, rule: Sp
     ranges = frontier.whole_ranges(totals)
     reached = np.full(len(frontier.positions), -np.inf)
 
-    # Categories and bins are settled by their histogram; only observed values can go straight to a sweep.
-    must_count = encoding.binned or encoding.is_text.any()
+    # Bins and a tolerance are defined by the single cells, so those are counted whatever the budgets allow.
+    by_cell = encoding.binned or rule.tolerance > 0
+    must_count = by_cell or encoding.is_text.any()
     n_cells = encoding.n_edges[~encoding.is_text].max(initial=1)
-    step = 1 if encoding.binned else math.ceil(n_cells / budgets.FIRST_BUCKETS)
+    n_features = max(len(plan.feature_nos) for plan in frontier.plans)
+    step = 1 if by_cell else math.ceil(n_cells / budgets.first_buckets(n_features, n_classes))
     while len(ranges.node):
         if not must_count and budgets.can_sweep(spark, ranges.n_rows.sum(), ranges.n_rows.max(), n_classes):
             break

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from coppice.functions.impurity import with_split_scores
-from coppice.operators.classes import class_counts, count_names
-from coppice.operators.thresholds import best_candidates
-from coppice.plans.running import running_totals
+from coppice.functions.columns import array_literal
+from coppice.operators.thresholds import best_candidates, score_thresholds
+from coppice.plans.bounded import broadcast_if_small, from_arrow
+from coppice.plans.lineage import materialize
 from coppice.trees.arrays import flattened, run_starts
 from coppice.trees.gain import SplitRule, every_threshold
 from coppice.trees.search import budgets
@@ -45,11 +45,10 @@ class SweepPass:
         """For each node, a few ``CANDIDATES`` among which is the best in its ranges."""
         bundles = examples.blocks.mapInArrow(self._gather, _BUNDLES)
         if self.ranges.n_rows.max() > budgets.task_rows(len(self.totals)):
-            best = self._sweep_across_tasks(bundles.selectExpr(f"inline(arrays_zip({', '.join(_FIELDS)}))"))
-        else:
-            n_tasks = budgets.tasks_for(int(self.bundle[-1]) + 1, self.cores)
-            by_bundle = bundles.repartitionById(n_tasks, "bundle").groupBy("bundle")
-            best = by_bundle.applyInArrow(lambda rows: self._sweep(rows), from_arrow_schema(CANDIDATES))
+            return self._sweep_across_tasks(bundles.selectExpr(f"inline(arrays_zip({', '.join(_FIELDS)}))"))
+        n_tasks = budgets.tasks_for(int(self.bundle[-1]) + 1, self.cores)
+        by_bundle = bundles.repartitionById(n_tasks, "bundle").groupBy("bundle")
+        best = by_bundle.applyInArrow(lambda rows: self._sweep(rows), from_arrow_schema(CANDIDATES))
         return best.toArrow().cast(CANDIDATES)
 
     def _gather(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,24 +75,37 @@ class SweepPass:
         return pa.record_batch([bundle[order[starts]], *lists], ["bundle", *_FIELDS])
 
     def _sweep(self, bundle: pa.Table) -> pa.Table:
-        range_no, threshold, left = every_threshold(*(flattened(bundle[name]) for name in _FIELDS), self.ranges.before)
+        return self._candidates(*every_threshold(*(flattened(bundle[name]) for name in _FIELDS), self.ranges.before))
+
+    def _candidates(self, range_no: np.ndarray, threshold: np.ndarray, left: np.ndarray) -> pa.Table:
         node = self.ranges.node[range_no]
         gain = self.rule.gain(left, self.totals.take(node, axis=1))
         return threshold_candidates(node, self.ranges.feature_no[range_no], threshold, gain, left)
 
-    def _sweep_across_tasks(self, values: DataFrame) -> DataFrame:
-        """The same search as DataFrame operations, which hold for ranges of any size."""
-        ranges, names = self.ranges, count_names(len(self.totals))
-        known = {"range_no": np.arange(len(ranges.node)), "node": ranges.node, "feature_no": ranges.feature_no}
-        known |= {f"before_{name}": counts for name, counts in zip(names, ranges.before)}
-        known |= {f"node_{name}": counts[ranges.node] for name, counts in zip(names, self.totals)}
-        one_per_range = F.broadcast(values.sparkSession.createDataFrame(pa.table(known)))
-
-        counts = values.groupBy("range_no", "value").agg(*class_counts(len(names), "weight"))
-        sides = running_totals(counts, ["range_no"], ["value"], names).join(one_per_range, "range_no")
-        left = [f"(before_{name} + running_{name})" for name in names]
-        scored = with_split_scores(sides, left, [f"node_{name}" for name in names], self.rule.criterion)
-        allowed = scored.where(f"least(n_left, n_right) >= {self.rule.min_child_rows}").selectExpr(
-            "node", "feature_no", "value as threshold", "null as codes", "gain", f"array({', '.join(left)}) as `left`"
+    def _sweep_across_tasks(self, values: DataFrame) -> pa.Table:
+        """The same search as DataFrame operations, which hold for ranges of any size.
+
+        A node's rows below a range stand at minus infinity, and those above it at null.
+        """
+        before, totals = self.ranges.before.astype(np.int64), self.totals[:, self.ranges.node].astype(np.int64)
+        label, range_no = present = np.nonzero(totals)
+        known = pa.table({"range_no": range_no, "label": label, "before": before[present], "total": totals[present]})
+        outside = from_arrow(values.sparkSession, known).selectExpr(
+            "range_no", "label", "stack(2, double('-inf'), before, double(null), total - before) as (value, n)"
+        )
+        inside = values.selectExpr("range_no", "class_no", "stack(2, value, weight, double(null), -weight)")
+        counts = materialize(outside.union(inside).groupBy("range_no", "label", "value").agg(F.expr("sum(n) as n")))
+
+        is_lowest = F.get(array_literal((~before.any(axis=0)).tolist(), "boolean"), F.col("range_no").cast("int"))
+        allowed = (
+            score_thresholds(counts, ["range_no"], self.rule.criterion)
+            .where(f"least(n_left, n_right) >= {self.rule.min_child_rows}")
+            .where(is_lowest | (F.col("threshold") > -np.inf))
         )
-        return best_candidates(allowed, ["node"], ["feature_no", "threshold"])
+        best = best_candidates(allowed, ["range_no"], ["threshold"]).select("range_no", "threshold")
+        sides = counts.join(broadcast_if_small(best), "range_no").where("value <= threshold")
+        found = sides.groupBy("range_no", "threshold", "label").agg(F.expr("sum(n) as n")).toArrow()
+        range_no, first, column = np.unique(found["range_no"].to_numpy(), return_index=True, return_inverse=True)
+        left = np.zeros((len(totals), len(range_no)))
+        left[found["label"].to_numpy(), column] = found["n"].to_numpy()
+        return self._candidates(range_no, found["threshold"].to_numpy()[first], left)

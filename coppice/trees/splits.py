@@ -5,20 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from coppice.functions.columns import quote
+from coppice.plans.bounded import from_arrow
 from coppice.trees.gain import SplitRule
 from coppice.trees.grouped import fit_by_group
-from coppice.trees.growth import Level, TreeLimits
+from coppice.trees.growth import MAX_DEPTH, Grower, TreeLimits
 from coppice.trees.model import NODE_KEY, TreeModel
-from coppice.trees.routing import Router
-from coppice.trees.scoring import route
+from coppice.trees.resuming import LEAF_KEY, can_search_in_place, in_leaves
 from coppice.trees.search.examples import TreePlan, packed_examples
-from coppice.trees.search.frontier import Frontier
-from coppice.trees.search.passes import best_splits, count_classes
+
+# A search with a tolerance tries the ends of this many cells, and looks inside only where they may fall short.
+TOLERANT_CELLS = 256
 
 _SPLIT_COLUMNS = ("n_rows", "feature", "threshold", "categories", "n_left", "decrease", "gain")
 
@@ -28,20 +27,18 @@ def best_split_per_feature(
 ) -> DataFrame:
     """The best allowed split of each feature that has one, with ``n_left``, ``n_right``, ``decrease`` and ``gain``."""
     stumps = [TreePlan([number]) for number in range(len(features))]
-    with packed_examples(rows, features, label, stumps) as examples:
-        encoding = examples.encoding
-        roots = Level.roots(np.zeros((len(encoding.classes), len(stumps)))).table(features, encoding.classes, rule)
-        frontier = Frontier(encoding, Router.from_nodes(roots, encoding.features), stumps, np.arange(len(stumps)))
-        level = Level.roots(count_classes(examples, frontier))
-        level.accept(frontier.positions, best_splits(examples, frontier, level.totals, rule), encoding)
-    splits = rows.sparkSession.createDataFrame(level.table(features, encoding.classes, rule).select(_SPLIT_COLUMNS))
+    with packed_examples(rows, features, label, stumps, n_cells=TOLERANT_CELLS if rule.tolerance else None) as examples:
+        grower = Grower(examples, stumps, rule)
+        roots = grower.first_level()
+        grower.split([roots], roots.totals.any(axis=0))
+    splits = from_arrow(rows.sparkSession, grower.table([roots]).select(_SPLIT_COLUMNS))
     return splits.where("feature is not null").selectExpr("*", "n_rows - n_left as n_right").drop("n_rows")
 
 
 def best_split_per_group(
     rows: DataFrame, by: Sequence[str], features: Sequence[str], label: str, limits: TreeLimits
 ) -> DataFrame:
-    """Per group: ``n_rows`` and its best split over the numeric features, null if the limits allow none."""
+    """Per group: ``n_rows`` and its best split, null if the limits allow none."""
     stumps = fit_by_group(rows, by, features, label, replace(limits, max_depth=1))
     return stumps.where("node_no = 1").select(*map(quote, by), *_SPLIT_COLUMNS)
 
@@ -50,21 +47,12 @@ def best_split_per_leaf(
     rows: DataFrame, model: TreeModel, features: Sequence[str], label: str, limits: TreeLimits
 ) -> DataFrame:
     """Per leaf of a model that some rows reach: ``n_rows`` and the split by which it would grow next."""
-    if model.held is None or model.text_features or not set(model.numeric_features) <= set(features):
-        key = {name: f"leaf_{name}" for name in NODE_KEY}
-        placed = route(rows, model).withColumnsRenamed(key)
-        return best_split_per_group(placed, [*key.values()], features, label, limits).toDF(*NODE_KEY, *_SPLIT_COLUMNS)
-
+    if not can_search_in_place(rows, model, features):
+        best = best_split_per_group(in_leaves(rows, model), LEAF_KEY, features, label, limits)
+        return best.toDF(*NODE_KEY, *_SPLIT_COLUMNS)
     plans = [TreePlan(range(len(features)))] * len(model.tree_nos)
-    rule = limits.split_rule()
     with packed_examples(rows, features, label, plans) as examples:
-        encoding = examples.encoding
-        leaves = np.flatnonzero(model.held["feature"].is_null().to_numpy())
-        frontier = Frontier(encoding, Router.from_nodes(model.held, encoding.features), plans, leaves)
-        level = Level.roots(count_classes(examples, frontier))
-        searched = np.flatnonzero(replace(limits, max_depth=1).may_split(0, level.totals))
-        winners = best_splits(examples, replace(frontier, positions=leaves[searched]), level.totals[:, searched], rule)
-        level.accept(searched, winners, encoding)
-    splits = level.table(features, encoding.classes, rule).select(_SPLIT_COLUMNS)
-    keyed = pa.table([*model.held.select(NODE_KEY).take(leaves).columns, *splits.columns], [*NODE_KEY, *_SPLIT_COLUMNS])
-    return rows.sparkSession.createDataFrame(keyed).where("n_rows > 0")
+        grower = Grower(examples, plans, limits.split_rule(), model.held)
+        leaves = grower.first_level()
+        grower.split([leaves], replace(limits, max_depth=MAX_DEPTH).may_split(leaves.depth, leaves.totals))
+    return from_arrow(rows.sparkSession, grower.table([leaves]).select([*NODE_KEY, *_SPLIT_COLUMNS]))

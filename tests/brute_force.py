@@ -84,11 +84,13 @@ def best_split(
     return best
 
 
-def tree(rows: Sequence[dict], features: Sequence[str], limits: TreeLimits) -> list[tuple]:
+def tree(
+    rows: Sequence[dict], features: Sequence[str], limits: TreeLimits, classes: Sequence = (), root: int = 1
+) -> list[tuple]:
     """The nodes, as tuples of ``NODE_FIELDS``."""
     labelled = [row for row in rows if row["label"] is not None]
-    classes = sorted({row["label"] for row in labelled})
-    nodes, waiting = [], [(1, labelled)] if labelled else []
+    classes = classes or sorted({row["label"] for row in labelled})
+    nodes, waiting = [], [(root, labelled)] if labelled else []
     while waiting:
         node_no, own = waiting.pop()
         counts = Counter(row["label"] for row in own)

@@ -1,7 +1,7 @@
 import pytest
 
 from coppice import __main__ as command_line
-from coppice.sources.folders import load_table
+from coppice.sources.tables import load_table
 from tests.support import data_folder
 
 

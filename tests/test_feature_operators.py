@@ -139,9 +139,9 @@ def test_bootstrap_copies_are_independent_poisson_draws(spark, fraction):
 
 
 def test_subspace_sizes(spark):
-    sizes = {"auto": 5, "sqrt": 5, "log2": 4, "13": 13, 2: 2, "all": 26}
+    sizes = {"auto": 5, "sqrt": 5, "log2": 4, "13": 13, 2: 2, "all": 26, "anything else": 26}
     assert {strategy: subspace_size(strategy, 26) for strategy in sizes} == sizes
     assert subspace_size("log2", 1) == 1
-    for strategy in (0, 27, "half"):
+    for strategy in (0, 27, "27"):
         with pytest.raises(ValueError):
             draw_subspaces(spark, 26, 10, strategy)

@@ -23,7 +23,8 @@ from coppice.jobs import (
     training_sql,
 )
 from coppice.jobs.common import BEAN_CSV, labelled_scans
-from coppice.sources.folders import current_version, load_table
+from coppice.sources.folders import current_version
+from coppice.sources.tables import load_table
 from coppice.trees.model import TreeModel
 from coppice.trees.scoring import predict
 from tests.support import add_file, assert_matches_sql, assert_same_rows, data_folder, physical_plan, read_sample
@@ -56,6 +57,7 @@ STATEMENTS = {
     classes.order_bins_multiclass: classes_sql.BINS_BY_ENTROPY,
     classes.order_bins_binary: classes_sql.CATEGORIES_BY_DEFAULTS,
     classes.order_bins_regression: classes_sql.CATEGORIES_BY_NEXT_PAYMENT,
+    classes.order_listed_bins: classes_sql.LISTED_BINS_BY_CENTROID,
     classes.positive_class_rows: classes_sql.DEFAULTERS_TWO_MONTHS_OVERDUE,
     splits.threshold_partition: splits_sql.ROUNDNESS_SIDES,
     splits.membership_partition: splits_sql.OCCUPATION_SIDES,
@@ -79,12 +81,15 @@ STATEMENTS = {
     training.train_tree_binned: training_sql.BINNED_TREE,
     training.train_tree_mixed: training_sql.MIXED_TREE,
     training.train_tree_per_scanner: training_sql.SCANNER_TREES,
+    training.train_mixed_trees_per_branch: training_sql.BRANCH_TREES,
+    training.cross_validate_tree: training_sql.FOLD_METRICS,
     training.train_tree_on_vectors: training_sql.VECTOR_TREE,
     models.model_summary: models_sql.TREE_SUMMARIES,
     models.score_tree: models_sql.TREE_LEAVES,
     models.score_forest: models_sql.FOREST_VOTES,
     models.score_large_forest_shares: models_sql.LARGE_FOREST_SHARES,
     models.score_default_probability: models_sql.DEFAULT_PROBABILITIES,
+    models.explain_forest_votes: models_sql.DEFAULT_REASONS,
     models.node_statistics: models_sql.NODE_STATISTICS,
     models.prune_tree: models_sql.PRUNED_TREE,
     models.pruning_sweep: models_sql.PRUNED_TREE_SIZES,
@@ -114,6 +119,8 @@ ON_EMPTY_TABLES = [
     training.train_tree,
     training.train_tree_binned,
     training.train_tree_mixed,
+    training.train_mixed_trees_per_branch,
+    training.cross_validate_tree,
     models.pruning_sweep,
     models.feature_importances,
     models.forest_size_curve,
@@ -146,6 +153,7 @@ def test_scans_without_a_measure_are_not_scored(spark, tmp_path):
 def test_staging_twice_leaves_one_export_with_a_header_in_every_file(spark, tmp_path):
     first, second = (loading.stage_labelled_csv(spark, SMALL, str(tmp_path)) for _ in range(2))
     assert_same_rows(second, first)
+    assert_same_rows(load_table(spark, f"{tmp_path}/csv"), first)
     files = Path(current_version(spark, f"{tmp_path}/csv")).glob("*.csv")
     assert {file.read_text(encoding="utf-8").partition("\n")[0] for file in files} == {BEAN_CSV.header}
 

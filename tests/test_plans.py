@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coppice.jobs import classes, features
+from coppice.jobs.common import numbered_scans
 from coppice.operators.binning import with_percent_rank
 from coppice.operators.encoding import with_ordered_bin
 from coppice.operators.labelling import attach_labels
@@ -93,10 +94,29 @@ def test_joins_split_a_hot_key_and_keep_every_row(spark, monkeypatch, many_slice
         assert largest_partition(salted) < 1500
 
 
+def test_every_hot_key_is_found(spark, monkeypatch):
+    monkeypatch.setattr(balance, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 50)
+    assert len(joins.hot_keys(spark.range(200_000).selectExpr("if(id < 150000, id % 2500, id) as key"), ["key"])) == 2500
+
+
+def test_a_few_long_values_are_not_collected(spark, monkeypatch):
+    monkeypatch.setattr(bounded, "MAX_SMALL_BYTES", 1000)
+    short, long = (spark.range(3).selectExpr(f"array(repeat('x', {length})) as words") for length in (100, 400))
+    assert bounded.collect_if_small(short)["words"].to_pylist() == [["x" * 100]] * 3
+    assert bounded.collect_if_small(long) is None
+
+
+def test_numbering_scans_takes_one_join(spark):
+    plan = physical_plan(numbered_scans(spark, data_folder("sf0.001")))
+    assert (plan.count("Join "), plan.count("FileScan")) == (1, 2)
+
+
 def test_only_a_lopsided_table_is_shuffled_to_even_it_out(spark):
     even = spark.range(0, 800, 1, 8)
-    assert "Exchange" not in physical_plan(balance.in_even_partitions(even, 4))
-    assert largest_partition(balance.in_even_partitions(even.where("id < 100 or id % 100 = 0"), 4)) < 40
+    assert "Exchange" not in physical_plan(balance.in_even_partitions(even, [100] * 8, 4))
+    lopsided = even.where("id < 100 or id % 100 = 0")
+    assert largest_partition(balance.in_even_partitions(lopsided, [100] + [1] * 7, 4)) < 40
 
 
 def test_filters_and_columns_reach_the_scan(spark):

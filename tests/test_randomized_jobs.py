@@ -21,12 +21,15 @@ from coppice.jobs import (
 )
 from coppice.jobs.common import labelled_accounts, labelled_scans, stored_model
 from coppice.plans.bounded import local_table
-from coppice.sources.folders import current_version, load_table
-from coppice.sources.tables import MEASURES, read_table
+from coppice.sources.folders import current_version
+from coppice.sources.tables import MEASURES, load_table, read_table
 from coppice.streaming.scoring import answer_requests
 from coppice.trees.baseline import BaselineModel, standard_tree
+from coppice.trees.binned_model import BinnedModel
 from coppice.trees.evaluation import evaluate_models
 from coppice.trees.model import TreeModel
+from coppice.trees.scoring import predict
+from coppice.trees.search import budgets
 from tests.support import assert_same_rows, data_folder, read_sample, run_sql
 
 SMALL, MEDIUM = data_folder("sf0.001"), data_folder("sf0.01")
@@ -86,6 +89,15 @@ def test_approximate_jobs_stay_near_the_exact_results(spark, rough_data):
     assert features.bin_edges_approx(spark, rough_data).count() == 31 * len(MEASURES)
 
 
+def test_tolerant_thresholds_come_from_the_histogram_under_any_budget(spark, monkeypatch):
+    exact, found = run_sql(MEDIUM, splits_sql.BEST_MEASURE_THRESHOLDS), splits.best_threshold_approx(spark, MEDIUM)
+    assert_same_rows(found.select("feature", "gain"), exact.select(["feature", "gain"]), 0.005)
+    assert len({row.threshold for row in found.collect()} - set(exact["threshold"].to_pylist())) > 8
+    for name in ("SWEPT_VALUES_PER_CORE", "COLLECTED_COUNTERS", "FIRST_BUCKETS", "ROWS_PER_CELL"):
+        monkeypatch.setattr(budgets, name, 2)
+    assert_same_rows(splits.best_threshold_approx(spark, MEDIUM), found)
+
+
 def test_training_sets_hold_every_record_once(spark, tmp_path):
     sets = loading.prepare_training_sets(spark, SMALL, str(tmp_path))
     records = run_sql(SMALL, loading_sql.CSV_RECORDS).to_pandas().fillna({"variety": "0"}).fillna(0)
@@ -155,16 +167,19 @@ def test_deeper_forests_with_more_measures_do_better(spark):
 def test_pruned_tree_on_bins_is_smaller_and_still_learns(spark, tmp_path):
     trees = {row.tree: row for row in training.preprocess_train_prune_evaluate(spark, MEDIUM, str(tmp_path)).collect()}
     pruned, predictions = trees["pruned"], load_table(spark, f"{tmp_path}/predictions").collect()
-    assert 1 < pruned.n_nodes == load_table(spark, f"{tmp_path}/model").count() < trees["grown"].n_nodes
+    stored = BinnedModel.load(spark, f"{tmp_path}/model")
+    assert 1 < pruned.n_nodes == stored.trees.nodes.count() < trees["grown"].n_nodes
+    from_raw = predict(stored.prepare(labelled_accounts(spark, MEDIUM)), stored.trees)
+    assert set(predictions) < set(from_raw.select("account_id", "defaulted", "prediction").collect())
     assert pruned.n_train + pruned.n_test == labelled_accounts(spark, MEDIUM).count()
     assert pruned.accuracy == share(row.prediction == row.defaulted for row in predictions)
     assert pruned.accuracy > share(row.defaulted == 0 for row in predictions)
 
 
-@pytest.mark.parametrize("job, least", [(baselines.baseline_forest_job, 0.65), (baselines.baseline_tree_job, 0.6)])
+@pytest.mark.parametrize("job, least", [(baselines.baseline_forest_job, 0.85), (baselines.baseline_tree_job, 0.8)])
 def test_hold_out_report_follows_from_its_cells(spark, tmp_path, job, least):
-    cells = job(spark, SMALL, str(tmp_path)).collect()
-    first, n_records, report = cells[0], len(run_sql(SMALL, loading_sql.CSV_RECORDS)), read_report(spark, tmp_path)
+    cells = job(spark, MEDIUM, str(tmp_path)).collect()
+    first, n_records, report = cells[0], len(run_sql(MEDIUM, loading_sql.CSV_RECORDS)), read_report(spark, tmp_path)
     assert sum(cell.n_rows for cell in cells) == first.n_test == n_records - first.n_train
     assert_is_hold_out(first.n_test, n_records)
     assert least <= first.accuracy == sum(c.n_rows for c in cells if c.variety == c.prediction) / first.n_test
@@ -173,12 +188,12 @@ def test_hold_out_report_follows_from_its_cells(spark, tmp_path, job, least):
 
 
 def test_default_probabilities_come_with_their_auc_and_reruns_agree(spark, tmp_path):
-    scores = baselines.baseline_credit_job(spark, SMALL, str(tmp_path))
+    scores = baselines.baseline_credit_job(spark, MEDIUM, str(tmp_path))
     rows = scores.collect()
     assert all(row.prediction == (row.default_probability > 0.5) for row in rows)
-    assert 0.65 < rows[0].auc == pytest.approx(auc_of(rows, "default_probability"))
+    assert 0.75 < rows[0].auc < 0.95 and rows[0].auc == pytest.approx(auc_of(rows, "default_probability"))
     assert read_report(spark, tmp_path)["accuracy"] == share(row.prediction == row.defaulted for row in rows)
-    assert_same_rows(baselines.baseline_credit_job(spark, SMALL, str(tmp_path)), scores)
+    assert_same_rows(baselines.baseline_credit_job(spark, MEDIUM, str(tmp_path)), scores)
 
 
 def test_baseline_takes_infinities_and_names_its_classes(spark):
@@ -189,10 +204,13 @@ def test_baseline_takes_infinities_and_names_its_classes(spark):
 
 
 def test_standard_forest_relies_on_size_and_shape(spark):
-    ranked = sorted(baselines.baseline_feature_importances(spark, SMALL).collect(), key=lambda row: row.feature_rank)
+    ranked = sorted(baselines.baseline_feature_importances(spark, MEDIUM).collect(), key=lambda row: row.feature_rank)
     importances = {row.feature: row.importance for row in ranked}
     assert list(importances.values()) == sorted(importances.values(), reverse=True)
     assert sum(importances.values()) == pytest.approx(1) and importances["extent"] < 0.03
+    size = ("area", "perimeter", "major_axis", "minor_axis", "convex_area", "equiv_diameter")
+    shape = ("aspect_ratio", "eccentricity", "compactness", "shape_factor_3")
+    assert sum(map(importances.get, size)) > 0.25 and sum(map(importances.get, shape)) > 0.15
 
 
 def test_standard_forest_is_surer_when_it_is_right(spark):
@@ -213,7 +231,11 @@ def test_all_learners_do_well_on_the_same_split(spark, job):
 
 
 def test_staged_csv_trains_a_tree_without_a_schema(spark, tmp_path):
-    first = baselines.baseline_from_staged_csv(spark, SMALL, str(tmp_path)).first()
+    own = baselines.baseline_from_staged_csv(spark, SMALL, str(tmp_path))
+    loading.stage_labelled_csv(spark, SMALL, str(tmp_path))
+    from_folder = baselines.baseline_from_staged_csv(spark, SMALL, str(tmp_path), csv=f"{tmp_path}/csv")
+    assert_same_rows(from_folder, own)
+    first = from_folder.first()
     varieties = run_sql(SMALL, loading_sql.ALIGNED_SCANS_AND_LABELS)["variety"]
     assert first.n_train + first.n_test == len(varieties.drop_null())
     assert first.accuracy >= 0.75 and list(read_report(spark, tmp_path)["feature_importances"]) == list(MEASURES)

@@ -11,8 +11,9 @@ import pytest
 from coppice.plans.bounded import local_table
 from coppice.sources import csv_files
 from coppice.sources.csv_files import LabelledCsv, read_csv, read_exports, write_csv, write_exports
-from coppice.sources.folders import load_table, publish, store_table
+from coppice.sources.folders import publish, store_table
 from coppice.sources.records import parse_payloads
+from coppice.sources.tables import load_table
 from tests.support import assert_same_rows
 
 FORMAT = LabelledCsv(["x", "y"], "kind")

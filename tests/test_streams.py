@@ -9,10 +9,10 @@ from pyspark.errors import StreamingQueryException
 
 from coppice.jobs import loading_sql, streams, streams_sql
 from coppice.plans.bounded import local_table
-from coppice.sources.folders import load_table
-from coppice.sources.tables import stream_table
+from coppice.sources.tables import load_table, stream_table
 from coppice.streaming import sinks
 from coppice.streaming.pairing import pair_with_labels, start_training_table
+from coppice.trees import model
 from tests.support import add_file, assert_matches_sql, assert_same_rows, read_sample, run_sql
 
 STREAMS = {
@@ -32,8 +32,10 @@ def deliver(data_dir, name, delivery):
     add_file(data_dir, name, table.take(order[delivery::2] + again))
 
 
-@pytest.mark.parametrize("job", STREAMS)
-def test_a_restart_resumes_without_loss_or_repeats(spark, tmp_path, job):
+@pytest.mark.parametrize("job, held", [*((job, True) for job in STREAMS), *((job, False) for job in list(STREAMS)[:2])])
+def test_a_restart_resumes_without_loss_or_repeats(spark, tmp_path, monkeypatch, job, held):
+    if not held:
+        monkeypatch.setattr(model, "MAX_HELD_BYTES", 0)
     data, output, (tables, statement) = tmp_path / "data", str(tmp_path / "output"), STREAMS[job]
     add_file(data, "tree_nodes", read_sample("tree_nodes"))
     for delivery in (0, 1):

@@ -8,8 +8,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from coppice.operators.sampling import bootstrap_samples
+from coppice.operators.thresholds import gain_curve
 from coppice.plans.bounded import local_table
-from coppice.trees import growth
+from coppice.trees import growth, splits
 from coppice.trees.gain import SplitRule
 from coppice.trees.grouped import fit_by_group
 from coppice.trees.growth import TreeLimits
@@ -24,7 +25,7 @@ from tests.support import assert_same_rows
 ROWS = awkward_rows(300)
 ALTERNATING = [(10.0, "A"), (20.0, "B"), (30.0, "A"), (40.0, "B"), (50.0, "A")]
 
-NARROW = {"SWEPT_VALUES_PER_CORE": 0, "FIRST_BUCKETS": 16}
+NARROW = {"SWEPT_VALUES_PER_CORE": 0, "FIRST_BUCKETS": 16, "COLLECTED_COUNTERS": 0}
 METHODS = {
     "sweep at once": {},
     "narrow, then sweep": NARROW,
@@ -129,22 +130,44 @@ def test_ragged_vectors_send_absent_positions_right(spark):
     assert_same_rows(model.held.select(["node_no", "feature", "threshold", "n_rows"]), expected)
 
 
+@pytest.mark.parametrize("classes, criterion", [("abc", "gini"), ("ny", "entropy")])
 @pytest.mark.parametrize("method", [{}, {"SWEEP_COUNTERS": 8 * 50}, {"SWEEP_COUNTERS": 8 * 50, "GROUPED_NODES": 1}])
-def test_trees_by_group_with_hot_groups(spark, monkeypatch, method):
+def test_trees_by_group_with_hot_groups(spark, monkeypatch, method, classes, criterion):
     use(monkeypatch, method)
-    rows = [row | {"id": [None, 2**40, row["id"] % 17][row["id"] % 3]} for row in ROWS]
-    limits = TreeLimits(max_depth=2, min_instances_per_node=3)
+    rows = [row | {"id": [None, 2**40, row["id"] % 17][row["id"] % 3]} for row in awkward_rows(300, classes=classes)]
+    limits, features = TreeLimits(max_depth=2, min_instances_per_node=3, criterion=criterion), ["colour", *NUMERIC]
     expected = [
         (group, *node)
         for group in {row["id"] for row in rows}
-        for node in brute_force.tree([row for row in rows if row["id"] == group], NUMERIC, limits)
+        for node in brute_force.tree([row for row in rows if row["id"] == group], features, limits, classes)
     ]
-    trees = fit_by_group(table(spark, rows), ["id"], NUMERIC, "label", limits)
+    trees = fit_by_group(table(spark, rows), ["id"], features, "label", limits)
     assert_same_rows(trees.select("id", *NODE_FIELDS), expected)
 
 
+def test_the_number_of_jobs_does_not_grow_with_the_large_groups(spark, monkeypatch):
+    def count_jobs(n_groups):
+        rows = spark.range(60 * n_groups).selectExpr("id div 60 as lot", "double(id % 60) as x", "id % 60 < 20 as label")
+        first_job = spark._jsc.sc().dagScheduler().nextJobId()
+        assert fit_by_group(rows, ["lot"], ["x"], "label", TreeLimits(max_depth=1)).count() == 3 * n_groups
+        return spark._jsc.sc().dagScheduler().nextJobId() - first_job
+
+    use(monkeypatch, {"SWEEP_COUNTERS": 8, "GROUPED_NODES": 8})
+    assert count_jobs(40) == count_jobs(4)
+
+
+def test_thousands_of_one_off_labels_count_as_classes(spark):
+    rows = [{"x": float(n % 23), "label": "ab"[n % 23 < 9] if n % 2 else f"typo {n}"} for n in range(4000)]
+    labelled = local_table(spark, [row.values() for row in rows], "x double, label string")
+    tree = DecisionTree().fit(labelled, ["x"])
+    assert_same_rows(tree.held.select(NODE_FIELDS), brute_force.tree(rows, ["x"], TreeLimits()))
+    sides = {x: [[row["label"] for row in rows if (row["x"] > x) == right] for right in (0, 1)] for x in range(22)}
+    expected = [(float(x), brute_force.gain(*labels, "entropy")) for x, labels in sides.items()]
+    assert_same_rows(gain_curve(labelled, ["x"], "label", "entropy").select("threshold", "gain"), expected)
+
+
 def test_tolerant_search_stays_within_its_tolerance(spark, monkeypatch):
-    use(monkeypatch, NARROW | {"FIRST_BUCKETS": 32})
+    monkeypatch.setattr(splits, "TOLERANT_CELLS", 32)
     found = best_split_per_feature(table(spark, ROWS), NUMERIC, rule=SplitRule(tolerance=0.02)).collect()
     labelled = [row for row in ROWS if row["label"]]
     assert {split.feature for split in found} == set(NUMERIC) - {"void"}
