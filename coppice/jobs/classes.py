@@ -59,11 +59,12 @@ def order_listed_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts = read_table(spark, data_dir, "credit_accounts")
     lists = read_table(spark, data_dir, "split_rules").where("threshold is null")
     targets = {"multi_class": "education", "binary_class": "defaulted", "regression": "next_payment"}
-    ranked = (
-        centroids.order_listed_bins(accounts, lists, "rule_id", ACCOUNT_TEXT, target, kind).withColumn("kind", F.lit(kind))
-        for kind, target in targets.items()
-    )
-    return reduce(DataFrame.union, ranked).select("rule_id", "kind", "entry_no", "category", "n_rows", "centroid", "bin_rank")
+
+    def rank(kind: str) -> DataFrame:
+        ranked = centroids.order_listed_bins(accounts, lists, "rule_id", ACCOUNT_TEXT, targets[kind], kind)
+        return ranked.select("rule_id", F.lit(kind).alias("kind"), *ranked.columns[1:])
+
+    return reduce(DataFrame.union, map(rank, targets))
 
 
 def positive_class_rows(spark: SparkSession, data_dir: str, months_overdue: int = 2) -> DataFrame:

@@ -85,7 +85,8 @@ _VECTOR_CELLS = """(
         null::varchar as category
     from numbered, (select unnest(range(max(len(embedding)))) as feature_no from numbered))"""
 _NODE = "node_no, feature, threshold, gain, n_rows, prediction"
-_MIXED_NODE = "node_no, feature, if(categories is null, threshold, null) as threshold, categories, gain, n_rows, prediction"
+_MIXED_NODE = """
+    node_no, feature, if(categories is null, threshold, null) as threshold, categories, gain, n_rows, prediction"""
 _FOLD = "(scan_id % 5 + 5) % 5"
 
 GINI_TREE = f"""

@@ -13,15 +13,19 @@ def first_arrivals(rows: DataFrame, key: str, watermark: tuple[str, str] | None
     """The first row of each key. Rows with the same key must be copies.
 
     Keys are remembered for good, unless a ``watermark`` names a time column and a delay after which no copy
-    can come. Spark's streaming deduplication shuffles every copy to the task that owns its key, so copies
-    that are read together are dropped first: a flood of one record then shrinks ten-thousandfold.
+    can come.
     """
+    thinned = thin_out_copies(rows, key)
+    if watermark is None:
+        return thinned.dropDuplicates([key])
+    return thinned.withWatermark(*watermark).dropDuplicates([key, watermark[0]])
+
+
+def thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Drop copies that are read together, so that a flood of one record is small before it meets in one task."""
 
     def drop_neighbouring_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
 
-    thinned = rows.mapInArrow(drop_neighbouring_copies, rows.schema)
-    if watermark is None:
-        return thinned.dropDuplicates([key])
-    return thinned.withWatermark(*watermark).dropDuplicates([key, watermark[0]])
+    return rows.mapInArrow(drop_neighbouring_copies, rows.schema)

@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from coppice.functions.columns import quote
-from coppice.streaming.arrivals import first_arrivals
+from coppice.functions.columns import fields_once, quote
+from coppice.streaming.arrivals import first_arrivals, thin_out_copies
 from coppice.streaming.sinks import start
 
+# Ids that follow each other tend to arrive together, so this many share one entry of state.
+KEYS_PER_BLOCK = 1024
+
+_TICK = timedelta(microseconds=1)
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+
 
 def pair_with_labels(
     features: DataFrame,
@@ -22,24 +33,24 @@ def pair_with_labels(
     within: timedelta,
     max_lateness: timedelta | None = None,
 ) -> DataFrame:
-    """Join each distinct feature row to its label, if the two are stamped at most ``within`` apart.
+    """Join each distinct feature row to the one label of its integer key, if they are stamped ``within`` each other.
 
-    Either may arrive first. By default both wait in state for as long as it takes. A caller who knows that
-    no row lags its stream by more than ``max_lateness`` can say so, and older state is then released.
+    Either may arrive first. By default a row waits in state for as long as it takes, and once its partner has come
+    only one bit remains of both. A caller who knows that no row lags its stream by more than ``max_lateness`` can
+    say so, and all older state is then released.
     """
     if max_lateness is None:
-        features = first_arrivals(features, key)
-    else:
-        delay = f"{max_lateness // timedelta(microseconds=1)} microseconds"
-        features = first_arrivals(features, key, (feature_time, delay))
-        labels = labels.withWatermark(label_time, delay)
+        return _pair_however_late(features, labels, key, feature_time, label_time, within)
+    delay = f"{max_lateness // _TICK} microseconds"
+    features = first_arrivals(features, key, (feature_time, delay))
+    labels = labels.withWatermark(label_time, delay)
     stamped, labelled = quote(feature_time), quote(label_time)
     # Spark reads from the interval when state may go. Adding days follows local clock changes, so it gets a
     # day to spare and the exact test is on microseconds.
     about = f"interval {within.days + 2} days"
     condition = (
         f"{quote(key)} = _label_key and {labelled} >= {stamped} - {about} and {labelled} <= {stamped} + {about}"
-        f" and abs(unix_micros({labelled}) - unix_micros({stamped})) <= {within // timedelta(microseconds=1)}"
+        f" and abs(unix_micros({labelled}) - unix_micros({stamped})) <= {within // _TICK}"
     )
     keyed = labels.withColumnRenamed(key, "_label_key")
     return features.join(keyed, F.expr(condition)).drop("_label_key")
@@ -49,3 +60,39 @@ def start_training_table(pairs: DataFrame, folder: str, interval: str | None = N
     """Append each pair, exactly once, to the table ``pairs`` in the folder."""
     writer = pairs.writeStream.format("parquet").option("path", f"{folder}/pairs")
     return start(pairs.sparkSession, writer, folder, interval)
+
+
+def _pair_however_late(
+    features: DataFrame, labels: DataFrame, key: str, feature_time: str, label_time: str, within: timedelta
+) -> DataFrame:
+    def as_events(rows: DataFrame, time: str, is_label: bool) -> DataFrame:
+        return rows.dropna(subset=[quote(key), quote(time)]).select(
+            F.col(quote(key)).cast("long").alias("key"),
+            F.lit(is_label).alias("is_label"),
+            F.unix_micros(quote(time)).alias("time"),
+            F.to_json(F.struct("*"), _EXACT_TIMES).alias("row"),
+        )
+
+    events = as_events(thin_out_copies(features, key), feature_time, False).union(as_events(labels, label_time, True))
+    blocks = events.withColumn("block", F.expr(f"key - pmod(key, {KEYS_PER_BLOCK})")).groupBy("block")
+    output, state = "row string, label_row string, gap long", "paired binary, waiting binary"
+    met = blocks.applyInPandasWithState(_meet, output, state, "append", GroupStateTimeout.NoTimeout)
+    return met.where(F.col("gap") <= within // _TICK).select(
+        fields_once(F.from_json("row", features.schema, _EXACT_TIMES)),
+        fields_once(F.from_json("label_row", labels.drop(key).schema, _EXACT_TIMES)),
+    )
+
+
+def _meet(block: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """A block's state is a bit for each key that has been paired, and the rows that still wait."""
+    paired, waiting = np.zeros(KEYS_PER_BLOCK, bool), None
+    if state.exists:
+        paired = np.unpackbits(np.frombuffer(state.get[0], np.uint8)).astype(bool)
+        waiting = pa.ipc.deserialize_pandas(state.get[1])
+    for batch in batches:
+        waiting = pd.concat([waiting, batch[~paired[batch.key - block[0]]]]).drop_duplicates(["key", "is_label"])
+    met = waiting[~waiting.is_label].merge(waiting[waiting.is_label], on="key", suffixes=("", "_of_label"))
+    paired[met.key - block[0]] = True
+    still_waiting = pa.ipc.serialize_pandas(waiting[~paired[waiting.key - block[0]]], preserve_index=False)
+    state.update((np.packbits(paired).tobytes(), still_waiting.to_pybytes()))
+    yield pd.DataFrame({"row": met.row, "label_row": met.row_of_label, "gap": (met.time_of_label - met.time).abs()})

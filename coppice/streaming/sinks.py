@@ -16,7 +16,7 @@ from coppice.sources.folders import current_version, hadoop_path, publish
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 # State that must outlast any lateness does not fit the heap, so it is kept on disk.
-_STATE_SETTINGS = {
+STATE_SETTINGS = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
@@ -34,7 +34,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, interval:
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     # A stream takes its own copy of the session's settings when it starts.
-    with preferring(spark, _STATE_SETTINGS):
+    with preferring(spark, STATE_SETTINGS):
         return writer.start()
 
 

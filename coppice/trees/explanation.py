@@ -27,7 +27,7 @@ def explain_votes(
     """
     keys, n_trees = [quote(name) for name in key], len(model.tree_nos)
     reached = route(rows, model).join(broadcast_if_small(_leaf_credits(model, label, features)), NODE_KEY)
-    sums = ", ".join(f"struct(-sum(_credits[{number}]) as loss, {number} as feature_no)" for number in range(len(features)))
+    sums = ", ".join(f"struct(-sum(_credits[{at}]) as loss, {at} as feature_no)" for at in range(len(features)))
     return (
         reached.groupBy(*keys)
         .agg(F.expr(f"array({sums}) as reasons"), F.expr(f"sum(_vote) / {n_trees} as probability"))
@@ -43,9 +43,8 @@ def _leaf_credits(model: TreeModel, label: object, features: Sequence[str]) -> D
     position = F.array_position(array_literal(features, "string"), F.col("feature")) - 1
     parents = nodes.select("tree_no", F.expr("node_no as parent"), F.expr("vote as earlier"), position.alias("tested"))
     steps = nodes.selectExpr("tree_no", "node_no as step", "node_no div 2 as parent", "vote")
-    paths = nodes.where("feature is null").selectExpr(
-        *NODE_KEY, "vote as _vote", f"explode(transform(sequence(0, {DEPTH_SQL}), up -> shiftright(node_no, up))) as step"
-    )
+    path = f"transform(sequence(0, {DEPTH_SQL}), up -> shiftright(node_no, up))"
+    paths = nodes.where("feature is null").selectExpr(*NODE_KEY, "vote as _vote", f"explode({path}) as step")
     credits = ", ".join(f"sum(if(tested = {number}, vote - earlier, 0))" for number in range(len(features)))
     return (
         paths.join(steps.join(parents, ["tree_no", "parent"]), ["tree_no", "step"], "left")

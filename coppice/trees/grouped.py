@@ -145,7 +145,12 @@ def _fit_side_by_side(
 
 
 def _choose_splits(
-    level: Level, features: Sequence[Feature], node: np.ndarray, values: np.ndarray, class_no: np.ndarray, rule: SplitRule
+    level: Level,
+    features: Sequence[Feature],
+    node: np.ndarray,
+    values: np.ndarray,
+    class_no: np.ndarray,
+    rule: SplitRule,
 ) -> np.ndarray:
     """Give each node of the rows its best split, and say which rows go left. A later feature must do better."""
     best, goes_left = np.full(len(level.node_no), rule.min_gain, dtype=float), np.zeros(len(node), dtype=bool)

@@ -158,7 +158,7 @@ class Grower:
         levels = [self.first_level(n_groups)]
         while (is_open := limits.may_split(levels[-1].depth, levels[-1].totals)).any():
             if sum(len(level.node_no) for level in levels) + 2 * is_open.sum() > MAX_GROWN_NODES:
-                raise ValueError(f"the model would outgrow {MAX_GROWN_NODES:,} nodes; lower its depth or number of trees")
+                raise ValueError(f"the model could outgrow {MAX_GROWN_NODES:,} nodes; use fewer or flatter trees")
             self.split(levels, is_open)
             levels.append(levels[-1].children())
         return self.table(levels)

@@ -31,6 +31,7 @@ from coppice.trees.model import DEPTH_SQL
 from coppice.trees.routing import goes_left_sql
 
 _NODE = ["_group_no", "node_no"]
+_TEST = {name: f"_{name}" for name in ("feature", "threshold", "categories")}
 _CATEGORY_SPLITS = (
     "_group_no long, node_no long, feature string, categories array<string>, n_left long, n_right long, "
     "decrease double, gain double"
@@ -47,19 +48,21 @@ def grow_by_joins(
         while not rows.isEmpty():
             nodes = keep(_describe_nodes(rows, rule.criterion))
             rows = rows.join(broadcast_if_small(nodes.where(is_open).select(_NODE)), _NODE)
-            by_threshold = score_thresholds(keep(value_counts(rows, numeric, "_label", _NODE)), [*_NODE, "feature_no"], rule.criterion)
+            counts = keep(value_counts(rows, numeric, "_label", _NODE))
             allowed = (
-                by_threshold.select("*", feature_name(numeric))
+                score_thresholds(counts, [*_NODE, "feature_no"], rule.criterion)
+                .select("*", feature_name(numeric))
                 .unionByName(_category_splits(rows, text, classes, rule), allowMissingColumns=True)
-                .where(f"least(n_left, n_right) >= {rule.min_child_rows} and {comparable_sql('gain')} > {rule.min_gain}D")
+                .where(f"least(n_left, n_right) >= {rule.min_child_rows}")
+                .where(F.expr(comparable_sql("gain")) > rule.min_gain)
                 .withColumn("feature_no", F.array_position(array_literal(features, "string"), F.col("feature")))
             )
             splits = keep(best_candidates(allowed, _NODE, ["feature_no", "threshold"]).drop("feature_no", "n_right"))
             levels.append(nodes.join(splits, _NODE, "left"))
 
-            tests = splits.selectExpr(*_NODE, *(f"{name} as _{name}" for name in ("feature", "threshold", "categories")))
+            tests = broadcast_if_small(splits.select(*_NODE, *_TEST).withColumnsRenamed(_TEST))
             child = F.expr(f"2 * node_no + if({goes_left_sql(numeric, text)}, 0, 1)")
-            rows = keep(rows.join(broadcast_if_small(tests), _NODE).withColumn("node_no", child).drop(*tests.columns[2:]))
+            rows = keep(rows.join(tests, _NODE).withColumn("node_no", child).drop(*_TEST.values()))
         return materialize(reduce(DataFrame.unionByName, levels))
 
 
@@ -80,17 +83,17 @@ def _category_splits(rows: DataFrame, text: Sequence[str], classes: pa.Array, ru
     schema = to_arrow_schema(StructType.fromDDL(_CATEGORY_SPLITS))
 
     def best(cells: pa.Table) -> pa.Table:
-        # The counts of null come last.
         known = cells["value"].unique().drop_null().sort()
-        counts = np.zeros((len(classes), len(known) + 1))
-        at = pc.index_in(cells["_label"], classes).to_numpy(), pc.index_in(cells["value"], known).fill_null(-1).to_numpy()
-        counts[at] = cells["n_rows"].to_numpy()
         if not len(known):
             return schema.empty_table()
+        # The counts of null come last.
+        counts, codes = np.zeros((len(classes), len(known) + 1)), pc.index_in(cells["value"], known).fill_null(-1)
+        counts[pc.index_in(cells["_label"], classes).to_numpy(), codes.to_numpy()] = cells["n_rows"].to_numpy()
+        node = [cells[key][0].as_py() for key in _NODE]
         name, total = text[cells["feature_no"][0].as_py()], counts.sum(axis=1)
         listed, gain, left = best_categories(name, counts[:, :-1], total, rule)
         sizes, decrease = (int(left.sum()), int((total - left).sum())), rule.decrease(left, total - left, total)
-        split = (*(cells[key][0].as_py() for key in _NODE), name, known.take(listed).to_pylist(), *sizes, decrease, gain)
+        split = (*node, name, known.take(listed).to_pylist(), *sizes, decrease, gain)
         return pa.Table.from_pylist([dict(zip(schema.names, split))], schema)
 
     cells = melt(rows, text, [*_NODE, "_label"], as_type="string")

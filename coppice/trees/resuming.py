@@ -20,7 +20,9 @@ from coppice.trees.search.examples import TreePlan, packed_examples
 LEAF_KEY = ["leaf_tree_no", "leaf_node_no"]
 
 
-def grow_further(rows: DataFrame, model: TreeModel, features: Sequence[str], label: str, limits: TreeLimits) -> DataFrame:
+def grow_further(
+    rows: DataFrame, model: TreeModel, features: Sequence[str], label: str, limits: TreeLimits
+) -> DataFrame:
     """The node table of the model with every leaf that labelled rows reach grown as far as the limits allow.
 
     Those leaves and the nodes below them have the statistics and the majority of their rows, as in a new tree.

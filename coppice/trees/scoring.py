@@ -8,7 +8,6 @@ faster than an expression. A model too large to be held stays a table, which row
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa

@@ -244,7 +244,8 @@ def _fit_encoding(
 def _categories(labelled: DataFrame, text: Sequence[str]) -> dict[str, pa.Array]:
     """Each feature's categories as text, in the order of the column's own values."""
     distinct = melt(labelled, text, as_type="string").where("value is not null").distinct()
-    found = collect_at_most(distinct.selectExpr("*", "try_cast(value as double) as number"), MAX_CATEGORIES, "categories")
+    with_numbers = distinct.selectExpr("*", "try_cast(value as double) as number")
+    found = collect_at_most(with_numbers, MAX_CATEGORIES, "categories")
     categories = {}
     for feature_no, name in enumerate(text):
         own = found.filter(pc.field("feature_no") == feature_no).sort_by("value")
@@ -266,5 +267,6 @@ def _guiding_edges(labelled: DataFrame, numeric: Sequence[str], n_rows: int, n_c
             inner = np.quantile(column[known].clip(-1e300, 1e300), ranks, weights=copies[known], method="inverted_cdf")
             # A value that fills several cells is fenced off in the middle one, which then holds nothing else.
             middle = (np.searchsorted(inner, inner, "left") + np.searchsorted(inner, inner, "right")) // 2
-            edges[name] = np.append(np.where(np.arange(len(inner)) < middle, np.nextafter(inner, -np.inf), inner), np.inf)
+            fenced = np.where(np.arange(len(inner)) < middle, np.nextafter(inner, -np.inf), inner)
+            edges[name] = np.append(fenced, np.inf)
     return edges

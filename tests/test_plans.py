@@ -97,7 +97,8 @@ def test_joins_split_a_hot_key_and_keep_every_row(spark, monkeypatch, many_slice
 def test_every_hot_key_is_found(spark, monkeypatch):
     monkeypatch.setattr(balance, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 50)
-    assert len(joins.hot_keys(spark.range(200_000).selectExpr("if(id < 150000, id % 2500, id) as key"), ["key"])) == 2500
+    rows = spark.range(200_000).selectExpr("if(id < 150000, id % 2500, id) as key")
+    assert len(joins.hot_keys(rows, ["key"])) == 2500
 
 
 def test_a_few_long_values_are_not_collected(spark, monkeypatch):

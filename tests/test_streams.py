@@ -13,7 +13,7 @@ from coppice.sources.tables import load_table, stream_table
 from coppice.streaming import sinks
 from coppice.streaming.pairing import pair_with_labels, start_training_table
 from coppice.trees import model
-from tests.support import add_file, assert_matches_sql, assert_same_rows, read_sample, run_sql
+from tests.support import add_file, assert_matches_sql, assert_same_rows, read_sample, run_sql, settings
 
 STREAMS = {
     streams.stream_score_requests: (["score_requests"], streams_sql.REQUEST_PREDICTIONS),
@@ -65,7 +65,8 @@ def test_a_batch_that_fails_between_two_tables_is_replayed(spark, tmp_path, monk
     assert_matches_sql(streams.stream_running_metrics(spark, str(data), output), str(data), streams_sql.WEEKLY_METRICS)
 
 
-def test_pairing_window_is_exact_and_bounded_lateness_releases_state(spark, tmp_path):
+@pytest.mark.parametrize("max_lateness", [timedelta(days=3), None])
+def test_pairing_window_is_exact_and_state_is_released(spark, tmp_path, max_lateness):
     def arrive(name, **columns):
         add_file(tmp_path, name, pa.table(columns))
 
@@ -75,11 +76,17 @@ def test_pairing_window_is_exact_and_bounded_lateness_releases_state(spark, tmp_
     arrive("bean_scans", scan_id=[0, 0, 1, 2, 3, 4], scanned_at=[start] * 5 + [start + 20 * week])
     arrive("bean_labels", scan_id=range(5), labelled_at=[start + gap for gap in gaps])
     scans, labels = (stream_table(spark, str(tmp_path), name) for name in ("bean_scans", "bean_labels"))
-    pairs = pair_with_labels(scans, labels, "scan_id", "scanned_at", "labelled_at", week, timedelta(days=3))
+    pairs = pair_with_labels(scans, labels, "scan_id", "scanned_at", "labelled_at", week, max_lateness)
     query = start_training_table(pairs, f"{tmp_path}/output")
     query.awaitTermination()
     assert_same_rows(spark.read.parquet(f"{tmp_path}/output/pairs").select("scan_id"), [(0,), (2,), (4,)])
-    assert all(operator.numRowsRemoved > 0 for operator in query.lastProgress.stateOperators)
+    if max_lateness:
+        assert all(operator.numRowsRemoved > 0 for operator in query.lastProgress.stateOperators)
+    else:
+        with settings(spark, sinks.STATE_SETTINGS):
+            (block,) = spark.read.format("statestore").load(f"{tmp_path}/output/checkpoint").collect()
+        paired, waiting = block.value.groupState
+        assert int.from_bytes(paired).bit_count() == 5 and pa.ipc.deserialize_pandas(waiting).empty
 
 
 def test_upserts_keep_one_row_per_key_and_retire_only_own_snapshots(spark, tmp_path, monkeypatch):

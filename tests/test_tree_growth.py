@@ -147,7 +147,7 @@ def test_trees_by_group_with_hot_groups(spark, monkeypatch, method, classes, cri
 
 def test_the_number_of_jobs_does_not_grow_with_the_large_groups(spark, monkeypatch):
     def count_jobs(n_groups):
-        rows = spark.range(60 * n_groups).selectExpr("id div 60 as lot", "double(id % 60) as x", "id % 60 < 20 as label")
+        rows = spark.range(60 * n_groups).selectExpr("id div 60 as lot", "double(id % 60) as x", "x < 20 as label")
         first_job = spark._jsc.sc().dagScheduler().nextJobId()
         assert fit_by_group(rows, ["lot"], ["x"], "label", TreeLimits(max_depth=1)).count() == 3 * n_groups
         return spark._jsc.sc().dagScheduler().nextJobId() - first_job
