@@ -47,8 +47,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize_table(rows: DataFrame) -> DataFrame:
-    """``materialize`` as Parquet, for wide rows of which later steps read only some columns."""
-    return _write_table(rows, new_folder(rows.sparkSession, "table"))
+    """``materialize`` as Parquet, for wide rows of which later steps read only some columns.
+
+    The table is removed when the application ends.
+    """
+    folder = new_folder(rows.sparkSession, "table")
+    table = _write_table(rows, folder)
+    location, files = hadoop_path(rows.sparkSession, folder)
+    files.deleteOnExit(location)
+    return table
 
 
 @contextmanager
