@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,10 @@ from coppice.plans.running import running_totals
 # How far around each bin boundary, as a share of the rows, values are counted one by one.
 BOUNDARY_MARGIN = 0.0005
 
+# Margins with more rows than this, over all features, are worth a pass that cuts each into so many parts.
+MAX_MARGIN_ROWS = 50_000_000
+MARGIN_PARTS = 128
+
 
 def with_percent_rank(rows: DataFrame, feature: str, name: str = "pct_rank") -> DataFrame:
     """Add each row's share of the other rows that hold a smaller value, over the whole table.
@@ -63,7 +68,8 @@ class EqualFrequencyBins:
 
         The first pass sketches where the boundaries lie. The second counts the values near a boundary one
         by one and all others by stretch, so only a sliver of the values is shuffled. The exact counts show
-        whether a boundary fell inside a stretch after all, in which case every value is counted.
+        whether a boundary fell inside a stretch after all, in which case every value is counted. On a very
+        large table a pass in between narrows the margins further.
         """
         if num_bins < 1:
             raise ValueError(f"num_bins must be at least 1, not {num_bins}")
@@ -125,11 +131,28 @@ def _boundary_margins(values: DataFrame, n_features: int, ranks: Sequence[float]
         "feature_no", "coalesce(nanvl(double(value), double('inf')), double('-inf')) as value"
     )
     around = [min(max(rank + side * BOUNDARY_MARGIN, 0), 1) for rank in ranks for side in (-1, 1)]
-    margins = [[] for _ in range(n_features)]
+    margins, n_values = [[] for _ in range(n_features)], 0
     for row in approximate_quantiles(ordered, around).collect():
         ends = (end if number % 2 else math.nextafter(end, -math.inf) for number, end in enumerate(row.quantiles))
-        margins[row.feature_no] = list(accumulate(ends, max))
-    return margins
+        margins[row.feature_no], n_values = list(accumulate(ends, max)), n_values + row.n_values
+    is_large = n_values * len(around) * BOUNDARY_MARGIN > MAX_MARGIN_ROWS
+    return _narrowed(ordered, margins, ranks) if is_large else margins
+
+
+def _narrowed(ordered: DataFrame, margins: Sequence[Sequence[float]], ranks: Sequence[float]) -> list[list[float]]:
+    """Count the rows in equal parts of each margin, and keep only the parts that hold the rows at its boundary."""
+    ends = np.clip(margins, -1e300, 1e300)
+    edges = np.sort(np.linspace(ends[:, ::2], ends[:, 1::2], MARGIN_PARTS + 1, axis=2).reshape(len(ends), -1))
+    found = with_interval(ordered, edges.tolist()).groupBy("feature_no", "interval_no").count().toArrow()
+    counts = np.zeros((len(edges), edges.shape[1] + 1), dtype=np.int64)
+    counts[found["feature_no"].to_numpy(), found["interval_no"].to_numpy()] = found["count"].to_numpy()
+    narrowed = []
+    for own, running in zip(edges, counts.cumsum(axis=1)):
+        boundaries = np.multiply(ranks, running[-1] - 1)
+        first, last = running.searchsorted([boundaries - 1, np.minimum(boundaries + 2, running[-1])])
+        bounds = np.concatenate([[-np.inf], own, [np.inf]])[np.column_stack([first, last + 1])]
+        narrowed.append(np.maximum.accumulate(bounds.ravel()).tolist())
+    return narrowed
 
 
 def _count_bins(placed: DataFrame, num_bins: int, last_bin: int) -> list:

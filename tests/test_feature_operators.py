@@ -50,7 +50,9 @@ def test_ties_share_a_bin_and_the_maximum_is_clamped(spark, clamp, top):
     ],
     ids=["one row", "only nulls", "special values", "beyond doubles"],
 )
-def test_ranks_and_bins_follow_the_rows_below(spark, many_slices, values, sql_type):
+@pytest.mark.parametrize("margin_rows", [binning.MAX_MARGIN_ROWS, 0], ids=["as sketched", "narrowed"])
+def test_ranks_and_bins_follow_the_rows_below(spark, monkeypatch, many_slices, values, sql_type, margin_rows):
+    monkeypatch.setattr(binning, "MAX_MARGIN_ROWS", margin_rows)
     rows, others = column(spark, values, sql_type), max(len(values) - 1, 1)
     assert in_order(with_percent_rank(rows, "v"), "pct_rank") == [below / others for below in rows_below(values)]
     binned = EqualFrequencyBins.fit(rows, ["v"], 10).transform(rows)
@@ -66,6 +68,19 @@ def test_bins_are_exact_even_if_the_sketch_is_wrong(spark, monkeypatch, misled):
     assert_same_rows(EqualFrequencyBins.fit(rows, ["v"], 4).table(spark), expected)
 
 
+def test_large_margins_are_narrowed_around_the_same_boundaries(spark, monkeypatch):
+    def count_bins(placed, *bins):
+        in_margins.append(placed.where("interval_no % 2 = 1").count())
+        return counter(placed, *bins)
+
+    rows, in_margins, counter = spark.range(200_000).selectExpr("sin(id) as v"), [], binning._count_bins
+    monkeypatch.setattr(binning, "_count_bins", count_bins)
+    sketched = EqualFrequencyBins.fit(rows, ["v"], 8)
+    monkeypatch.setattr(binning, "MAX_MARGIN_ROWS", 0)
+    assert EqualFrequencyBins.fit(rows, ["v"], 8) == sketched
+    assert len(in_margins) == 2 and in_margins[1] < in_margins[0] / 20
+
+
 def test_approximate_edges_are_observed_values_near_their_rank(spark):
     rows = spark.range(300_007).selectExpr("if(id < 7, double('nan'), id * 7919 % 300000) as v", "double(null) as void")
     edges = sorted(approximate_edges(rows, ["v", "void"], 32).collect())
