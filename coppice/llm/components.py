@@ -27,7 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = _join_up_locally(links.toDF("id", "component_id"))
     while not _are_stars(edges):
         around = _with_least(edges.selectExpr(_BOTH_WAYS))
-        below = _with_least(materialize(around.where("other > id").selectExpr("other as id", "least as other").distinct()))
+        large_stars = around.where("other > id").selectExpr("other as id", "least as other").distinct()
+        below = _with_least(materialize(large_stars))
         edges = _join_up_locally(below.selectExpr("explode(array(id, other)) as id", "least as component_id"))
     return edges
 

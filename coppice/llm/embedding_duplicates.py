@@ -98,8 +98,9 @@ def find_embedding_duplicates(
             .join(distinct, "id")
             .select("*", F.posexplode("groups").alias("n_earlier", "group"))
             .selectExpr("group", "kind", "id", "copies", "embedding", "slice(groups, 1, n_earlier) as earlier")
+            .join(groups, "group")
         )
-        tiles = in_tiles(placed.join(groups, "group"), "pmod(xxhash64(id), n_blocks)", "sequence(0L, n_blocks - 1)", _TILE_KEY)
+        tiles = in_tiles(placed, "pmod(xxhash64(id), n_blocks)", "sequence(0L, n_blocks - 1)", _TILE_KEY)
         linked = keep(tiles.mapInArrow(partial(_link_tiles, min_cosine), "id long, leader long, n_links long"))
 
         components = connected_components(linked.select("id", "leader"))

@@ -147,7 +147,9 @@ def _score_words(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> I
         yield batch.append_column("log_likelihood", pa.array(vocabulary.log_likelihoods(batch["word"])))
 
 
-def _score_texts(vocabulary: Vocabulary, common: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score_texts(
+    vocabulary: Vocabulary, common: pa.Table, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """All that can be said without the counts of rare words, and a list of those for each text."""
     # A last entry stands for every word that is not common.
     masses = np.append(np.log10(common["n"].to_numpy() + 1), 0)

@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame
 
 from coppice.llm.batches import binary_array, bytes_of, in_chunks, run_offsets
 
-_STRETCHES = "doc_id long, first long, n_suffixes int, lead int, copies long, n_covered long, bucket long, content binary"
+_STRETCHES = (
+    "doc_id long, first long, n_suffixes int, lead int, copies long, n_covered long, bucket long, content binary"
+)
 _WINDOWS_HELD = 2**16
 _MULTIPLIER = 0x9E3779B1
 
@@ -64,9 +66,12 @@ def _find_stretches(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         data, offsets = bytes_of(chunk["text"])
         if np.diff(offsets).max() < length:
             continue
-        starts = range(0, len(data) - length + 1, _WINDOWS_HELD)
-        parts = [start + _anchors(data[start : start + _WINDOWS_HELD + length - 1], length, anchor_bytes) for start in starts]
-        anchors = np.concatenate(parts)
+        anchors = np.concatenate(
+            [
+                start + _anchors(data[start : start + _WINDOWS_HELD + length - 1], length, anchor_bytes)
+                for start in range(0, len(data) - length + 1, _WINDOWS_HELD)
+            ]
+        )
         cuts = np.union1d(run_offsets(anchors), np.clip([offsets, offsets - length + 1], 0, len(anchors)))
         docs = offsets.searchsorted(cuts[:-1], "right") - 1
         inside = cuts[:-1] + length <= offsets[docs + 1]

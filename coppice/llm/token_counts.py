@@ -97,8 +97,9 @@ class PrefixCounter:
         starts_word = np.concatenate([[True], is_space[1:] & ~is_space[:-1], [True]])
         starts_word[offsets] = True
         cuts = np.flatnonzero(starts_word)
-        words = binary_array(data, cuts).view(pa.string()).dictionary_encode()
-        steps, offsets = self._steps.expand(Words(words.indices.to_numpy(), words.dictionary, cuts.searchsorted(offsets)))
+        coded = binary_array(data, cuts).view(pa.string()).dictionary_encode()
+        words = Words(coded.indices.to_numpy(), coded.dictionary, cuts.searchsorted(offsets))
+        steps, offsets = self._steps.expand(words)
         totals = offsets_of(steps)
         counts = (totals[1:] - np.repeat(totals[offsets[:-1]], np.diff(offsets))).astype(np.int32)
         # The model puts a space before every text but the empty one, whose place in the table that space takes.

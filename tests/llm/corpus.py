@@ -23,7 +23,7 @@ ODD_TEXTS = [
     "ONE",
     "  two  Words \n",
     "no break space \x1c \x85 \x00 \x01 \x01\x01",
-    "ΟΔΟΣ İstanbul STRASSE é ́ ﬁn Ａ ▁ mark▁ed",
+    "ΟΔΟΣ İstanbul STRASSE é \u0301 ﬁn Ａ ▁ mark▁ed",
     "\U0001f9ee\U0001f9ee 漢字のテキスト <s> </s> <|endoftext|>x<|startoftext|>",
     "it's they'll   \r\n\r\n});\r\n" + " " * 40 + "end",
     "ab" * 1500,

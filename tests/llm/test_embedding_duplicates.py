@@ -20,7 +20,8 @@ def brute_force(rows):
         vector = np.array(embedding or [0], np.float32).astype(float)
         if label is not None and np.isfinite(vector).all() and vector.any():
             units[vec_id] = (label, len(vector)), vector / np.linalg.norm(vector)
-    links = [(a, b) for a, b in combinations(units, 2) if units[a][0] == units[b][0] and units[a][1] @ units[b][1] >= 0.98]
+    alike = ((a, b) for a, b in combinations(units, 2) if units[a][0] == units[b][0])
+    links = [(a, b) for a, b in alike if units[a][1] @ units[b][1] >= 0.98]
     n_links = Counter(end for link in links for end in link)
     return [(own, n_links[own], root, own == root) for own, root in components_of([r[0] for r in rows], links).items()]
 

@@ -38,7 +38,8 @@ def assert_mix_meets_its_targets(plan, docs):
 
 def test_hot_tiny_and_null_sources_with_odd_rows(spark, chance, many_slices):
     texts = ["w " * chance.randint(1, 40) for _ in range(900)] + [*ODD_TEXTS, "w " * 300_000, None]
-    names = chance.choices(["hot", "B", "a", "\uff21", "\U0001f9ee", "", None], [60, 9, 9, 1, 9, 1, 9], k=len(texts) - 2)
+    shares = {"hot": 60, "B": 9, "a": 9, "Ａ": 1, "\U0001f9ee": 9, "": 1, None: 9}
+    names = chance.choices(list(shares), list(shares.values()), k=len(texts) - 2)
     docs = documents(spark, texts, source=[*names, "hot", "silent"])
     plan = plan_mix(untidy(docs), (1, 2, 3))
     assert_mix_meets_its_targets(plan.collect(), docs.collect())

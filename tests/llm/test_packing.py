@@ -37,7 +37,8 @@ def test_the_optimum_lies_between_bound_and_best_fit(problem):
     lengths, capacity = np.array(problem[0], np.int64), problem[1]
     bins = best_fit_decreasing(lengths, capacity)
     assert (np.bincount(bins, lengths) <= capacity).all()
-    assert lengths.sum() / capacity <= lower_bound(lengths, capacity) <= fewest_bins(tuple(lengths), capacity) <= len(set(bins))
+    optimum = fewest_bins(tuple(lengths), capacity)
+    assert lengths.sum() / capacity <= lower_bound(lengths, capacity) <= optimum <= len(set(bins))
 
 
 def test_the_bound_sees_more_than_volume():
@@ -52,10 +53,10 @@ def test_every_row_is_packed_and_comes_back_from_its_sequences(spark, chance, en
         ids = np.array([*library_ids(doc.text), 1], "<u4")
         expected += [(doc.doc_id, at // 64, at, ids[at : at + 64].tobytes()) for at in range(0, len(ids), 64)]
     assert_same_rows(packed.select("doc_id", "piece", "start", "ids"), expected)
-    assembled = [
-        (name, sum(p.length for p in own), [p.doc_id for p in own], [p.offset for p in own], b"".join(p.ids for p in own))
-        for name, own in sequences_of(packed.collect(), 64).items()
-    ]
+    assembled = []
+    for name, own in sequences_of(packed.collect(), 64).items():
+        ids = b"".join(piece.ids for piece in own)
+        assembled.append((name, len(ids) // 4, [piece.doc_id for piece in own], [piece.offset for piece in own], ids))
     assert_same_rows(assemble_sequences(packed), assembled)
     assert_same_rows(pack_documents(docs.repartition(3, "text"), encoder, capacity=64), packed)
 

@@ -26,13 +26,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, chance, library_ids,
     assert_same_rows(distinct, docs.where("doc_id < 40").distinct())
     assert_same_rows(masked.where("doc_id != 5"), distinct.where("doc_id != 5"))
     final = by_id(masked)
-    assert final[5].text == texts[5].replace("password=correct-horse", "[SECRET]") and final[5].n_chars == len(final[5].text)
+    assert final[5].text == texts[5].replace("password=correct-horse", "[SECRET]")
+    assert final[5].n_chars == len(final[5].text)
     assert 26 <= mixed.where("source is null").count() <= 27 and 13 <= mixed.where("source = 'a'").count() <= 14
 
     sequences = packed.collect()
-    assert Counter(doc_id for row in sequences for doc_id in row.doc_ids) == Counter(row.doc_id for row in mixed.collect())
+    copies = Counter(row.doc_id for row in mixed.collect())
+    assert Counter(doc_id for row in sequences for doc_id in row.doc_ids) == copies
     for row in sequences:
-        assert np.frombuffer(row.ids, "<u4").tolist() == [n for own in row.doc_ids for n in [*library_ids(final[own].text), 1]]
+        expected = [token for doc_id in row.doc_ids for token in [*library_ids(final[doc_id].text), 1]]
+        assert np.frombuffer(row.ids, "<u4").tolist() == expected
 
     add_file(tmp_path, "documents", docs.toArrow())
     assert_same_rows(corpus_pipeline.run(spark, str(tmp_path)), packed)

@@ -28,7 +28,8 @@ def test_distance_runs_from_equal_to_disjoint():
 
 
 def test_counts_of_odd_rows(spark, chance):
-    texts = ["".join(chance.choices(["a ", "b ", "\n", " \n", "\r\n", "#<"], k=chance.randrange(200))) for _ in range(200)]
+    parts = ["a ", "b ", "\n", " \n", "\r\n", "#<"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(200))) for _ in range(200)]
     docs = untidy(documents(spark, [*texts, prose(chance, 200_000), *ODD_TEXTS], lang=[None, "en", ""] * 71))
     rows = assess_quality(docs, fit_references(docs)).collect()
     assert len(rows) == docs.count()
@@ -42,8 +43,9 @@ def test_junk_goes_and_prose_stays_whatever_its_label(spark, chance):
     words = prose(chance, 1500).split()
     # Card and telephone numbers made up for the test.
     numbers = " 4111111111111111 +1 (555) 555-0100 " * 3
-    good = [prose(chance, 300, "de"), prose(chance, 50), prose(chance, 70) + numbers, " ".join(words) + prose(chance, 1500, "de")]
-    junk = ["| ".join(words), "!! ".join(words).upper(), "### ".join(words), " ".join(word[::-1] + "x" for word in words)]
+    bilingual, foreign = " ".join(words) + prose(chance, 1500, "de"), " ".join(word[::-1] + "x" for word in words)
+    good = [prose(chance, 300, "de"), prose(chance, 50), prose(chance, 70) + numbers, bilingual]
+    junk = ["| ".join(words), "!! ".join(words).upper(), "### ".join(words), foreign]
     verdicts = by_id(assess_quality(documents(spark, good + junk), references))
     assert [verdicts[number].kept for number in range(8)] == [True] * 4 + [False] * 4
     assert verdicts[0].nearest_lang == "de" and not any(row.base_failed for row in verdicts.values())

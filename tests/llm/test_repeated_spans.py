@@ -46,7 +46,8 @@ def test_every_residue_is_a_difference_of_the_cover():
 def test_buckets_line_up_as_the_suffix_array(data, depth):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(suffix_sort, "BUCKET_SUFFIXES", 64)
-        order = np.concatenate(list(SuffixSorter(np.frombuffer(data, np.uint8), depth).sorted_buckets(np.arange(len(data)))))
+        sorter = SuffixSorter(np.frombuffer(data, np.uint8), depth)
+        order = np.concatenate(list(sorter.sorted_buckets(np.arange(len(data)))))
     prefixes = [data[at : at + depth].ljust(depth, b"\0") for at in order]
     assert sorted(order) == list(range(len(data))) and prefixes == sorted(prefixes)
 
@@ -55,14 +56,16 @@ def test_strings_at_the_length_limit_and_at_document_edges(spark, chance):
     passage, other = prose(chance, 200), prose(chance, 200)
     long = prose(chance, 40_000)
     texts = [f"<{passage[:400]}>", f"{passage[:400]})", f"<{other[:399]}>", f"({other[:399]}", other[399:], long]
-    texts += [edited(chance, long[90_000:93_000], 4), "é" * 201, "é" * 200 + "!", passage[500:], passage[500:], *ODD_TEXTS]
+    texts += [edited(chance, long[90_000:93_000], 4), "é" * 201, "é" * 200 + "!"]
+    texts += [passage[500:], passage[500:], *ODD_TEXTS]
     assert_exact(remove_repeated_spans(untidy(documents(spark, texts))), texts, 400)
 
 
 @pytest.mark.parametrize("length", [1, 12, 50])
 def test_hot_buckets_are_split_without_changing_the_result(spark, chance, length):
     passage = prose(chance, 20)
-    texts = [prose(chance, 3) + passage[chance.randrange(40) : -chance.randrange(1, 40)] + prose(chance, 3) for _ in range(60)]
+    excerpts = [passage[chance.randrange(40) : -chance.randrange(1, 40)] for _ in range(60)]
+    texts = [prose(chance, 3) + excerpt + prose(chance, 3) for excerpt in excerpts]
     texts += ["".join(chance.choices(["ab", "aab", "abababab", "c"], k=60)) for _ in range(40)]
     assert_exact(remove_repeated_spans(documents(spark, texts), length, bucket_bytes=200), texts, length)
 

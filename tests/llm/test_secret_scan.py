@@ -37,7 +37,8 @@ def by_pattern(text):
 
 
 def test_patterns_equal_plain_regular_expressions(spark, chance):
-    parts = ["Token", "API_KEY'", "passwd", "\u017fecret", "=", " : ", '"', "abcde", "0" * 19, "AKIA", "X" * 15, " ", "\U0001f9ee"]
+    parts = ["Token", "API_KEY'", "passwd", "\u017fecret", "=", " : ", '"', "abcde"]
+    parts += ["0" * 19, "AKIA", "X" * 15, " ", "\U0001f9ee"]
     texts = ["".join(chance.choices(parts, k=40)) for _ in range(300)] + ["\xe9 token=abcdef " * 20_000, *ODD_TEXTS]
     docs = untidy(documents(spark, texts))
     rows = find_secrets(docs).collect()
@@ -61,7 +62,8 @@ def test_words_names_and_patterns_are_left_alone(spark):
 
 def test_a_weak_find_stands_only_beside_strong_ones(spark):
     arrays = ["array(0.008D)", "array(0.008D, 0.9D)", "array(0.008D, 1e-9)", "array(0.9D, 0.006D, 0.005D)"]
-    assert spark.range(1).selectExpr(*(discovery_cutoff_sql(own, 0.01) for own in arrays)).first() == (0.008, None, 0.008, 0.006)
+    cutoffs = spark.range(1).selectExpr(*(discovery_cutoff_sql(own, 0.01) for own in arrays))
+    assert cutoffs.first() == (0.008, None, 0.008, 0.006)
 
 
 def test_masking_merges_overlaps_and_keeps_the_rest(spark):

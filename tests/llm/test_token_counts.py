@@ -1,7 +1,6 @@
 from pathlib import Path
 
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -51,6 +50,7 @@ def test_empty_table(spark):
 
 
 def test_job_equals_the_library(spark):
-    counts = [(doc["doc_id"], len(doc["text"].encode()), len(LIBRARY.encode(doc["text"]))) for doc in sample_documents()]
+    texts = {doc["doc_id"]: doc["text"] for doc in sample_documents()}
+    counts = [(doc_id, len(text.encode()), len(LIBRARY.encode(text))) for doc_id, text in texts.items()]
     found = queries.token_counts(spark, data_folder("sf0.01")).drop("fitting_chars")
     assert_same_rows(found, [(*row, row[2] > 4096) for row in counts])
