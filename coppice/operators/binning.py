@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.columns import branching_sql, feature_name, number_sql, quote
-from coppice.plans.bounded import local_table
+from coppice.plans.bounded import MAX_SMALL_ROWS, local_table
 from coppice.plans.joins import look_up
 from coppice.plans.long_form import approximate_quantiles, melt, with_interval
 from coppice.plans.running import running_totals
@@ -75,8 +75,9 @@ class EqualFrequencyBins:
             raise ValueError(f"num_bins must be at least 1, not {num_bins}")
         last_bin = num_bins - 1 if clamp else num_bins
         values = melt(rows, features)
-        margins = _boundary_margins(values, len(features), [n / num_bins for n in range(1, num_bins + 1)])
-        found = _count_bins(with_interval(values, margins), num_bins, last_bin)
+        margins, n_rows = _boundary_margins(values, len(features), [n / num_bins for n in range(1, num_bins + 1)])
+        few_stretches = n_rows * 2 * num_bins * BOUNDARY_MARGIN <= MAX_SMALL_ROWS
+        found = _count_bins(with_interval(values, margins), num_bins, last_bin, few_stretches)
         if any(row.straddles for row in found):
             found = _count_bins(values.selectExpr("*", "1 as interval_no"), num_bins, last_bin)
 
@@ -125,18 +126,18 @@ def approximate_edges(rows: DataFrame, features: Sequence[str], num_bins: int) -
     )
 
 
-def _boundary_margins(values: DataFrame, n_features: int, ranks: Sequence[float]) -> list[list[float]]:
-    """Per feature, ascending edges whose odd-numbered intervals surround the given ranks."""
+def _boundary_margins(values: DataFrame, n_features: int, ranks: Sequence[float]) -> tuple[list[list[float]], int]:
+    """Per feature, ascending edges whose odd-numbered intervals surround the given ranks; and the number of rows."""
     ordered = values.selectExpr(
         "feature_no", "coalesce(nanvl(double(value), double('inf')), double('-inf')) as value"
     )
     around = [min(max(rank + side * BOUNDARY_MARGIN, 0), 1) for rank in ranks for side in (-1, 1)]
-    margins, n_values = [[] for _ in range(n_features)], 0
+    margins, n_rows = [[] for _ in range(n_features)], 0
     for row in approximate_quantiles(ordered, around).collect():
         ends = (end if number % 2 else math.nextafter(end, -math.inf) for number, end in enumerate(row.quantiles))
-        margins[row.feature_no], n_values = list(accumulate(ends, max)), n_values + row.n_values
-    is_large = n_values * len(around) * BOUNDARY_MARGIN > MAX_MARGIN_ROWS
-    return _narrowed(ordered, margins, ranks) if is_large else margins
+        margins[row.feature_no], n_rows = list(accumulate(ends, max)), row.n_values
+    is_large = n_rows * n_features * len(around) * BOUNDARY_MARGIN > MAX_MARGIN_ROWS
+    return _narrowed(ordered, margins, ranks) if is_large else margins, n_rows
 
 
 def _narrowed(ordered: DataFrame, margins: Sequence[Sequence[float]], ranks: Sequence[float]) -> list[list[float]]:
@@ -155,7 +156,7 @@ def _narrowed(ordered: DataFrame, margins: Sequence[Sequence[float]], ranks: Seq
     return narrowed
 
 
-def _count_bins(placed: DataFrame, num_bins: int, last_bin: int) -> list:
+def _count_bins(placed: DataFrame, num_bins: int, last_bin: int, few_stretches: bool = False) -> list:
     """One row per feature and bin, from values that are told apart only in the odd-numbered intervals."""
 
     def bin_sql(rows_below: str) -> str:
@@ -167,7 +168,7 @@ def _count_bins(placed: DataFrame, num_bins: int, last_bin: int) -> list:
         F.expr("if(interval_no & 1 = 1 or isnan(value), value, null) as single_value"),
     ).agg(F.expr("count(*) as n"), F.expr("min(value) as low"), F.expr("max(value) as high"))
     return (
-        running_totals(stretches, ["feature_no"], ["interval_no", "single_value"], ["n"])
+        running_totals(stretches, ["feature_no"], ["interval_no", "single_value"], ["n"], few_stretches)
         .selectExpr("*", f"{bin_sql('running_n - n')} as bin_no")
         .groupBy("feature_no", "bin_no")
         .agg(

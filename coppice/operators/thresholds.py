@@ -57,16 +57,16 @@ def value_counts(rows: DataFrame, features: Sequence[str], label: str, by: Seque
     return values.groupBy(*by, "feature_no", "value", F.expr(f"{quote(label)} as label")).agg(F.expr("count(*) as n"))
 
 
-def score_thresholds(counts: DataFrame, by: Sequence[str], criterion: str) -> DataFrame:
+def score_thresholds(counts: DataFrame, by: Sequence[str], criterion: str, small: bool = False) -> DataFrame:
     """From ``value_counts``, the scores of every ``threshold`` of each group that leaves neither side empty.
 
     Moving the threshold past a value changes only the terms of the classes that hold it, so the work does not
-    depend on the number of classes.
+    depend on the number of classes. ``small`` is as for ``running_totals``.
     """
     check_criterion(criterion)
     term, mass, order = _CLASS_TERM[criterion].format, _IMPURITY_MASS[criterion].format, [F.asc_nulls_last("value")]
     changes = (
-        running_totals(counts, [*by, "label"], order, ["n"])
+        running_totals(counts, [*by, "label"], order, ["n"], small)
         .selectExpr("*", "running_n - n as below", "total_n - running_n as above", "above + n as onwards")
         .groupBy(*by, "value")
         .agg(
@@ -78,7 +78,7 @@ def score_thresholds(counts: DataFrame, by: Sequence[str], criterion: str) -> Da
     sides = f"{mass(n='n_left', terms='running_gained')} + {mass(n='n_right', terms='total_lost - running_lost')}"
     split_info = "1" if criterion == "gini" else impurity_sql(["n_left", "n_right"], "total_n", "entropy")
     return (
-        running_totals(changes, by, order, ["n", "gained", "lost"])
+        running_totals(changes, by, order, ["n", "gained", "lost"], small)
         .selectExpr("*", "value as threshold", "running_n as n_left", "total_n - running_n as n_right")
         .where("value is not null and not isnan(value) and n_left > 0 and n_right > 0")
         .selectExpr("*", f"greatest({mass(n='total_n', terms='total_gained')} - ({sides}), 0D) / total_n as decrease")
@@ -91,9 +91,9 @@ def gain_curve(rows: DataFrame, features: Sequence[str], label: str, criterion:
     return named_gains(materialize(value_counts(rows, features, label)), features, criterion)
 
 
-def named_gains(counts: DataFrame, features: Sequence[str], criterion: str) -> DataFrame:
+def named_gains(counts: DataFrame, features: Sequence[str], criterion: str, small: bool = False) -> DataFrame:
     """``score_thresholds`` per ``feature``."""
-    scored = score_thresholds(counts, ["feature_no"], criterion)
+    scored = score_thresholds(counts, ["feature_no"], criterion, small)
     return scored.select(feature_name(features), *scored.columns[1:])
 
 

@@ -27,13 +27,16 @@ def total_names(amounts: Sequence[str]) -> list[str]:
 
 
 def running_totals(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], amounts: Sequence[str]
+    rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], amounts: Sequence[str], small: bool = False
 ) -> DataFrame:
     """Add ``running_<amount>`` and ``total_<amount>`` for each amount, within the groups of ``by``.
 
-    ``order`` must tell the rows of a group apart, as it does when they are counts per value.
+    ``order`` must tell the rows of a group apart, as it does when they are counts per value. Groups that the
+    caller knows to be ``small`` take a plain window.
     """
     groups = [quote(name) for name in by]
+    if small:
+        return rows.withColumns(_window_sums(amounts, Window.partitionBy(*groups).orderBy(*order)))
     # Spark samples to find the cuts, so they are fixed here before two branches come to rely on them.
     sliced = materialize(rows.repartitionByRange(*groups, *order).selectExpr("*", "spark_partition_id() as _slice"))
     n_slices = sliced.rdd.getNumPartitions()

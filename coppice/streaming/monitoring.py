@@ -12,6 +12,7 @@ from coppice.functions.columns import quote
 from coppice.functions.impurity import check_criterion
 from coppice.operators.metrics import confusion, weighted_metrics
 from coppice.operators.thresholds import best_candidates, named_gains, value_counts
+from coppice.plans.bounded import MAX_SMALL_ROWS
 from coppice.plans.joins import join_on_equal
 from coppice.plans.lineage import cached
 from coppice.streaming.arrivals import first_arrivals
@@ -57,7 +58,8 @@ def start_best_thresholds(
 
     def store(counts: DataFrame, batch_id: int) -> None:
         with cached(counts):
-            table.replace(best_candidates(named_gains(counts, features, criterion), ["feature"], ["threshold"]))
+            scored = named_gains(counts, features, criterion, small=counts.count() <= MAX_SMALL_ROWS)
+            table.replace(best_candidates(scored, ["feature"], ["threshold"]))
 
     known = rows.where(F.col(quote(label)).isin(list(classes)))
     writer = value_counts(known, features, label).writeStream.outputMode("complete").foreachBatch(store)
