@@ -9,7 +9,7 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, chain
+from itertools import batched, chain, compress
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +17,7 @@ import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from coppice.llm.batches import offsets_of
+from coppice.llm.batches import binary_array, bytes_of, offsets_of
 from coppice.llm.words import WordMemo, split_words
 
 # How token ids are held in binary columns.
@@ -27,9 +27,8 @@ ID_BYTES = 4
 # The sign by which SentencePiece writes a space.
 SPACE_MARK = "▁"
 
-_SEPARATOR = "\x01"
 _WORDS_PER_CALL = 256
-_SPACING_PROBE = " It's  two\tWords,\n\n3 (more) \r\x0b\x0c 's ́e . "
+_PROBE = " It's  two\tWords,\n\n3 (more) \r\v\f 's \u0301e ends. "
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -44,33 +43,42 @@ def text_pieces(processor: SentencePieceProcessor) -> dict[str, int]:
     return {processor.id_to_piece(piece_id).replace(SPACE_MARK, " "): piece_id for piece_id in ids}
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class DocumentEncoder:
     """Encodes whole texts as the ``tokenizers`` library does without special tokens, and ends each with ``end_id``."""
 
     definition: str
     end_id: int
-    n_ids: int
+    ends_word: np.ndarray
 
     @classmethod
     def from_file(cls, path: str, end_id: int) -> DocumentEncoder:
         definition = Path(path).read_text(encoding="utf-8")
-        return cls(definition, end_id, max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1)
+        tokenizer = Tokenizer.from_str(definition)
+        ids, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+        ends_word = np.zeros(max(end_id, *ids.values()) + 1, bool)
+        ends_word[[number for token, number in ids.items() if suffix and token.endswith(suffix)]] = True
+        return cls(definition, end_id, ends_word)
+
+    @property
+    def n_ids(self) -> int:
+        return len(self.ends_word)
 
     def start(self, id_type: str = ID_TYPE) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
         """A function for one task, from texts without nulls to their ids and the offsets of the texts among them.
 
-        A tokenizer that drops white space encodes each word on its own, so it is asked about each word only once.
+        A tokenizer that ignores white space and case encodes each word on its own, and is asked about it only once.
         """
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        memo = WordMemo(partial(_encode_words, tokenizer), id_type) if _drops_white_space(tokenizer) else None
+        encode_words = partial(_encode_words, tokenizer, self.ends_word)
+        memo = WordMemo(encode_words, id_type) if _works_by_word(tokenizer) else None
 
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             if memo:
-                ids, offsets = memo.expand(split_words(texts))
+                ids, offsets = memo.expand(split_words(_with_fewer_forms(texts)))
             else:
                 ids, lengths = _encode_each(tokenizer, texts.to_pylist())
                 ids, offsets = ids.astype(id_type), offsets_of(lengths)
@@ -79,21 +87,37 @@ class DocumentEncoder:
         return encode
 
 
+def _works_by_word(tokenizer: Tokenizer) -> bool:
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    probe = " ".join([_PROBE, *added, *map(str.capitalize, added)])
+    words = _with_fewer_forms(pa.array([probe]))[0].as_py().split()
+    return np.array_equal(_encode_each(tokenizer, [probe])[0], _encode_each(tokenizer, words)[0])
+
+
+def _with_fewer_forms(texts: pa.Array) -> pa.Array:
+    """Lower an initial A to Z unless a combining mark may follow, and part letters from stops and commas."""
+    data, offsets = bytes_of(texts)
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    following = np.roll(data, -1)
+    lowered = np.where(is_letter & (np.roll(data, 1) == ord(" ")) & (following < 0x80), data | 0x20, data)
+    gaps = np.flatnonzero(is_letter & ((following == ord(".")) | (following == ord(",")))) + 1
+    return binary_array(np.insert(lowered, gaps, ord(" ")), offsets + gaps.searchsorted(offsets)).view(pa.string())
+
+
 def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
     return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Many words to a call, told apart by a separator unless one of them gives the separator's own id."""
-    separator, _ = _encode_each(tokenizer, [_SEPARATOR])
-    ids, _ = _encode_each(tokenizer, [f" {_SEPARATOR} ".join((*some, "")) for some in batched(words, _WORDS_PER_CALL)])
-    ends = np.flatnonzero(np.isin(ids, separator))
-    if len(separator) != 1 or len(ends) != len(words):
+def _encode_words(tokenizer: Tokenizer, ends_word: np.ndarray, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Words of letters alone go many to a call, which takes half the time, and are told apart by their last ids."""
+    is_plain = np.fromiter(map(str.isalpha, words), bool, len(words))
+    plain_ids, _ = _encode_each(tokenizer, list(map(" ".join, batched(compress(words, is_plain), _WORDS_PER_CALL))))
+    ends = np.flatnonzero(ends_word[plain_ids])
+    if len(ends) != is_plain.sum():
         return _encode_each(tokenizer, words)
-    return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
-
-
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    whole, by_word = (_encode_each(tokenizer, texts)[0] for texts in ([_SPACING_PROBE], _SPACING_PROBE.split()))
-    return np.array_equal(whole, by_word)
+    other_ids, other_lengths = _encode_each(tokenizer, list(compress(words, ~is_plain)))
+    lengths, ids = np.empty(len(words), np.int64), np.empty(len(plain_ids) + len(other_ids), np.uint32)
+    lengths[is_plain], lengths[~is_plain] = np.diff(ends, prepend=-1), other_lengths
+    ids[is_plain.repeat(lengths)], ids[~is_plain.repeat(lengths)] = plain_ids, other_ids
+    return ids, lengths

@@ -56,7 +56,7 @@ class WordMemo:
     def expand(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all words in order, and the offsets of the texts among them."""
         self._make_room()
-        entries = self._entries_of(words.distinct.to_pylist())
+        entries = self._entries_of(words.distinct.to_numpy(zero_copy_only=False).tolist())
         starts = self._offsets[entries]
         lengths = (self._offsets[entries + 1] - starts)[words.codes]
         return self._values[ranges(starts[words.codes], lengths)], offsets_of(lengths)[words.offsets]
