@@ -181,4 +181,4 @@ class Grower:
         order = pc.sort_indices(tests, NODE_ORDER).to_numpy()
         positions = np.argsort(order)[tests.num_rows - len(levels[-1].node_no) :]
         router = Router.from_nodes(tests.take(order), encoding.features)
-        return Frontier(encoding, router, self.plans, positions[open_nodes])
+        return Frontier(encoding.without_categories(), router, self.plans, positions[open_nodes])

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -108,6 +108,11 @@ class Encoding:
                     np.frombuffer(weights, np.uint8).reshape(-1, len(classes)),
                 )
 
+    def without_categories(self) -> Encoding:
+        """All that a pass over blocks needs. Categories are codes there, and their text can be long."""
+        coded = [Feature(one.name, pa.array([], pa.string()) if one.is_text else None) for one in self.features]
+        return replace(self, features=coded)
+
     @property
     def n_edges(self) -> np.ndarray:
         """Per feature, the number of cells that hold values."""

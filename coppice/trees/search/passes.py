@@ -43,7 +43,7 @@ def best_splits(examples: Examples, frontier: Frontier, totals: np.ndarray, rule
 
     Among equal gains the earlier feature wins, and then the lower threshold.
     """
-    for feature in frontier.encoding.features:
+    for feature in examples.encoding.features:
         if feature.is_text:
             check_feasible(feature.name, len(feature.categories), len(totals), rule)
     found = [CANDIDATES.empty_table()]

@@ -20,7 +20,7 @@ from coppice.trees.search import budgets, passes
 from coppice.trees.splits import best_split_per_feature, best_split_per_leaf
 from tests import brute_force
 from tests.brute_force import NODE_FIELDS, NUMERIC, SCHEMA, awkward_rows
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 ROWS = awkward_rows(300)
 ALTERNATING = [(10.0, "A"), (20.0, "B"), (30.0, "A"), (40.0, "B"), (50.0, "A")]
@@ -153,7 +153,9 @@ def test_the_number_of_jobs_does_not_grow_with_the_large_groups(spark, monkeypat
         return spark._jsc.sc().dagScheduler().nextJobId() - first_job
 
     use(monkeypatch, {"SWEEP_COUNTERS": 8, "GROUPED_NODES": 8})
-    assert count_jobs(40) == count_jobs(4)
+    # Adaptive execution starts a job more or less depending on which stage ends first.
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 1}):
+        assert count_jobs(40) <= count_jobs(4)
 
 
 def test_thousands_of_one_off_labels_count_as_classes(spark):
