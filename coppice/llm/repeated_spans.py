@@ -29,6 +29,9 @@ from coppice.plans.lineage import materialize_table, scratch_tables
 _SPLIT_FACTOR = 4
 _SORTED_BYTES = 2**18
 
+# Spans grow with the corpus but are far smaller than their texts, which can therefore stream past them unsorted.
+_WITHOUT_SORTING = "shuffle_hash"
+
 
 def remove_repeated_spans(docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = 2**21) -> DataFrame:
     """Remove each byte under a string of ``min_bytes`` that also starts elsewhere, in this document or another.
@@ -49,7 +52,7 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 400, bucket_bytes: i
         covered = F.expr(f"named_struct('start', first, 'end', first + n_covered + {min_bytes - 1})")
         spans = suffixes.groupBy("doc_id").agg(F.sort_array(F.collect_list(covered)).alias("spans"))
         removed = materialize_table(spans.select("doc_id", F.expr(_merged("spans")).alias("removed")))
-    return texts.join(removed, "doc_id", "left").select(
+    return texts.join(removed.hint(_WITHOUT_SORTING), "doc_id", "left").select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
         F.coalesce("removed", F.array()).alias("removed"),
@@ -95,7 +98,8 @@ def _with_bytes(stretches: DataFrame, texts: DataFrame, length: int) -> DataFram
     wanted = stretches.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("wanted"))
     own_bytes = f"substring(_bytes, int(_own.first) + 1, _own.n_suffixes + {length - 1})"
     cut = let(f"transform(wanted, _own -> named_struct('stretch', _own, 'bytes', {own_bytes}))", _bytes="text")
-    return texts.join(wanted, "doc_id").selectExpr("doc_id", f"inline({cut})").select("doc_id", "stretch.*", "bytes")
+    joined = texts.join(wanted.hint(_WITHOUT_SORTING), "doc_id")
+    return joined.selectExpr("doc_id", f"inline({cut})").select("doc_id", "stretch.*", "bytes")
 
 
 def _sort_buckets(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
