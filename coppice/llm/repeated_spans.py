@@ -77,7 +77,7 @@ def _repeated_suffixes(
         copied = stretches.join(distinct.where("copies > 1"), ["bucket", "content"], "left_semi")
         yield keep(copied.select("doc_id", "first", "n_covered"))
 
-        sizes = distinct.groupBy("bucket").agg(F.count("*").alias("n"), F.sum(F.col("n_suffixes") + length).alias("size"))
+        sizes = distinct.groupBy("bucket").agg(F.expr("count(*) as n"), F.expr(f"sum(n_suffixes + {length}) as size"))
         mixed = keep(sizes.where("n > 1").selectExpr("bucket", f"size > {bucket_bytes} and {width > 1} as too_large"))
         unsorted = distinct.join(mixed, "bucket")
         unsorted = keep(
