@@ -1,9 +1,9 @@
 """Connected components of a graph that is given as a table of links.
 
 Rounds of the large-star and small-star steps of Kiveris et al. turn every component into a star around its
-smallest id, in a number of rounds that is about the logarithm of its diameter. Between rounds each task joins up
-what it can see, which settles most components at once. Neighbours are only ever aggregated or joined, never
-gathered, so a node may have any number of them.
+smallest id, in a number of rounds that is about the logarithm of its diameter. The first step links each node's
+larger neighbours to its least one. For the second, links are dealt by their larger end and each task joins up all
+that it sees. Neighbours are never gathered, so a node may have any number of them.
 """
 
 from __future__ import annotations
@@ -19,18 +19,19 @@ from pyspark.sql import functions as F
 from coppice.plans.lineage import materialize
 
 _BATCHES_HELD = 64
-_BOTH_WAYS = "stack(2, id, component_id, component_id, id) as (id, other)"
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From pairs of ids, each ``id`` that is linked to a smaller one, with the smallest as ``component_id``."""
     edges = _join_up_locally(links.toDF("id", "component_id"))
-    while not _are_stars(edges):
-        around = _with_least(edges.selectExpr(_BOTH_WAYS))
-        large_stars = around.where("other > id").selectExpr("other as id", "least as other").distinct()
-        below = _with_least(materialize(large_stars))
-        edges = _join_up_locally(below.selectExpr("explode(array(id, other)) as id", "least as component_id"))
-    return edges
+    while True:
+        neighbours = edges.selectExpr("stack(2, id, component_id, component_id, id) as (node, other)")
+        # With both sides of the join below stored, Spark can split a hot node.
+        nodes = materialize(neighbours.groupBy("node").agg(F.count("*").alias("degree"), F.min("other").alias("least")))
+        if nodes.where("least < node and degree > 1").isEmpty():
+            return edges
+        lifted = edges.join(nodes.withColumnRenamed("node", "component_id"), "component_id")
+        edges = _join_up_locally(lifted.selectExpr("id", "least(component_id, least) as component_id"))
 
 
 def smallest_linked(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -52,16 +53,4 @@ def _join_up_locally(edges: DataFrame) -> DataFrame:
             smallest = ids[smallest_linked(len(ids), *ends)]
             yield pa.record_batch({"id": ids[ids != smallest], "component_id": smallest[ids != smallest]})
 
-    return materialize(edges.hint("rebalance", "component_id").mapInArrow(to_stars, "id long, component_id long"))
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether no node with a smaller neighbour has any other."""
-    nodes = edges.selectExpr(_BOTH_WAYS).groupBy("id").agg(F.count("*").alias("degree"), F.min("other").alias("least"))
-    return nodes.where("least < id and degree > 1").count() == 0
-
-
-def _with_least(neighbours: DataFrame) -> DataFrame:
-    """Add the ``least`` of each ``id`` and its neighbours. With both sides stored, Spark can split a hot id."""
-    least = neighbours.groupBy("id").agg(F.least("id", F.min("other")).alias("least"))
-    return neighbours.join(materialize(least), "id")
+    return materialize(edges.hint("rebalance", "id").mapInArrow(to_stars, "id long, component_id long"))
