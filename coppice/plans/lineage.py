@@ -49,10 +49,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize_table(rows: DataFrame) -> DataFrame:
     """``materialize`` as Parquet, for wide rows of which later steps read only some columns.
 
-    The table is removed when the application ends.
+    The table stays until the application ends, and so is compressed harder than usual.
     """
     folder = new_folder(rows.sparkSession, "table")
-    table = _write_table(rows, folder)
+    table = _write_table(rows, folder, compression="zstd")
     location, files = hadoop_path(rows.sparkSession, folder)
     files.deleteOnExit(location)
     return table
@@ -85,7 +85,7 @@ def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_D
         rows.unpersist()
 
 
-def _write_table(rows: DataFrame, path: str) -> DataFrame:
+def _write_table(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     with preferring(rows.sparkSession, _RELEASE_SHUFFLES):
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
