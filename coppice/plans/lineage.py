@@ -22,7 +22,7 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session without that setting gets a temporary folder; a cluster must name one.
+    Only a local session without that setting gets a temporary folder, until it ends; a cluster must name one.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -30,6 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="coppice-")
+        _remove_at_exit(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -53,8 +54,7 @@ def materialize_table(rows: DataFrame) -> DataFrame:
     """
     folder = new_folder(rows.sparkSession, "table")
     table = _write_table(rows, folder, compression="zstd")
-    location, files = hadoop_path(rows.sparkSession, folder)
-    files.deleteOnExit(location)
+    _remove_at_exit(rows.sparkSession, folder)
     return table
 
 
@@ -89,3 +89,8 @@ def _write_table(rows: DataFrame, path: str, compression: str | None = None) ->
     with preferring(rows.sparkSession, _RELEASE_SHUFFLES):
         rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    location, files = hadoop_path(spark, own_folder)
+    files.deleteOnExit(location)
