@@ -80,9 +80,9 @@ def fit_references(
 ) -> list[LanguageReference]:
     """The references of the ``max_languages`` languages with most words, largest first.
 
-    Words are counted over all documents that pass the base rules. Class shares are medians over the documents
-    long enough for the character test, so junk in the corpus does not shift them. A null language is ``und``. A
-    language without such documents has no reference, and its documents are judged by the others.
+    They are fitted on all documents that pass the base rules. Class shares are medians over those, so the junk
+    that is left among them does not shift the reference. A null language is ``und``. A language without such
+    documents has no reference, and its documents are judged by the others.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)).alias("lang"), whole_text())
     # An exact median holds each distinct value once, and rounding leaves at most 10,001 of them.
@@ -151,19 +151,23 @@ def _plain_forms(words: Words) -> pa.Array:
     return pc.ascii_trim(pc.utf8_lower(words.distinct), _SENTENCE_MARKS)
 
 
+def _passes_base_rules(words: Words, rules: QualityRules) -> np.ndarray:
+    return ~rules.base_failed(np.diff(words.offsets), text_profile.repeated_words(words))
+
+
 def _class_shares(rules: QualityRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches, "text"):
         counts = class_counts(chunk["text"])[:, :FURTHER_DIGIT]
-        tested = counts.sum(axis=1) >= max(rules.min_tested_chars, 1)
-        shares = counts[tested] / counts[tested].sum(axis=1, keepdims=True)
-        yield pa.record_batch({"lang": chunk["lang"].filter(tested), "shares": matrix_rows(shares)})
+        counted = _passes_base_rules(split_words(chunk["text"]), rules) & counts.any(axis=1)
+        shares = counts[counted] / counts[counted].sum(axis=1, keepdims=True)
+        yield pa.record_batch({"lang": chunk["lang"].filter(counted), "shares": matrix_rows(shares)})
 
 
 def _word_counts(rules: QualityRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches, "text"):
         words, langs = split_words(chunk["text"]), chunk["lang"].dictionary_encode()
         owners = owners_of(words.offsets)
-        counted = ~rules.base_failed(np.diff(words.offsets), text_profile.repeated_words(words))[owners]
+        counted = _passes_base_rules(words, rules)[owners]
         lang_codes = langs.indices.to_numpy().astype(np.int64)[owners[counted]]
         forms = _plain_forms(words).dictionary_encode()
         pairs, n = np.unique(lang_codes << 32 | forms.indices.to_numpy()[words.codes[counted]], return_counts=True)
