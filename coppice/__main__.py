@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,11 +17,11 @@ from coppice.sources.folders import store_table
 JOB_MODULES = (loading, features, sampling, classes, splits, training, baselines, models, metrics, streams)
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that need nothing but a session and a data folder."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job)
         and job.__module__ == module.__name__
@@ -29,11 +30,11 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType], program: str) -> argparse.ArgumentParser:
     """One subcommand per job, with a flag for each of its optional parameters."""
-    parser = argparse.ArgumentParser(prog="coppice", description="Decision-tree jobs on Spark.")
+    parser = argparse.ArgumentParser(prog=program, description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.set_defaults(job=job)
@@ -47,8 +48,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(
+    argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES, program: str = "coppice"
+) -> None:
+    """Run the job of ``modules`` that the arguments name."""
+    arguments = build_parser(modules, program).parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("coppice").setLevel(logging.INFO)
     options = {option.name: getattr(arguments, option.name) for option in _options(arguments.job)}
