@@ -23,6 +23,9 @@ PATTERNS = {
 MIN_ASSIGNED_LENGTH = 6
 KINDS = (*PATTERNS, "random")
 
+# The UTF-32 decoder drops one leading byte-order mark. Given this one, it spares any that belongs to the text.
+_BYTE_ORDER_MARK = "x'0000feff'"
+
 
 def find_secrets(docs: DataFrame, min_length: int = 16, false_discovery_rate: float = 0.01) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each find, by start and then in the order of ``KINDS``.
@@ -31,7 +34,8 @@ def find_secrets(docs: DataFrame, min_length: int = 16, false_discovery_rate: fl
     overlap; those of different kinds may. Runs of ``min_length`` key characters or more are tested for randomness.
 
     Every row is scanned whole and on its own, however long, repeated or without an id. A null or empty text has
-    no finds. A column named ``secrets`` is replaced, all others stay, and an empty table gives no rows.
+    no finds, and broken UTF-8 is read as replacement characters. A column named ``secrets`` is replaced, all
+    others stay, and an empty table gives no rows.
     """
     if min_length < 2 or not 0 < false_discovery_rate < 1:
         raise ValueError("min_length must be at least 2 and the false-discovery rate between 0 and 1")
@@ -45,21 +49,24 @@ def find_secrets(docs: DataFrame, min_length: int = 16, false_discovery_rate: fl
         for rank, kind in enumerate(KINDS)
     )
     find = "named_struct('kind', _find.kind, 'start', _find.start, 'end', _find.end)"
-    secrets = let(f"transform(sort_array(concat({tagged})), _find -> {find})", _text="coalesce(string(text), '')")
+    text = "make_valid_utf8(coalesce(string(text), ''))"
+    secrets = let(f"transform(sort_array(concat({tagged})), _find -> {find})", _text=text)
     return with_fields(docs, F.struct(F.expr(secrets).alias("secrets")))
 
 
 def mask_secrets(scanned: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """Put ``mask`` in place of the finds of ``find_secrets`` in ``text``, once for finds that overlap or touch.
 
-    Texts without finds stay as they are, null ones included, and so do all other columns.
+    Texts without finds stay as they are, null ones included, and so do all other columns. The others are cut as
+    UTF-32, where a position needs no search and a character only four bytes of memory.
     """
     before = "if(_no = 0, 0, _reach[_no - 1])"
-    gap = f"array_join(slice(_chars, {before} + 1, _find.start - {before}), '')"
+    gap = f"decode({_BYTE_ORDER_MARK} || substring(_points, 4 * {before} + 1, 4 * (_find.start - {before})), 'UTF-32')"
     parts = f"transform(secrets, (_find, _no) -> if(_no = 0 or _find.start > {before}, {gap} || {text_sql(mask)}, ''))"
     masked = let(
-        f"array_join({parts}, '') || substring(text, element_at(_reach, -1) + 1)",
-        _chars="split(text, '')",
+        f"array_join({parts}, '') || substring(_text, element_at(_reach, -1) + 1)",
+        _text="make_valid_utf8(text)",
+        _points="encode(_text, 'UTF-32')",
         _reach=running("secrets.end", "greatest({}, {})"),
     )
     return scanned.withColumn("text", F.expr(f"if(size(secrets) = 0, text, {masked})"))

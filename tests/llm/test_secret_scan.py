@@ -72,6 +72,17 @@ def test_masking_merges_overlaps_and_keeps_the_rest(spark):
     assert [masked[number].text for number in range(5)] == ['\U0001f9ee #" and #.', "#", "clean", "", None]
 
 
+def test_masking_keeps_every_character_between_very_many_finds(spark):
+    line = "\ufeff\U0001f9ee\x00 {}\ufeff\ufffe \xe9\n"
+    masked = mask_secrets(find_secrets(documents(spark, [line.format("token=abcdef") * 50_000])), "#")
+    assert masked.select("text").first().text == line.format("#") * 50_000
+
+
+def test_broken_utf8_does_not_shift_the_mask(spark):
+    docs = spark.range(1).selectExpr("string(x'f0e0c3') || ' token=abcdef ' || string(x'ff') || ' end' as text")
+    assert mask_secrets(find_secrets(docs), "#").first().text == "\ufffd\ufffd\ufffd # \ufffd end"
+
+
 def test_the_scan_needs_no_python_and_no_shuffle(spark):
     plan = physical_plan(mask_secrets(find_secrets(spark.range(9).select(F.col("id").cast("string").alias("text")))))
     assert not re.search("Python|Arrow|Pandas|Exchange", plan)
