@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -13,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from coppice.llm.batches import bytes_of, chunk_bounds, owners_of, run_offsets
 from coppice.llm.vocabularies import text_pieces
 
-# A lattice takes a few hundred bytes of memory for each byte of its words.
+# A lattice takes a few hundred bytes of memory for each byte of its stretches.
 _LATTICE_BYTES = 2**17
 
 
@@ -22,12 +23,14 @@ class Vocabulary:
     """Pieces as a trie over UTF-8 bytes, with the natural logarithm of each one's probability.
 
     Node ``i + 1`` is reached by ``steps[i]``, which is 256 times its parent plus a byte, and spells the piece
-    ``piece_at[i]`` unless that is -1. Every single byte is a piece, so any word can be spelled.
+    ``piece_at[i]`` unless that is -1. Every single byte is a piece, so any word can be spelled. ``joins[a, b]``
+    tells whether any piece has the byte ``b`` right after ``a``.
     """
 
     pieces: list[bytes]
     steps: np.ndarray
     piece_at: np.ndarray
+    joins: np.ndarray
     log_probs: np.ndarray
 
     @classmethod
@@ -54,51 +57,65 @@ class Vocabulary:
         nodes = {prefix: node for node, prefix in enumerate(sorted(prefixes, key=lambda own: (len(own), own)))}
         steps = [nodes[prefix[:-1]] * 256 + prefix[-1] for prefix in nodes if prefix]
         piece_at = [numbers.get(prefix, -1) for prefix in nodes if prefix]
+        joins = np.zeros((256, 256), bool)
+        for pair in {pair for piece in weights for pair in pairwise(piece)}:
+            joins[pair] = True
         log_weights = np.array(list(weights.values()))
-        return cls(list(weights), np.array(steps), np.array(piece_at), log_weights - np.logaddexp.reduce(log_weights))
+        log_probs = log_weights - np.logaddexp.reduce(log_weights)
+        return cls(list(weights), np.array(steps), np.array(piece_at), joins, log_probs)
 
     def log_likelihoods(self, words: pa.Array) -> np.ndarray:
         """For each word, with a space before it, the log of the summed probabilities of all its segmentations."""
-        totals = np.empty(len(words))
-        for first, stop in chunk_bounds(pc.binary_length(words).to_numpy(), _LATTICE_BYTES):
-            lattice = _Lattice(self, words[first:stop])
-            totals[first:stop] = lattice.forward()[lattice.last_nodes]
+        totals = np.zeros(len(words))
+        for lattice, owners in self._lattices(words):
+            np.add.at(totals, owners, lattice.forward()[lattice.last_nodes])
         return totals
 
     def expected_uses(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
         """How often each piece is used in so many copies of each word, averaged over their segmentations."""
         uses = np.zeros(len(self.pieces))
-        for first, stop in chunk_bounds(pc.binary_length(words).to_numpy(), _LATTICE_BYTES):
-            lattice = _Lattice(self, words[first:stop])
-            uses += np.bincount(lattice.pieces, lattice.edge_shares() * counts[first:stop][lattice.words], len(uses))
+        for lattice, owners in self._lattices(words):
+            uses += np.bincount(lattice.pieces, lattice.edge_shares() * counts[owners][lattice.stretches], len(uses))
         return uses
 
+    def _lattices(self, words: pa.Array) -> Iterator[tuple[_Lattice, np.ndarray]]:
+        """Lattices over the stretches of the words, each with the word that its stretches belong to.
+
+        Every segmentation cuts between two bytes that no piece joins, so the stretches on either side are
+        independent. A script without spaces, whose words are whole paragraphs, so costs no more than any other.
+        """
+        for first_word, stop_word in chunk_bounds(pc.binary_length(words).to_numpy() + 1, _LATTICE_BYTES):
+            data, offsets = bytes_of(pc.binary_replace_slice(words[first_word:stop_word], 0, 0, " "))
+            cuts = np.flatnonzero(np.concatenate([[True], ~self.joins[data[:-1], data[1:]], [True]]))
+            for first, stop in chunk_bounds(np.diff(cuts), _LATTICE_BYTES):
+                lattice = _Lattice(self, data[cuts[first] : cuts[stop]], cuts[first : stop + 1] - cuts[first])
+                yield lattice, first_word + offsets.searchsorted(cuts[first:stop], "right") - 1
+
 
 class _Lattice:
-    """A node before, between and after the bytes of each word, and an edge wherever a piece fits."""
+    """A node before, between and after the bytes of each stretch, and an edge wherever a piece fits."""
 
-    def __init__(self, vocabulary: Vocabulary, words: pa.Array) -> None:
-        data, offsets = bytes_of(pc.binary_replace_slice(words, 0, 0, " "))
+    def __init__(self, vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray) -> None:
         starts, ends, self.pieces = _matches(vocabulary, data)
-        self.words = owners_of(offsets)[starts]
-        self.last_nodes = offsets[1:] + np.arange(len(words))
+        self.stretches = owners_of(offsets)[starts]
+        self.last_nodes = offsets[1:] + np.arange(len(offsets) - 1)
         self._weights = vocabulary.log_probs[self.pieces]
-        self._sources, self._targets = starts + self.words, ends + self.words
-        self._first_nodes = offsets[self.words] + self.words
+        self._sources, self._targets = starts + self.stretches, ends + self.stretches
+        self._first_nodes = offsets[self.stretches] + self.stretches
 
     def forward(self) -> np.ndarray:
-        """For each node, the log of the summed probabilities of all paths to it from the start of its word."""
+        """For each node, the log of the summed probabilities of all paths to it from the start of its stretch."""
         return self._sum_paths(self._sources, self._targets, self._targets - self._first_nodes)
 
     def edge_shares(self) -> np.ndarray:
-        """For each edge, the share of its word's probability that passes through it."""
+        """For each edge, the share of its stretch's probability that passes through it."""
         forward = self.forward()
         backward = self._sum_paths(self._targets, self._sources, self._first_nodes - self._sources)
         through = forward[self._sources] + self._weights + backward[self._targets]
-        return np.exp(through - forward[self.last_nodes][self.words])
+        return np.exp(through - forward[self.last_nodes][self.stretches])
 
     def _sum_paths(self, sources: np.ndarray, targets: np.ndarray, depths: np.ndarray) -> np.ndarray:
-        """Each step settles the nodes at one depth in all words."""
+        """Each step settles the nodes at one depth in all stretches."""
         totals = np.zeros(self.last_nodes[-1] + 1)
         order = np.argsort(depths * len(totals) + targets)
         sources, weights, edge_bounds = sources[order], self._weights[order], run_offsets(targets[order])

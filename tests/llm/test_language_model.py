@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from coppice.llm import language_model, queries
+from coppice.llm import language_model, lattice, queries
 from coppice.llm.language_model import score_documents, train_language_model
 from coppice.llm.lattice import Vocabulary
 from coppice.llm.vocabularies import vocabulary_path
@@ -49,6 +49,20 @@ def test_recursions_equal_sums_over_every_segmentation():
     assert VOCABULARY.log_likelihoods(pa.array(words)) == pytest.approx(expected)
 
 
+def test_a_word_longer_than_a_lattice_is_summed_in_stretches(monkeypatch):
+    words, counts = ["a", "漢字theテキストing0" * 300, "aaaa" * 30], np.array([1, 2, 3])
+    in_one_lattice = VOCABULARY.expected_uses(pa.array(words), counts)
+    monkeypatch.setattr(lattice, "_LATTICE_BYTES", 50)
+    for word, found in zip(words, VOCABULARY.log_likelihoods(pa.array(words))):
+        data, forward = f" {word}".encode(), [0.0]
+        for end in range(1, len(data) + 1):
+            starts = [start for start in range(max(end - 64, 0), end) if data[start:end] in NUMBERS]
+            paths = [forward[start] + VOCABULARY.log_probs[NUMBERS[data[start:end]]] for start in starts]
+            forward.append(np.logaddexp.reduce(paths))
+        assert found == pytest.approx(forward[-1], rel=1e-12)
+    assert np.allclose(VOCABULARY.expected_uses(pa.array(words), counts), in_one_lattice)
+
+
 def test_training_raises_the_probability_of_held_out_prose(spark, chance):
     training = documents(spark, [prose(chance, 2000) for _ in range(30)])
     held_out = documents(spark, [text := prose(chance, 200), text[::-1], "The  kalo", None])
