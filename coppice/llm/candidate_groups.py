@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.llm.batches import in_whole_groups, run_offsets
+from coppice.plans.joins import look_up
 
 
 def merge_buckets(entries: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -25,9 +26,9 @@ def merge_buckets(entries: DataFrame, keep: Callable[[DataFrame], DataFrame]) ->
     """
     buckets = entries.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
     shared = keep(buckets.where("leader < last").drop("last"))
-    followers = keep(entries.join(shared, "bucket").select("id", "leader").distinct())
+    followers = keep(look_up(entries, shared, "bucket", "inner").select("id", "leader").distinct())
     groups = keep(followers.groupBy("id").agg(F.min("leader").alias("group")).withColumnRenamed("id", "leader"))
-    return followers.join(groups, "leader").select("id", "group").distinct()
+    return look_up(followers, groups, "leader", "inner").select("id", "group").distinct()
 
 
 def in_tiles(members: DataFrame, block: str, partners: str, by: Sequence[str] = ("group",)) -> DataFrame:

@@ -24,6 +24,7 @@ from coppice.llm.components import connected_components, smallest_linked
 from coppice.llm.documents import one_row_per_id
 from coppice.llm.words import dense_codes
 from coppice.plans.balance import spread
+from coppice.plans.joins import look_up
 from coppice.plans.lineage import materialize, scratch_tables
 
 _SPARE_BITS = 8
@@ -93,20 +94,21 @@ def find_embedding_duplicates(
         members = keep(merge_buckets(entries, keep))
         groups = keep(members.groupBy("group").agg(F.ceil(F.count("*") / block_rows).alias("n_blocks")))
         placed = (
-            members.groupBy("id")
-            .agg(F.sort_array(F.collect_list("group")).alias("groups"))
+            look_up(members, groups, "group", "inner")
+            .groupBy("id")
+            .agg(F.expr("sort_array(collect_list(struct(group, n_blocks))) as groups"))
             .join(distinct, "id")
-            .select("*", F.posexplode("groups").alias("n_earlier", "group"))
-            .selectExpr("group", "kind", "id", "copies", "embedding", "slice(groups, 1, n_earlier) as earlier")
-            .join(groups, "group")
+            .select("*", F.posexplode("groups").alias("n_earlier", "own"))
+            .selectExpr("own.*", "kind", "id", "copies", "embedding", "slice(groups.group, 1, n_earlier) as earlier")
         )
         tiles = in_tiles(placed, "pmod(xxhash64(id), n_blocks)", "sequence(0L, n_blocks - 1)", _TILE_KEY)
         linked = keep(tiles.mapInArrow(partial(_link_tiles, min_cosine), "id long, leader long, n_links long"))
 
         components = connected_components(linked.select("id", "leader"))
         degrees = linked.groupBy("id").agg(F.sum("n_links").alias("n_links"))
-        outcomes = distinct.join(degrees, "id", "left").join(components, "id", "left")
-        answered = rows.where(_COMPARABLE).join(outcomes, ["label", "embedding"])
+        vector = F.struct("label", "embedding").alias("vector")
+        outcomes = distinct.select("id", "copies", vector).join(degrees, "id", "left").join(components, "id", "left")
+        answered = look_up(rows.where(_COMPARABLE).select("vec_id", vector), outcomes, "vector", "inner")
         return materialize(
             rows.select("vec_id")
             .join(answered, "vec_id", "left")

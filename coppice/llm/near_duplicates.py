@@ -26,6 +26,7 @@ from coppice.llm.documents import one_row_per_id, whole_text
 from coppice.llm.minhash import MultiIndex, shingle_sets
 from coppice.llm.words import dense_codes
 from coppice.plans.balance import spread
+from coppice.plans.joins import look_up
 from coppice.plans.lineage import materialize, scratch_tables
 
 # A short text counts as this many bytes of a block, which bounds the number of pairs in a tile.
@@ -67,15 +68,15 @@ def find_near_duplicates(
         )
         members = keep(merge_buckets(_index_entries(sets, index), keep).join(sets.drop("digest"), "id"))
         groups = keep(members.groupBy("group").agg(F.ceil(F.sum("weight") / block_bytes).alias("n_blocks")))
-        members = keep(members.join(groups, "group").join(texts.withColumnRenamed("doc_id", "id"), "id"))
+        members = keep(look_up(members, groups, "group", "inner").join(texts.withColumnRenamed("doc_id", "id"), "id"))
 
         components = connected_components(comparison.links(_overlapping_blocks(members)))
         if not groups.where("n_blocks > 1").isEmpty():
             links = comparison.links(_tiles_for_outsiders(members.where("n_blocks > 1"), components, block_bytes, keep))
             components = connected_components(links.union(components))
 
-        reached = signed.join(sets.select("digest", "id"), "digest", "left").withColumn("id", F.nvl("id", "doc_id"))
-        placed = reached.join(components, "id", "left").withColumn("component_id", F.nvl("component_id", "id"))
+        reached = sets.join(components, "id", "left").selectExpr("digest", "nvl(component_id, id) as component_id")
+        placed = look_up(signed, reached, "digest").withColumn("component_id", F.nvl("component_id", "doc_id"))
         return materialize(placed.selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id as kept"))
 
 
@@ -121,7 +122,8 @@ def _tiles_for_outsiders(
         .where("n_outer > 0")
     )
     block = "if(label = core, n_outer + pmod(xxhash64(id), n_inner), pmod(xxhash64(id), n_outer))"
-    return in_tiles(labelled.join(shapes, "group"), block, "sequence(0L, n_outer + if(label = core, 0, n_inner) - 1)")
+    partners = "sequence(0L, n_outer + if(label = core, 0, n_inner) - 1)"
+    return in_tiles(look_up(labelled, shapes, "group", "inner"), block, partners)
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ from tokenizers import Tokenizer
 
 from coppice.llm.queries import WORD_VOCABULARY
 from coppice.llm.vocabularies import DocumentEncoder, vocabulary_path
+from coppice.plans import balance, joins
 
 
 @pytest.fixture
@@ -12,6 +13,22 @@ def chance() -> random.Random:
     return random.Random(5)
 
 
+@pytest.fixture
+def salted_keys(monkeypatch) -> set[str]:
+    """Make 50 rows a hot key in a table of any size, and gather the names of the join keys that get salted."""
+    salted, find = set(), joins.hot_keys
+
+    def recording(rows, key):
+        hot = find(rows, key)
+        salted.update(key if hot else ())
+        return hot
+
+    monkeypatch.setattr(balance, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 50)
+    monkeypatch.setattr(joins, "hot_keys", recording)
+    return salted
+
+
 @pytest.fixture(scope="session")
 def encoder() -> DocumentEncoder:
     return DocumentEncoder.from_file(vocabulary_path(WORD_VOCABULARY), end_id=1)

@@ -47,6 +47,14 @@ def test_the_chance_of_a_miss_holds_at_every_size(n_vectors):
     assert 2**tables.n_bits > n_vectors
 
 
+def test_masses_of_copies_are_salted_and_lose_no_link(spark, chance, salted_keys):
+    vectors = [[1.0, chance.gauss(0, 0.05), chance.gauss(0, 0.05)] for _ in range(90)]
+    vectors += [[0.0, 1.0, 2.0], [-0.0, 1.0, 2.0]] * 60
+    rows = [(vec_id, vector, 0) for vec_id, vector in enumerate(vectors)]
+    assert_same_rows(find_embedding_duplicates(local_table(spark, rows, SCHEMA)), brute_force(rows))
+    assert salted_keys == {"bucket", "leader", "group", "vector"}
+
+
 def test_empty_table(spark):
     assert find_embedding_duplicates(local_table(spark, [], SCHEMA)).count() == 0
 

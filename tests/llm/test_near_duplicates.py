@@ -54,6 +54,13 @@ def test_groups_cut_into_many_blocks_lose_no_link(spark, chance, many_slices):
     assert_same_rows(found, brute_force(dict(enumerate(texts))))
 
 
+def test_masses_of_copies_are_salted_and_lose_no_link(spark, chance, salted_keys):
+    original = prose(chance, 150)
+    texts = [edited(chance, original, chance.randint(1, 6)) for _ in range(100)] + [prose(chance, 80), None] * 70
+    assert_same_rows(find_near_duplicates(documents(spark, texts)), brute_force(dict(enumerate(texts))))
+    assert salted_keys == {"bucket", "leader", "group", "digest"}
+
+
 def test_empty_table(spark):
     assert find_near_duplicates(documents(spark, [])).count() == 0
 
