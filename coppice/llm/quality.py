@@ -18,12 +18,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from coppice.llm import text_profile
-from coppice.llm.batches import in_chunks, matrix_rows, owners_of, ranges
+from coppice.llm.batches import in_chunks, owners_of, ranges
 from coppice.llm.documents import whole_text, with_fields
 from coppice.llm.text_profile import FURTHER_DIGIT, SPACE, SYMBOL, class_counts, histograms
 from coppice.llm.words import Words, split_words
+from coppice.plans.lineage import materialize
 
 UNDETERMINED = "und"
 
@@ -33,6 +35,12 @@ _VERDICT = (
     "kept boolean, nearest_lang string, char_distance double, word_distance double"
 )
 
+# A tally counts the uses of a word, of all words if that is null, or the texts in which a class has some share.
+_TALLIES = pa.schema({"lang": "string", "word": "string", "class_no": "int64", "share": "double", "n": "int64"})
+
+# An exact median holds each distinct value once, so shares are rounded to multiples of one over this.
+_SHARE_STEPS = 10_000
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -85,23 +93,24 @@ def fit_references(
     documents has no reference, and its documents are judged by the others.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)).alias("lang"), whole_text())
-    # An exact median holds each distinct value once, and rounding leaves at most 10,001 of them.
+    # The null word carries the language's total, and so ranks first. The tally of a share is ranked on its own.
+    by_frequency = Window.partitionBy("lang", "class_no", "share").orderBy(F.desc("n"), "word")
+    tallies = materialize(
+        texts.mapInArrow(partial(_tallies, rules), from_arrow_schema(_TALLIES))
+        .groupBy("lang", "word", "class_no", "share")
+        .agg(F.sum("n").alias("n"))
+        .withColumn("rank", F.row_number().over(by_frequency))
+        .where(F.col("rank") <= n_common + 1)
+    )
     classes = (
-        texts.mapInArrow(partial(_class_shares, rules), "lang string, shares array<double>")
-        .select("lang", F.posexplode("shares").alias("class_no", "share"))
+        tallies.where("class_no is not null")
         .groupBy("lang", "class_no")
-        .agg(F.median(F.round("share", 4)).alias("share"))
+        .agg(F.expr("percentile(share, 0.5, n) as share"))
         .groupBy("lang")
         .agg(F.expr("sort_array(collect_list(struct(class_no, share))).share as class_shares"))
     )
-    # The null word carries the language's total, and so ranks first.
-    by_frequency = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     words = (
-        texts.mapInArrow(partial(_word_counts, rules), "lang string, word string, n long")
-        .groupBy("lang", "word")
-        .agg(F.sum("n").alias("n"))
-        .withColumn("rank", F.row_number().over(by_frequency))
-        .where(F.col("rank") <= n_common + 1)
+        tallies.where("class_no is null")
         .groupBy("lang")
         .agg(F.expr("sort_array(collect_list(struct(rank, word, n))) as counts"), F.max("n").alias("n_words"))
     )
@@ -151,30 +160,37 @@ def _plain_forms(words: Words) -> pa.Array:
     return pc.ascii_trim(pc.utf8_lower(words.distinct), _SENTENCE_MARKS)
 
 
-def _passes_base_rules(words: Words, rules: QualityRules) -> np.ndarray:
-    return ~rules.base_failed(np.diff(words.offsets), text_profile.repeated_words(words))
-
-
-def _class_shares(rules: QualityRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tallies(rules: QualityRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches, "text"):
-        counts = class_counts(chunk["text"])[:, :FURTHER_DIGIT]
-        counted = _passes_base_rules(split_words(chunk["text"]), rules) & counts.any(axis=1)
-        shares = counts[counted] / counts[counted].sum(axis=1, keepdims=True)
-        yield pa.record_batch({"lang": chunk["lang"].filter(counted), "shares": matrix_rows(shares)})
+        words, langs = split_words(chunk["text"]), chunk["lang"].dictionary_encode()
+        passed = ~rules.base_failed(np.diff(words.offsets), text_profile.repeated_words(words))
+        lang_codes = langs.indices.to_numpy().astype(np.int64)
+        for tally in (_class_tally(chunk["text"], lang_codes, passed), *_word_tallies(words, lang_codes, passed)):
+            absent = {field.name: pa.nulls(len(tally["n"]), field.type) for field in _TALLIES}
+            yield pa.record_batch(absent | tally | {"lang": langs.dictionary.take(tally["lang"])}, _TALLIES)
+
+
+def _class_tally(texts: pa.Array, lang_codes: np.ndarray, passed: np.ndarray) -> dict:
+    counts = class_counts(texts)[:, :FURTHER_DIGIT]
+    counted = passed & counts.any(axis=1)
+    totals = counts[counted].sum(axis=1, keepdims=True)
+    steps = (2 * _SHARE_STEPS * counts[counted] + totals) // (2 * totals)
+    return {
+        "lang": lang_codes[counted].repeat(FURTHER_DIGIT),
+        "class_no": np.tile(np.arange(FURTHER_DIGIT), len(steps)),
+        "share": steps.ravel() / _SHARE_STEPS,
+        "n": np.ones(steps.size, np.int64),
+    }
 
 
-def _word_counts(rules: QualityRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in in_chunks(batches, "text"):
-        words, langs = split_words(chunk["text"]), chunk["lang"].dictionary_encode()
-        owners = owners_of(words.offsets)
-        counted = _passes_base_rules(words, rules)[owners]
-        lang_codes = langs.indices.to_numpy().astype(np.int64)[owners[counted]]
-        forms = _plain_forms(words).dictionary_encode()
-        pairs, n = np.unique(lang_codes << 32 | forms.indices.to_numpy()[words.codes[counted]], return_counts=True)
-        lang, word = langs.dictionary.take(pairs >> 32), forms.dictionary.take(pairs & 0xFFFFFFFF)
-        yield pa.record_batch({"lang": lang, "word": word, "n": n})
-        present, n = np.unique(lang_codes, return_counts=True)
-        yield pa.record_batch({"lang": langs.dictionary.take(present), "word": pa.nulls(len(n), word.type), "n": n})
+def _word_tallies(words: Words, lang_codes: np.ndarray, passed: np.ndarray) -> Iterator[dict]:
+    owners, forms = owners_of(words.offsets), _plain_forms(words).dictionary_encode()
+    counted = passed[owners]
+    word_langs = lang_codes[owners[counted]]
+    pairs, n = np.unique(word_langs << 32 | forms.indices.to_numpy()[words.codes[counted]], return_counts=True)
+    yield {"lang": pairs >> 32, "word": forms.dictionary.take(pairs & 0xFFFFFFFF), "n": n}
+    present, n = np.unique(word_langs, return_counts=True)
+    yield {"lang": present, "n": n}
 
 
 def _assess(texts: pa.Array, references: Sequence[LanguageReference], rules: QualityRules) -> pa.StructArray:

@@ -6,6 +6,7 @@ import pytest
 
 from coppice.llm import queries
 from coppice.llm.quality import QualityRules, assess_quality, fit_references, jensen_shannon
+from coppice.llm.text_profile import SPACE
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_documents, untidy, words_of
 from tests.support import data_folder, read_sample
 
@@ -37,6 +38,20 @@ def test_counts_of_odd_rows(spark, chance):
         assert tuple(row[name] for name in COUNTS) == plain_counts(row.text) and not (row.base_failed and row.kept)
 
 
+def test_references_hold_the_medians_and_counts_of_all_passing_texts(spark, chance, many_slices):
+    langs = ["en", "de", "en"] * 15
+    texts = [prose(chance, chance.randint(60, 400), lang) for lang in langs[:15]] * 3
+    references = fit_references(documents(spark, [*texts, "too short"], lang=[*langs, "fr"]), n_common=5)
+    assert [reference.lang for reference in references] == ["en", "de"]
+    for reference in references:
+        own = [text for text, lang in zip(texts, langs) if lang == reference.lang]
+        spaces = np.median([sum(map(str.isspace, text)) / len(text) for text in own])
+        assert reference.class_shares[SPACE] == pytest.approx(spaces, abs=5e-5)
+        counts = Counter(word.strip(".,") for text in own for word in words_of(text))
+        assert reference.common_words == sorted(counts, key=lambda word: (-counts[word], word))[:5]
+        assert reference.word_shares[:5] == [counts[word] / counts.total() for word in reference.common_words]
+
+
 def test_junk_goes_and_prose_stays_whatever_its_label(spark, chance):
     langs = ["en", "de"] * 30
     references = fit_references(documents(spark, [prose(chance, 400, lang) for lang in langs], lang=langs))
