@@ -3,7 +3,7 @@
 Each language has two reference histograms, fitted on the whole corpus: the shares of the character classes, and
 of its commonest words beside all others. A document passes if both of its own histograms are near those of some
 language in Jensen-Shannon distance, so a wrong or missing language label does it no harm. Short texts diverge by
-chance alone, and so get a wider limit or, below a minimum length, no test.
+chance alone, and so get wider limits.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ class QualityRules:
 
     The base rules fail a text of fewer than ``min_words`` words, or with over ``max_repeat_percent`` of them in
     repeated phrases. The character test starts at ``min_tested_chars`` and forgives ``stray_chars`` unusual
-    characters, such as those of one address or key. The word test starts at ``min_tested_words``.
+    characters, such as those of one address or key. The word test judges every text that passes the base rules.
     """
 
     min_words: int = 50
@@ -57,7 +57,6 @@ class QualityRules:
     min_tested_chars: int = 100
     stray_chars: int = 40
     max_word_distance: float = 0.32
-    min_tested_words: int = 100
 
     def base_failed(self, n_words: np.ndarray, n_repeated: np.ndarray) -> np.ndarray:
         return (n_words < self.min_words) | (100 * n_repeated > self.max_repeat_percent * n_words)
@@ -69,8 +68,7 @@ class QualityRules:
 
     def word_limit(self, n_words: np.ndarray, n_common: int) -> np.ndarray:
         """The allowance is twice the mean divergence of so many words drawn from the reference itself."""
-        limit = np.sqrt(self.max_word_distance**2 + n_common / (4 * math.log(2) * np.maximum(n_words, 1)))
-        return np.where(n_words < self.min_tested_words, np.inf, limit)
+        return np.sqrt(self.max_word_distance**2 + n_common / (4 * math.log(2) * np.maximum(n_words, 1)))
 
 
 @dataclass(frozen=True)

@@ -45,10 +45,10 @@ def words_of(text: str | None, lower: bool = False) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_LOWER) if lower else text or "")
 
 
-def prose(chance: random.Random, n_words: int, lang: str = "en") -> str:
+def prose(chance: random.Random, n_words: int, lang: str = "en", common_share: float = 0.35) -> str:
     words = []
     for _ in range(n_words):
-        is_common = chance.random() < 0.35
+        is_common = chance.random() < common_share
         word = chance.choice(_FUNCTION_WORDS[lang]) if is_common else "".join(chance.choices(_SYLLABLES, k=4))
         words.append(word + chance.choices([" ", ", ", ". ", ".\n"], [40, 3, 3, 1])[0])
     return "".join(words).strip()

@@ -1,3 +1,4 @@
+import codecs
 import math
 from collections import Counter
 
@@ -67,6 +68,16 @@ def test_junk_goes_and_prose_stays_whatever_its_label(spark, chance):
     assert assess_quality(documents(spark, ["#### !!!!"]), references, QualityRules(min_words=1)).first().kept
 
 
+def test_short_junk_goes_by_its_words_alone(spark, chance):
+    references = fit_references(documents(spark, [prose(chance, 200, common_share=0.6) for _ in range(40)]))
+    good = [prose(chance, n_words, common_share=0.6) for n_words in range(50, 100)]
+    # Junk made up for the test: rotating the letters spoils every word and keeps the character classes.
+    junk = [codecs.encode(text, "rot13") for text in good]
+    verdicts = by_id(assess_quality(documents(spark, good + junk), references))
+    assert not any(row.base_failed for row in verdicts.values())
+    assert [verdicts[number].kept for number in range(100)] == [True] * 50 + [False] * 50
+
+
 def test_empty_table_leaves_the_base_rules(spark, chance):
     assert fit_references(documents(spark, [])) == [] and assess_quality(documents(spark, []), []).count() == 0
     assert assess_quality(documents(spark, [prose(chance, 60)]), []).first()[-4:] == (True, None, None, None)
