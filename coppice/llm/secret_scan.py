@@ -1,7 +1,8 @@
 """Finding and masking credentials, with SQL functions only and without a shuffle.
 
 Three patterns catch well-known shapes. Any other long run of key characters goes through the randomness tests,
-and is reported if it stands out among its document's candidates at a set false-discovery rate.
+and is reported if it stands out, at a set false-discovery rate, among its document's candidates of the same family.
+Each encoding is a family, and words and names have their own, so that the prose around a key does not hide it.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ def find_secrets(docs: DataFrame, min_length: int = 16, false_discovery_rate: fl
 
     Positions are code points from 0 with the end left out, and cover the whole match. Finds of one kind never
     overlap; those of different kinds may. Runs of ``min_length`` key characters or more are tested for randomness.
+    ``false_discovery_rate`` holds for each family of a document's runs, not for all of them together.
 
     Every row is scanned whole and on its own, however long, repeated or without an id. A null or empty text has
     no finds, and broken UTF-8 is read as replacement characters. A column named ``secrets`` is replaced, all
@@ -85,9 +87,21 @@ def _matches(pattern: str) -> str:
 
 
 def _discoveries(candidates: str, rate: float) -> str:
+    cutoff = discovery_cutoff_sql("filter(_tests, _test -> _test.family = _family).p_text", rate)
     return let(
-        "filter(_candidates, (_match, _no) -> _p_values[_no] <= _cutoff)",
+        "filter(_candidates, (_match, _no) -> _tests[_no].p_text <= _cutoffs[_tests[_no].family])",
         _candidates=candidates,
-        _p_values=f"transform(_candidates, _match -> {battery_sql('_match.value')}.p_text)",
-        _cutoff=discovery_cutoff_sql("_p_values", rate),
+        _tests=f"transform(_candidates, _match -> {_tested('_match.value')})",
+        _families="array_distinct(_tests.family)",
+        _cutoffs=f"map_from_arrays(_families, transform(_families, _family -> {cutoff}))",
     )
+
+
+def _tested(run: str) -> str:
+    """The ``family`` and ``p_text`` of a run.
+
+    Without a digit it is a word, or a name if a capital follows a small letter. That keeps a key that happens to
+    lack digits apart from plain words too.
+    """
+    family = f"if({run} rlike '[0-9]', _battery.encoding, if({run} rlike '[a-z][A-Z]', 'name', 'word'))"
+    return let(f"named_struct('family', {family}, 'p_text', _battery.p_text)", _battery=battery_sql(run))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coppice.llm import queries
 from coppice.llm.randomness import battery_sql, discovery_cutoff_sql
 from coppice.llm.secret_scan import KINDS, find_secrets, mask_secrets
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, sample_documents, untidy
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_documents, untidy
 from tests.support import data_folder, physical_plan
 
 ALPHABETS = [digits + "abcdef", ascii_uppercase + "234567", ascii_letters + digits, ascii_letters + digits + "+/"]
@@ -55,6 +55,16 @@ def test_random_keys_give_normal_statistics_and_are_found(spark, chance, alphabe
     assert sum(("random", 0, 40) in row.secrets for row in find_secrets(keys).collect()) > 960
 
 
+@pytest.mark.parametrize("length", [16, 20, 32])
+def test_long_words_and_other_encodings_do_not_hide_a_key(spark, chance, length):
+    keys = ["".join(chance.choices(ascii_letters + digits + "-_", k=length)) for _ in range(100)]
+    runs = ["internationalization", "Donaudampfschifffahrt", "state-of-the-art-results", "1234567890123456"] * 25
+    rest = "".join(f" {prose(chance, 10)} {run}" for run in runs)
+    found = by_id(find_secrets(documents(spark, keys + [key + rest for key in keys])))
+    alone, in_prose = ([found[first + number].secrets for number in range(100)] for first in (0, 100))
+    assert in_prose == alone and alone.count([("random", 0, length)]) > 60
+
+
 def test_words_names_and_patterns_are_left_alone(spark):
     docs = documents(spark, [NOT_SECRETS, *NOT_SECRETS.split()])
     assert [row.text for row in find_secrets(docs).collect() if row.secrets] == []
