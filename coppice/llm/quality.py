@@ -82,9 +82,9 @@ class LanguageReference:
 
 
 def fit_references(
-    docs: DataFrame, rules: QualityRules = QualityRules(), n_common: int = 32, max_languages: int = 1000
+    docs: DataFrame, rules: QualityRules = QualityRules(), n_common: int = 32
 ) -> list[LanguageReference]:
-    """The references of the ``max_languages`` languages with most words, largest first.
+    """The references of all languages, however many, those with most words first.
 
     They are fitted on all documents that pass the base rules. Class shares are medians over those, so the junk
     that is left among them does not shift the reference. A null language is ``und``. A language without such
@@ -113,7 +113,7 @@ def fit_references(
         .agg(F.expr("sort_array(collect_list(struct(rank, word, n))) as counts"), F.max("n").alias("n_words"))
     )
     references = []
-    for row in classes.join(words, "lang").orderBy(F.desc("n_words"), "lang").limit(max_languages).collect():
+    for row in classes.join(words, "lang").orderBy(F.desc("n_words"), "lang").collect():
         common = row.counts[1:]
         counts = [*(entry.n for entry in common), row.n_words - sum(entry.n for entry in common)]
         shares = [count / row.n_words for count in counts]

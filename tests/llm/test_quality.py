@@ -78,6 +78,17 @@ def test_short_junk_goes_by_its_words_alone(spark, chance):
     assert [verdicts[number].kept for number in range(100)] == [True] * 50 + [False] * 50
 
 
+def test_the_smallest_of_very_many_languages_has_its_own_reference(spark, chance):
+    # A language made up for the test: the same prose in Greek letters.
+    rare = prose(chance, 60).translate({ord("a") + step: ord("\u03b1") + step for step in range(26)})
+    langs = ["rare", *(f"lang{number}" for number in range(1100))]
+    docs = documents(spark, [rare, *(prose(chance, 70) for _ in langs[1:])], lang=langs)
+    references = fit_references(docs)
+    verdict = assess_quality(docs.where("doc_id = 0"), references).first()
+    assert verdict.kept and verdict.nearest_lang == "rare"
+    assert sorted(reference.lang for reference in references) == sorted(langs)
+
+
 def test_empty_table_leaves_the_base_rules(spark, chance):
     assert fit_references(documents(spark, [])) == [] and assess_quality(documents(spark, []), []).count() == 0
     assert assess_quality(documents(spark, [prose(chance, 60)]), []).first()[-4:] == (True, None, None, None)
