@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coppice.functions.columns import feature_vector, quote
 from coppice.plans.copies import count_copies
-from coppice.plans.joins import look_up
+from coppice.plans.joins import look_up, unmatched
 
 
 def project_features(rows: DataFrame, target: str | None = None) -> DataFrame:
@@ -30,7 +30,7 @@ def attach_labels(features: DataFrame, labels: DataFrame, key: str, target: str,
     targets = project_features(labels.select(quote(key), quote(target)))
     if how != "full":
         return look_up(features, targets, key, how)
-    orphans = targets.join(features.select(quote(key)).distinct(), key, "left_anti")
+    orphans = unmatched(targets, features, key)
     return look_up(features, targets, key).unionByName(orphans, allowMissingColumns=True)
 
 

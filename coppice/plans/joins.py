@@ -17,6 +17,9 @@ from coppice.plans.lineage import cached
 HOT_KEY_ROWS = 200_000
 MOST_TASKS = 100_000
 
+# Keys of both sides together that one task sorts to find those without a match.
+KEYS_PER_TASK = 1_000_000
+
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 
 
@@ -52,6 +55,24 @@ def look_up(rows: DataFrame, entries: DataFrame, key: str, how: str = "left", ma
     return join(salted, copied, [key, "_salt"], how).drop("_salt")
 
 
+def unmatched(entries: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The ``entries``, of which there is at most one per key, whose key is in none of the rows.
+
+    Keys compress so well that adaptive execution would merge many millions of them into one task, so the tasks of
+    a large table follow its row count. A key's copies are first dropped per source partition, which splits hot keys.
+    """
+    keys = rows.select(quote(key))
+    if has_small_input(keys) and has_small_input(entries):
+        return entries.join(keys.distinct(), key, "left_anti")
+
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, 1 + (keys.count() + entries.count()) // KEYS_PER_TASK)
+    placed = keys.where(f"{quote(key)} is not null").withColumn("_salt", F.spark_partition_id())
+    present = placed.repartition(n_tasks, quote(key), "_salt").distinct().drop("_salt")
+    entries, present = (side.repartition(n_tasks, quote(key)) for side in (entries, present))
+    return entries.join(present.hint("merge"), key, "left_anti")
+
+
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> pa.Table | None:
     """The hash of every hot key, with a number of salts for it. No more than ``MOST_TASKS`` keys can be hot."""
     if has_small_input(rows):
