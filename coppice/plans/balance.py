@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import heapq
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,6 +11,9 @@ from pyspark.sql import DataFrame
 # Files up to this size are usually a single Parquet row group, which only one task can read.
 SMALL_INPUT_BYTES = 64 * 2**20
 
+# How many times its even share of the rows a partition may hold.
+MAX_IMBALANCE = 1.25
+
 
 def has_small_input(rows: DataFrame) -> bool:
     """Whether all that a table is computed from is known to be small. This runs no job."""
@@ -21,7 +26,21 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if has_small_input(rows) else rows
 
 
+def even_partition_count(sizes: Sequence[int], wanted: int) -> int:
+    """``wanted``, or up to twice as many if partitions of these sizes then merge evenly and need no shuffle."""
+    return next((count for count in range(wanted, 2 * wanted + 1) if _merge_evenly(sizes, count)), wanted)
+
+
 def in_even_partitions(rows: DataFrame, sizes: Sequence[int], n_partitions: int) -> DataFrame:
-    """A table with partitions of these sizes in at most so many, shuffled only if one would hold up every pass."""
-    fair_share = sum(sizes) / rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(n_partitions) if max(sizes, default=0) > 2 * fair_share else rows.coalesce(n_partitions)
+    """A table with partitions of these sizes in at most so many, shuffled only if one would far exceed its share."""
+    return rows.coalesce(n_partitions) if _merge_evenly(sizes, n_partitions) else rows.repartition(n_partitions)
+
+
+def _merge_evenly(sizes: Sequence[int], n_partitions: int) -> bool:
+    """Whether ``coalesce`` stays even at its worst.
+
+    It cannot split a partition and may put the largest together. To keep rows on their host, it may also give one
+    task a tenth of all partitions more than another.
+    """
+    together = math.ceil(len(sizes) / n_partitions) + len(sizes) // 10 if len(sizes) > n_partitions else 1
+    return sum(heapq.nlargest(together, sizes)) <= MAX_IMBALANCE * sum(sizes) / n_partitions

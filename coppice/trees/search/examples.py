@@ -22,7 +22,7 @@ from coppice.functions.columns import quote, require_columns, type_of
 from coppice.functions.draws import Bootstrap, Folds, uniform
 from coppice.operators.binning import EqualFrequencyBins
 from coppice.operators.classes import MAX_CLASSES, row_counts
-from coppice.plans.balance import in_even_partitions
+from coppice.plans.balance import even_partition_count, in_even_partitions
 from coppice.plans.bounded import collect_at_most
 from coppice.plans.lineage import cached
 from coppice.plans.long_form import melt
@@ -180,7 +180,8 @@ def packed_examples(
         with cached(labelled, StorageLevel.DISK_ONLY):
             census, partition_sizes = _take_census(labelled, classes)
             encoding = _fit_encoding(labelled, census, features, text, plans, max_bins, n_cells)
-            n_tasks = budgets.block_tasks(rows.sparkSession, sum(partition_sizes) * len(features))
+            n_values = sum(partition_sizes) * len(features)
+            n_tasks = even_partition_count(partition_sizes, budgets.block_tasks(rows.sparkSession, n_values))
             typed = in_even_partitions(labelled, partition_sizes, n_tasks).selectExpr(
                 *(feature.sql for feature in encoding.features), "_label", "_group_no", *draws
             )

@@ -1,12 +1,14 @@
 """Jobs on the scans give no task more than its budget, however the input is partitioned."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from coppice.jobs import loading
+from coppice.jobs import loading, training
 from coppice.operators.labelling import attach_labels
 from coppice.plans import balance, joins
 from coppice.sources.tables import MEASURES
-from tests.support import assert_same_rows, settings
+from coppice.trees.search import budgets, examples
+from tests.support import assert_same_rows, physical_plan, settings
 
 N_SCANS = 2000
 
@@ -42,3 +44,35 @@ def test_labels_without_scans_are_found_by_many_tasks(spark, scans, tmp_path, jo
     files = [path.read_text().splitlines() for path in tmp_path.glob("csv/**/part-*.csv")]
     without_scan = [sum(line.startswith(",") for line in lines) for lines in files]
     assert sum(without_scan) == N_SCANS and max(without_scan) <= joins.KEYS_PER_TASK
+
+
+class Packed(Exception):
+    """Ends a job once its training rows are cached, with their number in each partition."""
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        training.train_tree,
+    ],
+)
+def test_large_input_partitions_are_split_for_training(spark, scans, monkeypatch, job):
+    def stop(blocks, *_, **__):
+        sizes = blocks.groupBy(F.spark_partition_id()).agg(F.expr("sum(length(classes) div 2) as n_rows"))
+        raise Packed(*(row.n_rows for row in sizes.collect()))
+
+    monkeypatch.setattr(budgets, "VALUES_PER_TASK", 200 * len(MEASURES))
+    monkeypatch.setattr(examples, "Examples", stop)
+    with pytest.raises(Packed) as packed:
+        job(spark, scans)
+    assert sum(packed.value.args) == N_SCANS and max(packed.value.args) <= 200
+
+
+@pytest.mark.parametrize("n_parts, is_shuffled", [(3, True), (5, False), (8, False), (200, True)])
+def test_partitions_are_merged_only_if_they_stay_even(spark, n_parts, is_shuffled):
+    sizes = [120] * n_parts
+    rows = spark.range(0, sum(sizes), 1, n_parts)
+    even = balance.in_even_partitions(rows, sizes, balance.even_partition_count(sizes, 4))
+    assert ("Exchange" in physical_plan(even)) == is_shuffled
+    found = [row["count"] for row in even.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(found) == sum(sizes) and max(found) <= 1.25 * sum(sizes) / 4
