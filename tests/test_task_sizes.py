@@ -53,6 +53,7 @@ class Packed(Exception):
 @pytest.mark.parametrize(
     "job",
     [
+        training.forest_train_and_predict,
         training.train_tree,
     ],
 )
