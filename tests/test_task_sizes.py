@@ -54,6 +54,7 @@ class Packed(Exception):
     "job",
     [
         training.forest_train_and_predict,
+        training.train_tree_gain_ratio,
         training.train_tree,
     ],
 )
