@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from coppice.jobs import loading, training
+from coppice.jobs import loading, splits, training
 from coppice.operators.labelling import attach_labels
 from coppice.plans import balance, joins
 from coppice.sources.tables import MEASURES
@@ -56,6 +56,7 @@ class Packed(Exception):
         training.forest_train_and_predict,
         training.train_tree_gain_ratio,
         training.train_tree,
+        splits.best_threshold_approx,
     ],
 )
 def test_large_input_partitions_are_split_for_training(spark, scans, monkeypatch, job):
