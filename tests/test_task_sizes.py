@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from coppice.jobs import loading, splits, training
+from coppice.jobs import baselines, loading, splits, training
 from coppice.operators.labelling import attach_labels
 from coppice.plans import balance, joins
 from coppice.sources.tables import MEASURES
@@ -38,7 +38,7 @@ def test_full_alignment_keeps_null_and_repeated_keys(spark):
     assert_same_rows(attach_labels(rows, labels, "key", "label", "full"), rows.join(labels, "key", "full"))
 
 
-@pytest.mark.parametrize("job", [loading.stage_labelled_csv])
+@pytest.mark.parametrize("job", [loading.stage_labelled_csv, baselines.baseline_from_staged_csv])
 def test_labels_without_scans_are_found_by_many_tasks(spark, scans, tmp_path, job):
     job(spark, scans, str(tmp_path))
     files = [path.read_text().splitlines() for path in tmp_path.glob("csv/**/part-*.csv")]
