@@ -12,7 +12,7 @@ from coppice.llm.mixing import plan_mix
 from coppice.llm.near_duplicates import find_near_duplicates
 from coppice.llm.packing import pack_documents
 from coppice.llm.quality import assess_quality, fit_references
-from coppice.llm.repeated_spans import remove_repeated_spans
+from coppice.llm.repeated_spans import find_repeated_passages, remove_repeated_spans
 from coppice.llm.secret_scan import PATTERNS, find_secrets
 from coppice.llm.token_counts import count_tokens
 from coppice.llm.token_store import write_token_store
@@ -84,14 +84,22 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest."""
-    return remove_repeated_spans(read_table(spark, data_dir, "documents"), min_bytes=400).selectExpr(
+    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest.
+
+    ``n_repeated_words`` counts its words in repeated passages of 50 words or more, also those too short to be removed.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    digests = remove_repeated_spans(docs, min_bytes=400).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) as n_removed",
         "bigint(size(removed)) as n_spans",
         "sha2(kept, 256) as kept_sha256",
     )
+    repeated = find_repeated_passages(docs, min_words=50).selectExpr(
+        "doc_id", "aggregate(passages, 0L, (_sum, _run) -> _sum + _run.end - _run.start) as n_repeated_words"
+    )
+    return digests.join(repeated, "doc_id", "left").fillna({"n_repeated_words": 0})
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

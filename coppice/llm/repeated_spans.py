@@ -6,6 +6,8 @@ Only neighbours in a suffix array can share a long prefix, so the array is never
 2. A bucket needs no sorting if all its stretches are equal: with one they are unique, with more all repeated.
 3. Each other bucket gets the bytes of its distinct stretches and is sorted with a difference cover.
 4. A bucket too large for a task is dealt into finer ones, which take the same steps.
+
+Repeated passages of words are found by the same steps, in texts whose words are replaced by codes of one size.
 """
 
 from __future__ import annotations
@@ -15,19 +17,31 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.llm.batches import bytes_of, in_whole_groups, offsets_of, owners_of, ranges, run_offsets
-from coppice.llm.documents import one_row_per_id
+from coppice.llm.batches import (
+    binary_array,
+    bytes_of,
+    in_chunks,
+    in_whole_groups,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_offsets,
+)
+from coppice.llm.documents import one_row_per_id, whole_text
 from coppice.llm.row_sql import let, running
 from coppice.llm.suffix_buckets import split_stretches, suffix_stretches
 from coppice.llm.suffix_sort import SuffixSorter
+from coppice.llm.words import split_words
 from coppice.plans.balance import spread
 from coppice.plans.lineage import materialize_table, scratch_tables
 
 _SPLIT_FACTOR = 4
 _SORTED_BYTES = 2**18
+_WORD_CODE = np.dtype("<u4")
 
 # Spans grow with the corpus but are far smaller than their texts, which can therefore stream past them unsorted.
 _WITHOUT_SORTING = "shuffle_hash"
@@ -46,12 +60,11 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 400, bucket_bytes: i
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
-    texts = one_row_per_id(docs.selectExpr("bigint(doc_id) as doc_id", "binary(coalesce(string(text), '')) as text"))
+    texts = _texts_as_bytes(docs)
     with scratch_tables(docs.sparkSession) as keep:
         suffixes = reduce(DataFrame.union, _repeated_suffixes(texts, min_bytes, bucket_bytes, keep))
-        covered = F.expr(f"named_struct('start', first, 'end', first + n_covered + {min_bytes - 1})")
-        spans = suffixes.groupBy("doc_id").agg(F.sort_array(F.collect_list(covered)).alias("spans"))
-        removed = materialize_table(spans.select("doc_id", F.expr(_merged("spans")).alias("removed")))
+        covered = suffixes.selectExpr("doc_id", "first as start", f"first + n_covered + {min_bytes - 1} as end")
+        removed = _maximal_runs(covered, "removed")
     return texts.join(removed.hint(_WITHOUT_SORTING), "doc_id", "left").select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
@@ -60,6 +73,47 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 400, bucket_bytes: i
     )
 
 
+def find_repeated_passages(docs: DataFrame, min_words: int = 50, bucket_bytes: int = 2**21) -> DataFrame:
+    """Find each word under a sequence of ``min_words`` that also starts elsewhere, in this document or another.
+
+    This shows the copied passages that a limit in bytes misses, because their words are short or spaced differently.
+    Returns ``doc_id`` and ``passages`` (the ``start`` and ``end`` of each maximal run, in words) for the documents
+    that have any. Words end at ASCII white space and are compared by 32-bit hashes. The other rules are those of
+    ``remove_repeated_spans``.
+    """
+    if min_words < 1:
+        raise ValueError("min_words must be at least 1")
+    size = _WORD_CODE.itemsize
+    coded = _texts_as_bytes(docs).select("doc_id", whole_text()).mapInArrow(_code_words, "doc_id long, text binary")
+    with scratch_tables(docs.sparkSession) as keep:
+        suffixes = reduce(DataFrame.union, _repeated_suffixes(coded, size * min_words, bucket_bytes, keep))
+        # Only the suffixes that start where a code does stand for words.
+        covered = suffixes.selectExpr(
+            "doc_id",
+            f"(first + {size - 1}) div {size} as start",
+            f"(first + n_covered - 1) div {size} + {min_words} as end",
+        )
+        return _maximal_runs(covered.where(f"end - start >= {min_words}"), "passages")
+
+
+def _texts_as_bytes(docs: DataFrame) -> DataFrame:
+    return one_row_per_id(docs.selectExpr("bigint(doc_id) as doc_id", "binary(coalesce(string(text), '')) as text"))
+
+
+def _code_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in in_chunks(batches, "text"):
+        words = split_words(chunk["text"])
+        distinct = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        codes = np.fromiter(map(xxhash.xxh32_intdigest, distinct), _WORD_CODE, len(distinct))
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "text": binary_array(codes[words.codes], words.offsets)})
+
+
+def _maximal_runs(covered: DataFrame, name: str) -> DataFrame:
+    """A stored table with each document's spans, from ``start`` to ``end``, merged into one array."""
+    spans = covered.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    return materialize_table(spans.select("doc_id", F.expr(_merged("spans")).alias(name)))
+
+
 def _repeated_suffixes(
     texts: DataFrame, length: int, bucket_bytes: int, keep: Callable[[DataFrame], DataFrame]
 ) -> Iterator[DataFrame]:

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from coppice.llm import queries, suffix_sort
-from coppice.llm.repeated_spans import remove_repeated_spans
+from coppice.llm.repeated_spans import find_repeated_passages, remove_repeated_spans
 from coppice.llm.suffix_sort import COVER, PERIOD, SuffixSorter
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, sample_documents, untidy
 from tests.support import data_folder
@@ -30,6 +30,18 @@ def brute_force(texts, length):
         yield [run.span() for run in re.finditer(b"x+", covered)], bytes(b for b, x in zip(data, covered) if not x)
 
 
+def brute_force_passages(texts, length):
+    """Per text, the runs of words that lie in repeated sequences."""
+    split = [tuple((text or "").encode().split()) for text in texts]
+    seen = Counter(hash(words[at : at + length]) for words in split for at in range(len(words) - length + 1))
+    for words in split:
+        covered = bytearray(len(words))
+        for at in range(len(words) - length + 1):
+            if seen[hash(words[at : at + length])] > 1:
+                covered[at : at + length] = b"x" * length
+        yield [run.span() for run in re.finditer(b"x+", covered)]
+
+
 def assert_exact(result, texts, length):
     found = by_id(result)
     assert len(found) == len(texts)
@@ -70,12 +82,36 @@ def test_hot_buckets_are_split_without_changing_the_result(spark, chance, length
     assert_exact(remove_repeated_spans(documents(spark, texts), length, bucket_bytes=200), texts, length)
 
 
+def test_passages_equal_brute_force(spark, chance):
+    words = prose(chance, 40).split()
+    excerpts = [words[chance.randrange(20) :][: chance.randrange(8, 20)] for _ in range(60)]
+    texts = [f"{prose(chance, 3)} {' '.join(excerpt)}\n{prose(chance, 3)}" for excerpt in excerpts]
+    texts += ["ha " * 12, "ho " * 13, "to and fro " * 300, *ODD_TEXTS]
+    found = by_id(find_repeated_passages(untidy(documents(spark, texts)), 12, bucket_bytes=400))
+    expected = {doc_id: runs for doc_id, runs in enumerate(brute_force_passages(texts, 12)) if runs}
+    assert {doc_id: row.passages for doc_id, row in found.items()} == expected
+
+
+def test_job_counts_passages_that_are_too_short_to_remove(spark, tmp_path):
+    shared, shorter = [f"a{number}" for number in range(51)], [f"b{number}" for number in range(49)]
+    texts = [" ".join(["first", *shared]), "\n".join([*shared, "last"]), " ".join(shorter), " ".join(shorter), None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.repeated_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(row.n_removed, row.n_repeated_words) for row in found] == [(0, 51), (0, 51), (0, 0), (0, 0), (0, 0)]
+
+
 def test_empty_table(spark):
     assert remove_repeated_spans(documents(spark, [])).count() == 0
 
 
+def test_empty_table_has_no_passages(spark):
+    assert find_repeated_passages(documents(spark, [])).count() == 0
+
+
 def test_job_equals_brute_force(spark):
     docs, found = sample_documents(), by_id(queries.repeated_spans(spark, data_folder("sf0.01")))
-    for doc, (spans, kept) in zip(docs, brute_force([doc["text"] for doc in docs], 400)):
-        n_bytes = len(doc["text"].encode())
-        assert found[doc["doc_id"]][1:] == (n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+    texts = [doc["text"] for doc in docs]
+    for doc, (spans, kept), passages in zip(docs, brute_force(texts, 400), brute_force_passages(texts, 50)):
+        n_bytes, n_repeated_words = len(doc["text"].encode()), sum(end - start for start, end in passages)
+        digest = hashlib.sha256(kept).hexdigest()
+        assert found[doc["doc_id"]][1:] == (n_bytes, n_bytes - len(kept), len(spans), digest, n_repeated_words)
